@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 _SENTENCE_EDGE = r"[^.!?\s]"
 _SENTENCE = rf"{_SENTENCE_EDGE}(?:[^.!?]*{_SENTENCE_EDGE})?"
 
+# Abbreviations that are common in reviews, and whose point ends no sentence.
+_ABBREVIATIONS = "approx apt ave bldg blvd dr ft mr mrs ms rd sq st vs".split()
+_PROSE_BREAK = rf"(?<=[.!?][\"')]?)(?<!(?<![\p{{L}}'])(?i:[a-z]|{'|'.join(_ABBREVIATIONS)})\.)\s+"
+
 # The only letters outside ASCII whose lower case holds an ASCII letter.
 _LOWERED_INTO_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
 
@@ -17,6 +21,12 @@ def sentences(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
 
 
+def prose_sentences(text: Column) -> Column:
+    """Sentences as a language model expects them: with their marks, decimals and abbreviations."""
+    pieces = F.split(text, _PROSE_BREAK)
+    return F.filter(pieces, lambda piece: piece.rlike(r"[\p{L}\p{N}]"))
+
+
 def has_sentence(text: Column) -> Column:
     """Whether `sentences` would find anything, without splitting the text."""
     return text.rlike(_SENTENCE_EDGE)
