@@ -52,9 +52,8 @@ def zip_ranks(log: DataFrame) -> DataFrame:
     """Each property's rank within its ZIP by each score, and the share of its peers it beats."""
     scores = tall_values(current_values(log, "zip", *SCORE_TOPICS).where("zip IS NOT NULL"))
     standing = ordered(scores, ["topic", "zip"], ["score", "property"]).with_standing().rows
-    return standing.selectExpr(
-        "topic", "property", "zip", "score", "above + 1 AS zip_rank", "peers", "below / peers AS beats"
-    )
+    ranks = "above + 1 AS zip_rank", "peers", "below / peers AS beats"
+    return standing.selectExpr("topic", "property", "zip", "score", *ranks)
 
 
 def facets(log: DataFrame) -> DataFrame:

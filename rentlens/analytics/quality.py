@@ -25,7 +25,8 @@ def audit(sources: Sources) -> DataFrame:
     mentions, links = tables["property_amenity_map"], tables["property_school"]
     rent = strict_range(F.col("price_range"))
     # Reviews are compared by digest, so that their texts are not shuffled.
-    reviews = tables["review"].drop("id", "scraped_at").withColumn("content", F.sha2("content", 256))
+    digest = F.unhex(F.sha2("content", 256))
+    reviews = tables["review"].drop("id", "scraped_at").withColumn("content", digest)
     checks = {
         "rental_property": [
             _violations(
@@ -103,17 +104,20 @@ def listing_groups(properties: DataFrame) -> DataFrame:
     )
     grouped = lookup_join(components, materialize(groups), "component")
     return properties.join(grouped, F.col("id") == F.col("node"), "left").selectExpr(
-        "id AS property", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1) AS group_size"
+        "id AS property",
+        "coalesce(group_id, id) AS group_id",
+        "coalesce(group_size, 1) AS group_size",
     )
 
 
 def _usable_inputs(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The rows that feed a score, by the name of the gap that their absence leaves."""
     schools = tables["school"].selectExpr("id AS school")
+    rated = tables["review"].where(F.isnotnull("rating"))
     return {
         "no_amenities": tables["property_amenity_map"].where(F.isnotnull("amenity")),
         "no_fees": tables["expenses"].where(strict_range(F.col("cost")).isNotNull()),
-        "no_reviews": tables["review"].where(F.isnotnull("rating") & has_sentence(F.col("content"))),
+        "no_reviews": rated.where(has_sentence(F.col("content"))),
         "no_schools": lookup_join(tables["property_school"].distinct(), schools, "school"),
     }
 

@@ -18,7 +18,8 @@ def keywords(reviews: DataFrame, scope: Scope, limit: int = 5) -> DataFrame:
     """The words that best set each property's reviews apart from the others', by TF-IDF."""
     texts = spread(reviews.select("id", "property", "content"), "id")
     words = texts.select("property", F.explode(ascii_words(F.col("content"))).alias("word"))
-    counts = materialize(scope.keep(words.groupBy("property", "word").agg(F.count("*").alias("tf"))))
+    per_word = words.groupBy("property", "word").agg(F.count("*").alias("tf"))
+    counts = materialize(scope.keep(per_word))
     everyone = counts.agg(F.count_distinct("property")).scalar()
     spreads = counts.groupBy("word").count()
     rarity = materialize(spreads.select("word", F.ln(everyone / F.col("count")).alias("idf")))
@@ -32,7 +33,10 @@ def amenity_feelings(reviews: DataFrame, catalog: DataFrame, scorer: Scorer) ->
     named = catalog.select(F.col("id").alias("amenity"), ascii_words(F.col("name")).alias("words"))
     names = materialize(
         named.where("size(words) > 0").selectExpr(
-            "amenity", "array_join(words, ' ') AS phrase", "words[0] AS word", "size(words) AS length"
+            "amenity",
+            "array_join(words, ' ') AS phrase",
+            "words[0] AS word",
+            "size(words) AS length",
         )
     )
     mentions = _phrases_in(apply_scorer(review_sentences(reviews), scorer), names)
@@ -93,7 +97,8 @@ def sampled_sentiment(reviews: DataFrame, scorer: Scorer, sample_size: int = 200
         .groupBy("property")
         .agg(F.count("*").alias("sampled"), F.avg("sentiment").alias("avg_sentiment"))
     )
-    return sentences.groupBy("property").agg(F.count("*").alias("sentences")).join(estimates, "property")
+    sizes = sentences.groupBy("property").agg(F.count("*").alias("sentences"))
+    return sizes.join(estimates, "property")
 
 
 def _phrases_in(graded: DataFrame, names: DataFrame) -> DataFrame:

@@ -31,7 +31,10 @@ def match_counts(log: DataFrame, searches: DataFrame) -> DataFrame:
     per_node = tree.at_point(per_step, F.col("step")).groupBy("place", "node").agg(*merged)
     found = lookup_join(_budget_nodes(searches, tree), materialize(per_node), ["place", "node"])
     return searches.join(found.groupBy("id").agg(*merged), "id", "left").selectExpr(
-        "id AS search_id", "coalesce(matches, 0) AS matches", "cheapest", "total / matches AS avg_price"
+        "id AS search_id",
+        "coalesce(matches, 0) AS matches",
+        "cheapest",
+        "total / matches AS avg_price",
     )
 
 
@@ -52,8 +55,9 @@ def best_matches(log: DataFrame, searches: DataFrame, limit: int = 10) -> DataFr
         .groupBy(*shelf)
         .agg(F.collect_list(F.struct(*match)).alias("best"))
     )
+    budgets = _budget_nodes(searches, tree, "topic", "min_score")
     candidates = (
-        lookup_join(_budget_nodes(searches, tree, "topic", "min_score"), materialize(per_node), shelf)
+        lookup_join(budgets, materialize(per_node), shelf)
         .selectExpr("id AS search_id", "min_score", "inline(best)")
         .where("min_score IS NULL OR score >= min_score")
     )
@@ -62,7 +66,7 @@ def best_matches(log: DataFrame, searches: DataFrame, limit: int = 10) -> DataFr
 
 
 def _price_step(price: Column) -> Column:
-    """Budgets are whole numbers: each has an even step, and all prices between two share an odd one."""
+    """Budgets are whole numbers: each has an even step, and the prices between two an odd one."""
     return F.floor(price) + F.ceil(price)
 
 
@@ -84,7 +88,8 @@ def _offers(values: DataFrame, tree: RangeTree) -> DataFrame:
 
 def _budget_nodes(searches: DataFrame, tree: RangeTree, *kept: str) -> DataFrame:
     """One row per search, wanted `place` and `node` of its budget."""
-    places = F.when(F.size("zips") > 0, F.array_distinct("zips")).otherwise(F.array(F.lit(_ANYWHERE)))
+    anywhere = F.array(F.lit(_ANYWHERE))
+    places = F.when(F.size("zips") > 0, F.array_distinct("zips")).otherwise(anywhere)
     lowest = F.coalesce(_price_step(F.col("min_price")), F.lit(0))
     highest = F.coalesce(_price_step(F.col("max_price")), F.lit(tree.last_leaf))
     nodes = tree.over_range(searches, lowest, highest)

@@ -16,10 +16,10 @@ from rentlens.operators.joins import lookup_join
 from rentlens.operators.partitions import shuffle_partitions
 from rentlens.plans.amenity import idf
 from rentlens.plans.review import LOW_RATINGS, review_sentences
-from rentlens.plans.scope import Scope
 from rentlens.plans.topic_log import current_values, tall_values
 from rentlens.plans.topics import SCORE_TOPICS
 from rentlens.sinks.tables import KeyedTable
+from rentlens.workspace import materialize
 
 # 2^13 hashes: at most 64 KiB per stored sketch, and a standard error of 1.1%.
 SKETCH_BITS = 13
@@ -35,14 +35,16 @@ class AmenitySummaries:
     def add(self, counts: DataFrame, load: str) -> None:
         """Merge in one load of `amenity_counts`."""
         sketch = F.theta_sketch_agg("property", SKETCH_BITS).alias("sketch")
-        self._table.upsert(counts.groupBy("amenity").agg(F.sum("tf").alias("mentions"), sketch), load)
+        summaries = counts.groupBy("amenity").agg(F.sum("tf").alias("mentions"), sketch)
+        self._table.upsert(summaries, load)
 
-    def scores(self, counts: DataFrame, scope: Scope) -> DataFrame:
+    def scores(self, counts: DataFrame) -> DataFrame:
         """The amenity scores of `counts`, weighted by the estimated spread over all loads."""
-        spreads = self._table.read().withColumn("spread", F.theta_sketch_estimate("sketch"))
-        totalled = scope.with_market_figures(spreads.drop("sketch"), total=F.sum("mentions"))
-        weight = idf(F.col("total"), F.least("spread", "mentions"))
-        weighted = lookup_join(counts, totalled.select("amenity", weight.alias("idf")), "amenity")
+        summaries = self._table.read()
+        spread = F.least(F.theta_sketch_estimate("sketch"), "mentions")
+        weight = idf(summaries.agg(F.sum("mentions")).scalar(), spread)
+        rarity = materialize(summaries.select("amenity", weight.alias("idf")))
+        weighted = lookup_join(counts, rarity, "amenity")
         return weighted.groupBy("property").agg(
             F.sum("tf").alias("mentions"), F.expr("sum(tf * idf) AS amenity_score")
         )
@@ -72,7 +74,8 @@ class AuthorSummaries:
         """The estimates per ZIP for each year, and for the `period` ``all``."""
         yearly = self.estimate("zip", "year").withColumn("period", F.col("year").cast("string"))
         overall = self.estimate("zip").withColumn("period", F.lit("all"))
-        return yearly.drop("year").unionByName(overall).select("zip", "period", "reviews", "reviewers")
+        periods = yearly.drop("year").unionByName(overall)
+        return periods.select("zip", "period", "reviews", "reviewers")
 
 
 def value_percentiles(log: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
@@ -93,9 +96,9 @@ def value_percentiles(log: DataFrame, percents: Sequence[int] = PERCENTS) -> Dat
 def complaint_phrases(reviews: DataFrame, share: float = 0.002) -> DataFrame:
     """The three-word phrases that make up at least `share` of those in low-rated reviews.
 
-    Each task keeps a frequent-items sketch of fixed size whose counts are off by less than a
-    quarter of `share`. Reporting from three quarters of it therefore misses no such phrase, and
-    admits none below half of it. The sketches are merged in two levels.
+    Each part of the reviews gets a frequent-items sketch of fixed size, whose counts are off by
+    less than a quarter of `share` of that part. Reporting the summed counts from three quarters
+    of `share` therefore misses no such phrase, and admits none below half of it.
     """
     sentences = review_sentences(reviews.where(F.col("rating").isin(*LOW_RATINGS)))
     phrases = (
@@ -104,18 +107,13 @@ def complaint_phrases(reviews: DataFrame, share: float = 0.002) -> DataFrame:
         .where("index >= 2")
         .selectExpr("concat_ws(' ', words[index - 2], words[index - 1], word) AS phrase")
     )
-    tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
-    mergers = math.isqrt(shuffle_partitions(reviews.sparkSession))
-    parts = phrases.groupBy((F.spark_partition_id() % mergers).alias("merger")).agg(
-        F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch"), F.count("*").alias("total")
-    )
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
-    return (
-        parts.selectExpr(f"{top} AS top", "sum(total) AS total")
-        .selectExpr("total", "inline(top) AS (phrase, occurrences)")
-        .where(F.col("occurrences") >= 0.75 * share * F.col("total"))
-        .drop("total")
-    )
+    tracked = math.ceil(16 / share)
+    part = F.spark_partition_id() % shuffle_partitions(reviews.sparkSession)
+    top = F.expr(f"approx_top_k(phrase, {tracked}, {tracked}) AS top")
+    parts = materialize(phrases.groupBy(part.alias("part")).agg(top, F.count("*").alias("total")))
+    listed = parts.select(F.inline("top").alias("phrase", "occurrences"))
+    summed = listed.groupBy("phrase").agg(F.sum("occurrences").alias("occurrences"))
+    return summed.where(F.col("occurrences") >= 0.75 * share * parts.agg(F.sum("total")).scalar())
 
 
 def _merged(count: str) -> list[Column]:

@@ -82,13 +82,17 @@ def _value_spans(log: DataFrame) -> DataFrame:
     daily = (
         decode_log(keyed_records(log, SCORE_TOPICS))
         .groupBy("topic", "property", day)
-        .agg(F.max("log_offset").alias("offset"), F.max_by("num_value", "log_offset").alias("value"))
+        .agg(
+            F.max("log_offset").alias("offset"),
+            F.max_by("num_value", "log_offset").alias("value"),
+        )
     )
     # After the aggregate a key has one row per day, so the calendar bounds the window.
     in_time = Window.partitionBy("topic", "property").orderBy("day")
-    held = daily.withColumns(
-        {"value": F.max_by("value", "offset").over(in_time), "next_day": F.lead("day").over(in_time)}
-    )
+    newest, next_day = F.max_by("value", "offset").over(in_time), F.lead("day").over(in_time)
+    held = daily.withColumns({"value": newest, "next_day": next_day})
     return held.groupBy("topic", "day", "next_day").agg(
-        F.count("*").alias("updated"), F.count("value").alias("valued"), F.sum("value").alias("total")
+        F.count("*").alias("updated"),
+        F.count("value").alias("valued"),
+        F.sum("value").alias("total"),
     )

@@ -14,7 +14,7 @@ NO_PRICE = "0-0"
 _TWO_SIDES = r"\A[^-]*-[^-]+-*\z"
 _TWO_WHOLE_NUMBERS = r"\A\+?[0-9]+-\+?[0-9]+-*\z"
 _DECIMAL = r"\+?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE]\+?[0-9]+)?"
-_TWO_DECIMALS = rf"\A\s*({_DECIMAL})\s*-\s*({_DECIMAL})\s*(?:-|\z)"
+_TWO_DECIMALS = rf"\A\s*{_DECIMAL}\s*-\s*{_DECIMAL}\s*(?:-|\z)"
 
 
 def is_priced(text: Column) -> Column:
@@ -24,9 +24,9 @@ def is_priced(text: Column) -> Column:
 
 def strict_range(text: Column) -> Column:
     """A struct of the bigints `low` and `high` as written, or null if the text is refused."""
-    low, high = (F.split_part(text, F.lit("-"), F.lit(side)).try_cast("int") for side in (1, 2))
-    readable = text.rlike(_TWO_WHOLE_NUMBERS) & F.isnotnull(low) & F.isnotnull(high)
-    return F.when(readable, F.struct(low.cast("long").alias("low"), high.cast("long").alias("high")))
+    low, high = (side.try_cast("int").cast("long") for side in _sides(text))
+    ends = F.struct(low.alias("low"), high.alias("high"))
+    return F.when(text.rlike(_TWO_WHOLE_NUMBERS), F.when(low.isNotNull() & high.isNotNull(), ends))
 
 
 def range_defect(text: Column) -> Column:
@@ -47,5 +47,11 @@ def known_rent(text: Column) -> Column:
 
 def loose_range(text: Column) -> Column:
     """A struct of the doubles `low` and `high`, or null if either cannot be read."""
-    low, high = (F.regexp_extract(text, _TWO_DECIMALS, side).try_cast("double") for side in (1, 2))
+    low, high = (side.try_cast("double") for side in _sides(text))
     return F.when(text.rlike(_TWO_DECIMALS), F.struct(low.alias("low"), high.alias("high")))
+
+
+def _sides(text: Column) -> tuple[Column, Column]:
+    """The first two pieces between hyphens; `split_part` would compile a pattern for each row."""
+    both = F.substring_index(text, "-", 2)
+    return F.substring_index(text, "-", 1), F.substring_index(both, "-", -1)

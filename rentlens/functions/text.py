@@ -10,10 +10,8 @@ _SENTENCE = rf"{_SENTENCE_EDGE}(?:[^.!?]*{_SENTENCE_EDGE})?"
 
 # Abbreviations that are common in reviews, and whose point ends no sentence.
 _ABBREVIATIONS = "approx apt ave bldg blvd dr ft mr mrs ms rd sq st vs".split()
-_PROSE_BREAK = rf"(?<=[.!?][\"')]?)(?<!(?<![\p{{L}}'])(?i:[a-z]|{'|'.join(_ABBREVIATIONS)})\.)\s+"
-
-# The only letters outside ASCII whose lower case holds an ASCII letter.
-_LOWERED_INTO_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
+_SHORTENED_WORD = rf"(?<![\p{{L}}'])(?i:[a-z]|{'|'.join(_ABBREVIATIONS)})\."
+_PROSE_BREAK = rf"(?<=[.!?][\"')]?)(?<!{_SHORTENED_WORD})\s+"
 
 
 def sentences(text: Column) -> Column:
@@ -34,18 +32,23 @@ def has_sentence(text: Column) -> Column:
 
 def ascii_words(text: Column) -> Column:
     """The runs of ASCII letters, lower-cased, in text order."""
-    for letter in _LOWERED_INTO_ASCII:
-        text = F.replace(text, F.lit(letter), F.lit(" "))
-    return F.array_remove(F.split(F.lower(text), "[^a-z]+"), "")
+    return _words(text, "A-Za-z")
 
 
 def unicode_words(text: Column) -> Column:
     """The runs of letters and numbers of any script, lower-cased, in text order."""
-    spaced = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
+    return _words(text, r"\p{L}\p{N}")
 
 
 def normalised(text: Column) -> Column:
     """The text with ASCII letters lower-cased and white space collapsed and trimmed."""
     collapsed = F.trim(F.regexp_replace(text, r"\s+", " "))
-    return F.translate(collapsed, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(collapsed, string.ascii_uppercase, string.ascii_lowercase)
+    # Nearly all names are plain ASCII, for which `lower` does the same many times faster.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(collapsed)).otherwise(lowered)
+
+
+def _words(text: Column, letters: str) -> Column:
+    """Only the rare separators go through a pattern; splitting at spaces needs none."""
+    spaced = F.regexp_replace(text, f"[^ {letters}]", " ")
+    return F.array_remove(F.split(F.lower(spaced), " "), "")

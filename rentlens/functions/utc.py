@@ -6,9 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def micros(length: timedelta) -> int:
+    """A length of time in microseconds, the unit of Spark's timestamps."""
+    return length // timedelta(microseconds=1)
+
+
 def period_number(instant: Column, length: timedelta) -> Column:
     """How many whole periods of that length lie between the Unix epoch and `instant`."""
-    return F.floor(F.unix_seconds(instant) / length.total_seconds())
+    since_epoch = F.unix_micros(instant)
+    whole = since_epoch - F.pmod(since_epoch, F.lit(micros(length)))
+    return F.call_function("div", whole, F.lit(micros(length)))
+
+
+def in_periods(instant: Column, length: timedelta, first: int, last: int) -> Column:
+    """Whether the `period_number` is from `first` to `last`, as a filter that reaches the scan."""
+    start, end = (F.timestamp_micros(F.lit(bound * micros(length))) for bound in (first, last + 1))
+    return (instant >= start) & (instant < end)
 
 
 def utc_date(instant: Column) -> Column:

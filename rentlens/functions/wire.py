@@ -1,7 +1,8 @@
 """The bytes of topic records: big-endian ids and IEEE 754 doubles, and UTF-8 text.
 
 Spark has no cast between a double and its bits, so both directions are spelled out in exact
-arithmetic on powers of two. That keeps every record inside generated JVM code.
+arithmetic on powers of two. That keeps every record inside generated JVM code. The functions that
+take `bits` read them several times, so give them a column and not an expression.
 """
 
 from pyspark.sql import Column
@@ -19,7 +20,7 @@ _NAN_BITS = 0x7FF8000000000000
 def encode_key(key: Column) -> Column:
     """An id in two's complement: 4 bytes if it fits a signed 32-bit integer, else 8."""
     wide = _long_to_bytes(key.cast("long"))
-    return F.when(key.try_cast("int").isNull(), wide).otherwise(F.substring(wide, 5, 4))
+    return F.when(key.between(-(1 << 31), (1 << 31) - 1), F.substring(wide, 5, 4)).otherwise(wide)
 
 
 def decode_key(key: Column) -> Column:
@@ -33,13 +34,14 @@ def encode_double(value: Column) -> Column:
     size = F.abs(value)
     # The nearest power of two is immune to errors in the logarithm; one comparison floors it.
     nearest = F.coalesce(F.rint(F.log2(size)), F.lit(_LOWEST_EXPONENT))
-    exponent = F.greatest(nearest - (size < F.pow(2.0, nearest)).cast("int"), F.lit(_LOWEST_EXPONENT))
+    floored = nearest - (size < F.pow(2.0, nearest)).cast("int")
+    exponent = F.greatest(floored, F.lit(_LOWEST_EXPONENT))
     significand = (size / F.pow(2.0, exponent - _FRACTION_BITS)).cast("long")
     # The leading one of a normal significand carries into the exponent field.
     finite = F.shiftleft((exponent - _LOWEST_EXPONENT).cast("long"), _FRACTION_BITS) + significand
     unsigned = F.when(size == float("inf"), _INFINITY_BITS).otherwise(finite)
-    # Unlike a comparison, atan2 tells -0.0 from 0.0.
-    sign = F.when(F.atan2(value, -1.0) < 0, _SIGN_BIT).otherwise(0)
+    # Only its reciprocal tells -0.0 from 0.0.
+    sign = F.when((value < 0) | (F.pow(value, -1.0) < 0), _SIGN_BIT).otherwise(0)
     return _long_to_bytes(F.when(F.isnan(value), _NAN_BITS).otherwise(unsigned.bitwiseOR(sign)))
 
 
@@ -57,9 +59,8 @@ def bits_to_finite_double(bits: Column) -> Column:
     return F.when(field < _EXPONENT_MASK, size * F.shiftright(bits, 63).bitwiseOR(1))
 
 
-def decode_double(payload: Column) -> Column:
-    """The double in exactly 8 bytes, NaN and the infinities included, else null."""
-    bits = bytes_to_long(payload)
+def bits_to_double(bits: Column) -> Column:
+    """The double with these 64 bits, NaN and the infinities included."""
     special = (
         F.when(bits == _INFINITY_BITS, float("inf"))
         .when(bits == _SIGN_BIT + _INFINITY_BITS, float("-inf"))

@@ -1,14 +1,13 @@
 """Tables that loads of crawled pages keep up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rentlens.operators.joins import lookup_join
+from rentlens.jobs.events import PropertyEvents
 from rentlens.plans.crawl import PRICE_SIGHTING, deciding_visits, latest_visit, price_versions
-from rentlens.sinks.tables import KeyedTable, Table
-from rentlens.workspace import materialize
+from rentlens.sinks.tables import KeyedTable
 
 _DETAILS = ("name", "address", "zip", "price_range")
+_UNVISITED = ("timestamp(NULL) AS seen_at", "bigint(NULL) AS crawl_id", "false AS removed")
 
 
 class PropertyTable:
@@ -24,8 +23,7 @@ class PropertyTable:
     def start(self, properties: DataFrame) -> None:
         """Fill the table from `rental_property`, unless it exists already."""
         if not self._table.exists():
-            unvisited = ("timestamp(NULL) AS seen_at", "bigint(NULL) AS crawl_id", "false AS removed")
-            self._table.replace(properties.selectExpr("id AS property", *unvisited, *_DETAILS))
+            self._table.replace(properties.selectExpr("id AS property", *_UNVISITED, *_DETAILS))
 
     def merge(self, visits: DataFrame, load: str) -> None:
         """Insert, update and delete listings by one load of visits."""
@@ -41,23 +39,6 @@ class PropertyTable:
         return listed.selectExpr("property AS id", *_DETAILS, "seen_at")
 
 
-class PropertyEvents:
-    """All events so far, kept because a late one changes how its neighbours in time are read."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path)
-
-    def add(self, events: DataFrame, load: str) -> DataFrame:
-        """Store a load, and return the distinct events of the properties that it touches.
-
-        `is_new` marks the events that no other load has brought.
-        """
-        self._table.append(events.withColumn("_load", F.lit(load)), load)
-        touched = materialize(self._table.read_load(load).select("property").distinct())
-        history = lookup_join(self._table.read(), touched, "property", "left_semi")
-        return history.groupBy(*events.columns).agg(F.min(F.col("_load") == load).alias("is_new"))
-
-
 class PriceHistory:
     """The versions of each listing's advertised price, corrected as further visits arrive."""
 
@@ -71,8 +52,8 @@ class PriceHistory:
         A further visit can split a run but never join two, so no version is ever left over.
         """
         if not self._versions.holds(load):
-            history = self._visits.add(visits.select(*PRICE_SIGHTING), load)
-            self._versions.upsert(price_versions(history), load)
+            self._visits.add(visits.select(*PRICE_SIGHTING), load)
+            self._versions.upsert(price_versions(self._visits.of_touched_properties(load)), load)
 
     def read(self) -> DataFrame:
         """All versions."""

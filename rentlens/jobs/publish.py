@@ -168,7 +168,7 @@ def publish_all(run: Run, jobs: Sequence[str] = tuple(JOBS)) -> list[str]:
 
 
 def publish_detail_changes(run: Run) -> DataFrame:
-    """Send only the detail records that differ from `topic_log`, with deletions, and return them."""
+    """Send only the detail records that differ from `topic_log`, deletions included."""
     changes = details.changed_detail_records(run.scope().listings, run.sources["topic_log"])
     changes = materialize(changes)
     run.deliver("changes", changes.drop("action"))

@@ -82,10 +82,9 @@ class ExpenseScoreTable:
         Rows that stay as they are are not written, so a repeated refresh writes nothing.
         """
         stored = self.read()
-        old, new = (
-            scores.select("property", F.struct("min_total", "max_total", "expense_score").alias(age))
-            for age, scores in (("old", stored), ("new", self._rescored(stored, crawl, expenses)))
-        )
+        figures = F.struct("min_total", "max_total", "expense_score")
+        old = stored.select("property", figures.alias("old"))
+        new = self._rescored(stored, crawl, expenses).select("property", figures.alias("new"))
         compared = materialize(old.join(new, "property", "full"))
         edits = compared.where("old IS DISTINCT FROM new")
         if not edits.isEmpty():

@@ -65,14 +65,16 @@ def adjusted_ratings(reviews: DataFrame, sweeps: int = 10, damping: float = 5) -
     signed = pairs.where(F.isnotnull("reviewer"))
     effects = solve("property", pairs.withColumn("shift", F.lit(0.0)))
     by_property = LookupJoin(signed, effects, "property")
-    by_author = LookupJoin(pairs, signed.select("reviewer", F.lit(0.0).alias("shift")).distinct(), "reviewer")
+    authors = signed.select("reviewer").distinct().withColumn("shift", F.lit(0.0))
+    by_author = LookupJoin(pairs, materialize(authors), "reviewer")
     for _ in range(sweeps - 1):
         offsets = solve("reviewer", by_property.to(effects))
         effects = solve("property", by_author.to(offsets, "left"))
     raw = pairs.groupBy("property").agg(
         F.sum("reviews").alias("reviews"), (F.sum("stars") / F.sum("reviews")).alias("raw_rating")
     )
-    return raw.join(effects.select("property", (mean + F.col("shift")).alias("adjusted_rating")), "property")
+    adjusted = effects.select("property", (mean + F.col("shift")).alias("adjusted_rating"))
+    return raw.join(adjusted, "property")
 
 
 def _with_terms(reviews: DataFrame) -> DataFrame:

@@ -29,12 +29,13 @@ def rent_features(properties: DataFrame, mentions: DataFrame) -> DataFrame:
     sets = amenity_sets(mentions.dropna().distinct())
     amenities = "coalesce(CAST(amenities AS array<string>), array())"
     terms = f"array_append({amenities}, concat_ws('=', 'zip', zip)) AS terms"
-    return known_rents(properties).join(sets, "property", "left").selectExpr("property", "rent", terms)
+    equipped = known_rents(properties).join(sets, "property", "left")
+    return equipped.selectExpr("property", "rent", terms)
 
 
 def fit_rent_model(examples: DataFrame, median_rent: float) -> PipelineModel:
     """Learn the logarithm of plausible rents by a sparse regression, so that effects multiply."""
-    plausible = F.col("rent").between(median_rent / PLAUSIBLE_FACTOR, median_rent * PLAUSIBLE_FACTOR)
+    plausible = (F.col("rent") / median_rent).between(1 / PLAUSIBLE_FACTOR, PLAUSIBLE_FACTOR)
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=DIMENSIONS, binary=True),
         LinearRegression(maxIter=10, regParam=0.01, elasticNetParam=0.5),
@@ -90,9 +91,8 @@ def least_squares(
     columns = [*features, target]
     means = F.array(*map(F.avg, columns))
     covariances = F.array(*(F.covar_pop(a, b) for a in features for b in columns))
-    mean, covariance = (
-        np.nan_to_num(np.array(values, dtype=float)) for values in rows.agg(means, covariances).first()
-    )
+    moments = rows.agg(means, covariances).first()
+    mean, covariance = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
     covariance = covariance.reshape(len(features), len(columns))
     scale = np.sqrt(np.diag(covariance))
     scale[scale == 0] = 1

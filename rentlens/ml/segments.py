@@ -44,9 +44,9 @@ def segment_properties(
         .groupBy("property", "size", "segment")
         .agg(F.expr("sum(entry * mean) AS product"))
     )
-    return products.join(norms, "segment").selectExpr(
-        "property", "size AS amenities", "segment", "greatest(1 - 2 * product + norm, 0) AS distance"
-    )
+    distance = "greatest(1 - 2 * product + norm, 0) AS distance"
+    measured = products.join(norms, "segment")
+    return measured.selectExpr("property", "size AS amenities", "segment", distance)
 
 
 def _assign(sets: DataFrame, segments: int) -> DataFrame:

@@ -42,13 +42,13 @@ def model_scorer(model: PipelineModel) -> Scorer:
 
     def grade(sentences: DataFrame) -> DataFrame:
         predicted = model.transform(_with_terms(sentences))
-        return predicted.select(*sentences.columns, F.col("prediction").cast("int").alias("sentiment"))
+        return predicted.selectExpr(*sentences.columns, "int(prediction) AS sentiment")
 
     return grade
 
 
 def train_and_test(labelled: DataFrame, store: ModelStore) -> DataFrame:
-    """Store a model with its `confusion` and `accuracy` reports; return the held-out predictions."""
+    """Store a model with `confusion` and `accuracy` reports; return the held-out predictions."""
     model = store.save(fit_sentiment_model(usable_examples(labelled.where(~is_held_out("id")))))
     graded = model_scorer(model)(usable_examples(labelled.where(is_held_out("id"))))
     predictions = materialize(graded.selectExpr("id", "label", "sentiment AS predicted"))

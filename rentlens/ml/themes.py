@@ -40,7 +40,8 @@ def theme_mixes(reviews: DataFrame, store: ModelStore, themes: int = 6) -> DataF
         .agg(F.count("*").alias("reviews"), F.avg("share").alias("share"))
     )
     # The labels are one row per theme.
-    return mixes.join(F.broadcast(labels), "theme").select("property", "theme", "words", "reviews", "share")
+    labelled = mixes.join(F.broadcast(labels), "theme")
+    return labelled.select("property", "theme", "words", "reviews", "share")
 
 
 def fit_theme_model(documents: DataFrame, themes: int) -> PipelineModel:
@@ -51,7 +52,9 @@ def fit_theme_model(documents: DataFrame, themes: int) -> PipelineModel:
     counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY)
     vocabulary = counter.fit(documents)
     per_step = min(1.0, max(1 / _STEPS, _LEAST_REVIEWS_PER_STEP / size))
-    allocation = LDA(k=themes, maxIter=_STEPS, subsamplingRate=per_step, learningOffset=1, seed=SEED)
+    allocation = LDA(
+        k=themes, maxIter=_STEPS, subsamplingRate=per_step, learningOffset=1, seed=SEED
+    )
     return PipelineModel([vocabulary, allocation.fit(vocabulary.transform(documents))])
 
 

@@ -49,7 +49,7 @@ class ModelStore:
         self._folder = Folder(spark, folder)
 
     def save(self, model: PipelineModel) -> PipelineModel:
-        """Store a new version and return its reloaded copy, so that what is tested is what is served."""
+        """Store a new version and return its reloaded copy: what is tested is what is served."""
         version = f"model-{self._folder.count('model-*') + 1:06d}"
         model.save(f"{self._folder.path}/{version}")
         self._folder.write_text(f"{version}/_COMMITTED", "")

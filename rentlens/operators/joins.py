@@ -16,6 +16,8 @@ from rentlens.operators.partitions import shuffle_partitions
 from rentlens.workspace import materialize
 
 _WORD_BYTES = 8
+# Allowance for rows taking more room in memory than in compressed files.
+_EXPANSION = 8
 # A key is split so that no piece of it fills more than a quarter of an average partition.
 _PIECES_PER_PARTITION = 4
 
@@ -28,10 +30,17 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the uncompressed size of `table` and compare it with the broadcast threshold."""
+    """Whether the uncompressed size of `table` is within the broadcast threshold.
+
+    The table is scanned to measure it, unless its files are so far below the threshold that
+    Spark would broadcast it of its own accord.
+    """
     limit = broadcast_limit(table.sparkSession)
     if limit < 0:
         return False
+    planned = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(planned)) * _EXPANSION <= limit:
+        return True
     row_bytes = _payload_bytes(F.struct(*table.columns), table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
@@ -39,9 +48,9 @@ def fits_broadcast(table: DataFrame) -> bool:
 class LookupJoin:
     """A join of `facts` to lookup tables of one size, planned once and usable many times.
 
-    `table` is scanned to measure it, so it should be a source or a materialized table. Salts
-    derive from the content of a row, which keeps retried tasks deterministic; exact copies
-    therefore stay together and are best counted before the join.
+    `table` may be scanned to measure it, so it should be a source or a materialized table. A
+    salt derives from the content of a row and the partition it comes from, never from row order:
+    a retried task gives the same salts, and exact copies are still spread.
     """
 
     def __init__(self, facts: DataFrame, table: DataFrame, on: str | Sequence[str]):
@@ -54,7 +63,7 @@ class LookupJoin:
         if self._hot_keys is None:
             return self._facts.join(F.broadcast(table), self._on, how)
         pieces = F.coalesce("_pieces", F.lit(1))
-        one_salt = F.pmod(F.xxhash64(*self._facts.columns), pieces)
+        one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *self._facts.columns), pieces)
         every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
         salted = self._salted(self._facts, one_salt)
         return salted.join(self._salted(table, every_salt), [*self._on, "_salt"], how).drop("_salt")

@@ -20,9 +20,14 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups of equal `keys`, each in ascending `order`. Build it with `ordered`."""
+    """Rows in groups of equal `keys`, each in ascending `order`. Build it with `ordered`.
+
+    `sliced` and `placed` hold the same rows. Summaries read them where they lie, and windows read
+    them placed one slice per task.
+    """
 
     sliced: DataFrame
+    placed: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
 
@@ -33,18 +38,18 @@ class OrderedGroups:
 
     def with_position(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1."""
-        rows = self._with_outside(self.sliced, self.keys, F.lit(1), "_group")
+        rows = self._with_outside(self.placed, self.keys, F.lit(1), "_group")
         position = F.row_number().over(self._local()) + F.col("_group.before")
-        return replace(self, sliced=rows.withColumn(name, position).drop("_group"))
+        return self._continued(rows.withColumn(name, position).drop("_group"))
 
     def with_sums(self, amount: Column, before: str, total: str | None = None) -> OrderedGroups:
         """Sum a whole-number `amount` over the group's earlier rows and, if named, over all."""
-        rows = self._with_outside(self.sliced, self.keys, amount, "_group")
+        rows = self._with_outside(self.placed, self.keys, amount, "_group")
         earlier = F.sum(amount).over(_preceding(self._local()))
         sums = {before: F.coalesce(earlier, F.lit(0)) + F.col("_group.before")}
         if total:
             sums[total] = F.sum(amount).over(_whole(self._local())) + F.col("_group.outside")
-        return replace(self, sliced=rows.withColumns(sums).drop("_group"))
+        return self._continued(rows.withColumns(sums).drop("_group"))
 
     def with_standing(self) -> OrderedGroups:
         """Compare each row with its group on the first order column.
@@ -53,7 +58,7 @@ class OrderedGroups:
         (strictly higher) and `peers` (all).
         """
         value, one = self.order[0], F.lit(1)
-        rows = self._with_outside(self.sliced, self.keys, one, "_group")
+        rows = self._with_outside(self.placed, self.keys, one, "_group")
         rows = self._with_outside(rows, [*self.keys, value], one, "_tie")
         local = Window.partitionBy(_SLICE, *self.keys).orderBy(value)
         equal = local.rangeBetween(Window.currentRow, Window.currentRow)
@@ -63,7 +68,7 @@ class OrderedGroups:
             "peers": F.count(one).over(_whole(local)) + F.col("_group.outside"),
         }
         rows = rows.withColumns(counts).withColumn("above", F.expr("peers - below - tied"))
-        return replace(self, sliced=rows.drop("_group", "_tie"))
+        return self._continued(rows.drop("_group", "_tie"))
 
     def with_previous(self, value: Column, name: str) -> OrderedGroups:
         """Add the nearest non-null `value` among the group's earlier rows."""
@@ -73,6 +78,9 @@ class OrderedGroups:
         """Add the nearest non-null `value` among the group's later rows."""
         return self._with_nearest(value, name, F.desc, F.min_by)
 
+    def _continued(self, rows: DataFrame) -> OrderedGroups:
+        return replace(self, sliced=rows, placed=rows)
+
     def _local(self, direction=F.asc) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.keys).orderBy(*map(direction, self.order))
 
@@ -88,8 +96,8 @@ class OrderedGroups:
             F.last(value, True).over(_preceding(self._local(direction))),
             F.when(F.col("_edge.group") == group, F.col("_edge.value")),
         )
-        rows = self.sliced.join(F.broadcast(one_per_slice), _SLICE)
-        return replace(self, sliced=rows.withColumn(name, nearest).drop("_edge"))
+        rows = self.placed.join(F.broadcast(one_per_slice), _SLICE)
+        return self._continued(rows.withColumn(name, nearest).drop("_edge"))
 
     def _with_outside(
         self, rows: DataFrame, keys: Sequence[str], amount: Column, name: str
@@ -117,9 +125,12 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Order
     """Slice `rows` by `keys` and `order`, which together should identify a row.
 
     Range boundaries come from a sample, so the slices are stored to give all readers the same.
+    They are then placed by number, since hashing would put several into one task.
     """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    return OrderedGroups(materialize(sliced), keys, order)
+    ranged = rows.repartitionByRange(*keys, *order)
+    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    placed = sliced.repartitionById(max(1, len(sliced.inputFiles())), _SLICE)
+    return OrderedGroups(sliced, placed, keys, order)
 
 
 def medians(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.functions.utc import period_number
+from rentlens.functions.utc import micros, period_number
 
 
 def time_cells(
@@ -29,6 +29,6 @@ def with_session_start(cells: DataFrame, keys: Sequence[str], gap: timedelta) ->
     """
     in_time = Window.partitionBy(*keys).orderBy("cell")
     silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
-    continues = silence <= gap // timedelta(microseconds=1)
+    continues = silence <= micros(gap)
     opened = cells.withColumn("started_at", F.when(continues, None).otherwise(F.col("first_at")))
     return opened.withColumn("started_at", F.max("started_at").over(in_time))

@@ -37,9 +37,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction, recall: float = 0.99) ->
     close = materialize(_verified(_candidates(shapes, threshold, recall), shapes, threshold))
     for side in ("a", "b"):
         close = lookup_join(close, members.selectExpr(f"shape AS {side}", f"id AS id_{side}"), side)
-    return equal.unionByName(
-        close.selectExpr("least(id_a, id_b) AS a", "greatest(id_a, id_b) AS b", "shared", "similarity")
-    )
+    ends = "least(id_a, id_b) AS a", "greatest(id_a, id_b) AS b"
+    return equal.unionByName(close.selectExpr(*ends, "shared", "similarity"))
 
 
 def band_layout(threshold: float, recall: float) -> tuple[int, int]:
@@ -69,7 +68,8 @@ def _verified(pairs: DataFrame, shapes: DataFrame, threshold: Fraction) -> DataF
 
 def _band_keys(items: Column, bands: int, width: int) -> Column:
     """One key per band: the sum of `width` independent minimum hashes of the set."""
-    seeds = np.random.default_rng(_HASH_SEED).integers(1 << 64, size=(bands, width), dtype=np.uint64)
+    random = np.random.default_rng(_HASH_SEED)
+    seeds = random.integers(1 << 64, size=(bands, width), dtype=np.uint64)
 
     def scramble(values: np.ndarray) -> np.ndarray:
         # The finalizer of the SplitMix64 generator.

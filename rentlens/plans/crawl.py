@@ -13,7 +13,8 @@ PRICE_SIGHTING = ("property", *VISIT_ORDER, "removed", "price_range")
 def latest_visit() -> list[Column]:
     """Aggregates: all columns of a property's latest visit."""
     columns = (*VISIT_ORDER, "removed", "name", "address", "zip", "price_range")
-    return [F.max_by(column, F.struct(*VISIT_ORDER)).alias(column) for column in columns]
+    latest = F.max(F.struct(*columns))
+    return [latest[column].alias(column) for column in columns]
 
 
 def deciding_visits(crawl: DataFrame) -> DataFrame:

@@ -27,10 +27,11 @@ def known_rents(properties: DataFrame) -> DataFrame:
 
 def cost_rows(expenses: DataFrame, scope: Scope) -> DataFrame:
     """Every readable rent of the scope (`is_rent`) and every readable fee of any property."""
+    item = ("property", "low", "high")
     rents = with_amounts(priced(scope).listings, "price_range")
     fees = with_amounts(expenses, "cost")
-    return rents.selectExpr("property", "low", "high", "true AS is_rent", *scope.market).unionByName(
-        fees.selectExpr("property", "low", "high", "false AS is_rent"), allowMissingColumns=True
+    return rents.selectExpr(*item, "true AS is_rent", *scope.market).unionByName(
+        fees.selectExpr(*item, "false AS is_rent"), allowMissingColumns=True
     )
 
 

@@ -20,6 +20,7 @@ from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import Scorer, lexicon_scorer
 from rentlens.sources.schemas import SCRAPED_TABLES
 from rentlens.sources.tables import Sources, open_tables
+from rentlens.workspace import materialize
 
 SCORES = ("amenity_score", "expense_score", "review_score", "school_score")
 EQUAL_WEIGHTS = dict.fromkeys(SCORES, 0.25)
@@ -34,12 +35,15 @@ def all_scores(sources: Sources, scope: Scope, scorer: Scorer | None = None) ->
     """
     tables = open_tables(sources, SCRAPED_TABLES)
     scorer = scorer or lexicon_scorer(sources["sentiment_word"])
+    links, schools = tables["property_school"], tables["school"]
+    # The final join applies the scope anyway, so texts are not shuffled just to drop a few.
+    reviewed = scope if scope.narrowed else None
     parts = side_by_side(
         sources.spark,
         lambda: amenity_scores(amenity_counts(tables["property_amenity_map"], scope), scope),
         lambda: expense_scores(expense_totals(tables["expenses"], scope), scope),
-        lambda: review_scores(review_sentences(tables["review"], scope), scorer),
-        lambda: school_scores(school_links(tables["property_school"], tables["school"], scope), scope),
+        lambda: materialize(review_scores(review_sentences(tables["review"], reviewed), scorer)),
+        lambda: school_scores(school_links(links, schools, scope), scope),
     )
     wanted = {"property", *SCORES, "best_rating", "first_school"}
     narrow = (part.select([name for name in part.columns if name in wanted]) for part in parts)
@@ -91,4 +95,5 @@ def ranking(scored: DataFrame, scope: Scope, weights: Mapping[str, float]) -> Da
     blended = compared.select("property", "name", "zip", used, total.alias("total"))
     keyed = blended.withColumn("_behind", -F.round("total", _TOTAL_DECIMALS))
     overall = ordered(keyed, [], ["_behind", "property"]).with_position("position").rows
-    return ordered(overall.drop("_behind"), ["zip"], ["position"]).with_position("zip_position").rows
+    by_zip = ordered(overall.drop("_behind"), ["zip"], ["position"])
+    return by_zip.with_position("zip_position").rows

@@ -50,9 +50,8 @@ def school_scores(linked: DataFrame, scope: Scope) -> DataFrame:
         smallest_avg_students=F.min("avg_students"),
         smallest_avg_rating=F.min("avg_rating"),
     )
-    size, rating = (
-        ieee_divide(F.col(mean), F.col(f"smallest_{mean}")) for mean in ("avg_students", "avg_rating")
-    )
+    size = ieee_divide(F.col("avg_students"), F.col("smallest_avg_students"))
+    rating = ieee_divide(F.col("avg_rating"), F.col("smallest_avg_rating"))
     return compared.withColumn("school_score", size + rating)
 
 
@@ -65,9 +64,8 @@ def best_schools(linked: DataFrame, summary: DataFrame, schools: DataFrame) -> D
     tops = summary.selectExpr("property", "best_rating AS rating", "tied", "first_school")
     best = lookup_join(linked, tops, ["property", "rating"])
     named = lookup_join(best, schools.selectExpr("id AS school", "name AS school_name"), "school")
-    return named.selectExpr(
-        "property", "school", "school_name", "rating", "links", "tied", "school = first_school AS is_first"
-    )
+    marked = named.withColumn("is_first", F.col("school") == F.col("first_school"))
+    return marked.select("property", "school", "school_name", "rating", "links", "tied", "is_first")
 
 
 def best_school_records(best: DataFrame) -> DataFrame:
@@ -75,4 +73,5 @@ def best_school_records(best: DataFrame) -> DataFrame:
     runs = best.withColumn("_left", F.expr(f"explode(sequence(links, 1, -{_RECORDS_PER_RUN}))"))
     copies = F.expr(f"explode(sequence(1, least(_left, {_RECORDS_PER_RUN})))")
     per_link = runs.repartition("property", "school", "_left").withColumn("_copy", copies)
-    return to_records(per_link, {"schoolname": F.col("school_name"), "schoolrating": F.col("rating")})
+    values = {"schoolname": F.col("school_name"), "schoolrating": F.col("rating")}
+    return to_records(per_link, values)

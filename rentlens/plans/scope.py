@@ -19,11 +19,13 @@ class Scope:
     """`rental_property` rows with the id named `property`, split into markets by `market` columns.
 
     Scores are relative: an amenity is rare, or a rent low, within a market. Without `market`
-    columns the whole scope is one market.
+    columns the whole scope is one market. A `narrowed` scope leaves out enough listings to be
+    worth applying ahead of costly work.
     """
 
     listings: DataFrame
     market: tuple[str, ...] = ()
+    narrowed: bool = False
 
     @classmethod
     def everywhere(cls, properties: DataFrame) -> Scope:
@@ -44,7 +46,7 @@ class Scope:
 
     def where(self, condition: Column) -> Scope:
         """The part of this scope whose listings meet the condition."""
-        return replace(self, listings=self.listings.where(condition))
+        return replace(self, listings=self.listings.where(condition), narrowed=True)
 
     def keep(self, aggregated: DataFrame) -> DataFrame:
         """Restrict rows that are already aggregated by property, and add the market columns.

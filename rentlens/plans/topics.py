@@ -59,10 +59,10 @@ def encode_records(records: DataFrame) -> DataFrame:
 def decode_records(encoded: DataFrame) -> DataFrame:
     """Undo `encode_records`."""
     is_text, value = F.col("topic").isin(*TEXT_TOPICS), F.col("value")
-    return encoded.select(
+    return encoded.withColumn("_bits", F.when(~is_text, wire.bytes_to_long(value))).select(
         "topic",
         wire.decode_key(F.col("key")).alias("property"),
         F.when(is_text, wire.decode_text(value)).alias("text_value"),
-        F.when(~is_text, wire.decode_double(value)).alias("num_value"),
+        wire.bits_to_double(F.col("_bits")).alias("num_value"),
         "origin",
     )

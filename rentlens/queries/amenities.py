@@ -13,7 +13,8 @@ from rentlens.workspace import materialize, output_folder
 def amenity_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every amenity with its name, its spread and its rarity weight."""
     mentions, scope = _mentions_everywhere(spark, data_dir)
-    return amenities.named_rarity(mentions, FolderSources(spark, data_dir)["amenity_catalog"], scope)
+    catalog = FolderSources(spark, data_dir)["amenity_catalog"]
+    return amenities.named_rarity(mentions, catalog, scope)
 
 
 def distinctive_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +43,14 @@ def approx_similar_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return amenities.similar_properties(*_mentions_everywhere(spark, data_dir))
 
 
-def approx_amenity_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score amenities from stored sketches of their spread, into which later loads can be merged."""
-    mentions, scope = _mentions_everywhere(spark, data_dir)
-    counts = materialize(amenity_counts(mentions, scope))
+def approx_amenity_score(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Score amenities from stored sketches of their spread, which later loads can add to."""
+    counts = materialize(amenity_counts(*_mentions_everywhere(spark, data_dir)))
     summaries = AmenitySummaries(spark, output_folder(spark, output))
     summaries.add(counts, "backfill")
-    return summaries.scores(counts, scope)
+    return summaries.scores(counts)
 
 
 def _mentions_everywhere(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scope]:

@@ -89,7 +89,8 @@ def best_school(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per school how many properties it serves, their median rent and the cheapest."""
     tables = FolderSources(spark, data_dir)
-    return schools.catchments(tables["property_school"], tables["school"], tables["rental_property"])
+    links, properties = tables["property_school"], tables["rental_property"]
+    return schools.catchments(links, tables["school"], properties)
 
 
 def school_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from rentlens.sources.tables import FolderSources
 from rentlens.workspace import output_folder
 
 
-def sentence_sentiment_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sentence_sentiment_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train a five-class sentence sentiment model, and test it on held-out sentences."""
     labelled = FolderSources(spark, data_dir)["labelled_sentence"]
     return sentiment.train_and_test(labelled, _store(spark, output))

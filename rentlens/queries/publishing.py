@@ -101,7 +101,8 @@ def source_snapshot(
     spark: SparkSession, data_dir: str, output: str | None = None, zips: Sequence[int] = HOME_ZIPS
 ) -> DataFrame:
     """Copy the in-scope rows of the six scraped tables into a snapshot, and count them."""
-    sources, snapshot = FolderSources(spark, data_dir), Snapshot(spark, output_folder(spark, output))
+    sources = FolderSources(spark, data_dir)
+    snapshot = Snapshot(spark, output_folder(spark, output))
     snapshot.take(sources, zips)
     return snapshot.summary(sources)
 
@@ -110,6 +111,8 @@ def _sink(spark: SparkSession, folder: str) -> FolderSink:
     return FolderSink(spark, f"{folder}/topics")
 
 
-def _run(spark: SparkSession, data_dir: str, output: str | None, zips: Sequence[int]) -> publish.Run:
+def _run(
+    spark: SparkSession, data_dir: str, output: str | None, zips: Sequence[int]
+) -> publish.Run:
     folder = output_folder(spark, output)
     return publish.Run(FolderSources(spark, data_dir), zips, _sink(spark, folder), folder)

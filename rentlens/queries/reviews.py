@@ -51,7 +51,9 @@ def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.monthly_ratings(tables["review"], Scope.everywhere(tables["rental_property"]))
 
 
-def approx_reviewer_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_reviewer_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimate how many people stand behind the reviews of each ZIP, per year and overall."""
     tables = FolderSources(spark, data_dir)
     summaries = AuthorSummaries(spark, output_folder(spark, output))

@@ -36,14 +36,18 @@ def stream_review_score(
     return _backfill(ReviewScoreStream(spark, folder, scope, scorer, sink), tables)
 
 
-def stream_review_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_review_activity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep review counts and ratings per ZIP over sliding four-week windows."""
     tables = FolderSources(spark, data_dir)
     job = ReviewActivityStream(spark, output_folder(spark, output), tables["rental_property"])
     return _backfill(job, tables)
 
 
-def stream_detail_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_detail_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish listing details as crawled pages arrive, and read the records back."""
     folder = output_folder(spark, output)
     sink = FolderSink(spark, f"{folder}/topics")
@@ -57,7 +61,9 @@ def stream_price_drops(spark: SparkSession, data_dir: str, output: str | None =
     return _backfill(job, FolderSources(spark, data_dir))
 
 
-def stream_property_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_property_index(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the search table current while topic records stream in."""
     job = PropertyIndexStream(spark, output_folder(spark, output))
     return _backfill(job, FolderSources(spark, data_dir)).drop("updated_at")

@@ -86,7 +86,9 @@ def price_quality_skyline(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.best_deals(_log(spark, data_dir))
 
 
-def rank_movers(spark: SparkSession, data_dir: str, earlier: datetime = COMPARISON_DATE) -> DataFrame:
+def rank_movers(
+    spark: SparkSession, data_dir: str, earlier: datetime = COMPARISON_DATE
+) -> DataFrame:
     """Compare each property's rank by each score with its rank at an earlier date."""
     return topic_history.rank_changes(_log(spark, data_dir), earlier)
 

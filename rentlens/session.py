@@ -14,7 +14,6 @@ STARTUP_SETTINGS = {
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,8 +24,8 @@ SQL_DEFAULTS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; the master and the resources come from spark-submit or `settings`."""
-    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = builder.getOrCreate()
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
     chosen: SparkConf = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not chosen.contains(key):

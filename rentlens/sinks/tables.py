@@ -46,11 +46,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return bool(self._live_commits())
 
     def holds(self, load: str) -> bool:
         """Whether a load of that name has been committed."""
-        return bool(self._commits(_checked(load)))
+        return bool(self._commits_of(load))
 
     def replace(self, rows: DataFrame, where: str | None = None) -> DataFrame:
         """Replace all rows, or those that match the SQL condition, and return the new content."""
@@ -70,7 +70,7 @@ class Table:
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load added."""
-        return self._scan(self._commits(_checked(load))).drop(_COMMIT)
+        return self._scan(self._commits_of(load)).drop(_COMMIT)
 
     def _write(self, rows: DataFrame, kind: str, load: str, replaces: str | None = None) -> None:
         attempts = self._listed(f"{_COMMIT}=*")
@@ -83,14 +83,19 @@ class Table:
         names = (path.rpartition(f"/{_COMMIT}=")[2] for path in self._folder.glob(pattern))
         return [_Commit(*name.partition("/")[0].split("-", 2)) for name in names]
 
-    def _commits(self, load: str | None = None) -> list[_Commit]:
-        commits = self._listed(f"{_COMMIT}=*{load or ''}/{_MARKER}")
-        return [commit for commit in commits if load in (None, commit.load)]
+    def _commits_of(self, load: str) -> list[_Commit]:
+        commits = self._listed(f"{_COMMIT}=*-{_checked(load)}/{_MARKER}")
+        return [commit for commit in commits if commit.load == load]
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        wholes = [index for index, commit in enumerate(commits) if commit.kind == _WHOLE]
-        return commits[max(wholes, default=0) :]
+        """The newest whole commit and those after it; the markers of older ones are not read."""
+        live = []
+        for attempt in reversed(self._listed(f"{_COMMIT}=*")):
+            if self._folder.exists(f"{attempt.folder}/{_MARKER}"):
+                live.append(attempt)
+                if attempt.kind == _WHOLE:
+                    break
+        return live[::-1]
 
     def _marker(self, commit: _Commit) -> dict:
         return json.loads(self._folder.read_text(f"{commit.folder}/{_MARKER}"))

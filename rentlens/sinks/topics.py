@@ -64,13 +64,15 @@ class KafkaSink:
     `options` are the connector's, such as ``kafka.bootstrap.servers`` and
     ``kafka.sasl.jaas.config``. Each record names its delivery in a header, by which a restarted
     job finds what has already arrived. A task that Spark retries can still repeat records, since
-    the connector has no transactions; a repeat has the same key and value.
+    the connector has no transactions; a repeat has the same key and value. `connector` is the
+    name under which Spark knows the data source.
     """
 
-    def __init__(self, options: Mapping[str, str]):
+    def __init__(self, options: Mapping[str, str], connector: str = "kafka"):
         if "kafka.bootstrap.servers" not in options:
             raise ValueError("the Kafka options must include kafka.bootstrap.servers")
         self._options = dict(options)
+        self._connector = connector
 
     def send(
         self,
@@ -89,10 +91,10 @@ class KafkaSink:
         headers = F.array_compact(F.array(_header("delivery", F.lit(delivery)), origin))
         outgoing = encode_records(records).select("topic", "key", "value", headers.alias("headers"))
         options = {"kafka.acks": "all", "kafka.enable.idempotence": "true", **self._options}
-        outgoing.write.format("kafka").options(**options).mode("append").save()
+        outgoing.write.format(self._connector).options(**options).mode("append").save()
 
     def _arrived(self, spark: SparkSession, delivery: str, since_ms: int) -> DataFrame:
-        recent = spark.read.format("kafka").options(
+        recent = spark.read.format(self._connector).options(
             **self._options,
             subscribePattern="|".join(ALL_TOPICS),
             startingTimestamp=since_ms - _CLOCK_SLACK_MS,

@@ -14,6 +14,7 @@ from rentlens.sources.schemas import schema_of
 from rentlens.sources.tables import FolderSources
 
 _PARTITION_BITS = 16
+_LEAST_ROWS_PER_FILE = 5000
 
 
 def file_stream(
@@ -29,12 +30,12 @@ def file_stream(
 def replay(sources: FolderSources, table: str, folder: str, batches: int = 3) -> DataFrame:
     """Stream a stored table in about that many batches, to backfill a streaming job.
 
-    A table of many files is streamed where it lies. One of too few files is first spread over
-    more, once, below `folder`.
+    A table of many files is streamed where it lies. One of too few files is first cut into more,
+    once, below `folder`.
     """
     spark, rows, path = sources.spark, sources[table], sources.path_of(table)
     if Folder(spark, path).count("[^_.]*") < batches:
-        path = _spread_copy(rows, Folder(spark, folder), batches)
+        path = _cut_copy(rows, Folder(spark, folder), batches)
     files = Folder(spark, path).count("[^_.]*")
     return file_stream(spark, table, path, math.ceil(files / batches))
 
@@ -60,11 +61,13 @@ def as_topic_log(kafka_rows: DataFrame) -> DataFrame:
     )
 
 
-def _spread_copy(rows: DataFrame, folder: Folder, batches: int) -> str:
+def _cut_copy(rows: DataFrame, folder: Folder, batches: int) -> str:
     """The path of a complete copy of `rows`; a restart must be given the very same files."""
     if not folder.exists("replay-source"):
         path = f"{folder.path}/replay-{uuid4().hex}"
-        files = batches * rows.sparkSession.sparkContext.defaultParallelism
-        rows.repartition(files).write.parquet(path)
+        per_batch = max(1, math.ceil(rows.count() / batches))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        files_per_batch = min(cores, math.ceil(per_batch / _LEAST_ROWS_PER_FILE))
+        rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch)).parquet(path)
         folder.write_text("replay-source", path)
     return folder.read_text("replay-source")

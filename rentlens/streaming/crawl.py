@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions.ranges import known_rent
-from rentlens.jobs.crawl_tables import PropertyEvents
+from rentlens.jobs.events import PropertyEvents
 from rentlens.operators.ordered import ordered
 from rentlens.parallel import side_by_side
 from rentlens.plans.crawl import VISIT_ORDER
@@ -63,13 +63,13 @@ class PriceDropStream(StreamJob):
 
     def process(self, batch: DataFrame, load: str) -> None:
         """Raise alerts for new visits, and revise those whose predecessor is now another."""
-        in_time = ordered(self._rents.add(batch, load), ["property"], VISIT_ORDER)
+        self._rents.add(batch, load)
+        in_time = ordered(self._rents.of_touched_properties(load), ["property"], VISIT_ORDER)
         compared = in_time.with_previous(F.struct("rent", "is_new"), "previous").rows
         dropped = F.col("rent") * 100 <= F.col("previous.rent") * (100 - self._percent)
         revised = F.when(F.col("is_new"), dropped).otherwise(F.col("previous.is_new"))
-        alerts = compared.where(revised).select(
-            *batch.columns, F.col("previous.rent").alias("previous_rent"), (~dropped).alias("deleted")
-        )
+        marked = compared.where(revised).withColumn("deleted", ~dropped)
+        alerts = marked.selectExpr(*batch.columns, "previous.rent AS previous_rent", "deleted")
         self._alerts.upsert(alerts, load)
 
     def read(self) -> DataFrame:

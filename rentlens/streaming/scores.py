@@ -103,9 +103,8 @@ class ReviewActivityStream(StreamJob):
 
     def read(self) -> DataFrame:
         """Per ZIP and window: `reviews`, `low_ratings` and `avg_rating`."""
-        return self._windows.read().selectExpr(
-            "zip", "window_start", "reviews", "low_ratings", "try_divide(stars, rated) AS avg_rating"
-        )
+        windows = self._windows.read().withColumn("avg_rating", F.try_divide("stars", "rated"))
+        return windows.select("zip", "window_start", "reviews", "low_ratings", "avg_rating")
 
 
 def _sums(*columns: str) -> list[Column]:

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentlens.functions.utc import period_number
-from rentlens.functions.wire import decode_double
-from rentlens.jobs.crawl_tables import PropertyEvents
+from rentlens.functions.utc import in_periods, micros, period_number
+from rentlens.functions.wire import bits_to_double, bytes_to_long
+from rentlens.jobs.events import PropertyEvents
 from rentlens.jobs.topic_tables import PropertyIndex
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.ordered import ordered
@@ -49,23 +49,26 @@ class PricePairStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(seconds=60)):
         super().__init__(spark, folder)
-        self._within_micros = within // timedelta(microseconds=1)
+        self._within = within
         self._prices = PropertyEvents(spark, f"{folder}/prices")
         self._pairs = KeyedTable(spark, f"{folder}/pairs", ["min_offset"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The keyed records of the two price topics that hold a number."""
         prices = keyed_records(stream, PRICE_TOPICS).where(F.octet_length("payload") == 8)
-        return prices.withColumn("is_max", F.col("topic") == "maxprice").drop("topic")
+        unpacked = {"is_max": F.expr("topic = 'maxprice'"), "bits": bytes_to_long(F.col("payload"))}
+        return prices.withColumns(unpacked).drop("topic", "payload")
 
     def process(self, batch: DataFrame, load: str) -> None:
         """Write the pairs in which either record is new."""
-        records = self._prices.add(batch, load).withColumn("price", decode_double(F.col("payload")))
-        in_time = ordered(records.drop("payload"), ["property"], ["sent_at", "is_max", "log_offset"])
+        self._prices.add(batch, load)
+        nearby = self._prices.around(load, "sent_at", self._within)
+        records = nearby.withColumn("price", bits_to_double(F.col("bits"))).drop("bits")
+        in_time = ordered(records, ["property"], ["sent_at", "is_max", "log_offset"])
         high = F.when(F.col("is_max"), F.struct("log_offset", "sent_at", "price", "is_new"))
         lows = in_time.with_next(high, "high").rows.where("NOT is_max")
         delay = F.unix_micros("high.sent_at") - F.unix_micros("sent_at")
-        paired = lows.withColumn("high", F.when(delay <= self._within_micros, F.col("high")))
+        paired = lows.withColumn("high", F.when(delay <= micros(self._within), F.col("high")))
         pairs = paired.where("is_new OR high.is_new").selectExpr(
             "log_offset AS min_offset",
             "property",
@@ -133,12 +136,14 @@ class PublishRunStream(StreamJob):
         )
 
     def _count_runs(self, cells: DataFrame) -> DataFrame:
-        # The earliest start lets the scan skip the files of older batches.
-        since = cells.agg(F.min(F.unix_micros("started_at"))).first()[0]
-        recent = self._records.read().where(F.col("sent_at") >= F.timestamp_micros(F.lit(since or 0)))
-        placed = recent.distinct().withColumn("cell", period_number(F.col("sent_at"), self._gap))
+        # The span of the touched runs lets the scan skip the files of other batches.
+        first, last = cells.agg(F.min("cell"), F.max("cell")).fillna(0).first()
+        recent = self._records.read().where(in_periods(F.col("sent_at"), self._gap, first, last))
+        placed = recent.withColumn("cell", period_number(F.col("sent_at"), self._gap))
         return (
             lookup_join(placed, cells, ["topic", "cell"])
+            .select("topic", "started_at", "property", "log_offset", "sent_at")
+            .distinct()
             .groupBy("topic", "started_at")
             .agg(
                 F.max("sent_at").alias("ended_at"),

@@ -1,15 +1,14 @@
-"""One local Spark session for all tests."""
+"""The Spark sessions and tables that the tests share."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rentlens.session import build_session
-from tests.support import settings
+from tests.odd_tables import ODD_TABLES
+from tests.support import write_tables
 
-# Small data takes the paths of large data: nothing is broadcast, and no partitions are merged.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+CASES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +16,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "rentlens-tests",
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -31,7 +31,40 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def large(spark):
+    """A session in which small data takes the paths of large data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), ODD_TABLES)
+
+
+@pytest.fixture(scope="session")
+def started_cases(spark):
+    pool = ThreadPoolExecutor(CASES_AT_ONCE)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
-        yield
+def concurrently(request, started_cases):
+    """Run a check for this case of a parametrized test, with the other cases alongside.
+
+    A small Spark job mostly waits, so running one at a time would leave the cores idle.
+    """
+    pool, started = started_cases
+
+    def run(check):
+        if request.node not in started:
+            for case in request.session.items:
+                if case.function is request.function:
+                    started[case] = pool.submit(check, **case.callspec.params)
+        started[request.node].result()
+
+    return run

@@ -2,8 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,6 +58,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    """The `rows_of` some SQL, in which ``{name}`` stands for the library's SQL of that name."""
+    return rows_of(run_sql(folder, re.sub(r"{(\w+)}", lambda used: f"({sql_for(used[1])})", sql)))
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """Plain tuples in a canonical order, with all instants in UTC."""
     if isinstance(result, DataFrame):
@@ -83,17 +89,23 @@ def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
     assert_same_rows(actual, expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def evaluate(spark: SparkSession, kind: str, values: Iterable, function: Callable) -> list:
+    """Apply a column function to some values of one type, and list the results in order."""
+    rows = frame(spark, f"place int, value {kind}", enumerate(values))
+    result = rows.select("place", function(F.col("value")).alias("result"))
+    return result.toArrow().sort_by("place")["result"].to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -3,12 +3,30 @@
 import pytest
 
 from rentlens.queries import catalog, has_sql
-from tests.support import assert_matches_sql, sample_folder
+from tests.support import assert_matches_sql, sample_folder, write_tables
 
 QUERIES = {name: query for name, query in catalog().items() if has_sql(name)}
 
 
+def matches_sql(spark, folder):
+    return lambda name: assert_matches_sql(QUERIES[name](spark, folder), folder, name)
+
+
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_sample_tables(spark, concurrently, name):
+    concurrently(matches_sql(spark, sample_folder("sf0.01")))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_odd_and_skewed_rows_without_broadcasts(large, odd_folder, concurrently, name):
+    concurrently(matches_sql(large, odd_folder))
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, name):
-    folder = sample_folder("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, name)
+def test_on_empty_tables(spark, empty_folder, concurrently, name):
+    concurrently(matches_sql(spark, empty_folder))
