@@ -49,13 +49,15 @@ def best_matches(log: DataFrame, searches: DataFrame, limit: int = 10) -> DataFr
     offers = _offers(tall_values(current_values(log, "zip", "minprice", *SCORE_TOPICS)), tree)
     per_step = top_per_group(offers, ["topic", "place", "step"], best_first, limit)
     shelf, match = ["topic", "place", "node"], ["property", "score", "minprice"]
-    on_shelves = tree.at_point(per_step, F.col("step")).select(*shelf, *match)
+    budgets = materialize(_budget_nodes(searches, tree, "topic", "min_score"))
+    # Budgets are mostly round numbers, so only a small part of the nodes is ever asked for.
+    asked = budgets.select(*shelf).distinct()
+    on_shelves = tree.at_point(per_step, F.col("step")).join(asked, shelf, "left_semi")
     per_node = (
-        top_per_group(on_shelves, shelf, best_first, limit)
+        top_per_group(on_shelves.select(*shelf, *match), shelf, best_first, limit)
         .groupBy(*shelf)
         .agg(F.collect_list(F.struct(*match)).alias("best"))
     )
-    budgets = _budget_nodes(searches, tree, "topic", "min_score")
     candidates = (
         lookup_join(budgets, materialize(per_node), shelf)
         .selectExpr("id AS search_id", "min_score", "inline(best)")

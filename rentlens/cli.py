@@ -36,9 +36,7 @@ def build_parser() -> ArgumentParser:
     for name, job in jobs.items():
         options = (_publishing, _scorers) if name == "review" else (_publishing,)
         command(name, commands.publish_one, *options, like=job).set_defaults(publish=job)
-    command("publish-all", commands.publish_all, _publishing, _scorers).add_argument(
-        "--jobs", nargs="+", choices=JOBS, default=list(JOBS)
-    )
+    command("publish-all", commands.publish_all, _publishing, _scorers, _job_choice)
     command("snapshot", commands.snapshot, _scraped_sources, _output)
     command("rank", commands.rank, _scraped_sources, _output, _scorers).add_argument(
         "--weights", **_assignments(float), help="such as amenity_score=2 review_score=1"
@@ -91,6 +89,12 @@ def _publishing(parser: ArgumentParser) -> None:
     parser.add_argument("--ordered", action="store_true", help="send in rising property order")
 
 
+def _job_choice(parser: ArgumentParser) -> None:
+    parser.add_argument("--jobs", nargs="+", choices=JOBS, default=list(JOBS))
+    widths = range(1, len(JOBS) + 1)
+    parser.add_argument("--at-once", type=int, choices=widths, default=1, help="jobs side by side")
+
+
 def _scorers(parser: ArgumentParser) -> None:
     scorer = parser.add_mutually_exclusive_group()
     scorer.add_argument("--word-list", metavar="PATH", help="Parquet table of word and polarity")

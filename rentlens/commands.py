@@ -51,7 +51,7 @@ def publish_one(spark: SparkSession, args: Namespace) -> None:
 
 def publish_all(spark: SparkSession, args: Namespace) -> None:
     """Run all or some publishing jobs on one snapshot; a restart skips those that finished."""
-    ran = publish.publish_all(_run(spark, args), args.jobs)
+    ran = publish.publish_all(_run(spark, args), args.jobs, args.at_once)
     print("ran:", ", ".join(ran) or "nothing, as all jobs had finished")
 
 

@@ -5,7 +5,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SENTENCE_EDGE = r"[^.!?\s]"
+# Java tests a class of spelled-out characters with one table lookup. A class that mixes in ranges
+# or other classes becomes a chain of calls, which made splitting words eight times slower.
+_SENTENCE_EDGE = r"[^.!? \t\n\x0B\f\r]"
 _SENTENCE = rf"{_SENTENCE_EDGE}(?:[^.!?]*{_SENTENCE_EDGE})?"
 
 # Abbreviations that are common in reviews, and whose point ends no sentence.
@@ -32,12 +34,13 @@ def has_sentence(text: Column) -> Column:
 
 def ascii_words(text: Column) -> Column:
     """The runs of ASCII letters, lower-cased, in text order."""
-    return _words(text, "A-Za-z")
+    return _words(text, string.ascii_letters)
 
 
 def unicode_words(text: Column) -> Column:
     """The runs of letters and numbers of any script, lower-cased, in text order."""
-    return _words(text, r"\p{L}\p{N}")
+    plain = _words(text, string.ascii_letters + string.digits)
+    return F.when(_is_ascii(text), plain).otherwise(_words(text, r"\p{L}\p{N}"))
 
 
 def normalised(text: Column) -> Column:
@@ -45,7 +48,11 @@ def normalised(text: Column) -> Column:
     collapsed = F.trim(F.regexp_replace(text, r"\s+", " "))
     lowered = F.translate(collapsed, string.ascii_uppercase, string.ascii_lowercase)
     # Nearly all names are plain ASCII, for which `lower` does the same many times faster.
-    return F.when(F.length(text) == F.octet_length(text), F.lower(collapsed)).otherwise(lowered)
+    return F.when(_is_ascii(text), F.lower(collapsed)).otherwise(lowered)
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.length(text) == F.octet_length(text)
 
 
 def _words(text: Column, letters: str) -> Column:

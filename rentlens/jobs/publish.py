@@ -7,6 +7,7 @@ nothing twice.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from rentlens.files import Folder
 from rentlens.functions.text import sentences
 from rentlens.jobs.snapshot import Snapshot
+from rentlens.parallel import side_by_side
 from rentlens.plans import amenity, details, expense, review, school
 from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import Scorer, lexicon_scorer
@@ -22,7 +24,7 @@ from rentlens.plans.topics import score_records
 from rentlens.sinks.journal import Journal
 from rentlens.sinks.tables import Table
 from rentlens.sinks.topics import TopicSink
-from rentlens.sources.tables import Sources
+from rentlens.sources.tables import Sources, open_tables
 from rentlens.workspace import materialize
 
 
@@ -52,6 +54,11 @@ class Run:
         """The listings that this run publishes."""
         return Scope.of_zips(self.sources["rental_property"], self.zips)
 
+    def open(self, *tables: str) -> tuple[Scope, *tuple[DataFrame, ...]]:
+        """The scope, followed by the named tables."""
+        listings, *others = open_tables(self.sources, ["rental_property", *tables]).values()
+        return Scope.of_zips(listings, self.zips), *others
+
     def quarantine(self) -> Table:
         """The rows that the jobs have set aside, in one load per job."""
         return Table(self.sources.spark, f"{self.folder}/quarantine")
@@ -67,9 +74,20 @@ class Run:
         elif example := rejects.first():
             raise UnusableRowsError(f"the {job} job cannot use rows such as {example.asDict()}")
 
+    def screened(self, job: str, rejects: DataFrame, score: Callable[[], DataFrame]) -> DataFrame:
+        """Call `score` while the rejects are set aside; a strict run looks for them first."""
+        if self.strict:
+            self.set_aside(job, rejects)
+            return score()
+        return side_by_side(self.sources.spark, score, lambda: self.set_aside(job, rejects))[0]
+
+    def claim_folder(self) -> None:
+        """Tie the folder to the ZIPs of this run, or fail if it was begun with others."""
+        Folder(self.sources.spark, self.folder).pin_text("zips", str(sorted(set(self.zips))))
+
     def deliver(self, job: str, records: DataFrame) -> None:
         """Send a job's records, less those that an earlier attempt has sent, and note it."""
-        Folder(self.sources.spark, self.folder).pin_text("zips", str(sorted(set(self.zips))))
+        self.claim_folder()
         self._journal().deliver(job, records, self.ordered)
 
     def _journal(self) -> Journal:
@@ -78,26 +96,32 @@ class Run:
 
 def publish_amenity_scores(run: Run) -> DataFrame:
     """Send each property's summed TF-IDF amenity weight to the topic ``amenity``."""
-    scope, mentions = run.scope(), run.sources["property_amenity_map"]
-    run.set_aside("amenity", amenity.amenity_rejects(mentions, scope))
+    scope, mentions = run.open("property_amenity_map")
     counts = amenity.amenity_counts(mentions, scope)
-    scores = materialize(amenity.amenity_scores(counts, scope).drop("mentions"))
+    scores = run.screened(
+        "amenity",
+        amenity.amenity_rejects(mentions, scope),
+        lambda: materialize(amenity.amenity_scores(counts, scope).drop("mentions")),
+    )
     run.deliver("amenity", score_records(scores, "amenity", "amenity_score"))
     return scores
 
 
 def publish_expense_scores(run: Run) -> DataFrame:
     """Send each priced property's cheapness to the topic ``expense``."""
-    scope, fees = run.scope(), run.sources["expenses"]
-    run.set_aside("expense", expense.expense_rejects(fees, scope))
-    scores = expense.expense_scores(expense.expense_totals(fees, scope), scope)
+    scope, fees = run.open("expenses")
+    scores = run.screened(
+        "expense",
+        expense.expense_rejects(fees, scope),
+        lambda: expense.expense_scores(expense.expense_totals(fees, scope), scope),
+    )
     run.deliver("expense", score_records(scores, "expense", "expense_score"))
     return scores
 
 
 def publish_review_scores(run: Run) -> DataFrame:
     """Send each property's mean sentiment plus mean rating to the topic ``reviewscore``."""
-    scope, reviews = run.scope(), run.sources["review"]
+    scope, reviews = run.open("review")
     scorer = run.scorer or lexicon_scorer(run.sources["sentiment_word"])
     split = review.review_sentences(reviews, scope, run.splitter)
     scores = materialize(review.review_scores(split, scorer))
@@ -107,7 +131,7 @@ def publish_review_scores(run: Run) -> DataFrame:
 
 def publish_school_scores(run: Run) -> DataFrame:
     """Send ``schoolscore``, and the best-rated schools to ``schoolname`` and ``schoolrating``."""
-    scope, links, schools = run.scope(), run.sources["property_school"], run.sources["school"]
+    scope, links, schools = run.open("property_school", "school")
     linked = materialize(school.school_links(links, schools, scope))
     scores = school.school_scores(linked, scope)
     best = school.best_school_records(school.best_schools(linked, scores, schools))
@@ -142,8 +166,8 @@ JOBS = {
 }
 
 
-def publish_stepwise(run: Run, jobs: Sequence[str] = tuple(JOBS)) -> Iterator[str]:
-    """Run the jobs that have not finished yet, one per step, yielding each name when it is done.
+def publish_stepwise(run: Run, jobs: Sequence[str], at_once: int) -> Iterator[list[str]]:
+    """Run the jobs that have not finished yet, `at_once` per step, and yield each step's names.
 
     All schemas are checked before anything is written, and all jobs read one snapshot of the
     sources, also after a restart.
@@ -156,15 +180,18 @@ def publish_stepwise(run: Run, jobs: Sequence[str] = tuple(JOBS)) -> Iterator[st
         tables.append("sentiment_word")
     snapshot = Snapshot(run.sources.spark, f"{run.folder}/snapshot")
     snapshot.take(run.sources, run.zips, tables)
-    for job in jobs:
-        if not run.has_finished(job):
-            JOBS[job].publish(replace(run, sources=snapshot))
-            yield job
+    run.claim_folder()
+    frozen = replace(run, sources=snapshot)
+    pending = [job for job in dict.fromkeys(jobs) if not run.has_finished(job)]
+    for start in range(0, len(pending), at_once):
+        step = pending[start : start + at_once]
+        side_by_side(snapshot.spark, *(partial(JOBS[job].publish, frozen) for job in step))
+        yield step
 
 
-def publish_all(run: Run, jobs: Sequence[str] = tuple(JOBS)) -> list[str]:
+def publish_all(run: Run, jobs: Sequence[str] = tuple(JOBS), at_once: int = 1) -> list[str]:
     """Run `publish_stepwise` to its end, and return the jobs that were still to be done."""
-    return list(publish_stepwise(run, jobs))
+    return [job for step in publish_stepwise(run, jobs, at_once) for job in step]
 
 
 def publish_detail_changes(run: Run) -> DataFrame:

@@ -14,7 +14,6 @@ from rentlens.plans.topic_log import (
 from rentlens.plans.topics import ALL_TOPICS
 from rentlens.sinks.tables import KeyedTable, Table
 from rentlens.sources.schemas import conform
-from rentlens.workspace import materialize
 
 
 class PropertyIndex:
@@ -58,15 +57,18 @@ class PropertyIndex:
 def write_decoded_log(log: DataFrame, folder: str) -> DataFrame:
     """Split the distinct records into a typed and a dead-letter table, and return both as one."""
     spark = log.sparkSession
-    decoded = materialize(decode_log(log.distinct()))
-    typed, unusable = side_by_side(
+    usable = usable_records(decode_log(log.distinct()))
+    unusable = dead_letters(decode_log(log)).distinct()
+    typed, dead = side_by_side(
         spark,
-        lambda: Table(spark, f"{folder}/typed").replace(usable_records(decoded)),
-        lambda: Table(spark, f"{folder}/dead_letters").replace(dead_letters(decoded)),
+        lambda: Table(spark, f"{folder}/typed").replace(usable),
+        lambda: Table(spark, f"{folder}/dead_letters").replace(unusable),
     )
-    return typed.unionByName(unusable, allowMissingColumns=True)
+    return typed.unionByName(dead, allowMissingColumns=True)
 
 
 def write_compacted_log(log: DataFrame, path: str) -> DataFrame:
     """Store the newest record of each key, one folder per topic."""
-    return Table(log.sparkSession, path, ["topic"]).replace(compacted_log(log))
+    stored = Table(log.sparkSession, path, ["topic"]).replace(compacted_log(log))
+    # Spark reads the folder of an empty name back as null, which no topic is.
+    return stored.fillna("", ["topic"])

@@ -13,6 +13,8 @@ from rentlens.plans.review import HIGHEST_RATING, LOWEST_RATING, usable_rating
 from rentlens.workspace import materialize
 
 DIMENSIONS = 1 << 15
+# Sweeps in one plan share the shuffles of the ratings, but a deeper plan takes longer to optimise.
+_SWEEPS_PER_PLAN = 3
 
 
 def fit_rating_model(examples: DataFrame) -> PipelineModel:
@@ -58,18 +60,16 @@ def adjusted_ratings(reviews: DataFrame, sweeps: int = 10, damping: float = 5) -
     mean = F.lit(pairs.selectExpr("sum(stars) / sum(reviews)").first()[0]).cast("double")
     unexplained = F.col("stars") - F.col("reviews") * (mean + F.coalesce("shift", F.lit(0)))
     shift = (F.sum(unexplained) / (F.sum("reviews") + damping)).alias("shift")
-
-    def solve(side: str, with_other_side: DataFrame) -> DataFrame:
-        return materialize(with_other_side.groupBy(side).agg(shift))
-
     signed = pairs.where(F.isnotnull("reviewer"))
-    effects = solve("property", pairs.withColumn("shift", F.lit(0.0)))
+    effects = pairs.withColumn("shift", F.lit(0.0)).groupBy("property").agg(shift)
+    offsets = signed.select("reviewer").distinct().withColumn("shift", F.lit(0.0))
     by_property = LookupJoin(signed, effects, "property")
-    authors = signed.select("reviewer").distinct().withColumn("shift", F.lit(0.0))
-    by_author = LookupJoin(pairs, materialize(authors), "reviewer")
-    for _ in range(sweeps - 1):
-        offsets = solve("reviewer", by_property.to(effects))
-        effects = solve("property", by_author.to(offsets, "left"))
+    by_author = LookupJoin(pairs, offsets, "reviewer")
+    for sweep in range(1, sweeps):
+        offsets = by_property.to(effects).groupBy("reviewer").agg(shift)
+        effects = by_author.to(offsets, "left").groupBy("property").agg(shift)
+        if sweep % _SWEEPS_PER_PLAN == 0:
+            effects = materialize(effects)
     raw = pairs.groupBy("property").agg(
         F.sum("reviews").alias("reviews"), (F.sum("stars") / F.sum("reviews")).alias("raw_rating")
     )

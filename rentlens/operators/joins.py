@@ -8,7 +8,7 @@ is measured and broadcast if it is small, and otherwise the hot keys are salted.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,8 @@ _WORD_BYTES = 8
 _EXPANSION = 8
 # A key is split so that no piece of it fills more than a quarter of an average partition.
 _PIECES_PER_PARTITION = 4
+# Keys are counted in hash buckets, so many that few cold keys share one with a hot key.
+_BUCKETS_PER_PIECE = 32
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -56,11 +58,12 @@ class LookupJoin:
     def __init__(self, facts: DataFrame, table: DataFrame, on: str | Sequence[str]):
         self._facts = facts
         self._on = [on] if isinstance(on, str) else list(on)
-        self._hot_keys = None if fits_broadcast(table) else self._find_hot_keys()
+        self._shares = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+        self._hot_buckets = None if fits_broadcast(table) else self._find_hot_buckets()
 
     def to(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the facts to `table`; `how` is inner, left, left_semi or left_anti."""
-        if self._hot_keys is None:
+        if self._hot_buckets is None:
             return self._facts.join(F.broadcast(table), self._on, how)
         pieces = F.coalesce("_pieces", F.lit(1))
         one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *self._facts.columns), pieces)
@@ -68,23 +71,23 @@ class LookupJoin:
         salted = self._salted(self._facts, one_salt)
         return salted.join(self._salted(table, every_salt), [*self._on, "_salt"], how).drop("_salt")
 
-    def _key_hash(self) -> Column:
-        """One hash for both sides, even if their key columns differ in width."""
+    def _bucket(self) -> Column:
+        """The same bucket on both sides, even if their key columns differ in width."""
         schema = self._facts.schema
-        return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in self._on))
+        key = F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in self._on))
+        return F.pmod(key, F.lit(_BUCKETS_PER_PIECE * self._shares)).alias("_bucket")
 
-    def _find_hot_keys(self) -> DataFrame:
-        """The keys that hold more than one share of the facts: fewer than `shares` rows."""
-        shares = _PIECES_PER_PARTITION * shuffle_partitions(self._facts.sparkSession)
-        counts = self._facts.groupBy(self._key_hash().alias("_key")).count()
-        pieces = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar())
-        return materialize(counts.select("_key", pieces.alias("_pieces")).where("_pieces > 1"))
+    def _find_hot_buckets(self) -> DataFrame:
+        """The buckets that hold more than one share of the facts: fewer than there are shares."""
+        counts = self._facts.groupBy(self._bucket()).count()
+        # The number of buckets, and not the data, bounds this window.
+        pieces = F.ceil(F.col("count") * self._shares / F.sum("count").over(Window.partitionBy()))
+        return materialize(counts.select("_bucket", pieces.alias("_pieces")).where("_pieces > 1"))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        keyed = rows.withColumn("_key", self._key_hash())
-        return keyed.join(F.broadcast(self._hot_keys), "_key", "left").select(
-            *rows.columns, salt.alias("_salt")
-        )
+        bucketed = rows.select("*", self._bucket())
+        sized = bucketed.join(F.broadcast(self._hot_buckets), "_bucket", "left")
+        return sized.select(*rows.columns, salt.alias("_salt"))
 
 
 def lookup_join(

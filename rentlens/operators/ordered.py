@@ -7,7 +7,7 @@ the slices, and a summary of at most two rows per slice supplies what lies beyon
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 
 from rentlens.workspace import materialize
 
-_SLICE = "_slice"
+_SLICE, _ROW = "_slice", "_row"
+# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups of equal `keys`, each in ascending `order`. Build it with `ordered`.
 
-    `sliced` and `placed` hold the same rows. Summaries read them where they lie, and windows read
-    them placed one slice per task.
+    Summaries read the `stored` slices where they lie. Windows read them `placed` one per task,
+    together with the columns added so far.
     """
 
-    sliced: DataFrame
+    stored: DataFrame
     placed: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
@@ -34,13 +36,29 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.placed.drop(_SLICE, _ROW)
 
     def with_position(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1."""
         rows = self._with_outside(self.placed, self.keys, F.lit(1), "_group")
         position = F.row_number().over(self._local()) + F.col("_group.before")
-        return self._continued(rows.withColumn(name, position).drop("_group"))
+        return replace(self, placed=rows.withColumn(name, position).drop("_group"))
+
+    def with_position_among(self, column: str, name: str) -> OrderedGroups:
+        """Number from 1 those of a group's rows that agree in `column`, without slicing again.
+
+        These rows lie scattered over the slices, so their summary is joined and not broadcast.
+        No key of that join holds more than one slice.
+        """
+        keys = [*self.keys, column]
+        part = F.struct(_SLICE, *keys).alias("_part")
+        so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(_SLICE))
+        counts = self.stored.groupBy(_SLICE, *keys).count()
+        earlier = counts.select(part, (so_far - F.col("count")).alias("_earlier"))
+        local = F.row_number().over(Window.partitionBy(_SLICE, *keys).orderBy(_ROW))
+        rows = self.placed.select("*", part, local.alias("_local")).join(earlier, "_part")
+        position = F.expr("_earlier + _local").alias(name)
+        return replace(self, placed=rows.select(*self.placed.columns, position))
 
     def with_sums(self, amount: Column, before: str, total: str | None = None) -> OrderedGroups:
         """Sum a whole-number `amount` over the group's earlier rows and, if named, over all."""
@@ -49,7 +67,7 @@ class OrderedGroups:
         sums = {before: F.coalesce(earlier, F.lit(0)) + F.col("_group.before")}
         if total:
             sums[total] = F.sum(amount).over(_whole(self._local())) + F.col("_group.outside")
-        return self._continued(rows.withColumns(sums).drop("_group"))
+        return replace(self, placed=rows.withColumns(sums).drop("_group"))
 
     def with_standing(self) -> OrderedGroups:
         """Compare each row with its group on the first order column.
@@ -68,7 +86,7 @@ class OrderedGroups:
             "peers": F.count(one).over(_whole(local)) + F.col("_group.outside"),
         }
         rows = rows.withColumns(counts).withColumn("above", F.expr("peers - below - tied"))
-        return self._continued(rows.drop("_group", "_tie"))
+        return replace(self, placed=rows.drop("_group", "_tie"))
 
     def with_previous(self, value: Column, name: str) -> OrderedGroups:
         """Add the nearest non-null `value` among the group's earlier rows."""
@@ -78,26 +96,28 @@ class OrderedGroups:
         """Add the nearest non-null `value` among the group's later rows."""
         return self._with_nearest(value, name, F.desc, F.min_by)
 
-    def _continued(self, rows: DataFrame) -> OrderedGroups:
-        return replace(self, sliced=rows, placed=rows)
+    def _local(self, direction: Callable = F.asc) -> WindowSpec:
+        return Window.partitionBy(_SLICE, *self.keys).orderBy(direction(_ROW))
 
-    def _local(self, direction=F.asc) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.keys).orderBy(*map(direction, self.order))
+    def _to_summarise(self) -> DataFrame:
+        """The stored slices, unless a summary may need a column that was added since."""
+        return self.stored if self.placed.columns == self.stored.columns else self.placed
 
-    def _with_nearest(self, value: Column, name: str, direction, last_by) -> OrderedGroups:
+    def _with_nearest(
+        self, value: Column, name: str, direction: Callable, last_by: Callable
+    ) -> OrderedGroups:
         group = F.struct(*self.keys)
-        place = F.when(value.isNotNull(), F.struct(*self.keys, *self.order))
+        place = F.when(value.isNotNull(), F.col(_ROW))
         edge = last_by(F.struct(group.alias("group"), value.alias("value")), place)
         passed_on = F.last("_edge", True).over(_preceding(Window.orderBy(direction(_SLICE))))
-        one_per_slice = (
-            self.sliced.groupBy(_SLICE).agg(edge.alias("_edge")).withColumn("_edge", passed_on)
-        )
+        edges = self._to_summarise().groupBy(_SLICE).agg(edge.alias("_edge"))
+        one_per_slice = edges.coalesce(1).withColumn("_edge", passed_on)
         nearest = F.coalesce(
             F.last(value, True).over(_preceding(self._local(direction))),
             F.when(F.col("_edge.group") == group, F.col("_edge.value")),
         )
         rows = self.placed.join(F.broadcast(one_per_slice), _SLICE)
-        return self._continued(rows.withColumn(name, nearest).drop("_edge"))
+        return replace(self, placed=rows.withColumn(name, nearest).drop("_edge"))
 
     def _with_outside(
         self, rows: DataFrame, keys: Sequence[str], amount: Column, name: str
@@ -109,17 +129,25 @@ class OrderedGroups:
             F.coalesce(F.sum("_sum").over(_preceding(across)), F.lit(0)).alias("before"),
             (F.sum("_sum").over(_whole(across)) - F.col("_sum")).alias("outside"),
         )
-        nothing = F.expr("named_struct('before', 0L, 'outside', 0L)")
-        # Only the first and the last group of a slice can reach into other slices.
         two_per_slice = (
-            self.sliced.groupBy(_SLICE, *keys)
+            self._at_edges(keys)
+            .groupBy(_SLICE, *keys)
             .agg(F.coalesce(F.sum(amount), F.lit(0)).alias("_sum"))
+            .coalesce(1)
             .select(part.alias("_part"), sums.alias(name))
-            .where(F.col(name) != nothing)
         )
         joined = rows.join(F.broadcast(two_per_slice), part == F.col("_part"), "left")
+        nothing = F.expr("named_struct('before', 0L, 'outside', 0L)")
         return joined.withColumn(name, F.coalesce(name, nothing)).drop("_part")
 
+    def _at_edges(self, keys: Sequence[str]) -> DataFrame:
+        """The rows of the groups that open some slice; no other group can span two."""
+        if not keys:
+            return self._to_summarise()
+        group = F.struct(*keys)
+        one_per_slice = F.broadcast(self.stored.where(f"{_ROW} = 0").select(group.alias("_opener")))
+        return self._to_summarise().join(one_per_slice, group == F.col("_opener"), "left_semi")
+
 
 def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Slice `rows` by `keys` and `order`, which together should identify a row.
@@ -127,10 +155,11 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Order
     Range boundaries come from a sample, so the slices are stored to give all readers the same.
     They are then placed by number, since hashing would put several into one task.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    placed = sliced.repartitionById(max(1, len(sliced.inputFiles())), _SLICE)
-    return OrderedGroups(sliced, placed, keys, order)
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    place = f"monotonically_increasing_id() % {1 << _ROW_BITS} AS {_ROW}"
+    stored = materialize(ranged.selectExpr("*", f"spark_partition_id() AS {_SLICE}", place))
+    placed = stored.repartitionById(max(1, len(stored.inputFiles())), _SLICE)
+    return OrderedGroups(stored, placed, keys, order)
 
 
 def medians(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rentlens.operators.cooccurrence import item_pairs
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.partitions import spread
+from rentlens.parallel import side_by_side
 from rentlens.workspace import materialize
 
 # A band is as long as it can be while two sets at the threshold still agree in it this often.
@@ -27,17 +28,18 @@ def similar_sets(sets: DataFrame, threshold: Fraction, recall: float = 0.99) ->
     crowd a bucket, and are expanded only into the result.
     """
     sets = materialize(sets)
-    shapes = materialize(sets.groupBy("items").agg(F.min("id").alias("shape")))
-    members = materialize(
-        lookup_join(sets, shapes, "items").select("shape", F.size("items").alias("size"), "id")
+    shapes = materialize(
+        sets.groupBy("items").agg(F.min("id").alias("shape"), F.count("*").alias("copies"))
     )
-    equal = item_pairs(members, ["shape", "size"], "id").select(
-        "a", "b", F.col("size").alias("shared"), F.lit(1.0).alias("similarity")
+    (copies, equal), close = side_by_side(
+        sets.sparkSession,
+        lambda: _equal_sets(sets, shapes),
+        lambda: materialize(_verified(_candidates(shapes, threshold, recall), shapes, threshold)),
     )
-    close = materialize(_verified(_candidates(shapes, threshold, recall), shapes, threshold))
     for side in ("a", "b"):
-        close = lookup_join(close, members.selectExpr(f"shape AS {side}", f"id AS id_{side}"), side)
-    ends = "least(id_a, id_b) AS a", "greatest(id_a, id_b) AS b"
+        close = lookup_join(close, copies.selectExpr(f"shape AS {side}", "id"), side, "left")
+        close = close.withColumn(side, F.coalesce("id", side)).drop("id")
+    ends = "least(a, b) AS a", "greatest(a, b) AS b"
     return equal.unionByName(close.selectExpr(*ends, "shared", "similarity"))
 
 
@@ -49,10 +51,37 @@ def band_layout(threshold: float, recall: float) -> tuple[int, int]:
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**width)), width
 
 
+def _equal_sets(sets: DataFrame, shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `shape` of each `id` whose set occurs more than once, and the pairs of equal sets."""
+    repeated = lookup_join(sets, shapes.where("copies > 1"), "items")
+    copies = materialize(repeated.selectExpr("shape", "size(items) AS shared", "id"))
+    pairs = item_pairs(copies, ["shape", "shared"], "id")
+    return copies, pairs.selectExpr("a", "b", "shared", "1D AS similarity")
+
+
 def _candidates(shapes: DataFrame, threshold: Fraction, recall: float) -> DataFrame:
+    """The pairs of shapes that share a bucket, less those that their 64-bit outlines rule out.
+
+    Each item sets one bit of the outline, so two sets differ in at least as many items as their
+    outlines do in bits. This loses no qualifying pair, and keeps most others out of the shuffle.
+    """
+    outline = "aggregate(items, 0L, (bits, item) -> bits | shiftleft(1L, hash(item)))"
     keys = _band_keys(F.col("items"), *band_layout(float(threshold), recall))
-    buckets = spread(shapes, "shape").select("shape", F.posexplode(keys).alias("band", "bucket"))
-    return item_pairs(materialize(buckets), ["band", "bucket"], "shape").select("a", "b").distinct()
+    signed = materialize(
+        spread(shapes, "shape").select(
+            F.expr(f"struct(shape, size(items) AS size, {outline} AS outline) AS entry"),
+            keys.alias("keys"),
+        )
+    )
+    buckets = spread(signed, "entry").select("entry", F.explode("keys").alias("bucket"))
+    # Most buckets hold one shape, and counting them costs far less than collecting them.
+    shared = materialize(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
+    company = materialize(lookup_join(buckets, shared, "bucket", "left_semi"))
+    slack = (1 - threshold) / (1 + threshold)
+    differing, allowed = F.expr("bit_count(a.outline ^ b.outline)"), F.expr("a.size + b.size")
+    pairs = item_pairs(company, ["bucket"], "entry")
+    possible = pairs.where(differing * slack.denominator <= allowed * slack.numerator)
+    return possible.selectExpr("a.shape AS a", "b.shape AS b").distinct()
 
 
 def _verified(pairs: DataFrame, shapes: DataFrame, threshold: Fraction) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.arithmetic import finite_or_null
@@ -33,16 +33,20 @@ def all_scores(sources: Sources, scope: Scope, scorer: Scorer | None = None) ->
 
     Whatever a listing has no input for is null.
     """
-    tables = open_tables(sources, SCRAPED_TABLES)
-    scorer = scorer or lexicon_scorer(sources["sentiment_word"])
+    tables = open_tables(sources, SCRAPED_TABLES if scorer else (*SCRAPED_TABLES, "sentiment_word"))
     links, schools = tables["property_school"], tables["school"]
-    # The final join applies the scope anyway, so texts are not shuffled just to drop a few.
-    reviewed = scope if scope.narrowed else None
+
+    def reviewed() -> DataFrame:
+        # The final join applies the scope anyway, so texts are not shuffled just to drop a few.
+        sentences = review_sentences(tables["review"], scope if scope.narrowed else None)
+        chosen = scorer or lexicon_scorer(tables["sentiment_word"])
+        return materialize(review_scores(sentences, chosen))
+
     parts = side_by_side(
         sources.spark,
         lambda: amenity_scores(amenity_counts(tables["property_amenity_map"], scope), scope),
         lambda: expense_scores(expense_totals(tables["expenses"], scope), scope),
-        lambda: materialize(review_scores(review_sentences(tables["review"], reviewed), scorer)),
+        reviewed,
         lambda: school_scores(school_links(links, schools, scope), scope),
     )
     wanted = {"property", *SCORES, "best_rating", "first_school"}
@@ -75,25 +79,35 @@ def check_weights(weights: Mapping[str, float]) -> None:
         raise ValueError(f"weights must map some of {', '.join(SCORES)} to finite numbers")
 
 
-def ranking(scored: DataFrame, scope: Scope, weights: Mapping[str, float]) -> DataFrame:
-    """Rank `all_scores` overall (`position`) and within each ZIP (`zip_position`).
+def relative_scores(scored: DataFrame, scope: Scope) -> DataFrame:
+    """Put the four scores of `all_scores` on one scale, and count the finite ones (`scores_used`).
 
-    The scores have unrelated scales, so each is divided by its largest finite value before it is
-    weighted into `total`. A missing or non-finite score adds nothing.
+    Each is divided by its largest finite value. A missing or non-finite score becomes 0.
     """
-    check_weights(weights)
     finite = [finite_or_null(F.col(score)).alias(score) for score in SCORES]
     compared = scope.with_market_figures(
         scored.select("property", "name", "zip", *scope.market, *finite),
         **{f"top_{score}": F.max(score) for score in SCORES},
     )
-    total = sum(
-        F.expr(f"coalesce(CASE WHEN top_{score} > 0 THEN {score} / top_{score} END, 0)") * weight
-        for score, weight in weights.items()
-    )
-    used = F.size(F.array_compact(F.array(*SCORES))).alias("scores_used")
-    blended = compared.select("property", "name", "zip", used, total.alias("total"))
-    keyed = blended.withColumn("_behind", -F.round("total", _TOTAL_DECIMALS))
-    overall = ordered(keyed, [], ["_behind", "property"]).with_position("position").rows
-    by_zip = ordered(overall.drop("_behind"), ["zip"], ["position"])
-    return by_zip.with_position("zip_position").rows
+    used = f"size(array_compact(array({', '.join(SCORES)}))) AS scores_used"
+    ratios = (f"coalesce(if(top_{it} > 0, {it} / top_{it}, 0), 0) AS {it}" for it in SCORES)
+    return compared.selectExpr("property", "name", "zip", used, *ratios)
+
+
+def blend(weights: Mapping[str, float]) -> Column:
+    """The weighted sum of `relative_scores`."""
+    check_weights(weights)
+    return sum(F.col(score) * weight for score, weight in weights.items())
+
+
+def best_first(total: Column) -> Column:
+    """A sort key that rises as the total of a blend falls."""
+    return -F.round(total, _TOTAL_DECIMALS)
+
+
+def ranking(scored: DataFrame, scope: Scope, weights: Mapping[str, float]) -> DataFrame:
+    """Rank `all_scores` by their blended `total`: overall `position`, and `zip_position`."""
+    blended = relative_scores(scored, scope).withColumn("total", blend(weights)).drop(*SCORES)
+    keyed = blended.withColumn("_behind", best_first(F.col("total")))
+    overall = ordered(keyed, [], ["_behind", "property"]).with_position("position")
+    return overall.with_position_among("zip", "zip_position").rows.drop("_behind")

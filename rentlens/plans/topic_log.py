@@ -87,12 +87,13 @@ def compacted_log(log: DataFrame) -> DataFrame:
     """The newest record of each topic and key, unless it is a deletion, with `superseded`."""
     newest = (
         log.where(F.isnotnull("property"))
+        .distinct()
         .groupBy("topic", "property")
         .agg(
             F.max("log_offset").alias("log_offset"),
             F.max_by("sent_at", "log_offset").alias("sent_at"),
             F.max_by("payload", "log_offset").alias("payload"),
-            (F.count_distinct("log_offset") - 1).alias("superseded"),
+            (F.count("*") - 1).alias("superseded"),
         )
     )
     return newest.where(F.isnotnull("payload"))

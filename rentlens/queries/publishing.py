@@ -74,10 +74,8 @@ def publish_all_topics(
     The first start is abandoned after two jobs; the second must add exactly what is missing.
     """
     run = _run(spark, data_dir, output, zips)
-    for finished, _ in enumerate(publish.publish_stepwise(run), 1):
-        if finished == 2:
-            break
-    publish.publish_all(_run(spark, data_dir, run.folder, zips))
+    next(publish.publish_stepwise(run, list(publish.JOBS), at_once=2), None)
+    publish.publish_all(_run(spark, data_dir, run.folder, zips), at_once=len(publish.JOBS))
     return publish.topic_totals(_sink(spark, run.folder).read_encoded())
 
 

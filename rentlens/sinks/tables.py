@@ -2,7 +2,8 @@
 
 Every write goes to a new ``commit=<number>-<kind>-<load>`` folder and counts once its marker file
 exists. Nothing is overwritten or deleted: readers that are under way keep working, and the
-remains of a failed write are never read. A table has one writer at a time.
+remains of a failed write are never read. Different loads may be appended to a `Table` at the same
+time; all other writes must come one after the other.
 """
 
 import json

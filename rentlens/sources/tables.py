@@ -1,10 +1,13 @@
 """Sets of named input tables."""
 
 from collections.abc import Iterable
+from functools import partial
+from operator import getitem
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentlens.parallel import side_by_side
 from rentlens.sources.schemas import conform
 
 
@@ -38,4 +41,6 @@ class FolderSources:
 
 def open_tables(sources: Sources, tables: Iterable[str]) -> dict[str, DataFrame]:
     """Open several tables at once, so that a schema mismatch shows before any work is done."""
-    return {table: sources[table] for table in tables}
+    names = list(dict.fromkeys(tables))
+    opened = side_by_side(sources.spark, *(partial(getitem, sources, name) for name in names))
+    return dict(zip(names, opened, strict=True))

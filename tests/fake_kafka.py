@@ -41,5 +41,7 @@ def register_fake_kafka(spark: SparkSession) -> str:
         def writer(self, schema, overwrite):
             return Broker(self.options)
 
-    spark.dataSource.register(FakeKafka)
+    # Spark resolves the name in the active session, which an earlier test may have switched.
+    for session in (spark, SparkSession.active()):
+        session.dataSource.register(FakeKafka)
     return FakeKafka.name()
