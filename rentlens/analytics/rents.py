@@ -13,12 +13,7 @@ from rentlens.workspace import materialize
 
 def rent_and_fees(expenses: DataFrame, scope: Scope) -> DataFrame:
     """Each priced property's monthly cost split into rent and fees, with its heaviest fee type."""
-    kind = F.expr("coalesce(nullif(lower(trim(fee_type)), ''), 'other') AS kind")
-    per_kind = (
-        with_amounts(expenses, "cost")
-        .groupBy("property", kind)
-        .agg(F.count("*").alias("fees"), F.sum("low").alias("low"), F.sum("high").alias("high"))
-    )
+    per_kind = _fees_per_kind(expenses)
     fees = per_kind.groupBy("property").agg(
         F.sum("fees").alias("fees"),
         F.sum("low").alias("fees_min"),
@@ -39,6 +34,26 @@ def rent_and_fees(expenses: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
+def usual_fees(expenses: DataFrame, properties: DataFrame) -> DataFrame:
+    """Per ZIP and fee type: the `properties` that charge it, their `share`, and the `median_fee`.
+
+    A property's fee is the sum of the high ends of its readable costs of that type.
+    """
+    zips = properties.selectExpr("id AS property", "zip").dropna()
+    charged = _fees_per_kind(expenses).join(zips, "property")
+    histogram = materialize(charged.groupBy("zip", "kind", "high").count())
+    spreads = histogram.groupBy("zip", "kind").agg(F.sum("count").alias("properties"))
+    typical = spreads.join(medians(histogram, ["zip", "kind"], "high", "count"), ["zip", "kind"])
+    listings = materialize(zips.groupBy("zip").count())
+    return lookup_join(typical, listings, "zip").selectExpr(
+        "zip",
+        "kind AS fee_type",
+        "properties",
+        "properties / count AS share",
+        "median AS median_fee",
+    )
+
+
 def outlying_rents(properties: DataFrame, deviations: float = 3.5) -> DataFrame:
     """The rents that lie more than so many median absolute deviations from their ZIP's median."""
     rents = materialize(known_rents(properties)).dropna()
@@ -73,6 +88,15 @@ def rents_when_reviewed(reviews: DataFrame, crawl: DataFrame) -> DataFrame:
     )
 
 
+def _fees_per_kind(expenses: DataFrame) -> DataFrame:
+    kind = F.expr("coalesce(nullif(lower(trim(fee_type)), ''), 'other') AS kind")
+    return (
+        with_amounts(expenses, "cost")
+        .groupBy("property", kind)
+        .agg(F.count("*").alias("fees"), F.sum("low").alias("low"), F.sum("high").alias("high"))
+    )
+
+
 def _with_zip_median(rents: DataFrame, value: Column, name: str) -> DataFrame:
     histogram = rents.groupBy("zip", value.alias("value")).count()
     per_zip = medians(histogram, ["zip"], "value", "count").toDF("zip", name)

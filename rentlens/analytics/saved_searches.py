@@ -67,6 +67,25 @@ def best_matches(log: DataFrame, searches: DataFrame, limit: int = 10) -> DataFr
     return best.select("search_id", "position", *match)
 
 
+def demand(log: DataFrame, searches: DataFrame) -> DataFrame:
+    """Per priced property: how many `searches` it fits, and how many of these name its ZIP."""
+    tree = _price_tree(searches)
+    per_node = materialize(_budget_nodes(searches, tree).groupBy("place", "node").count())
+    offers = materialize(_offers(current_values(log, "zip", "minprice"), tree))
+    steps = tree.at_point(offers.select("place", "step").distinct(), F.col("step"))
+    per_step = lookup_join(steps, per_node, ["place", "node"]).groupBy("place", "step")
+    wanted = materialize(per_step.agg(F.sum("count").alias("count")))
+    return (
+        lookup_join(offers, wanted, ["place", "step"], "left")
+        .fillna(0, ["count"])
+        .groupBy("property", "minprice")
+        .agg(
+            F.sum("count").alias("searches"),
+            F.expr(f"sum(if(place = {_ANYWHERE}, 0, count)) AS zip_searches"),
+        )
+    )
+
+
 def _price_step(price: Column) -> Column:
     """Budgets are whole numbers: each has an even step, and the prices between two an odd one."""
     return F.floor(price) + F.ceil(price)

@@ -4,7 +4,7 @@ from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 
 from rentlens import commands
-from rentlens.jobs.publish import JOBS, publish_detail_changes
+from rentlens.jobs.publish import JOBS, publish_detail_changes, publish_score_changes
 from rentlens.queries import catalog
 from rentlens.session import build_session
 
@@ -32,9 +32,10 @@ def build_parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    jobs = {name: job.publish for name, job in JOBS.items()} | {"changes": publish_detail_changes}
-    for name, job in jobs.items():
-        options = (_publishing, _scorers) if name == "review" else (_publishing,)
+    changes = {"changed-details": publish_detail_changes, "changed-scores": publish_score_changes}
+    for name, job in ({name: job.publish for name, job in JOBS.items()} | changes).items():
+        reads_reviews = name in ("review", "changed-scores")
+        options = (_publishing, _scorers) if reads_reviews else (_publishing,)
         command(name, commands.publish_one, *options, like=job).set_defaults(publish=job)
     command("publish-all", commands.publish_all, _publishing, _scorers, _job_choice)
     command("snapshot", commands.snapshot, _scraped_sources, _output)

@@ -15,6 +15,7 @@ from rentlens.ml.pretrained import onnx_scorer
 from rentlens.ml.sentiment import model_scorer
 from rentlens.ml.training import ModelStore
 from rentlens.plans.ranking import EQUAL_WEIGHTS
+from rentlens.plans.review import Splitter
 from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import Scorer, lexicon_scorer
 from rentlens.queries import catalog
@@ -63,8 +64,8 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 def rank(spark: SparkSession, args: Namespace) -> None:
     """Rank the listings by a weighted blend of the four scores."""
     weights, scorer = dict(args.weights) or EQUAL_WEIGHTS, _chosen_scorer(spark, args)
-    sources = _sources(spark, args)
-    ranking = score_tables.write_ranking(sources, args.zips, args.output, weights, scorer)
+    sources, splitter = _sources(spark, args), _splitter(args)
+    ranking = score_tables.write_ranking(sources, args.zips, args.output, weights, scorer, splitter)
     ranking.orderBy("position").show(truncate=False)
 
 
@@ -121,7 +122,7 @@ def _run(spark: SparkSession, args: Namespace) -> publish.Run:
         strict=args.strict,
         ordered=args.ordered,
         scorer=_chosen_scorer(spark, args),
-        splitter=prose_sentences if args.onnx_model else sentences,
+        splitter=_splitter(args),
     )
 
 
@@ -162,6 +163,11 @@ def _chosen_scorer(spark: SparkSession, args: Namespace) -> Scorer | None:
     return None
 
 
+def _splitter(args: Namespace) -> Splitter:
+    """A neural model was trained on natural sentences, marks and abbreviations included."""
+    return prose_sentences if args.onnx_model else sentences
+
+
 def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
     chosen = _chosen_scorer(spark, args)
     return chosen or lexicon_scorer(_folder_sources(spark, args)["sentiment_word"])

@@ -18,9 +18,11 @@ from rentlens.functions.text import sentences
 from rentlens.jobs.snapshot import Snapshot
 from rentlens.parallel import side_by_side
 from rentlens.plans import amenity, details, expense, review, school
+from rentlens.plans.changes import changed_records
+from rentlens.plans.ranking import all_score_records, all_scores
 from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import Scorer, lexicon_scorer
-from rentlens.plans.topics import score_records
+from rentlens.plans.topics import SCORE_TOPICS, score_records
 from rentlens.sinks.journal import Journal
 from rentlens.sinks.tables import Table
 from rentlens.sinks.topics import TopicSink
@@ -196,9 +198,22 @@ def publish_all(run: Run, jobs: Sequence[str] = tuple(JOBS), at_once: int = 1) -
 
 def publish_detail_changes(run: Run) -> DataFrame:
     """Send only the detail records that differ from `topic_log`, deletions included."""
-    changes = details.changed_detail_records(run.scope().listings, run.sources["topic_log"])
-    changes = materialize(changes)
-    run.deliver("changes", changes.drop("action"))
+    scope, log = run.open("topic_log")
+    changes = materialize(details.changed_detail_records(scope.listings, log))
+    run.deliver("detail_changes", changes.drop("action"))
+    return changes
+
+
+def publish_score_changes(run: Run, tolerance: float = 0.001) -> DataFrame:
+    """Send only the scores that differ from `topic_log`, and delete those that no longer exist.
+
+    Scores are relative, so almost any new row shifts all of them a little. One that has moved by
+    less than the share `tolerance` since it was last sent is not sent again.
+    """
+    scope, log = run.open("topic_log")
+    wanted = all_score_records(all_scores(run.sources, scope, run.scorer, run.splitter))
+    changes = materialize(changed_records(wanted, log, SCORE_TOPICS, tolerance))
+    run.deliver("score_changes", changes.drop("action"))
     return changes
 
 

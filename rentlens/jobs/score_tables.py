@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.functions.text import sentences
 from rentlens.plans.crawl import deciding_visits
 from rentlens.plans.expense import expense_scores, expense_totals
 from rentlens.plans.ranking import (
@@ -16,6 +17,7 @@ from rentlens.plans.ranking import (
     ranking,
     wide_rows,
 )
+from rentlens.plans.review import Splitter
 from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import Scorer
 from rentlens.sinks.tables import KeyedTable, Table
@@ -29,11 +31,12 @@ def write_ranking(
     path: str,
     weights: Mapping[str, float] = EQUAL_WEIGHTS,
     scorer: Scorer | None = None,
+    splitter: Splitter = sentences,
 ) -> DataFrame:
     """Rank the listings in `zips` and replace the table at `path` with the ranking."""
     check_weights(weights)
     scope = Scope.of_zips(sources["rental_property"], zips)
-    ranked = ranking(all_scores(sources, scope, scorer), scope, weights)
+    ranked = ranking(all_scores(sources, scope, scorer, splitter), scope, weights)
     return Table(sources.spark, path).replace(ranked)
 
 

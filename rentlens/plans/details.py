@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.ranges import loose_range
+from rentlens.plans.changes import changed_records
 from rentlens.plans.rejects import rejects
-from rentlens.plans.topics import DETAIL_TOPICS, PRICE_TOPICS, encoded_value, to_records
+from rentlens.plans.topics import DETAIL_TOPICS, PRICE_TOPICS, to_records
 
 
 def with_prices(listings: DataFrame) -> DataFrame:
@@ -38,16 +39,4 @@ def detail_rejects(listings: DataFrame, source: str = "rental_property") -> Data
 
 def changed_detail_records(listings: DataFrame, log: DataFrame) -> DataFrame:
     """The records, each with its `action`, that bring the detail topics in line with `listings`."""
-    wanted = detail_records(listings).withColumn("wanted", encoded_value())
-    published = (
-        log.where(F.col("topic").isin(*DETAIL_TOPICS) & F.isnotnull("property"))
-        .groupBy("topic", "property")
-        .agg(F.max_by("payload", "log_offset").alias("published"))
-    )
-    action = F.when(F.isnull("published"), "insert").when(F.isnull("wanted"), "delete")
-    return (
-        wanted.join(published, ["topic", "property"], "full")
-        .where("wanted IS DISTINCT FROM published")
-        .withColumn("action", action.otherwise("update"))
-        .select("topic", "property", "action", "text_value", "num_value")
-    )
+    return changed_records(detail_records(listings), log, DETAIL_TOPICS)

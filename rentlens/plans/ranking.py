@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.arithmetic import finite_or_null
+from rentlens.functions.text import sentences
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.ordered import ordered
 from rentlens.parallel import side_by_side
 from rentlens.plans.amenity import amenity_counts, amenity_scores
 from rentlens.plans.details import with_prices
 from rentlens.plans.expense import expense_scores, expense_totals
-from rentlens.plans.review import review_scores, review_sentences
+from rentlens.plans.review import Splitter, review_scores, review_sentences
 from rentlens.plans.school import school_links, school_scores
 from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import Scorer, lexicon_scorer
+from rentlens.plans.topics import SCORE_TOPICS, to_records
 from rentlens.sources.schemas import SCRAPED_TABLES
 from rentlens.sources.tables import Sources, open_tables
 from rentlens.workspace import materialize
@@ -28,7 +30,9 @@ EQUAL_WEIGHTS = dict.fromkeys(SCORES, 0.25)
 _TOTAL_DECIMALS = 9
 
 
-def all_scores(sources: Sources, scope: Scope, scorer: Scorer | None = None) -> DataFrame:
+def all_scores(
+    sources: Sources, scope: Scope, scorer: Scorer | None = None, splitter: Splitter = sentences
+) -> DataFrame:
     """Every listing of the scope with its four scores, `best_rating` and `first_school`.
 
     Whatever a listing has no input for is null.
@@ -38,9 +42,8 @@ def all_scores(sources: Sources, scope: Scope, scorer: Scorer | None = None) ->
 
     def reviewed() -> DataFrame:
         # The final join applies the scope anyway, so texts are not shuffled just to drop a few.
-        sentences = review_sentences(tables["review"], scope if scope.narrowed else None)
-        chosen = scorer or lexicon_scorer(tables["sentiment_word"])
-        return materialize(review_scores(sentences, chosen))
+        split = review_sentences(tables["review"], scope if scope.narrowed else None, splitter)
+        return materialize(review_scores(split, scorer or lexicon_scorer(tables["sentiment_word"])))
 
     parts = side_by_side(
         sources.spark,
@@ -54,6 +57,12 @@ def all_scores(sources: Sources, scope: Scope, scorer: Scorer | None = None) ->
     return reduce(lambda wide, part: wide.join(part, "property", "left"), narrow, scope.listings)
 
 
+def all_score_records(scored: DataFrame) -> DataFrame:
+    """The typed records of the four score topics, one per non-null score of `all_scores`."""
+    values = dict(zip(SCORE_TOPICS, map(F.col, SCORES), strict=True))
+    return to_records(scored, values).where(F.isnotnull("num_value"))
+
+
 def wide_rows(scored: DataFrame, schools: DataFrame) -> DataFrame:
     """Shape `all_scores` like the search index: one column per topic."""
     names = schools.selectExpr("id AS first_school", "name AS schoolname")

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.joins import lookup_join
+from rentlens.operators.joins import fits_broadcast, lookup_join
 from rentlens.workspace import materialize
 
 ZIPS_PER_AREA = 1000
@@ -60,6 +60,13 @@ class Scope:
         """Like `keep`, for raw rows among which one property may be hot."""
         return lookup_join(rows, self._members(), "property", self._join_type())
 
+    def thin_out(self, stream: DataFrame) -> DataFrame:
+        """Drop a stream's rows that are out of scope if that takes no shuffle, else keep all."""
+        members = self._members()
+        if not fits_broadcast(members):
+            return stream
+        return stream.join(F.broadcast(members), "property", "left_semi")
+
     def with_market_figures(self, rows: DataFrame, **figures: Column) -> DataFrame:
         """Add aggregates over each market to all of its rows, which are computed only once."""
         rows = materialize(rows)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from rentlens.functions.ranges import range_defect, strict_range
 from rentlens.operators.joins import lookup_join
 from rentlens.plans import amenity, details, expense, review, school
-from rentlens.plans.ranking import SCORES, all_scores
+from rentlens.plans.ranking import all_score_records, all_scores
 from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import lexicon_scorer
-from rentlens.plans.topics import SCORE_TOPICS, to_records
 from rentlens.queries import HOME_ZIPS
 from rentlens.sources.tables import FolderSources
 from rentlens.workspace import materialize
@@ -173,9 +172,7 @@ def school_topic_records(spark: SparkSession, data_dir: str, zips: Zips = HOME_Z
 
 def score_topic_records(spark: SparkSession, data_dir: str, zips: Zips = HOME_ZIPS) -> DataFrame:
     """Preview the records of the four score topics without sending them."""
-    values = dict(zip(SCORE_TOPICS, map(F.col, SCORES), strict=True))
-    records = to_records(all_scores(*_inputs(spark, data_dir, zips)), values)
-    return records.where(F.isnotnull("num_value"))
+    return all_score_records(all_scores(*_inputs(spark, data_dir, zips)))
 
 
 def _inputs(spark: SparkSession, data_dir: str, zips: Zips) -> tuple[FolderSources, Scope]:

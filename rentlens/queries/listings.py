@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.analytics import quality, rents, schools
+from rentlens.analytics import market, quality, rents, schools
 from rentlens.jobs.crawl_tables import PriceHistory, PropertyTable
 from rentlens.plans.expense import refused_fees, refused_rents
 from rentlens.plans.school import best_schools, school_links, school_summary
@@ -61,12 +61,28 @@ def price_history(
     return history.read()
 
 
+def rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart each ZIP's rent level by month, from the changes in the rents of the same listings."""
+    return market.repeat_rent_index(FolderSources(spark, data_dir)["property_crawl"])
+
+
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per ZIP the share of listings that are still on the market after each week."""
+    return market.listing_survival(FolderSources(spark, data_dir)["property_crawl"])
+
+
 def cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each property's monthly cost into rent and fees, and name its heaviest fee."""
     tables = FolderSources(spark, data_dir)
     return rents.rent_and_fees(tables["expenses"], Scope.everywhere(tables["rental_property"]))
 
 
+def fee_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per ZIP how common each kind of fee is, and what it usually costs."""
+    tables = FolderSources(spark, data_dir)
+    return rents.usual_fees(tables["expenses"], tables["rental_property"])
+
+
 def rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag rents far from the norm of their ZIP, such as yearly or teaser prices."""
     return rents.outlying_rents(FolderSources(spark, data_dir)["rental_property"])

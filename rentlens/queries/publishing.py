@@ -86,6 +86,13 @@ def publish_changed_details(
     return publish.publish_detail_changes(_run(spark, data_dir, output, zips))
 
 
+def publish_changed_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, zips: Sequence[int] = HOME_ZIPS
+) -> DataFrame:
+    """Publish only the scores that are new or have moved, and delete those that are gone."""
+    return publish.publish_score_changes(_run(spark, data_dir, output, zips))
+
+
 def record_encoding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the detail records of all listings, and show their key and value bytes."""
     listings = Scope.everywhere(FolderSources(spark, data_dir)["rental_property"]).listings

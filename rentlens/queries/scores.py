@@ -3,8 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentlens.analytics import rankings
+from rentlens.analytics.quality import listing_groups
 from rentlens.jobs import score_tables
+from rentlens.parallel import side_by_side
+from rentlens.plans.ranking import all_scores, relative_scores
+from rentlens.plans.scope import Scope
 from rentlens.queries import HOME_ZIPS
 from rentlens.sources.tables import FolderSources
 from rentlens.workspace import output_folder
@@ -18,6 +24,26 @@ def property_ranking(
     return score_tables.write_ranking(sources, zips, output_folder(spark, output))
 
 
+def building_ranking(
+    spark: SparkSession, data_dir: str, zips: Sequence[int] = HOME_ZIPS
+) -> DataFrame:
+    """Rank the buildings, each shown once by the best of its listings."""
+    tables = FolderSources(spark, data_dir)
+    # Listings are only linked within a ZIP, so the other ZIPs cannot change these groups.
+    nearby = tables["rental_property"].where(F.col("zip").isin(list(zips)))
+    relative, groups = side_by_side(
+        spark, lambda: _relative_scores(tables, zips), lambda: listing_groups(nearby)
+    )
+    return rankings.best_per_building(relative, groups)
+
+
+def ranking_sensitivity(
+    spark: SparkSession, data_dir: str, zips: Sequence[int] = HOME_ZIPS
+) -> DataFrame:
+    """Show how high and how low each property ranks when one of the four scores counts most."""
+    return rankings.position_ranges(_relative_scores(FolderSources(spark, data_dir), zips))
+
+
 def property_wide(
     spark: SparkSession, data_dir: str, output: str | None = None, zips: Sequence[int] = HOME_ZIPS
 ) -> DataFrame:
@@ -40,3 +66,8 @@ def expense_score_refresh(
     scores = score_tables.ExpenseScoreTable(spark, output_folder(spark, output), zips)
     scores.start(tables["rental_property"], tables["expenses"])
     return scores.refresh(tables["property_crawl"], tables["expenses"])
+
+
+def _relative_scores(tables: FolderSources, zips: Sequence[int]) -> DataFrame:
+    scope = Scope.of_zips(tables["rental_property"], zips)
+    return relative_scores(all_scores(tables, scope), scope)

@@ -1,15 +1,7 @@
-WITH ratios AS (
-    SELECT property,
-           CASE WHEN max(num_value) OVER by_topic > 0 THEN num_value / max(num_value) OVER by_topic
-                ELSE 0 END AS ratio
-    FROM $score_topic_records
-    WHERE isfinite(num_value)
-    WINDOW by_topic AS (PARTITION BY topic)
-),
-totals AS (
+WITH totals AS (
     SELECT property, name, zip, count(ratio)::INTEGER AS scores_used,
            coalesce(sum(0.25 * ratio), 0) AS total
-    FROM $listings_in_scope LEFT JOIN ratios USING (property)
+    FROM $listings_in_scope LEFT JOIN $relative_scores USING (property)
     GROUP BY ALL
 )
 SELECT *, row_number() OVER (ORDER BY round(total, 9) DESC, property) AS position,

@@ -115,6 +115,12 @@ def saved_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_searches.match_counts(tables["topic_log"], tables["saved_search"])
 
 
+def search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every published property how many saved searches its ZIP and price fit."""
+    tables = FolderSources(spark, data_dir)
+    return saved_searches.demand(tables["topic_log"], tables["saved_search"])
+
+
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every saved search the ten listings whose name and address best fit its keywords."""
     tables = FolderSources(spark, data_dir)

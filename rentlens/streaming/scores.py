@@ -57,8 +57,9 @@ class ReviewScoreStream(StreamJob):
         self._journal = Journal(spark, f"{folder}/journal", sink)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The running score of every property, so that the scope can be widened later."""
-        return review_scores(review_sentences(stream.where(F.isnotnull("property"))), self._scorer)
+        """The running score of at least the properties in scope."""
+        reviews = self._scope.thin_out(stream.where(F.isnotnull("property")))
+        return review_scores(review_sentences(reviews), self._scorer)
 
     def process(self, batch: DataFrame, load: str) -> None:
         """Store and publish the in-scope scores that the batch has changed."""
