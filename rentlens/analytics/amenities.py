@@ -6,18 +6,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.cooccurrence import item_pairs
+from rentlens.operators.cooccurrence import frequent_pairs
 from rentlens.operators.itemsets import frequent_itemsets
-from rentlens.operators.joins import lookup_join
-from rentlens.operators.similarity import similar_sets
+from rentlens.operators.similarity import similar_groups
 from rentlens.operators.top import top_per_group
-from rentlens.plans.amenity import (
-    amenities_held,
-    amenity_counts,
-    amenity_rarity,
-    amenity_sets,
-    amenity_weights,
-)
+from rentlens.plans.amenity import amenities_held, amenity_counts, amenity_rarity, amenity_weights
 from rentlens.plans.expense import known_rents
 from rentlens.plans.scope import Scope
 from rentlens.workspace import materialize
@@ -43,19 +36,13 @@ def heaviest_amenities(mentions: DataFrame, scope: Scope, limit: int = 3) -> Dat
 def amenities_together(mentions: DataFrame, scope: Scope, min_properties: int = 5) -> DataFrame:
     """The pairs of amenities that enough properties have both of, with `jaccard` and `lift`."""
     held = materialize(amenities_held(mentions, scope))
-    spread = held.groupBy("amenity").agg(F.count("*").alias("df"))
-    common = materialize(spread.where(F.col("df") >= min_properties))
-    candidates = materialize(lookup_join(held, common.select("amenity"), "amenity", "left_semi"))
-    together = item_pairs(candidates, ["property"], "amenity").groupBy("a", "b").count()
-    pairs = materialize(together.where(F.col("count") >= min_properties))
-    for side in ("a", "b"):
-        pairs = lookup_join(pairs, common.toDF(side, f"df_{side}"), side)
+    pairs = frequent_pairs(held, "property", "amenity", min_properties)
     return pairs.withColumn("everyone", held.agg(F.count_distinct("property")).scalar()).selectExpr(
         "a AS amenity_a",
         "b AS amenity_b",
-        "count AS together",
-        "count / (df_a + df_b - count) AS jaccard",
-        "double(count) * everyone / (double(df_a) * df_b) AS lift",
+        "together",
+        "together / (groups_a + groups_b - together) AS jaccard",
+        "double(together) * everyone / (double(groups_a) * groups_b) AS lift",
     )
 
 
@@ -82,8 +69,8 @@ def similar_properties(
     mentions: DataFrame, scope: Scope, min_amenities: int = 8, threshold: Fraction = Fraction(4, 5)
 ) -> DataFrame:
     """Pairs of well-equipped properties whose sets of amenities are nearly the same."""
-    sets = amenity_sets(amenities_held(mentions, scope)).where(F.size("amenities") >= min_amenities)
-    pairs = similar_sets(sets.toDF("id", "items"), threshold)
+    held = materialize(amenities_held(mentions, scope).toDF("id", "item"))
+    pairs = similar_groups(held, threshold, min_amenities)
     return pairs.withColumnsRenamed({"a": "property_a", "b": "property_b"})
 
 

@@ -9,8 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.ml.training import ModelStore, held_out_error, is_held_out
-from rentlens.plans.amenity import amenity_sets
+from rentlens.ml.training import ModelStore, amenity_terms, held_out_error, is_held_out
 from rentlens.plans.expense import known_rents
 from rentlens.plans.topic_log import current_values
 from rentlens.sinks.tables import Table
@@ -26,10 +25,8 @@ _COLLINEAR = 1e-12
 
 def rent_features(properties: DataFrame, mentions: DataFrame) -> DataFrame:
     """Each listing's `rent`, if known, and its ZIP and distinct amenities as `terms`."""
-    sets = amenity_sets(mentions.dropna().distinct())
-    amenities = "coalesce(CAST(amenities AS array<string>), array())"
-    terms = f"array_append({amenities}, concat_ws('=', 'zip', zip)) AS terms"
-    equipped = known_rents(properties).join(sets, "property", "left")
+    terms = "array_append(coalesce(terms, array()), concat_ws('=', 'zip', zip)) AS terms"
+    equipped = known_rents(properties).join(amenity_terms(mentions), "property", "left")
     return equipped.selectExpr("property", "rent", terms)
 
 

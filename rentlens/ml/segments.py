@@ -5,9 +5,9 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.ml.training import unit_vectors
+from rentlens.ml.training import amenity_terms, unit_vectors
 from rentlens.operators.joins import lookup_join
-from rentlens.plans.amenity import amenities_held, amenity_sets
+from rentlens.plans.amenity import amenities_held
 from rentlens.plans.scope import Scope
 from rentlens.sinks.tables import Table
 from rentlens.workspace import materialize
@@ -25,11 +25,10 @@ def segment_properties(
     copy of fixed width; the means, which go to `means_table` with each segment's size, and the
     distances are then computed exactly on the real amenities.
     """
-    sets = materialize(amenity_sets(amenities_held(mentions, scope)))
-    assigned = materialize(_assign(sets, segments))
-    entries = assigned.selectExpr(
-        "property", "segment", "bigint(size(amenities)) AS size", "explode(amenities) AS amenity"
-    ).withColumn("entry", 1 / F.sqrt("size"))
+    held = materialize(amenities_held(mentions, scope))
+    counts = held.groupBy("property").agg(F.count("*").alias("size"))
+    assigned = materialize(_assign(amenity_terms(held), segments).join(counts, "property"))
+    entries = lookup_join(held, assigned, "property").withColumn("entry", 1 / F.sqrt("size"))
     # One row per segment, and so safe to broadcast.
     sizes = F.broadcast(assigned.groupBy("segment").agg(F.count("*").alias("properties")))
     sums = entries.groupBy("segment", "amenity").agg(F.sum("entry").alias("total"))
@@ -49,10 +48,10 @@ def segment_properties(
     return measured.selectExpr("property", "size AS amenities", "segment", distance)
 
 
-def _assign(sets: DataFrame, segments: int) -> DataFrame:
-    if sets.isEmpty():
-        return sets.withColumn("segment", F.lit(0))
-    terms = sets.withColumn("terms", F.col("amenities").cast("array<string>"))
+def _assign(terms: DataFrame, segments: int) -> DataFrame:
+    terms = materialize(terms)
+    if terms.isEmpty():
+        return terms.selectExpr("property", "0 AS segment")
     vectors = PipelineModel(unit_vectors(DIMENSIONS)).transform(terms)
     model = KMeans(k=segments, seed=SEED, tol=1e-3, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select(*sets.columns, "segment")
+    return model.transform(vectors).select("property", "segment")

@@ -11,6 +11,7 @@ from rentlens.files import Folder
 from rentlens.sinks.tables import Table
 
 HELD_OUT_EVERY = 5
+MAX_AMENITY_TERMS = 1 << 18
 
 
 def is_held_out(identifier: str) -> Column:
@@ -18,6 +19,18 @@ def is_held_out(identifier: str) -> Column:
     return F.col(identifier) % HELD_OUT_EVERY == 0
 
 
+def amenity_terms(mentions: DataFrame) -> DataFrame:
+    """Per property: its distinct amenities as `terms`.
+
+    Ids are hashed into a fixed range before they are gathered, so that not even a hot property
+    with ever new ids can outgrow a row.
+    """
+    term = F.pmod(F.xxhash64("amenity"), F.lit(MAX_AMENITY_TERMS)).alias("term")
+    folded = mentions.dropna().select("property", term)
+    terms = F.sort_array(F.collect_set("term")).cast("array<string>")
+    return folded.groupBy("property").agg(terms.alias("terms"))
+
+
 def unit_vectors(dimensions: int) -> list[Transformer]:
     """Stages that hash `terms` into `features` of length 1.
 

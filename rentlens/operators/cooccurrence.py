@@ -10,12 +10,13 @@ from rentlens.operators.partitions import shuffle_partitions, spread
 from rentlens.workspace import materialize
 
 ITEMS_PER_BLOCK = 512
+_MARK_BITS = 31
 
 
 def item_pairs(
     rows: DataFrame, keys: Sequence[str], item: str, items_per_block: int = ITEMS_PER_BLOCK
 ) -> DataFrame:
-    """The `keys` and two items `a` < `b` of each group, from distinct materialized rows.
+    """The `keys` and two items `a` < `b` of each group, from distinct rows that are read twice.
 
     Callers first narrow the groups to items that can reach their result. A group is then dealt
     into blocks of bounded size, and no task handles more than two blocks at a time. The pairs
@@ -35,6 +36,33 @@ def item_pairs(
     return inside if large.isEmpty() else inside.unionByName(_pairs_across(blocks, keys))
 
 
+def frequent_pairs(
+    rows: DataFrame, group: str, item: str, min_groups: int, items_per_block: int = ITEMS_PER_BLOCK
+) -> DataFrame:
+    """The items `a` < `b` that are `together` in at least `min_groups` groups.
+
+    `rows` are distinct and materialized; `groups_a` and `groups_b` count each item's groups.
+    The pairs of a hot group are never listed. Fewer than `min_groups` groups cannot make a pair
+    frequent on their own, so that many of the longest are only marked on their items, one bit
+    each, and counted in for the pairs that the other groups yield.
+    """
+    long_groups = rows.groupBy(group).count().where(F.col("count") > items_per_block)
+    longest = long_groups.orderBy(F.desc("count"), group).take(min(min_groups - 1, _MARK_BITS))
+    bits = (F.when(F.col(group) == row[group], 1 << bit) for bit, row in enumerate(longest))
+    marked = rows.withColumn("_mark", F.coalesce(*bits, F.lit(0)))
+    spreads = marked.groupBy(item).agg(F.count("*").alias("groups"), F.bit_or("_mark"))
+    common = materialize(spreads.where(F.col("groups") >= min_groups).toDF(item, "groups", "marks"))
+
+    listed = lookup_join(marked.where("_mark = 0"), common.select(item), item, "left_semi")
+    counted = item_pairs(listed, [group], item, items_per_block).groupBy("a", "b").count()
+    pairs = materialize(counted.where(F.col("count") >= min_groups - len(longest)))
+    for side in ("a", "b"):
+        pairs = lookup_join(pairs, common.toDF(side, f"groups_{side}", f"marks_{side}"), side)
+    together = "count + bit_count(marks_a & marks_b) AS together"
+    totalled = pairs.selectExpr("a", "b", together, "groups_a", "groups_b")
+    return totalled.where(F.col("together") >= min_groups)
+
+
 def _pairs_inside(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     firsts = blocks.select(*keys, "_items", F.posexplode("_items").alias("_index", "a"))
     later = F.expr("slice(_items, _index + 2, size(_items))")

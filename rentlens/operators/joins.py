@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentlens.operators.partitions import shuffle_partitions
+from rentlens.operators.partitions import salt, shuffle_partitions
 from rentlens.workspace import materialize
 
 _WORD_BYTES = 8
@@ -50,9 +50,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 class LookupJoin:
     """A join of `facts` to lookup tables of one size, planned once and usable many times.
 
-    `table` may be scanned to measure it, so it should be a source or a materialized table. A
-    salt derives from the content of a row and the partition it comes from, never from row order:
-    a retried task gives the same salts, and exact copies are still spread.
+    `table` may be scanned to measure it, so it should be a source or a materialized table.
     """
 
     def __init__(self, facts: DataFrame, table: DataFrame, on: str | Sequence[str]):
@@ -66,9 +64,8 @@ class LookupJoin:
         if self._hot_buckets is None:
             return self._facts.join(F.broadcast(table), self._on, how)
         pieces = F.coalesce("_pieces", F.lit(1))
-        one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *self._facts.columns), pieces)
         every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-        salted = self._salted(self._facts, one_salt)
+        salted = self._salted(self._facts, salt(self._facts, pieces))
         return salted.join(self._salted(table, every_salt), [*self._on, "_salt"], how).drop("_salt")
 
     def _bucket(self) -> Column:
@@ -84,10 +81,10 @@ class LookupJoin:
         pieces = F.ceil(F.col("count") * self._shares / F.sum("count").over(Window.partitionBy()))
         return materialize(counts.select("_bucket", pieces.alias("_pieces")).where("_pieces > 1"))
 
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+    def _salted(self, rows: DataFrame, piece: Column) -> DataFrame:
         bucketed = rows.select("*", self._bucket())
         sized = bucketed.join(F.broadcast(self._hot_buckets), "_bucket", "left")
-        return sized.select(*rows.columns, salt.alias("_salt"))
+        return sized.select(*rows.columns, piece.alias("_salt"))
 
 
 def lookup_join(

@@ -1,6 +1,8 @@
 """How many ways work is split."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -18,3 +20,14 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores, *by)
+
+
+def salt(rows: DataFrame, pieces: Column) -> Column:
+    """A number below `pieces` that a row gets again when its task is run again.
+
+    It derives from the row's partition, which spreads exact copies, and from its whole numbers.
+    Row order and floating-point sums can differ between attempts; a salt that depended on them
+    would lose or double rows after the loss of an executor.
+    """
+    whole = [field.name for field in rows.schema if isinstance(field.dataType, T.IntegralType)]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *whole), pieces)

@@ -14,11 +14,35 @@ from rentlens.operators.partitions import spread
 from rentlens.parallel import side_by_side
 from rentlens.workspace import materialize
 
+ITEMS_PER_ROW = 10_000
 # A band is as long as it can be while two sets at the threshold still agree in it this often.
 _BAND_HIT_RATE = 0.15
 _HASH_SEED = 20240702
 
 
+def similar_groups(
+    rows: DataFrame, threshold: Fraction, min_size: int = 1, items_per_row: int = ITEMS_PER_ROW
+) -> DataFrame:
+    """`similar_sets` for the groups of `min_size` or more in distinct (`id`, `item`) rows.
+
+    A group of more than `items_per_row` is not gathered into one row. It can only resemble a
+    group of nearly its own size, and among those few the shared items are counted exactly.
+    """
+    sizes = rows.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    large = materialize(sizes.where(F.col("size") > math.floor(items_per_row * threshold)))
+    ordinary = lookup_join(rows, large.where(F.col("size") > items_per_row), "id", "left_anti")
+    sets = ordinary.groupBy("id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    pairs = similar_sets(sets.where(F.size("items") >= min_size), threshold)
+    if large.isEmpty():
+        return pairs
+    members = materialize(lookup_join(rows, large, "id", "left_semi"))
+    counted = item_pairs(members, ["item"], "id").groupBy("a", "b").count().toDF("a", "b", "shared")
+    for side in ("a", "b"):
+        counted = lookup_join(counted, large.toDF(side, f"size_{side}"), side)
+    oversized = counted.where(F.greatest("size_a", "size_b") > items_per_row)
+    return pairs.unionByName(_reaching(oversized, threshold))
+
+
 def similar_sets(sets: DataFrame, threshold: Fraction, recall: float = 0.99) -> DataFrame:
     """Pairs `a` < `b` whose Jaccard `similarity` reaches the threshold, with their `shared` count.
 
@@ -89,10 +113,15 @@ def _verified(pairs: DataFrame, shapes: DataFrame, threshold: Fraction) -> DataF
     for side in ("a", "b"):
         items = shapes.selectExpr(f"shape AS {side}", f"items AS items_{side}")
         pairs = lookup_join(pairs, items, side)
-    shared = F.size(F.array_intersect("items_a", "items_b")).cast("long")
-    either = F.size("items_a") + F.size("items_b") - shared
+    sizes = "size(items_a) AS size_a", "size(items_b) AS size_b"
+    shared = "bigint(size(array_intersect(items_a, items_b))) AS shared"
+    return _reaching(pairs.selectExpr("a", "b", *sizes, shared), threshold)
+
+
+def _reaching(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    shared, either = F.col("shared"), F.expr("size_a + size_b - shared")
     close = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
-    return close.select("a", "b", shared.alias("shared"), (shared / either).alias("similarity"))
+    return close.select("a", "b", shared, (shared / either).alias("similarity"))
 
 
 def _band_keys(items: Column, bands: int, width: int) -> Column:

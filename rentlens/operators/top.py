@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.operators.partitions import shuffle_partitions
+from rentlens.operators.partitions import salt, shuffle_partitions
 
 
 def top_per_group(
@@ -17,8 +17,8 @@ def top_per_group(
     shuffle; for a limit beyond that optimisation, salted parts of each group are cut first.
     """
     if limit >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
-        rows = _first_rows(rows, [*keys, salt], order, limit).drop("position")
+        salted = rows.withColumn("_salt", salt(rows, F.lit(shuffle_partitions(rows.sparkSession))))
+        rows = _first_rows(salted, [*keys, "_salt"], order, limit).drop("position", "_salt")
     return _first_rows(rows, keys, order, limit)
 
 

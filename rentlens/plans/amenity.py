@@ -20,14 +20,6 @@ def amenities_held(mentions: DataFrame, scope: Scope) -> DataFrame:
     return amenity_counts(mentions, scope).select("property", "amenity")
 
 
-def amenity_sets(held: DataFrame) -> DataFrame:
-    """Each property's sorted `amenities`, from distinct pairs.
-
-    A set is bounded by the vocabulary of amenities, however many rows mention the property.
-    """
-    return held.groupBy("property").agg(F.sort_array(F.collect_list("amenity")).alias("amenities"))
-
-
 def idf(all_mentions: Column, properties: Column) -> Column:
     """The weight of an amenity that so many properties have.
 

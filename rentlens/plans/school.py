@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.arithmetic import ieee_divide, weighted_mean
+from rentlens.operators.copies import repeated
 from rentlens.operators.joins import lookup_join
 from rentlens.plans.scope import Scope
 from rentlens.plans.topics import to_records
 
-# Repeated links are written out in runs of this many records, which tasks share among them.
-_RECORDS_PER_RUN = 10_000
-
 
 def school_links(links: DataFrame, schools: DataFrame, scope: Scope) -> DataFrame:
     """One row per in-scope property and existing school: its `links` count, size and rating."""
@@ -70,8 +68,5 @@ def best_schools(linked: DataFrame, summary: DataFrame, schools: DataFrame) -> D
 
 def best_school_records(best: DataFrame) -> DataFrame:
     """A `schoolname` and a `schoolrating` record for each link of `best_schools`."""
-    runs = best.withColumn("_left", F.expr(f"explode(sequence(links, 1, -{_RECORDS_PER_RUN}))"))
-    copies = F.expr(f"explode(sequence(1, least(_left, {_RECORDS_PER_RUN})))")
-    per_link = runs.repartition("property", "school", "_left").withColumn("_copy", copies)
     values = {"schoolname": F.col("school_name"), "schoolrating": F.col("rating")}
-    return to_records(per_link, values)
+    return to_records(repeated(best, ["property", "school"], "links"), values)

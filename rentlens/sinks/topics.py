@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.operators.copies import repeated
 from rentlens.plans.topics import ALL_TOPICS, decode_records, encode_records
 from rentlens.sinks.tables import Table
 
@@ -84,7 +85,7 @@ class KafkaSink:
         """Produce the records; with `ordered`, each task sends one rising range of properties."""
         if first_tried_ms is not None:
             arrived = self._arrived(records.sparkSession, delivery, first_tried_ms)
-            records = decode_records(encode_records(records).exceptAll(arrived))
+            records = _still_owed(records, arrived)
         if ordered:
             records = records.orderBy("topic", "property")
         origin = F.when(F.isnotnull("origin"), _header("origin", F.col("origin")))
@@ -102,7 +103,23 @@ class KafkaSink:
             includeHeaders=True,
         )
         own = recent.load().where(_header_value("delivery") == delivery)
-        return own.select("topic", "key", "value", _header_value("origin").cast("long"))
+        return decode_records(own.withColumn("origin", _header_value("origin").cast("long")))
+
+
+def _still_owed(records: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The records that have not arrived, copies counted.
+
+    Numbers are not compared: a delivery has one per topic, key and origin, and a score that is
+    summed again can differ in its last bits.
+    """
+    ledger = records.withColumn("owed", F.lit(1)).unionByName(
+        arrived.drop("num_value").withColumn("owed", F.lit(-1)), allowMissingColumns=True
+    )
+    identity = ["topic", "property", "origin", "text_value"]
+    balance = ledger.groupBy(*identity).agg(
+        F.max("num_value").alias("num_value"), F.sum("owed").alias("owed")
+    )
+    return repeated(balance.where("owed > 0"), identity, "owed")
 
 
 def _header(name: str, value: Column) -> Column:

@@ -6,7 +6,7 @@ from rentlens.jobs.topic_tables import PropertyIndex, write_compacted_log
 from rentlens.queries import HOME_ZIPS
 from rentlens.sources.tables import FolderSources
 from tests.odd_tables import ODD_TABLES
-from tests.support import assert_matches_sql, assert_same_rows, frame, sql_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, sql_rows, write_tables
 
 
 def disorderly_loads(spark, table):
@@ -54,6 +54,12 @@ def test_compacting_a_compacted_log_keeps_every_record(spark, odd_folder, tmp_pa
     assert list(tmp_path.glob("once/*/topic=amenity"))
 
 
+def test_any_topic_name_survives_being_a_folder_name(spark, tmp_path):
+    names = ["", " ", "007", "a/b=c", "100%", "zip", "Zip"]
+    log = frame(spark, "topic_log", [(1, name, 1, b"", at()) for name in names])
+    assert_same_rows(write_compacted_log(log, tmp_path).select("topic"), zip(names))
+
+
 def test_a_second_refresh_leaves_the_expense_scores_untouched(spark, odd_folder, tmp_path):
     tables, scores = FolderSources(spark, odd_folder), ExpenseScoreTable(spark, tmp_path, HOME_ZIPS)
     scores.start(tables["rental_property"], tables["expenses"])

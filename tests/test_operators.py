@@ -11,13 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlens.operators.components import connected_components
-from rentlens.operators.cooccurrence import item_pairs
+from rentlens.operators.cooccurrence import frequent_pairs, item_pairs
+from rentlens.operators.copies import repeated
 from rentlens.operators.itemsets import frequent_itemsets
 from rentlens.operators.joins import fits_broadcast, lookup_join
 from rentlens.operators.ordered import medians, ordered
+from rentlens.operators.partitions import salt
 from rentlens.operators.range_tree import RangeTree
 from rentlens.operators.sessions import time_cells, with_session_start
-from rentlens.operators.similarity import band_layout, similar_sets
+from rentlens.operators.similarity import band_layout, similar_groups, similar_sets
 from rentlens.operators.skyline import skyline
 from rentlens.operators.top import top_per_group
 from rentlens.workspace import materialize
@@ -52,6 +54,20 @@ def test_salted_join_spreads_even_exact_copies(large):
     assert largest_share(lookup_join(facts, frame(large, "key bigint", [(0,)]), "key")) < 0.6
 
 
+def test_a_salt_ignores_row_order_and_the_last_bits_of_a_sum(spark):
+    def salts(rows):
+        return rows.select("id", salt(rows, F.lit(16)))
+
+    first = spark.range(0, 99, 1, 1).withColumn("total", F.lit(0.1 + 0.2))
+    retried = spark.range(98, -1, -1, 1).withColumn("total", F.lit(0.3))
+    assert_same_rows(salts(first), salts(retried))
+
+
+def test_counted_rows_become_copies_across_runs(large):
+    counted = frame(large, "key string, n bigint", [("a", 1), ("b", 4), (None, 9)])
+    assert_same_rows(repeated(counted, ["key"], "n", 4), zip(["a", *"bbbb", *[None] * 9]))
+
+
 def test_a_table_is_broadcast_only_while_its_real_size_fits(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
@@ -79,6 +95,12 @@ def test_positions_sums_and_neighbours_reach_across_slices(large):
     assert_same_rows(neighbours.rows, expected["neighbours"])
 
 
+def test_positions_among_rows_that_are_scattered_over_the_slices(large):
+    groups = ordered(frame(large, SKEWED_COLUMNS, SKEWED), [], ["value", "id"])
+    expected = [(*row, group_of(row[0]).index(row[1:]) + 1) for row in SKEWED]
+    assert_same_rows(groups.with_position_among("key", "position").rows, expected)
+
+
 def test_standing_counts_ties_that_span_slices(large):
     groups = ordered(frame(large, SKEWED_COLUMNS, SKEWED), ["key"], ["value", "id"])
     rows = groups.with_standing().rows
@@ -133,6 +155,22 @@ def test_item_pairs_cover_a_group_of_many_blocks_once(large):
     assert_same_rows(pairs, expected)
 
 
+def test_frequent_pairs_count_hot_groups_in_without_listing_their_pairs(large):
+    # The two hot groups have 400 million pairs between them.
+    hot = [range(20_000), range(5, 20_000)]
+    others = [range(0, 24, 2), range(9), [1, 2], [1, 2, 19_999], [7]]
+    groups = [*hot, *others]
+    rows = [(key, item) for key, items in enumerate(groups) for item in items]
+
+    def holding(*items):
+        return sum(all(item in group for item in items) for group in groups)
+
+    seen = {pair for items in others for pair in combinations(items, 2)}
+    expected = [(a, b, holding(a, b), holding(a), holding(b)) for a, b in seen if holding(a, b) > 2]
+    found = frequent_pairs(frame(large, "key int, item bigint", rows), "key", "item", 3, 4)
+    assert_same_rows(found, expected)
+
+
 def test_frequent_itemsets_stop_at_the_size_limit(large):
     random = Random(3)
     baskets = [sorted(random.sample(range(8), random.randint(1, 7))) for _ in range(40)]
@@ -181,6 +219,18 @@ def test_similar_sets_are_exact_and_nearly_complete(large):
     assert {pair for pair in qualifying if pair[3] == 1} <= set(found) <= qualifying
 
 
+def test_groups_too_large_for_a_row_are_compared_exactly(large):
+    groups = [range(20), range(20), range(21), range(25), range(26), range(500), range(3), range(3)]
+    rows = [(number, item) for number, items in enumerate(groups) for item in items]
+    expected = [
+        (a, b, len(first), len(first) / len(second))
+        for (a, first), (b, second) in combinations(enumerate(groups[:6]), 2)
+        if 5 * len(first) >= 4 * len(second)
+    ]
+    listed = frame(large, "id bigint, item bigint", rows)
+    assert_same_rows(similar_groups(listed, Fraction(4, 5), 8, items_per_row=20), expected)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 0.95])
 def test_the_band_layout_reaches_the_recall(threshold):
     bands, width = band_layout(threshold, 0.99)

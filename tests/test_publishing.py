@@ -1,5 +1,6 @@
 """The publishing jobs: what reaches the topics, and what a stop, a restart or bad input does."""
 
+import math
 import struct
 from dataclasses import replace
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from rentlens.jobs import publish
 from rentlens.jobs.snapshot import IncompleteSnapshotError, Snapshot
+from rentlens.plans.changes import changed_records
 from rentlens.plans.details import changed_detail_records, detail_records
-from rentlens.plans.topics import encode_records, encoded_value
+from rentlens.plans.topics import encode_records, encoded_value, score_records
 from rentlens.queries import HOME_ZIPS
 from rentlens.sinks.journal import Journal
 from rentlens.sinks.topics import FolderSink, KafkaSink
@@ -18,7 +20,15 @@ from rentlens.sources.schemas import SCRAPED_TABLES, SchemaMismatchError
 from rentlens.sources.tables import FolderSources
 from tests.fake_kafka import register_fake_kafka
 from tests.odd_tables import ODD_TABLES, WIDE_ID
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, sql_rows, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    sql_rows,
+    write_tables,
+)
 
 FEW_ROWS = {
     "rental_property": [
@@ -171,6 +181,35 @@ def test_a_kafka_delivery_that_stopped_halfway_is_completed_without_repeats(few_
     assert_same_rows(held, encode_records(twice.union(records)).drop("origin"))
 
 
+def test_a_score_that_differs_in_its_last_bits_is_not_sent_again(spark, tmp_path):
+    options, connector = {"kafka.bootstrap.servers": str(tmp_path)}, register_fake_kafka(spark)
+    attempts = {None: [(1, 0.3)], 0: [(1, 0.1 + 0.2), (2, 5.0)]}
+    for first_tried_ms, scores in attempts.items():
+        records = score_records(frame(spark, "property bigint, it double", scores), "amenity", "it")
+        KafkaSink(options, connector).send(records, "job", first_tried_ms=first_tried_ms)
+    held = spark.read.format(connector).options(**options).load().select("value")
+    assert_same_rows(held, [(struct.pack(">d", 0.3),), (struct.pack(">d", 5),)])
+
+
+def test_only_a_score_that_moved_beyond_the_tolerance_counts_as_changed(spark):
+    sent = {1: 100, 2: 100, 3: math.inf, 4: math.nan, 5: math.nan, 6: 0, 7: 9, 8: 9}
+    now = {1: 100.09, 2: 100.2, 3: math.inf, 4: math.nan, 5: 9, 6: 0, 7: math.inf, 9: 9}
+    log = [(key, "expense", key, struct.pack(">d", score), at()) for key, score in sent.items()]
+    wanted = score_records(frame(spark, "property bigint, it double", now.items()), "expense", "it")
+    changes = changed_records(wanted, frame(spark, "topic_log", log), ["expense"], 0.001)
+    expected = {2: "update", 5: "update", 7: "update", 8: "delete", 9: "insert"}
+    assert_same_rows(changes.select("property", "action"), expected.items())
+
+
+def test_jobs_side_by_side_send_what_they_send_in_turn(spark, odd_folder, tmp_path):
+    run = run_on(spark, odd_folder, tmp_path)
+    with pytest.raises(Stopped):
+        publish.publish_all(replace(run, sink=StoppingSink(run.sink, "review")), at_once=5)
+    assert publish.publish_all(run, at_once=5) == ["review"]
+    totals = publish.topic_totals(run.sink.read_encoded())
+    assert_matches_sql(totals, odd_folder, "publish_all_topics")
+
+
 def test_a_delivery_without_records_is_readable(few_rows):
     publish.publish_details(replace(few_rows, zips=[99999]))
     assert few_rows.sink.read().isEmpty()
