@@ -1,5 +1,6 @@
 """The command line: one command per job."""
 
+import logging
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 
@@ -13,6 +14,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the chosen command."""
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rentlens").setLevel(logging.INFO)
     try:
         args.action(build_session(f"rentlens {args.command}"), args)
     except commands.UsageError as error:
@@ -49,7 +52,8 @@ def build_parser() -> ArgumentParser:
     command("query", commands.query, _source, _output, _optional_zips).add_argument(
         "name", choices=catalog(), metavar="NAME", help="one of: %(choices)s"
     )
-    command("follow", commands.follow, _streaming, _optional_zips, _sinks, _scorers)
+    command("follow", commands.follow, _stream_job, _streaming, _optional_zips, _sinks, _scorers)
+    command("archive", commands.archive, _streaming, _output)
     return parser
 
 
@@ -66,9 +70,8 @@ def _optional_zips(parser: ArgumentParser) -> None:
 
 
 def _scraped_sources(parser: ArgumentParser) -> None:
-    place = parser.add_mutually_exclusive_group(required=True)
-    place.add_argument("--source", help="folder of Parquet tables, or a snapshot")
-    place.add_argument("--jdbc-options", metavar="FILE", help="JSON with url, user and password")
+    parser.add_argument("--source", help="folder of Parquet tables, or a snapshot")
+    parser.add_argument("--jdbc-options", metavar="FILE", help="JSON with url, user and password")
     parser.add_argument("--zips", nargs="+", type=int, required=True, help="the ZIPs to cover")
     parser.add_argument("--connections", type=int, default=8, help="JDBC connections per table")
     parser.add_argument("--relations", **_assignments(str), help="table names in the database")
@@ -78,6 +81,9 @@ def _sinks(parser: ArgumentParser) -> None:
     sink = parser.add_mutually_exclusive_group()
     sink.add_argument("--kafka-sink", metavar="FILE", help="JSON with Kafka connector options")
     sink.add_argument("--folder-sink", metavar="FOLDER", help="write the records as Parquet")
+
+
+def _run_folder(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--run-folder", required=True, help="the state of this run; give it again to restart"
     )
@@ -86,6 +92,7 @@ def _sinks(parser: ArgumentParser) -> None:
 def _publishing(parser: ArgumentParser) -> None:
     _scraped_sources(parser)
     _sinks(parser)
+    _run_folder(parser)
     parser.add_argument("--strict", action="store_true", help="fail on unusable rows")
     parser.add_argument("--ordered", action="store_true", help="send in rising property order")
 
@@ -108,13 +115,17 @@ def _bounds(parser: ArgumentParser) -> None:
     parser.add_argument("--at-most", **_assignments(float), help="such as maxprice=2500")
 
 
-def _streaming(parser: ArgumentParser) -> None:
+def _stream_job(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=commands.STREAM_JOBS)
+    parser.add_argument("--source", help="folder with the static tables that the job needs")
+
+
+def _streaming(parser: ArgumentParser) -> None:
+    _run_folder(parser)
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--landing", metavar="FOLDER", help="where new Parquet files arrive")
     origin.add_argument("--kafka-source", metavar="FILE", help="JSON with Kafka connector options")
-    parser.add_argument("--source", help="folder with the static tables that the job needs")
-    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--files-per-batch", type=int, help="limit for a landing folder")
     parser.add_argument("--every", help="such as '30 seconds'; without it, stop when caught up")
 
 

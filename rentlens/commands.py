@@ -5,7 +5,7 @@ from argparse import Namespace
 from inspect import signature
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.analytics.dashboard import PropertyFilter, matching_properties
 from rentlens.functions.text import prose_sentences, sentences
@@ -25,7 +25,8 @@ from rentlens.sources.jdbc import JdbcSources
 from rentlens.sources.schemas import conform
 from rentlens.sources.streams import file_stream, kafka_topic_log
 from rentlens.sources.tables import FolderSources, Sources
-from rentlens.streaming.crawl import DetailRecordStream, PriceDropStream
+from rentlens.streaming.crawl import DetailRecordStream, PriceDropStream, PropertyTableStream
+from rentlens.streaming.job import archive_stream
 from rentlens.streaming.scores import AmenityScoreStream, ReviewActivityStream, ReviewScoreStream
 from rentlens.streaming.topics import PricePairStream, PropertyIndexStream, PublishRunStream
 
@@ -33,6 +34,7 @@ STREAM_JOBS = {
     "amenity-score": AmenityScoreStream,
     "review-score": ReviewScoreStream,
     "review-activity": ReviewActivityStream,
+    "property-table": PropertyTableStream,
     "detail-records": DetailRecordStream,
     "price-drops": PriceDropStream,
     "property-index": PropertyIndexStream,
@@ -47,7 +49,11 @@ class UsageError(ValueError):
 
 def publish_one(spark: SparkSession, args: Namespace) -> None:
     """Run one publishing job."""
-    args.publish(_run(spark, args))
+    if args.jdbc_options and args.command in publish.JOBS:
+        # A job scans its tables more than once; the snapshot spares the database that.
+        publish.publish_all(_run(spark, args), [args.command])
+    else:
+        args.publish(_run(spark, args))
 
 
 def publish_all(spark: SparkSession, args: Namespace) -> None:
@@ -104,15 +110,25 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     }
     kind = STREAM_JOBS[args.job]
     needed = {name: build() for name, build in parts.items() if name in signature(kind).parameters}
-    if args.landing:
-        stream = file_stream(spark, kind.input_table, args.landing, args.files_per_batch)
-    elif kind.input_table == "topic_log":
-        stream = kafka_topic_log(spark, _read_options(args.kafka_source))
-    else:
-        raise UsageError(f"{args.job} reads {kind.input_table} and so needs --landing")
+    stream = _stream(spark, args, kind.input_table)
     kind(spark, args.run_folder, **needed).start(stream, args.every).awaitTermination()
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Append the records of the topics to the table topic_log, which the reports read."""
+    table = FolderSources(spark, args.output).path_of("topic_log")
+    records = _stream(spark, args, "topic_log")
+    archive_stream(records, table, args.run_folder, args.every).awaitTermination()
+
+
+def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    if args.landing:
+        return file_stream(spark, table, args.landing, args.files_per_batch)
+    if table != "topic_log":
+        raise UsageError(f"this job reads {table} and so needs --landing")
+    return kafka_topic_log(spark, _read_options(args.kafka_source))
+
+
 def _run(spark: SparkSession, args: Namespace) -> publish.Run:
     return publish.Run(
         _sources(spark, args),
@@ -130,7 +146,8 @@ def _sources(spark: SparkSession, args: Namespace) -> Sources:
     if not args.jdbc_options:
         return _folder_sources(spark, args)
     options = _read_options(args.jdbc_options)
-    return JdbcSources(spark, options, args.zips, args.connections, dict(args.relations))
+    others = _folder_sources(spark, args) if args.source else None
+    return JdbcSources(spark, options, args.zips, args.connections, dict(args.relations), others)
 
 
 def _folder_sources(spark: SparkSession, args: Namespace) -> Sources:

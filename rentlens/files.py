@@ -35,13 +35,17 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all."""
+        """Like `write_bytes`, for a UTF-8 file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         if self.exists(name):
             raise FileExistsError(f"{self.path}/{name}")
         draft = self._child(f"{name}.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._child(name)):

@@ -10,6 +10,9 @@ from rentlens.operators.joins import lookup_join
 from rentlens.sinks.tables import Table
 from rentlens.workspace import materialize
 
+# Events need no merging, so they are compacted only to keep the number of files down.
+EVENT_LOADS_PER_COMPACTION = 256
+
 
 class PropertyEvents:
     """All events so far, stored load by load.
@@ -18,7 +21,7 @@ class PropertyEvents:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path)
+        self._table = Table(spark, path, compact_after=EVENT_LOADS_PER_COMPACTION)
 
     def add(self, events: DataFrame, load: str) -> None:
         """Store a load, unless it is already in."""

@@ -54,12 +54,12 @@ class Run:
 
     def scope(self) -> Scope:
         """The listings that this run publishes."""
-        return Scope.of_zips(self.sources["rental_property"], self.zips)
+        return Scope.of_sources(self.sources, self.zips)
 
     def open(self, *tables: str) -> tuple[Scope, *tuple[DataFrame, ...]]:
         """The scope, followed by the named tables."""
-        listings, *others = open_tables(self.sources, ["rental_property", *tables]).values()
-        return Scope.of_zips(listings, self.zips), *others
+        opened = open_tables(self.sources, ["rental_property", *tables])
+        return self.scope(), *(opened[table] for table in tables)
 
     def quarantine(self) -> Table:
         """The rows that the jobs have set aside, in one load per job."""

@@ -35,14 +35,14 @@ def write_ranking(
 ) -> DataFrame:
     """Rank the listings in `zips` and replace the table at `path` with the ranking."""
     check_weights(weights)
-    scope = Scope.of_zips(sources["rental_property"], zips)
+    scope = Scope.of_sources(sources, zips)
     ranked = ranking(all_scores(sources, scope, scorer, splitter), scope, weights)
     return Table(sources.spark, path).replace(ranked)
 
 
 def write_wide_rows(sources: Sources, zips: Sequence[int], path: str) -> DataFrame:
     """Store details, scores and best school of the listings in `zips`, one folder per ZIP."""
-    scope = Scope.of_zips(sources["rental_property"], zips)
+    scope = Scope.of_sources(sources, zips)
     rows = wide_rows(all_scores(sources, scope), sources["school"])
     return Table(sources.spark, path, ["zip"]).replace(rows.hint("rebalance", "zip"))
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +12,8 @@ from rentlens.plans.sentiment import MOST_NEGATIVE, MOST_POSITIVE, Scorer
 
 Predictor = Callable[[list[str]], Sequence[int]]
 
+MAX_MODEL_BYTES = 1 << 30
+
 
 def batch_scorer(load_predictor: Callable[[], Predictor]) -> Scorer:
     """Score with any Python model, loaded once per task and fed each batch's distinct sentences."""
@@ -36,8 +38,8 @@ def onnx_scorer(
     in several windows, whose logits are added in proportion to their length. The executors need
     the packages onnxruntime and tokenizers.
     """
-    spark.sparkContext.addFile(folder, recursive=True)
-    shipped = folder.rstrip("/").rpartition("/")[2]
+    weights = _shipped(spark, f"{folder}/model.onnx")
+    vocabulary = _shipped(spark, f"{folder}/tokenizer.json")
     classes = MOST_POSITIVE - MOST_NEGATIVE + 1
     fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
@@ -45,12 +47,12 @@ def onnx_scorer(
         from onnxruntime import InferenceSession, SessionOptions
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(SparkFiles.get(f"{shipped}/tokenizer.json"))
+        tokenizer = Tokenizer.from_buffer(vocabulary.value)
         tokenizer.no_padding()
         tokenizer.enable_truncation(max_tokens)
         one_core = SessionOptions()
         one_core.intra_op_num_threads = 1
-        network = InferenceSession(SparkFiles.get(f"{shipped}/model.onnx"), one_core)
+        network = InferenceSession(weights.value, one_core)
 
         def weighted_logits(windows: Sequence) -> np.ndarray:
             lengths = np.array([len(window) for window in windows])
@@ -75,3 +77,11 @@ def onnx_scorer(
         return predict
 
     return batch_scorer(load_predictor)
+
+
+def _shipped(spark: SparkSession, path: str) -> Broadcast:
+    """Send a model file of checked size to all executors."""
+    fitting = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_MODEL_BYTES)
+    if (file := fitting.first()) is None:
+        raise ValueError(f"{path} is empty or has more than {MAX_MODEL_BYTES} bytes")
+    return spark.sparkContext.broadcast(bytes(file.content))

@@ -1,6 +1,6 @@
 """Star ratings: predicted from the text, and corrected for who gave them."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ _SWEEPS_PER_PLAN = 3
 def fit_rating_model(examples: DataFrame) -> PipelineModel:
     """Learn `rating` from the words of `content`, by a sparse linear regression."""
     regression = LinearRegression(labelCol="rating", maxIter=10, regParam=0.02, elasticNetParam=0.5)
-    worded = materialize(_with_terms(examples).select("terms", "rating"))
-    return Pipeline(stages=[*unit_vectors(DIMENSIONS), regression]).fit(worded)
+    hashing = unit_vectors(DIMENSIONS)
+    vectors = PipelineModel(hashing).transform(_with_terms(examples)).select("features", "rating")
+    return PipelineModel([*hashing, regression.fit(materialize(vectors))])
 
 
 def predict_ratings(model: PipelineModel, reviews: DataFrame) -> DataFrame:

@@ -49,9 +49,12 @@ def segment_properties(
 
 
 def _assign(terms: DataFrame, segments: int) -> DataFrame:
-    terms = materialize(terms)
-    if terms.isEmpty():
-        return terms.selectExpr("property", "0 AS segment")
-    vectors = PipelineModel(unit_vectors(DIMENSIONS)).transform(terms)
-    model = KMeans(k=segments, seed=SEED, tol=1e-3, predictionCol="segment").fit(vectors)
+    hashed = PipelineModel(unit_vectors(DIMENSIONS)).transform(terms)
+    vectors = materialize(hashed.select("property", "features"))
+    if vectors.isEmpty():
+        return vectors.selectExpr("property", "0 AS segment")
+    # The first centres are drawn by position, so the same rows must lie in the same places.
+    tasks = max(terms.sparkSession.sparkContext.defaultParallelism, len(vectors.inputFiles()))
+    arranged = vectors.repartition(tasks, "property").sortWithinPartitions("property")
+    model = KMeans(k=segments, seed=SEED, tol=1e-3, predictionCol="segment").fit(arranged)
     return model.transform(vectors).select("property", "segment")

@@ -5,6 +5,7 @@ next step does not reuse its partitioning. The joins here do not depend on that:
 is measured and broadcast if it is small, and otherwise the hot keys are salted.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -23,6 +24,8 @@ _PIECES_PER_PARTITION = 4
 # Keys are counted in hash buckets, so many that few cold keys share one with a hot key.
 _BUCKETS_PER_PIECE = 32
 
+_log = logging.getLogger(__name__)
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
@@ -76,6 +79,7 @@ class LookupJoin:
 
     def _find_hot_buckets(self) -> DataFrame:
         """The buckets that hold more than one share of the facts: fewer than there are shares."""
+        _log.info("salting a join on %s: its table is too large to broadcast", ", ".join(self._on))
         counts = self._facts.groupBy(self._bucket()).count()
         # The number of buckets, and not the data, bounds this window.
         pieces = F.ceil(F.col("count") * self._shares / F.sum("count").over(Window.partitionBy()))

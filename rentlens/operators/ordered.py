@@ -111,7 +111,7 @@ class OrderedGroups:
         edge = last_by(F.struct(group.alias("group"), value.alias("value")), place)
         passed_on = F.last("_edge", True).over(_preceding(Window.orderBy(direction(_SLICE))))
         edges = self._to_summarise().groupBy(_SLICE).agg(edge.alias("_edge"))
-        one_per_slice = edges.coalesce(1).withColumn("_edge", passed_on)
+        one_per_slice = edges.withColumn("_edge", passed_on)
         nearest = F.coalesce(
             F.last(value, True).over(_preceding(self._local(direction))),
             F.when(F.col("_edge.group") == group, F.col("_edge.value")),
@@ -133,7 +133,6 @@ class OrderedGroups:
             self._at_edges(keys)
             .groupBy(_SLICE, *keys)
             .agg(F.coalesce(F.sum(amount), F.lit(0)).alias("_sum"))
-            .coalesce(1)
             .select(part.alias("_part"), sums.alias(name))
         )
         joined = rows.join(F.broadcast(two_per_slice), part == F.col("_part"), "left")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.joins import fits_broadcast, lookup_join
+from rentlens.sources.tables import Sources
 from rentlens.workspace import materialize
 
 ZIPS_PER_AREA = 1000
@@ -20,12 +21,13 @@ class Scope:
 
     Scores are relative: an amenity is rare, or a rent low, within a market. Without `market`
     columns the whole scope is one market. A `narrowed` scope leaves out enough listings to be
-    worth applying ahead of costly work.
+    worth applying ahead of costly work. One that is `applied` at the source needs no joins at all.
     """
 
     listings: DataFrame
     market: tuple[str, ...] = ()
     narrowed: bool = False
+    applied: bool = False
 
     @classmethod
     def everywhere(cls, properties: DataFrame) -> Scope:
@@ -37,6 +39,12 @@ class Scope:
         """The listings in these ZIPs, as one market."""
         return cls.everywhere(properties).where(F.col("zip").isin(list(zips)))
 
+    @classmethod
+    def of_sources(cls, sources: Sources, zips: Sequence[int]) -> Scope:
+        """Like `of_zips`, for rows that come from the same `sources` as the listings."""
+        applied = sources.zips is not None and set(sources.zips) <= set(zips)
+        return replace(cls.of_zips(sources["rental_property"], zips), applied=applied)
+
     @classmethod
     def by_area(cls, properties: DataFrame) -> Scope:
         """All listings with a ZIP, as one market per `area`: the ZIP without its last 3 digits."""
@@ -46,7 +54,7 @@ class Scope:
 
     def where(self, condition: Column) -> Scope:
         """The part of this scope whose listings meet the condition."""
-        return replace(self, listings=self.listings.where(condition), narrowed=True)
+        return replace(self, listings=self.listings.where(condition), narrowed=True, applied=False)
 
     def keep(self, aggregated: DataFrame) -> DataFrame:
         """Restrict rows that are already aggregated by property, and add the market columns.
@@ -54,10 +62,14 @@ class Scope:
         Aggregating first takes the skew out of the join. Where the scope is small enough to
         broadcast, Catalyst moves the semi join back below the aggregate.
         """
+        if self.applied:
+            return aggregated
         return aggregated.join(self._members(), "property", self._join_type())
 
     def keep_rows(self, rows: DataFrame) -> DataFrame:
         """Like `keep`, for raw rows among which one property may be hot."""
+        if self.applied:
+            return rows
         return lookup_join(rows, self._members(), "property", self._join_type())
 
     def thin_out(self, stream: DataFrame) -> DataFrame:

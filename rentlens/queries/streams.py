@@ -10,7 +10,7 @@ from rentlens.queries import HOME_ZIPS
 from rentlens.sinks.topics import FolderSink
 from rentlens.sources.streams import replay
 from rentlens.sources.tables import FolderSources
-from rentlens.streaming.crawl import DetailRecordStream, PriceDropStream
+from rentlens.streaming.crawl import DetailRecordStream, PriceDropStream, PropertyTableStream
 from rentlens.streaming.job import StreamJob
 from rentlens.streaming.scores import AmenityScoreStream, ReviewActivityStream, ReviewScoreStream
 from rentlens.streaming.topics import PricePairStream, PropertyIndexStream, PublishRunStream
@@ -45,6 +45,15 @@ def stream_review_activity(
     return _backfill(job, tables)
 
 
+def stream_property_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the table of listings current while crawled pages stream in."""
+    tables = FolderSources(spark, data_dir)
+    job = PropertyTableStream(spark, output_folder(spark, output), tables["rental_property"])
+    return _backfill(job, tables)
+
+
 def stream_detail_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

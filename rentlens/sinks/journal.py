@@ -1,6 +1,7 @@
 """A record of which deliveries a job has begun and finished, so that it can be restarted."""
 
 import json
+import logging
 import time
 from uuid import uuid4
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.files import Folder
 from rentlens.sinks.topics import TopicSink
 
+_log = logging.getLogger(__name__)
+
 
 class Journal:
     """Sends each named step of a job to a sink once, however often the job is started."""
@@ -24,6 +27,7 @@ class Journal:
     def deliver(self, step: str, records: DataFrame, ordered: bool = False) -> None:
         """Send the records of a step, less those that an earlier attempt has sent."""
         if self.has_finished(step):
+            _log.info("%s was delivered before, so nothing is sent", step)
             return
         started = f"{step}.started"
         if self._folder.exists(started):
@@ -33,3 +37,4 @@ class Journal:
             self._folder.write_text(started, json.dumps([delivery, time.time_ns() // 1_000_000]))
         self._sink.send(records, delivery, ordered, first_tried_ms)
         self._folder.write_text(f"{step}.finished", "")
+        _log.info("delivered %s", delivery)

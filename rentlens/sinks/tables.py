@@ -7,6 +7,7 @@ time; all other writes must come one after the other.
 """
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -22,6 +23,8 @@ _MARKER = "_COMMITTED"
 _WHOLE, _PART, _ADDED = "whole", "part", "added"
 _UNNAMED = "unnamed"
 
+_log = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     number: str
@@ -38,12 +41,22 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """A table that is replaced or appended to, optionally with one folder per partition value."""
+    """A table that is replaced or appended to, optionally with one folder per partition value.
+
+    Once more than `compact_after` loads have piled up, their rows are stored again as one commit.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        compact_after: int | None = None,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -63,22 +76,34 @@ class Table:
         if self.holds(load):
             return False
         self._write(rows, _ADDED, load)
+        if self._compact_after and len(self._live_commits()) > self._compact_after:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Store the current content as one commit, so that later reads have nothing to merge."""
+        commits = self._live_commits()
+        if len(commits) > 1:
+            self._write(self._merged(commits), _WHOLE, _UNNAMED)
+
     def read(self) -> DataFrame:
         """The current content."""
-        return self._scan(self._live_commits()).drop(_COMMIT)
+        return self._merged(self._live_commits())
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load added."""
         return self._scan(self._commits_of(load)).drop(_COMMIT)
 
+    def _merged(self, commits: list[_Commit]) -> DataFrame:
+        return self._scan(commits).drop(_COMMIT)
+
     def _write(self, rows: DataFrame, kind: str, load: str, replaces: str | None = None) -> None:
         attempts = self._listed(f"{_COMMIT}=*")
         commit = _Commit(f"{int(attempts[-1].number) + 1 if attempts else 1:010d}", kind, load)
         rows.write.partitionBy(*self._partition_by).parquet(f"{self._folder.path}/{commit.folder}")
         marker = {"schema": rows.schema.jsonValue(), "replaces": replaces}
         self._folder.write_text(f"{commit.folder}/{_MARKER}", json.dumps(marker))
+        _log.info("committed %s/%s", self._folder.path, commit.folder)
 
     def _listed(self, pattern: str) -> list[_Commit]:
         names = (path.rpartition(f"/{_COMMIT}=")[2] for path in self._folder.glob(pattern))
@@ -119,8 +144,7 @@ class KeyedTable(Table):
 
     A load is stored as it comes and merged with the earlier ones on reading. By default the row
     of the newest load wins; `combine` gives other aggregates, one per column, which must be
-    associative. A row whose `deleted` column is true removes its key. Once `compact_after` loads
-    have piled up, the merged rows are stored in their place.
+    associative. A row whose `deleted` column is true removes its key.
     """
 
     def __init__(
@@ -131,25 +155,13 @@ class KeyedTable(Table):
         combine: Sequence[Column] = (),
         compact_after: int = 16,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, compact_after=compact_after)
         self._keys = keys
         self._combine = combine
-        self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, load: str) -> bool:
         """Merge in one row per key, unless that load is already in; return whether it was new."""
-        added = super().append(rows, load)
-        if len(self._live_commits()) > self._compact_after:
-            self.compact()
-        return added
-
-    append = upsert
-
-    def compact(self) -> None:
-        """Store the merged rows, so that later reads have nothing to merge."""
-        commits = self._live_commits()
-        if len(commits) > 1:
-            self._write(self._merged(commits), _WHOLE, _UNNAMED)
+        return self.append(rows, load)
 
     def read(self) -> DataFrame:
         """The current row of each key."""

@@ -1,6 +1,6 @@
 """Sets of named input tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 from operator import getitem
 from typing import Protocol
@@ -12,9 +12,13 @@ from rentlens.sources.schemas import conform
 
 
 class Sources(Protocol):
-    """Anything that hands out the input tables by name, checked against their schemas."""
+    """Anything that hands out the input tables by name, checked against their schemas.
+
+    If `zips` is set, all rows of the scraped tables belong to existing listings in these ZIPs.
+    """
 
     spark: SparkSession
+    zips: Sequence[int] | None
 
     def __getitem__(self, table: str) -> DataFrame:
         """The declared columns of `table`."""
@@ -23,6 +27,8 @@ class Sources(Protocol):
 class FolderSources:
     """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
 
+    zips = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = str(folder).rstrip("/")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions.ranges import known_rent
+from rentlens.jobs.crawl_tables import PropertyTable
 from rentlens.jobs.events import PropertyEvents
 from rentlens.operators.ordered import ordered
 from rentlens.parallel import side_by_side
@@ -15,6 +16,25 @@ from rentlens.sinks.topics import TopicSink
 from rentlens.streaming.job import StreamJob, store_stateful_batch
 
 
+class PropertyTableStream(StreamJob):
+    """Keeps a `PropertyTable` current, starting from the stored `properties`."""
+
+    input_table = "property_crawl"
+
+    def __init__(self, spark: SparkSession, folder: str, properties: DataFrame):
+        super().__init__(spark, folder)
+        self._listings = PropertyTable(spark, f"{folder}/listings")
+        self._listings.start(properties)
+
+    def process(self, batch: DataFrame, load: str) -> None:
+        """Insert, update and delete listings by a batch of visits."""
+        self._listings.merge(batch, load)
+
+    def read(self) -> DataFrame:
+        """The listings that exist now."""
+        return self._listings.read()
+
+
 class DetailRecordStream(StreamJob):
     """Publishes each visit once to the five detail topics, however late or often it arrives."""
 

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentlens.sinks.tables import Table
 from rentlens.workspace import short_lived_scratch
@@ -38,15 +38,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``30 seconds``, or else until caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(self._on_batch)
-            .start()
-        )
+        writer = _resumable(self.prepare(stream), self.folder, every)
+        return writer.outputMode(self.output_mode).foreachBatch(self._on_batch).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
@@ -58,6 +51,13 @@ class StreamJob(ABC):
             self.process(batch, f"batch{number}")
 
 
+def archive_stream(
+    stream: DataFrame, path: str, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Append each row of a stream once to a Parquet table; `folder` holds the progress."""
+    return _resumable(stream, folder, every).format("parquet").start(path)
+
+
 def store_stateful_batch(table: Table, batch: DataFrame, load: str) -> DataFrame:
     """Add the output of a stateful step to a table, and return the stored rows.
 
@@ -66,3 +66,8 @@ def store_stateful_batch(table: Table, batch: DataFrame, load: str) -> DataFrame
     if not table.append(batch, load):
         batch.write.format("noop").mode("append").save()
     return table.read_load(load)
+
+
+def _resumable(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.options(checkpointLocation=f"{folder}/checkpoint").trigger(**trigger)

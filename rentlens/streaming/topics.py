@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.utc import in_periods, micros, period_number
 from rentlens.functions.wire import bits_to_double, bytes_to_long
-from rentlens.jobs.events import PropertyEvents
+from rentlens.jobs.events import EVENT_LOADS_PER_COMPACTION, PropertyEvents
 from rentlens.jobs.topic_tables import PropertyIndex
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.ordered import ordered
@@ -97,7 +97,7 @@ class PublishRunStream(StreamJob):
         super().__init__(spark, folder)
         self._gap = gap
         span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-        self._records = Table(spark, f"{folder}/records")
+        self._records = Table(spark, f"{folder}/records", compact_after=EVENT_LOADS_PER_COMPACTION)
         self._cells = KeyedTable(spark, f"{folder}/cells", ["topic", "cell"], span)
         # A run is stored under its first cell.
         self._runs = KeyedTable(spark, f"{folder}/runs", ["topic", "cell"])

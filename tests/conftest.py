@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from rentlens import cli
 from rentlens.session import build_session
 from tests.odd_tables import ODD_TABLES
 from tests.support import write_tables
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Jobs this small end before the optimising compiler of the JVM pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
@@ -45,6 +48,13 @@ def odd_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_TABLES)
 
 
+@pytest.fixture
+def rentlens(spark, monkeypatch):
+    """Runs a command line in the session of the tests."""
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    return lambda line: cli.main(line.split())
+
+
 @pytest.fixture(scope="session")
 def started_cases(spark):
     pool = ThreadPoolExecutor(CASES_AT_ONCE)

@@ -2,22 +2,16 @@
 
 import pytest
 
-from rentlens import cli
 from rentlens.queries import HOME_ZIPS
 from rentlens.sinks.tables import Table
 from rentlens.sinks.topics import FolderSink
+from rentlens.sources.tables import FolderSources
 from tests.odd_tables import ODD_TABLES
 from tests.support import assert_matches_sql, assert_same_rows, frame, sql_rows
 
 ZIPS = " ".join(map(str, HOME_ZIPS))
 
 
-@pytest.fixture
-def rentlens(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    return lambda line: cli.main(line.split())
-
-
 def test_one_job_publishes_to_a_folder(spark, rentlens, odd_folder, tmp_path):
     target = f"--folder-sink {tmp_path}/topics --run-folder {tmp_path}/run"
     for _ in range(2):
@@ -55,10 +49,19 @@ def test_a_stream_follows_a_landing_folder(spark, rentlens, odd_folder, tmp_path
     assert FolderSink(spark, tmp_path / "topics").read().count() == expected
 
 
+def test_the_archive_becomes_the_topic_log_of_the_reports(spark, rentlens, tmp_path):
+    records = ODD_TABLES["topic_log"]
+    for arrived in (records[:100], records[100:]):
+        frame(spark, "topic_log", arrived).write.mode("append").parquet(f"{tmp_path}/in")
+        rentlens(f"archive --landing {tmp_path}/in --output {tmp_path} --run-folder {tmp_path}/run")
+    assert_same_rows(FolderSources(spark, tmp_path)["topic_log"], records)
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [
         ("details --source in --zips 1 --run-folder run", "needs --kafka-sink or --folder-sink"),
+        ("details --zips 1 --folder-sink out --run-folder run", "needs --source"),
         ("query best_school --source in --output out --zips 1", "takes no --zips"),
         ("follow price-drops --kafka-source broker.json --run-folder run", "needs --landing"),
         ("rank --source in --zips 1 --output out --weights amenity_score", "NAME=VALUE"),

@@ -166,6 +166,12 @@ def test_segment_distances_are_exact_on_odd_rows(large, odd_folder, tmp_path):
     assert_same_rows(sizes, Counter(segments.values()).items())
 
 
+def test_segments_do_not_depend_on_repeats_or_row_order(spark, odd_folder, tmp_path):
+    mentions = ODD_TABLES["property_amenity_map"]
+    shuffled = write_tables(tmp_path, ODD_TABLES | {"property_amenity_map": mentions[::-1] * 2})
+    assert_same_rows(*(models.property_segments(spark, data) for data in (odd_folder, shuffled)))
+
+
 def test_themes_tell_planted_subjects_apart(spark, tmp_path):
     # Made-up reviews: each property is written about in the words of one subject.
     subjects = {1: ["rent", "deposit", "fees"], 2: ["heater", "faucet", "roof"]}

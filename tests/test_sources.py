@@ -1,5 +1,6 @@
 """Schemas, loads, and the database and Kafka sources."""
 
+import json
 import os
 import struct
 from uuid import uuid4
@@ -8,17 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlens.jobs.snapshot import Snapshot
+from rentlens.plans.scope import Scope
 from rentlens.queries import HOME_ZIPS
+from rentlens.sinks.topics import FolderSink
 from rentlens.sources.jdbc import JdbcSources
 from rentlens.sources.loads import split_into_loads
 from rentlens.sources.schemas import SCRAPED_TABLES, SchemaMismatchError, conform, schema_of
 from rentlens.sources.streams import as_topic_log
 from rentlens.sources.tables import FolderSources
-from tests.support import assert_same_rows, at, frame, largest_share, rows_of
+from tests.support import assert_same_rows, at, frame, largest_share, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
-def database(spark, odd_folder):
+def url(spark, odd_folder):
     """The odd tables in Derby, which Spark ships and which runs inside its process."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
@@ -26,6 +29,11 @@ def database(spark, odd_folder):
         rows = FolderSources(spark, odd_folder)[table]
         name = "listing_master" if table == "rental_property" else table
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
+    return url
+
+
+@pytest.fixture(scope="module")
+def database(spark, url):
     return JdbcSources(spark, {"url": url}, HOME_ZIPS, 4, {"rental_property": "listing_master"})
 
 
@@ -65,6 +73,32 @@ def test_a_hot_property_is_read_over_several_connections(database):
     assert largest_share(database["property_amenity_map"]) < 0.35
 
 
+def test_a_query_can_supply_a_column_that_the_database_lacks(spark, url, snapshot):
+    untyped = "(SELECT cost, property, CAST(NULL AS VARCHAR(1)) AS fee_type FROM expenses)"
+    relations = {"rental_property": "listing_master", "expenses": untyped}
+    fees = JdbcSources(spark, {"url": url}, HOME_ZIPS, relations=relations)["expenses"]
+    assert_same_rows(fees, snapshot["expenses"].withColumn("fee_type", F.lit(None).cast("string")))
+
+
+def test_a_job_reads_the_database_and_takes_the_word_list_from_a_folder(
+    spark, url, odd_folder, rentlens, tmp_path
+):
+    (tmp_path / "database.json").write_text(json.dumps({"url": url}))
+    scraped = f"--jdbc-options {tmp_path}/database.json --relations rental_property=listing_master"
+    target = f"--folder-sink {tmp_path}/topics --run-folder {tmp_path}/run"
+    rentlens(f"review {scraped} --source {odd_folder} --zips 75080 {target}")
+    scores = """SELECT property, review_score FROM {review_score} JOIN rental_property
+                ON id = property WHERE zip = 75080 AND review_score IS NOT NULL"""
+    sent = FolderSink(spark, tmp_path / "topics").read().select("property", "num_value")
+    assert_same_rows(sent, sql_rows(odd_folder, scores))
+
+
+def test_a_snapshot_is_filtered_again_only_for_fewer_zips(snapshot):
+    reviews = snapshot["review"]
+    assert Scope.of_sources(snapshot, HOME_ZIPS).keep_rows(reviews) is reviews
+    assert 0 < Scope.of_sources(snapshot, [75080]).keep_rows(reviews).count() < reviews.count()
+
+
 def test_kafka_offsets_stay_unique_and_in_order_across_partitions(spark):
     columns = "topic string, partition int, offset bigint, key binary, value binary"
     key = struct.pack(">i", -7)

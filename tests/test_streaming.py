@@ -13,7 +13,7 @@ from rentlens.queries import HOME_ZIPS
 from rentlens.sinks.topics import FolderSink
 from rentlens.sources.streams import file_stream
 from rentlens.sources.tables import FolderSources
-from rentlens.streaming.crawl import DetailRecordStream, PriceDropStream
+from rentlens.streaming.crawl import DetailRecordStream, PriceDropStream, PropertyTableStream
 from rentlens.streaming.scores import AmenityScoreStream, ReviewActivityStream, ReviewScoreStream
 from rentlens.streaming.topics import PricePairStream, PropertyIndexStream, PublishRunStream
 from tests.odd_tables import ODD_TABLES
@@ -23,6 +23,7 @@ JOBS = {
     "stream_amenity_score": AmenityScoreStream,
     "stream_review_score": ReviewScoreStream,
     "stream_review_activity": ReviewActivityStream,
+    "stream_property_upsert": PropertyTableStream,
     "stream_detail_records": DetailRecordStream,
     "stream_price_drops": PriceDropStream,
     "stream_property_index": PropertyIndexStream,
@@ -44,6 +45,7 @@ def job_for(name, spark, folder, data):
         AmenityScoreStream: [scope],
         ReviewScoreStream: [scope, lexicon_scorer(words), sink],
         ReviewActivityStream: [listings],
+        PropertyTableStream: [listings],
         DetailRecordStream: [sink],
     }
     return JOBS[name](spark, str(folder), *needs.get(JOBS[name], []))

@@ -41,6 +41,14 @@ def test_a_load_is_added_once(spark, tmp_path):
         table.append(spark.range(2), "../up")
 
 
+def test_compacted_loads_keep_their_rows_and_still_count_once(spark, tmp_path):
+    table = Table(spark, tmp_path, compact_after=2)
+    for load in "abca":
+        table.append(spark.range(2), load)
+    assert all("-whole-" in path for path in table.read().inputFiles())
+    assert (table.read().count(), table.read_load("c").count()) == (6, 2)
+
+
 def test_replacing_some_partitions_keeps_the_others(spark, tmp_path):
     table = Table(spark, tmp_path, partition_by=["key"])
     table.replace(frame(spark, PAIRS, [(1, 10), (2, 20), (3, 30), (None, 40)]))
