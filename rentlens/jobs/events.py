@@ -1,5 +1,6 @@
 """Events per property, kept because a late one changes how its neighbours in time are read."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ EVENT_LOADS_PER_COMPACTION = 256
 class PropertyEvents:
     """All events so far, stored load by load.
 
-    Both lookups return distinct events, with `is_new` on those that only the given load brought.
+    The lookups return distinct events, with `is_new` on those that only the given load brought.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,6 +33,26 @@ class PropertyEvents:
         touched = materialize(self._table.read_load(load).select("property").distinct())
         return _marked(lookup_join(self._table.read(), touched, "property", "left_semi"), load)
 
+    def with_neighbours(self, load: str, order: Sequence[str]) -> DataFrame:
+        """Per property of the load: its events in the load's span, and the nearest on either side.
+
+        `order` starts with the time and identifies an event. The rest of a property's history is
+        aggregated away before the shuffle, however long it is.
+        """
+        time = F.col(order[0])
+        bounds = F.min(time).alias("_from"), F.max(time).alias("_to")
+        spans = materialize(self._table.read_load(load).groupBy("property").agg(*bounds))
+        stored = self._table.read()
+        rest = stored.drop("property", "_load", *order).columns
+        event = F.struct(*order, *rest, (F.col("_load") == load).alias("is_new"))
+        own_group = F.when(time.between(F.col("_from"), F.col("_to")), F.struct(*order))
+        return (
+            lookup_join(stored, spans, "property")
+            .groupBy("property", (time < F.col("_from")).alias("_earlier"), own_group)
+            .agg(F.when(F.col("_earlier"), F.max(event)).otherwise(F.min(event)).alias("_event"))
+            .select("property", "_event.*")
+        )
+
     def around(self, load: str, time: str, reach: timedelta) -> DataFrame:
         """At least the events within `reach` of an event of the same property in the load.
 

@@ -44,7 +44,7 @@ def write_wide_rows(sources: Sources, zips: Sequence[int], path: str) -> DataFra
     """Store details, scores and best school of the listings in `zips`, one folder per ZIP."""
     scope = Scope.of_sources(sources, zips)
     rows = wide_rows(all_scores(sources, scope), sources["school"])
-    return Table(sources.spark, path, ["zip"]).replace(rows.hint("rebalance", "zip"))
+    return Table(sources.spark, path, ["zip"]).replace(_gathered(rows, "zip"))
 
 
 def write_area_scores(sources: Sources, path: str, areas: Sequence[int] = ()) -> DataFrame:
@@ -57,7 +57,7 @@ def write_area_scores(sources: Sources, path: str, areas: Sequence[int] = ()) ->
     if chosen:
         scope = scope.where(F.expr(chosen))
     rows = all_scores(sources, scope).select("property", "area", *SCORES)
-    return Table(sources.spark, path, ["area"]).replace(rows.hint("rebalance", "area"), chosen)
+    return Table(sources.spark, path, ["area"]).replace(_gathered(rows, "area"), chosen)
 
 
 class ExpenseScoreTable:
@@ -108,3 +108,8 @@ class ExpenseScoreTable:
         scope = Scope.of_zips(visited.where("NOT removed"), self._zips)
         untouched = stored.drop("expense_score").join(visited, "property", "left_anti")
         return expense_scores(untouched.unionByName(expense_totals(expenses, scope)), scope)
+
+
+def _gathered(rows: DataFrame, folder_column: str) -> DataFrame:
+    """Arrange rows so that one task writes a small folder, and many tasks a large one."""
+    return rows.repartitionByRange(folder_column, "property")

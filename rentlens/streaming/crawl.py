@@ -84,7 +84,7 @@ class PriceDropStream(StreamJob):
     def process(self, batch: DataFrame, load: str) -> None:
         """Raise alerts for new visits, and revise those whose predecessor is now another."""
         self._rents.add(batch, load)
-        in_time = ordered(self._rents.of_touched_properties(load), ["property"], VISIT_ORDER)
+        in_time = ordered(self._rents.with_neighbours(load, VISIT_ORDER), ["property"], VISIT_ORDER)
         compared = in_time.with_previous(F.struct("rent", "is_new"), "previous").rows
         dropped = F.col("rent") * 100 <= F.col("previous.rent") * (100 - self._percent)
         revised = F.when(F.col("is_new"), dropped).otherwise(F.col("previous.is_new"))

@@ -1,6 +1,7 @@
 """Tables that are fed load by load end up the same however the loads are cut or repeated."""
 
 from rentlens.jobs.crawl_tables import PriceHistory, PropertyTable
+from rentlens.jobs.events import PropertyEvents
 from rentlens.jobs.score_tables import ExpenseScoreTable, write_area_scores
 from rentlens.jobs.topic_tables import PropertyIndex, write_compacted_log
 from rentlens.queries import HOME_ZIPS
@@ -36,6 +37,14 @@ def test_late_visits_correct_the_price_history(spark, odd_folder, tmp_path):
     assert_matches_sql(PriceHistory(spark, tmp_path).read(), odd_folder, "price_history")
 
 
+def test_a_late_event_brings_back_only_its_neighbours(spark, tmp_path):
+    events, columns = PropertyEvents(spark, tmp_path), "property bigint, day int"
+    events.add(frame(spark, columns, [(2, 15), *((1, day) for day in range(0, 900, 10))]), "old")
+    events.add(frame(spark, columns, [(1, 15), (1, 15), (1, 20), (1, 25)]), "late")
+    expected = [(1, 10, False), (1, 15, True), (1, 20, False), (1, 25, True), (1, 30, False)]
+    assert_same_rows(events.with_neighbours("late", ["day"]), expected)
+
+
 def test_the_index_keeps_the_highest_offsets_and_the_dead_letters(spark, odd_folder, tmp_path):
     index = PropertyIndex(spark, tmp_path)
     for records, load in disorderly_loads(spark, "topic_log"):
