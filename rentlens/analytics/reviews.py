@@ -18,8 +18,7 @@ def keywords(reviews: DataFrame, scope: Scope, limit: int = 5) -> DataFrame:
     """The words that best set each property's reviews apart from the others', by TF-IDF."""
     texts = spread(reviews.select("id", "property", "content"), "id")
     words = texts.select("property", F.explode(ascii_words(F.col("content"))).alias("word"))
-    per_word = words.groupBy("property", "word").agg(F.count("*").alias("tf"))
-    counts = materialize(scope.keep(per_word))
+    counts = materialize(scope.grouped(words, "word", F.count("*").alias("tf")))
     everyone = counts.agg(F.count_distinct("property")).scalar()
     spreads = counts.groupBy("word").count()
     rarity = materialize(spreads.select("word", F.ln(everyone / F.col("count")).alias("idf")))
@@ -66,13 +65,11 @@ def monthly_ratings(reviews: DataFrame, scope: Scope) -> DataFrame:
     """Each property's rating per calendar month, and over the twelve months that end with it."""
     rated = reviews.where(usable_rating().isNotNull() & F.isnotnull("posted_at"))
     month = F.trunc(utc_date(F.col("posted_at")), "month").alias("month")
-    months = rated.groupBy("property", month).agg(
-        F.count("*").alias("reviews"), F.sum("rating").alias("stars")
-    )
+    figures = F.count("*").alias("reviews"), F.sum("rating").alias("stars")
     # After the aggregate a property has one row per month, so the calendar bounds the window.
     in_months = Window.partitionBy("property").orderBy(F.year("month") * 12 + F.month("month"))
     year = in_months.rangeBetween(-11, Window.currentRow)
-    return scope.keep(months).select(
+    return scope.grouped(rated, month, *figures).select(
         "property",
         "month",
         "reviews",

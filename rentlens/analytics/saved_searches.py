@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.joins import lookup_join
+from rentlens.operators.partitions import spread
 from rentlens.operators.range_tree import RangeTree
 from rentlens.operators.top import top_per_group
 from rentlens.plans.topic_log import current_values, tall_values
@@ -49,7 +50,7 @@ def best_matches(log: DataFrame, searches: DataFrame, limit: int = 10) -> DataFr
     offers = _offers(tall_values(current_values(log, "zip", "minprice", *SCORE_TOPICS)), tree)
     per_step = top_per_group(offers, ["topic", "place", "step"], best_first, limit)
     shelf, match = ["topic", "place", "node"], ["property", "score", "minprice"]
-    budgets = materialize(_budget_nodes(searches, tree, "topic", "min_score"))
+    budgets = _budget_nodes(spread(searches, "id"), tree, "topic", "min_score")
     # Budgets are mostly round numbers, so only a small part of the nodes is ever asked for.
     asked = budgets.select(*shelf).distinct()
     on_shelves = tree.at_point(per_step, F.col("step")).join(asked, shelf, "left_semi")

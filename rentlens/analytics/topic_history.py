@@ -9,7 +9,7 @@ from rentlens.analytics.dashboard import rank_both
 from rentlens.functions.utc import period_number
 from rentlens.operators.range_tree import RangeTree
 from rentlens.operators.sessions import time_cells, with_session_start
-from rentlens.plans.topic_log import decode_log, keyed_records
+from rentlens.plans.topic_log import keyed_records, with_values
 from rentlens.plans.topics import DETAIL_TOPICS, SCORE_TOPICS
 from rentlens.workspace import materialize
 
@@ -18,7 +18,7 @@ def rank_changes(log: DataFrame, earlier: datetime) -> DataFrame:
     """Each property's rank by each score now and just before `earlier`, if it has both."""
     known_then = F.when(F.col("sent_at") < F.lit(earlier), F.col("log_offset"))
     scores = (
-        decode_log(keyed_records(log, SCORE_TOPICS))
+        with_values(keyed_records(log, SCORE_TOPICS))
         .groupBy("topic", "property")
         .agg(
             F.max_by("num_value", known_then).alias("old"),
@@ -80,7 +80,7 @@ def _value_spans(log: DataFrame) -> DataFrame:
     """Count and sum the values that were set on one `day` and held until the same `next_day`."""
     day = period_number(F.col("sent_at"), timedelta(days=1)).alias("day")
     daily = (
-        decode_log(keyed_records(log, SCORE_TOPICS))
+        with_values(keyed_records(log, SCORE_TOPICS))
         .groupBy("topic", "property", day)
         .agg(
             F.max("log_offset").alias("offset"),

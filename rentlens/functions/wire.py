@@ -50,6 +50,12 @@ def bytes_to_long(payload: Column) -> Column:
     return F.when(F.octet_length(payload) == 8, F.conv(F.hex(payload), 16, -10).cast("long"))
 
 
+def is_not_finite(payload: Column) -> Column:
+    """Whether the 8 bytes of a double hold NaN or an infinity, told without decoding them."""
+    positive = (payload >= b"\x7f\xf0") & (payload < b"\x80")
+    return positive | (payload >= b"\xff\xf0")
+
+
 def bits_to_finite_double(bits: Column) -> Column:
     """The double with these 64 bits, or null if it is NaN or an infinity."""
     field = F.shiftright(bits, _FRACTION_BITS).bitwiseAND(_EXPONENT_MASK)

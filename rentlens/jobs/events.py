@@ -45,10 +45,11 @@ class PropertyEvents:
         stored = self._table.read()
         rest = stored.drop("property", "_load", *order).columns
         event = F.struct(*order, *rest, (F.col("_load") == load).alias("is_new"))
-        own_group = F.when(time.between(F.col("_from"), F.col("_to")), F.struct(*order))
+        in_span = time.between(F.col("_from"), F.col("_to"))
+        own_group = (F.when(in_span, F.col(name)) for name in order)
         return (
             lookup_join(stored, spans, "property")
-            .groupBy("property", (time < F.col("_from")).alias("_earlier"), own_group)
+            .groupBy("property", (time < F.col("_from")).alias("_earlier"), *own_group)
             .agg(F.when(F.col("_earlier"), F.max(event)).otherwise(F.min(event)).alias("_event"))
             .select("property", "_event.*")
         )

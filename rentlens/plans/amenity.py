@@ -11,8 +11,8 @@ from rentlens.workspace import materialize
 
 def amenity_counts(mentions: DataFrame, scope: Scope) -> DataFrame:
     """How often (`tf`) each in-scope property mentions each amenity."""
-    pairs = mentions.where(F.isnotnull("amenity")).groupBy("property", "amenity")
-    return scope.keep(pairs.agg(F.count("*").alias("tf")))
+    named = mentions.where(F.isnotnull("amenity"))
+    return scope.grouped(named, "amenity", F.count("*").alias("tf"))
 
 
 def amenities_held(mentions: DataFrame, scope: Scope) -> DataFrame:

@@ -26,10 +26,10 @@ def known_rents(properties: DataFrame) -> DataFrame:
 
 
 def cost_rows(expenses: DataFrame, scope: Scope) -> DataFrame:
-    """Every readable rent of the scope (`is_rent`) and every readable fee of any property."""
+    """Every readable rent of the scope (`is_rent`) and at least the readable fees of the scope."""
     item = ("property", "low", "high")
     rents = with_amounts(priced(scope).listings, "price_range")
-    fees = with_amounts(expenses, "cost")
+    fees = with_amounts(scope.thin_out(expenses), "cost")
     return rents.selectExpr(*item, "true AS is_rent", *scope.market).unionByName(
         fees.selectExpr(*item, "false AS is_rent"), allowMissingColumns=True
     )
@@ -81,4 +81,4 @@ def refused_fees(expenses: DataFrame) -> DataFrame:
 def expense_rejects(expenses: DataFrame, scope: Scope) -> DataFrame:
     """The refused rents and fees of the listings in scope that show a price."""
     scope = priced(scope)
-    return refused_rents(scope.listings).unionByName(scope.keep_rows(refused_fees(expenses)))
+    return refused_rents(scope.listings).unionByName(scope.sifted(expenses, refused_fees))

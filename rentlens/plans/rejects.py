@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 def rejects(rows: DataFrame, source: str, raw: str, reason: Column) -> DataFrame:
     """The rows for which `reason` is set, as `source`, `property`, `raw` text and `reason`."""
-    return rows.where(reason.isNotNull()).select(
-        F.lit(source).alias("source"),
-        "property",
-        F.col(raw).cast("string").alias("raw"),
-        reason.alias("reason"),
+    # As a plain filter, the costly test would be pushed ahead of a cheap join with the scope.
+    tested = rows.withColumn("reason", F.explode(F.array(reason)))
+    return tested.where(F.isnotnull("reason")).select(
+        F.lit(source).alias("source"), "property", F.col(raw).cast("string").alias("raw"), "reason"
     )

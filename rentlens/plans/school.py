@@ -12,7 +12,7 @@ from rentlens.plans.topics import to_records
 
 def school_links(links: DataFrame, schools: DataFrame, scope: Scope) -> DataFrame:
     """One row per in-scope property and existing school: its `links` count, size and rating."""
-    counted = scope.keep(links.groupBy("property", "school").agg(F.count("*").alias("links")))
+    counted = scope.grouped(links, "school", F.count("*").alias("links"))
     figures = schools.selectExpr("id AS school", "no_of_students", "rating")
     return lookup_join(counted, figures, "school")
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +57,18 @@ class Scope:
         """The part of this scope whose listings meet the condition."""
         return replace(self, listings=self.listings.where(condition), narrowed=True, applied=False)
 
-    def keep(self, aggregated: DataFrame) -> DataFrame:
-        """Restrict rows that are already aggregated by property, and add the market columns.
+    def grouped(self, rows: DataFrame, key: Column | str, *aggregates: Column) -> DataFrame:
+        """Aggregate the in-scope rows by property and `key`, and add the market columns.
 
-        Aggregating first takes the skew out of the join. Where the scope is small enough to
-        broadcast, Catalyst moves the semi join back below the aggregate.
+        A small scope drops the other rows ahead of the shuffle. A large one is joined after the
+        aggregate, which has taken the skew out by then.
         """
+        if self._filters_in_place:
+            return self.keep_rows(rows).groupBy("property", key, *self.market).agg(*aggregates)
+        return self.keep(rows.groupBy("property", key).agg(*aggregates))
+
+    def keep(self, aggregated: DataFrame) -> DataFrame:
+        """Restrict rows that are already aggregated by property, and add the market columns."""
         if self.applied:
             return aggregated
         return aggregated.join(self._members(), "property", self._join_type())
@@ -70,14 +77,17 @@ class Scope:
         """Like `keep`, for raw rows among which one property may be hot."""
         if self.applied:
             return rows
+        if self._filters_in_place:
+            return rows.join(F.broadcast(self._members()), "property", self._join_type())
         return lookup_join(rows, self._members(), "property", self._join_type())
 
-    def thin_out(self, stream: DataFrame) -> DataFrame:
-        """Drop a stream's rows that are out of scope if that takes no shuffle, else keep all."""
-        members = self._members()
-        if not fits_broadcast(members):
-            return stream
-        return stream.join(F.broadcast(members), "property", "left_semi")
+    def sifted(self, rows: DataFrame, sift: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The few in-scope rows that a costly `sift` leaves, with the cheaper step taken first."""
+        return sift(self.keep_rows(rows)) if self._filters_in_place else self.keep_rows(sift(rows))
+
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows that are out of scope if that takes no shuffle, and else keep them all."""
+        return self.keep_rows(rows).select(*rows.columns) if self._filters_in_place else rows
 
     def with_market_figures(self, rows: DataFrame, **figures: Column) -> DataFrame:
         """Add aggregates over each market to all of its rows, which are computed only once."""
@@ -89,6 +99,15 @@ class Scope:
         overall = rows.withColumn("_figures", rows.agg(F.struct(*named)).scalar())
         return overall.select(*rows.columns, "_figures.*")
 
+    @cached_property
+    def _filters_in_place(self) -> bool:
+        """Whether the scope is selective and small enough to broadcast.
+
+        It is measured, because Spark's own estimate ignores the filter and so takes a few ZIPs
+        for as large as the whole table.
+        """
+        return self.narrowed and not self.applied and fits_broadcast(self._members())
+
     def _members(self) -> DataFrame:
         return self.listings.select("property", *self.market)
 

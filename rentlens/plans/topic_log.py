@@ -15,24 +15,31 @@ def decode_log(log: DataFrame) -> DataFrame:
     """Add `status`, and `num_value` or `text_value` where the status is ``ok``.
 
     The status is the first that applies of unknown_topic, no_key, tombstone, undecodable,
-    not_finite and ok.
+    not_finite and ok. It is told from the bytes alone, so a filter on it decodes nothing.
     """
-    topic, payload, keyed = F.col("topic"), F.col("payload"), F.isnotnull("property")
-    unpacked = log.withColumns(
-        {
-            "_bits": F.when(keyed & topic.isin(*NUMBER_TOPICS), wire.bytes_to_long(payload)),
-            "text_value": F.when(keyed & topic.isin(*TEXT_TOPICS), wire.decode_text(payload)),
-        }
-    ).withColumn("num_value", wire.bits_to_finite_double(F.col("_bits")))
+    topic, payload = F.col("topic"), F.col("payload")
+    of_text = F.when(F.is_valid_utf8(payload.cast("string")), "ok").otherwise("undecodable")
     status = (
         F.when(~topic.isin(*ALL_TOPICS), "unknown_topic")
-        .when(~keyed, "no_key")
+        .when(F.isnull("property"), "no_key")
         .when(F.isnull(payload), "tombstone")
-        .when(F.isnotnull("num_value") | F.isnotnull("text_value"), "ok")
-        .when(F.isnotnull("_bits"), "not_finite")
-        .otherwise("undecodable")
+        .when(topic.isin(*TEXT_TOPICS), of_text)
+        .when(F.octet_length(payload) != 8, "undecodable")
+        .when(wire.is_not_finite(payload), "not_finite")
+        .otherwise("ok")
+    )
+    return with_values(log.withColumn("status", status))
+
+
+def with_values(log: DataFrame) -> DataFrame:
+    """Add the finite `num_value` or the `text_value` of each keyed record that has one."""
+    topic, payload = F.col("topic"), F.when(F.isnotnull("property"), F.col("payload"))
+    bits = F.when(topic.isin(*NUMBER_TOPICS), wire.bytes_to_long(payload))
+    return log.withColumn("_bits", bits).select(
+        *log.columns,
+        wire.bits_to_finite_double(F.col("_bits")).alias("num_value"),
+        F.when(topic.isin(*TEXT_TOPICS), wire.decode_text(payload)).alias("text_value"),
     )
-    return unpacked.select(*log.columns, status.alias("status"), "num_value", "text_value")
 
 
 def usable_records(decoded: DataFrame) -> DataFrame:
@@ -64,7 +71,7 @@ def newest_fields(log: DataFrame, topics: Sequence[str]) -> DataFrame:
         value = "text_value" if topic in TEXT_TOPICS else "num_value"
         offset = f"if(topic = '{topic}', log_offset, NULL)"
         fields += [f"max_by({value}, {offset}) AS {topic}", f"max({offset}) AS {topic}_offset"]
-    per_property = decode_log(keyed_records(log, topics)).groupBy("property")
+    per_property = with_values(keyed_records(log, topics)).groupBy("property")
     return per_property.agg(*map(F.expr, fields), F.max("sent_at").alias("updated_at"))
 
 

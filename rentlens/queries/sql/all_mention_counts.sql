@@ -1,4 +1,5 @@
--- Per listed property and amenity: its mentions (tf), the amenity's properties (df), all mentions (n).
+-- Per listed property and amenity: its mentions (tf), the amenity's properties (df),
+-- and all mentions (n).
 SELECT property, amenity, count(*) AS tf,
        count(*) OVER (PARTITION BY amenity) AS df,
        sum(count(*)) OVER () AS n

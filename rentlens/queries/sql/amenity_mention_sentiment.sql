@@ -10,5 +10,6 @@ texts AS (
 )
 SELECT id AS amenity, count(*) AS mentions, count(DISTINCT property) AS properties,
        count(*) FILTER (sentiment < 2) AS negative, avg(sentiment) AS avg_sentiment
-FROM phrases JOIN texts ON word = split_part(phrase, ' ', 1) AND contains(text, ' ' || phrase || ' ')
+FROM phrases
+JOIN texts ON word = split_part(phrase, ' ', 1) AND contains(text, ' ' || phrase || ' ')
 GROUP BY id

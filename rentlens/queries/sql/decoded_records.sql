@@ -4,7 +4,8 @@ WITH typed AS (
            topic IN ('amenity', 'expense', 'reviewscore', 'schoolscore', 'schoolrating',
                      'minprice', 'maxprice') AS is_number,
            CASE WHEN is_text THEN try(decode(payload)) END AS as_text,
-           CASE WHEN is_number AND octet_length(payload) = 8 THEN payload::BIT::DOUBLE END AS as_number
+           CASE WHEN is_number AND octet_length(payload) = 8
+                THEN payload::BIT::DOUBLE END AS as_number
     FROM $distinct_records
 )
 SELECT topic, log_offset, property, sent_at,

@@ -5,7 +5,11 @@ labels AS (
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM rental_property
 ),
-edges AS (SELECT a.id AS a, b.id AS b FROM labels a JOIN labels b USING (zip, field, text) WHERE text <> ''),
+edges AS (
+    SELECT a.id AS a, b.id AS b
+    FROM labels a JOIN labels b USING (zip, field, text)
+    WHERE text <> ''
+),
 reached(origin, property) AS (
     SELECT id, id FROM rental_property
     UNION

@@ -17,7 +17,8 @@ fresh AS (
 SELECT property,
        CASE WHEN former.min_total IS NULL THEN 'added'
             WHEN fresh.min_total IS NULL THEN 'dropped'
-            WHEN former.min_total = fresh.min_total AND former.max_total = fresh.max_total THEN 'kept'
+            WHEN former.min_total = fresh.min_total
+                AND former.max_total = fresh.max_total THEN 'kept'
             ELSE 'repriced' END AS change,
        former.expense_score AS old_score, fresh.expense_score AS new_score
 FROM $expense_score former FULL JOIN fresh USING (property)

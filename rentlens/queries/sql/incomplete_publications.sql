@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(sent_at > lag(sent_at) OVER in_time + INTERVAL 10 MINUTE, true)::INTEGER AS opens
+    SELECT *, coalesce(sent_at > lag(sent_at) OVER in_time + INTERVAL 10 MINUTE, true)::INTEGER
+        AS opens
     FROM $distinct_records
     WHERE property IS NOT NULL AND topic IN ('address', 'maxprice', 'minprice', 'name', 'zip')
     WINDOW in_time AS (PARTITION BY property ORDER BY sent_at)

@@ -10,20 +10,24 @@ postings AS (
 terms AS (
     SELECT *, count(*) OVER (PARTITION BY search_id) AS needed
     FROM (
-        SELECT DISTINCT id AS search_id, lower(unnest(regexp_extract_all(keywords, '[\pL\pN]+'))) AS term
+        SELECT DISTINCT id AS search_id,
+               lower(unnest(regexp_extract_all(keywords, '[\pL\pN]+'))) AS term
         FROM saved_search
     )
 ),
 matches AS (
     SELECT search_id, property,
            sum(ln(1 + ((SELECT count(*) FROM documents) - df + 0.5) / (df + 0.5)) * 2.2 * tf
-               / (tf + 1.2 * (0.25 + 0.75 * length / (SELECT avg(len(words)) FROM documents)))) AS relevance
+               / (tf + 1.2 * (0.25 + 0.75 * length / (SELECT avg(len(words)) FROM documents))))
+                   AS relevance
     FROM terms JOIN postings USING (term)
     GROUP BY search_id, property, needed
     HAVING count(*) = needed
 )
 SELECT search_id,
-       row_number() OVER (PARTITION BY search_id ORDER BY round(relevance, 9) DESC, property)::INTEGER AS position,
+       row_number() OVER (
+           PARTITION BY search_id ORDER BY round(relevance, 9) DESC, property
+       )::INTEGER AS position,
        property, relevance
 FROM matches
 QUALIFY position <= 10

@@ -5,4 +5,5 @@ WITH rents AS (
 )
 SELECT *, true AS is_rent FROM rents
 UNION ALL
-SELECT market, property, fees.low, fees.high, false FROM rents JOIN $valid_fees fees USING (property)
+SELECT market, property, fees.low, fees.high, false FROM rents
+JOIN $valid_fees fees USING (property)

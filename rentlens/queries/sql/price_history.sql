@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT property, seen_at, crawl_id, removed, CASE WHEN NOT removed THEN price_range END AS price_range
+    SELECT property, seen_at, crawl_id, removed,
+           CASE WHEN NOT removed THEN price_range END AS price_range
     FROM $distinct_visits
 ),
 marked AS (

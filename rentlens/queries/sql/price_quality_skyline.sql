@@ -7,5 +7,7 @@ SELECT *
 FROM candidates a
 ANTI JOIN candidates b
        ON b.zip = a.zip
-      AND b.minprice <= a.minprice AND b.reviewscore >= a.reviewscore AND b.schoolscore >= a.schoolscore
-      AND (b.minprice < a.minprice OR b.reviewscore > a.reviewscore OR b.schoolscore > a.schoolscore)
+      AND b.minprice <= a.minprice AND b.reviewscore >= a.reviewscore
+      AND b.schoolscore >= a.schoolscore
+      AND (b.minprice < a.minprice OR b.reviewscore > a.reviewscore
+          OR b.schoolscore > a.schoolscore)

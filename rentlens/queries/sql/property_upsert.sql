@@ -1,6 +1,7 @@
 SELECT property AS id, name, address, zip, price_range, seen_at
 FROM $distinct_visits
-QUALIFY row_number() OVER (PARTITION BY property ORDER BY seen_at DESC, crawl_id DESC) = 1 AND NOT removed
+QUALIFY row_number() OVER (PARTITION BY property ORDER BY seen_at DESC, crawl_id DESC) = 1
+    AND NOT removed
 UNION ALL
 SELECT id, name, address, zip, price_range, NULL
 FROM rental_property

@@ -1,5 +1,9 @@
-WITH wanted AS (SELECT * FROM $property_topic_records JOIN $record_encoding USING (topic, property)),
-published AS (FROM $latest_per_key WHERE topic IN ('name', 'address', 'zip', 'minprice', 'maxprice'))
+WITH wanted AS (
+    SELECT * FROM $property_topic_records JOIN $record_encoding USING (topic, property)
+),
+published AS (
+    FROM $latest_per_key WHERE topic IN ('name', 'address', 'zip', 'minprice', 'maxprice')
+)
 SELECT topic, property,
        CASE WHEN payload_hex IS NULL THEN 'insert' WHEN value_hex IS NULL THEN 'delete'
             ELSE 'update' END AS action,

@@ -11,7 +11,8 @@ weights AS (
     FROM counts
 )
 SELECT property,
-       row_number() OVER (PARTITION BY property ORDER BY round(weight, 6) DESC, word)::INTEGER AS position,
+       row_number() OVER (PARTITION BY property ORDER BY round(weight, 6) DESC, word)::INTEGER
+           AS position,
        word, tf, weight
 FROM weights
 QUALIFY position <= 5

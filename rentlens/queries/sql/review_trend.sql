@@ -4,7 +4,9 @@ WITH rated AS (
     WHERE rating BETWEEN 1 AND 5 AND posted_at IS NOT NULL
       AND property IN (SELECT id FROM rental_property)
 ),
-months AS (SELECT property, month, count(*) AS reviews, avg(rating) AS avg_rating FROM rated GROUP BY ALL)
+months AS (
+    SELECT property, month, count(*) AS reviews, avg(rating) AS avg_rating FROM rated GROUP BY ALL
+)
 SELECT months.*, count(*) AS reviews_12m, avg(rating) AS avg_rating_12m
 FROM months
 JOIN rated ON rated.property = months.property

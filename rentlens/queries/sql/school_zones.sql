@@ -12,6 +12,7 @@ figures AS (
     FROM zones JOIN $school_directory USING (school)
     GROUP BY zone
 )
-SELECT property, zone, count(*) OVER (PARTITION BY zone) AS zone_properties, zone_schools, zone_rating
+SELECT property, zone, count(*) OVER (PARTITION BY zone) AS zone_properties, zone_schools,
+       zone_rating
 FROM (SELECT DISTINCT property, zone FROM links JOIN zones USING (school))
 JOIN figures USING (zone)

@@ -10,7 +10,9 @@ ranked AS (
 )
 SELECT topic_a, topic_b, count(x) AS properties,
        CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN corr(x, y) END AS pearson,
-       CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN corr(x_rank, y_rank) END AS spearman
-FROM (SELECT a.topic AS topic_a, b.topic AS topic_b FROM topics a JOIN topics b ON a.topic < b.topic)
+       CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1
+            THEN corr(x_rank, y_rank) END AS spearman
+FROM (SELECT a.topic AS topic_a, b.topic AS topic_b
+      FROM topics a JOIN topics b ON a.topic < b.topic)
 LEFT JOIN ranked USING (topic_a, topic_b)
 GROUP BY topic_a, topic_b

@@ -1,7 +1,9 @@
 WITH gaps AS (
     SELECT zip,
-           NOT EXISTS (FROM property_amenity_map WHERE property = p.id AND amenity IS NOT NULL) AS amenities,
-           NOT EXISTS (FROM $strict_ranges WHERE text = price_range AND NOT starts_with(text, '0-0')) AS price,
+           NOT EXISTS (FROM property_amenity_map WHERE property = p.id AND amenity IS NOT NULL)
+               AS amenities,
+           NOT EXISTS (FROM $strict_ranges
+                       WHERE text = price_range AND NOT starts_with(text, '0-0')) AS price,
            NOT EXISTS (FROM $valid_fees WHERE property = p.id) AS fees,
            NOT EXISTS (FROM review WHERE property = p.id AND rating IS NOT NULL
                                      AND regexp_matches(content, '[^.!?[:space:]]')) AS reviews,

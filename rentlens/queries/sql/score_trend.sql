@@ -5,4 +5,5 @@ standing AS (
     FROM days JOIN records ON records.topic = days.topic AND records.day <= days.day
     GROUP BY ALL
 )
-SELECT topic, day, updated, count(score) AS properties, avg(score) AS avg_score FROM standing GROUP BY ALL
+SELECT topic, day, updated, count(score) AS properties, avg(score) AS avg_score FROM standing
+GROUP BY ALL

@@ -14,7 +14,8 @@ marked AS (
 )
 SELECT table_name, count(marked.table_name) AS rows_read, count(*) FILTER (kept) AS rows_kept,
        count(DISTINCT key) FILTER (kept) AS keys_kept
-FROM unnest(['rental_property', 'property_amenity_map', 'expenses', 'review', 'property_school', 'school'])
+FROM unnest(['rental_property', 'property_amenity_map', 'expenses', 'review',
+             'property_school', 'school'])
      AS every_table(table_name)
 LEFT JOIN marked USING (table_name)
 GROUP BY ALL

@@ -10,7 +10,8 @@ high AS (
     QUALIFY row_number() OVER (PARTITION BY property, sent_at ORDER BY log_offset) = 1
 ),
 nearest AS (
-    SELECT low.*, CASE WHEN high.sent_at <= low.sent_at + INTERVAL 60 SECOND THEN high END AS partner
+    SELECT low.*,
+           CASE WHEN high.sent_at <= low.sent_at + INTERVAL 60 SECOND THEN high END AS partner
     FROM low ASOF LEFT JOIN high ON low.property = high.property AND low.sent_at <= high.sent_at
 )
 SELECT log_offset AS min_offset, property, sent_at, price AS minprice,

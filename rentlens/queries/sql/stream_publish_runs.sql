@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(sent_at > lag(sent_at) OVER in_time + INTERVAL 60 MINUTE, true)::INTEGER AS opens
+    SELECT *, coalesce(sent_at > lag(sent_at) OVER in_time + INTERVAL 60 MINUTE, true)::INTEGER
+        AS opens
     FROM $distinct_records
     WINDOW in_time AS (PARTITION BY topic ORDER BY sent_at)
 )

@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Jobs this small end before the optimising compiler of the JVM pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

@@ -100,6 +100,8 @@ def test_doubles_make_an_exact_round_trip(spark):
     assert evaluate(spark, "double", values, wire.encode_double) == packed
     back = evaluate(spark, "binary", packed, lambda it: wire.bits_to_double(wire.bytes_to_long(it)))
     assert [struct.pack(">d", value) for value in back] == packed
+    not_finite = [not math.isfinite(value) for value in values]
+    assert evaluate(spark, "binary", packed, wire.is_not_finite) == not_finite
 
 
 def test_unusable_payloads_decode_to_null(spark):

@@ -1,9 +1,17 @@
 """What the physical plans must look like for the jobs to hold up on large tables."""
 
+import re
+
 import pytest
 
+from rentlens.operators.joins import fits_broadcast
+from rentlens.plans.amenity import amenity_counts
+from rentlens.plans.expense import expense_rejects, expense_totals
+from rentlens.plans.review import review_sentences
+from rentlens.plans.scope import Scope
 from rentlens.queries import amenities, drill_down, listings, topics
-from tests.support import plan_of
+from rentlens.sources.tables import FolderSources
+from tests.support import plan_of, sample_folder
 
 
 def test_the_zip_filter_and_the_projection_reach_the_scan(spark, odd_folder):
@@ -12,6 +20,26 @@ def test_the_zip_filter_and_the_projection_reach_the_scan(spark, odd_folder):
     assert "ReadSchema: struct<id:bigint,zip:int>" in plan
 
 
+@pytest.mark.parametrize(
+    ("table", "step"),
+    [
+        ("property_amenity_map", amenity_counts),
+        ("expenses", expense_totals),
+        ("expenses", expense_rejects),
+        ("review", review_sentences),
+    ],
+)
+def test_a_few_zips_of_a_large_table_are_picked_out_before_any_other_work(spark, table, step):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    tables = FolderSources(session, sample_folder("sf0.01"))
+    assert not fits_broadcast(tables["rental_property"].select("id"))
+    scope = Scope.of_zips(tables["rental_property"], [75082])
+    tree = plan_of(step(tables[table], scope)).partition("\n\n")[0]
+    ahead_of_the_join = tree.partition("BroadcastHashJoin LeftSemi")[2].partition("Scan")[0]
+    assert ahead_of_the_join and not re.search("Exchange|Aggregate|Generate", ahead_of_the_join)
+
+
 def test_a_dashboard_reads_only_its_topics_and_shuffles_them_once(spark, odd_folder):
     plan = plan_of(topics.filter_properties(spark, odd_folder))
     assert "In(topic, [maxprice,minprice,name,reviewscore,schoolrating,zip])" in plan

@@ -1,5 +1,8 @@
 """Every ready-made query that SQL can state gives the rows of that SQL."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from rentlens.queries import catalog, has_sql
@@ -30,3 +33,8 @@ def test_on_odd_and_skewed_rows_without_broadcasts(large, odd_folder, concurrent
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_folder, concurrently, name):
     concurrently(matches_sql(spark, empty_folder))
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == set(catalog())
