@@ -51,7 +51,7 @@ def best_matches(log: DataFrame, searches: DataFrame, limit: int = 10) -> DataFr
     per_step = top_per_group(offers, ["topic", "place", "step"], best_first, limit)
     shelf, match = ["topic", "place", "node"], ["property", "score", "minprice"]
     budgets = _budget_nodes(spread(searches, "id"), tree, "topic", "min_score")
-    # Budgets are mostly round numbers, so only a small part of the nodes is ever asked for.
+    # The same few budgets recur, so only a small part of the nodes is ever asked for.
     asked = budgets.select(*shelf).distinct()
     on_shelves = tree.at_point(per_step, F.col("step")).join(asked, shelf, "left_semi")
     per_node = (

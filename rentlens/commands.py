@@ -158,8 +158,8 @@ def _folder_sources(spark: SparkSession, args: Namespace) -> Sources:
 
 
 def _scope(spark: SparkSession, args: Namespace) -> Scope:
-    properties = _folder_sources(spark, args)["rental_property"]
-    return Scope.of_zips(properties, args.zips) if args.zips else Scope.everywhere(properties)
+    listings = _folder_sources(spark, args)["rental_property"]
+    return Scope.of_zips(listings, args.zips).stored() if args.zips else Scope.everywhere(listings)
 
 
 def _sink(spark: SparkSession, args: Namespace) -> TopicSink:

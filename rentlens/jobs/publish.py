@@ -72,6 +72,7 @@ class Run:
     def set_aside(self, job: str, rejects: DataFrame) -> None:
         """Quarantine a job's unusable rows or, in a strict run, fail on the first."""
         if not self.strict:
+            self.claim_folder()
             self.quarantine().append(rejects, job)
         elif example := rejects.first():
             raise UnusableRowsError(f"the {job} job cannot use rows such as {example.asDict()}")

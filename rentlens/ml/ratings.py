@@ -49,8 +49,8 @@ def adjusted_ratings(reviews: DataFrame, sweeps: int = 10, damping: float = 5) -
     """Each property's rating, corrected for harsh or generous authors and for having few reviews.
 
     A rating is modelled as the overall mean plus an effect of the property plus an offset of its
-    author. Each sweep solves for the effects with the offsets fixed, and then the other way
-    round. `damping` adds that many neutral ratings to everyone. Anonymous authors have no offset.
+    author. Each sweep solves for the effects with the offsets fixed, and then for the offsets.
+    `damping` adds that many neutral ratings to everyone. Anonymous authors have no offset.
     """
     rated = reviews.where(F.isnotnull("property") & usable_rating().isNotNull())
     pairs = materialize(

@@ -2,7 +2,7 @@
 
 A plain window sends each group to a single task. Here the rows are range-partitioned by group
 and order into slices of about equal size, so a large group spans many slices. Windows run inside
-the slices, and a summary of at most two rows per slice supplies what lies beyond their edges.
+the slices, and a small summary of each slice supplies what lies beyond their edges.
 """
 
 from __future__ import annotations

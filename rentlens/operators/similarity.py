@@ -100,10 +100,10 @@ def _candidates(shapes: DataFrame, threshold: Fraction, recall: float) -> DataFr
     buckets = spread(signed, "entry").select("entry", F.explode("keys").alias("bucket"))
     # Most buckets hold one shape, and counting them costs far less than collecting them.
     shared = materialize(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
-    company = materialize(lookup_join(buckets, shared, "bucket", "left_semi"))
+    entries = materialize(lookup_join(buckets, shared, "bucket", "left_semi"))
     slack = (1 - threshold) / (1 + threshold)
     differing, allowed = F.expr("bit_count(a.outline ^ b.outline)"), F.expr("a.size + b.size")
-    pairs = item_pairs(company, ["bucket"], "entry")
+    pairs = item_pairs(entries, ["bucket"], "entry")
     possible = pairs.where(differing * slack.denominator <= allowed * slack.numerator)
     return possible.selectExpr("a.shape AS a", "b.shape AS b").distinct()
 

@@ -57,6 +57,10 @@ class Scope:
         """The part of this scope whose listings meet the condition."""
         return replace(self, listings=self.listings.where(condition), narrowed=True, applied=False)
 
+    def stored(self) -> Scope:
+        """This scope as a table of its own, so that a stream does not pick it out in each batch."""
+        return replace(self, listings=materialize(self.listings))
+
     def grouped(self, rows: DataFrame, key: Column | str, *aggregates: Column) -> DataFrame:
         """Aggregate the in-scope rows by property and `key`, and add the market columns.
 

@@ -22,7 +22,7 @@ def stream_amenity_score(
 ) -> DataFrame:
     """Keep amenity scores current while mentions stream in."""
     tables = FolderSources(spark, data_dir)
-    scope = Scope.of_zips(tables["rental_property"], zips)
+    scope = Scope.of_zips(tables["rental_property"], zips).stored()
     return _backfill(AmenityScoreStream(spark, output_folder(spark, output), scope), tables)
 
 
@@ -31,7 +31,7 @@ def stream_review_score(
 ) -> DataFrame:
     """Keep review scores current and published while reviews stream in."""
     tables, folder = FolderSources(spark, data_dir), output_folder(spark, output)
-    scope = Scope.of_zips(tables["rental_property"], zips)
+    scope = Scope.of_zips(tables["rental_property"], zips).stored()
     scorer, sink = lexicon_scorer(tables["sentiment_word"]), FolderSink(spark, f"{folder}/topics")
     return _backfill(ReviewScoreStream(spark, folder, scope, scorer, sink), tables)
 

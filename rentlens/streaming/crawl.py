@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.functions.ranges import known_rent
 from rentlens.jobs.crawl_tables import PropertyTable
@@ -23,8 +24,13 @@ class PropertyTableStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, properties: DataFrame):
         super().__init__(spark, folder)
+        self._properties = properties
         self._listings = PropertyTable(spark, f"{folder}/listings")
-        self._listings.start(properties)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Fill the table on the first start, and then follow the stream."""
+        self._listings.start(self._properties)
+        return super().start(stream, every)
 
     def process(self, batch: DataFrame, load: str) -> None:
         """Insert, update and delete listings by a batch of visits."""

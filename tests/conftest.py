@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # No plan may pair all rows of two tables.
+            "spark.sql.crossJoin.enabled": "false",
             # No result may depend on the time zone of the session.
             "spark.sql.session.timeZone": "America/Chicago",
         },
