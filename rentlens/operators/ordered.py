@@ -25,13 +25,15 @@ class OrderedGroups:
     """Rows in groups of equal `keys`, each in ascending `order`. Build it with `ordered`.
 
     Summaries read the `stored` slices where they lie. Windows read them `placed` one per task,
-    together with the columns added so far.
+    together with the columns added so far. An input so small that Spark leaves it in one slice,
+    such as a stream batch, needs no summaries.
     """
 
     stored: DataFrame
     placed: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    slices: int
 
     @property
     def rows(self) -> DataFrame:
@@ -51,11 +53,13 @@ class OrderedGroups:
         No key of that join holds more than one slice.
         """
         keys = [*self.keys, column]
+        local = F.row_number().over(Window.partitionBy(_SLICE, *keys).orderBy(_ROW)).cast("long")
+        if self.slices == 1:
+            return replace(self, placed=self.placed.withColumn(name, local))
         part = F.struct(_SLICE, *keys).alias("_part")
         so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(_SLICE))
         counts = self.stored.groupBy(_SLICE, *keys).count()
         earlier = counts.select(part, (so_far - F.col("count")).alias("_earlier"))
-        local = F.row_number().over(Window.partitionBy(_SLICE, *keys).orderBy(_ROW))
         rows = self.placed.select("*", part, local.alias("_local")).join(earlier, "_part")
         position = F.expr("_earlier + _local").alias(name)
         return replace(self, placed=rows.select(*self.placed.columns, position))
@@ -106,16 +110,16 @@ class OrderedGroups:
     def _with_nearest(
         self, value: Column, name: str, direction: Callable, last_by: Callable
     ) -> OrderedGroups:
+        local = F.last(value, True).over(_preceding(self._local(direction)))
+        if self.slices == 1:
+            return replace(self, placed=self.placed.withColumn(name, local))
         group = F.struct(*self.keys)
         place = F.when(value.isNotNull(), F.col(_ROW))
         edge = last_by(F.struct(group.alias("group"), value.alias("value")), place)
         passed_on = F.last("_edge", True).over(_preceding(Window.orderBy(direction(_SLICE))))
         edges = self._to_summarise().groupBy(_SLICE).agg(edge.alias("_edge"))
         one_per_slice = edges.withColumn("_edge", passed_on)
-        nearest = F.coalesce(
-            F.last(value, True).over(_preceding(self._local(direction))),
-            F.when(F.col("_edge.group") == group, F.col("_edge.value")),
-        )
+        nearest = F.coalesce(local, F.when(F.col("_edge.group") == group, F.col("_edge.value")))
         rows = self.placed.join(F.broadcast(one_per_slice), _SLICE)
         return replace(self, placed=rows.withColumn(name, nearest).drop("_edge"))
 
@@ -123,6 +127,9 @@ class OrderedGroups:
         self, rows: DataFrame, keys: Sequence[str], amount: Column, name: str
     ) -> DataFrame:
         """Add the group's sum in earlier slices (`before`) and in all other slices (`outside`)."""
+        nothing = F.expr("named_struct('before', 0L, 'outside', 0L)")
+        if self.slices == 1:
+            return rows.withColumn(name, nothing)
         part = F.struct(_SLICE, *keys)
         across = Window.partitionBy(*keys).orderBy(_SLICE)
         sums = F.struct(
@@ -136,7 +143,6 @@ class OrderedGroups:
             .select(part.alias("_part"), sums.alias(name))
         )
         joined = rows.join(F.broadcast(two_per_slice), part == F.col("_part"), "left")
-        nothing = F.expr("named_struct('before', 0L, 'outside', 0L)")
         return joined.withColumn(name, F.coalesce(name, nothing)).drop("_part")
 
     def _at_edges(self, keys: Sequence[str]) -> DataFrame:
@@ -157,8 +163,8 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Order
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     place = f"monotonically_increasing_id() % {1 << _ROW_BITS} AS {_ROW}"
     stored = materialize(ranged.selectExpr("*", f"spark_partition_id() AS {_SLICE}", place))
-    placed = stored.repartitionById(max(1, len(stored.inputFiles())), _SLICE)
-    return OrderedGroups(stored, placed, keys, order)
+    slices = max(1, len(stored.inputFiles()))
+    return OrderedGroups(stored, stored.repartitionById(slices, _SLICE), keys, order, slices)
 
 
 def medians(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:

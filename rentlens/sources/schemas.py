@@ -39,6 +39,7 @@ _WIDENS_FROM = {
     "bigint": {"int", "smallint", "tinyint"},
     "int": {"smallint", "tinyint"},
     "double": {"float"},
+    "timestamp": {"timestamp_ntz"},
 }
 
 
@@ -54,8 +55,8 @@ def schema_of(table: str) -> T.StructType:
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of `table` by name, or fail listing every mismatch.
 
-    The case and order of the columns do not matter, further columns are ignored, and narrower
-    numbers are widened.
+    The case and order of the columns do not matter, further columns are ignored, narrower numbers
+    are widened, and times without a zone are taken as UTC.
     """
     found = {field.name.lower(): field for field in rows.schema}
     columns, problems = [], []
@@ -68,7 +69,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
         actual = field.dataType.simpleString()
         if actual != wanted and actual not in _WIDENS_FROM.get(wanted, ()):
             problems.append(f"column {declared.name} is {actual}, not {wanted}")
-        columns.append(f"CAST(`{field.name}` AS {wanted}) AS {declared.name}")
+        value = f"`{field.name}` || 'Z'" if actual == "timestamp_ntz" else f"`{field.name}`"
+        columns.append(f"CAST({value} AS {wanted}) AS {declared.name}")
     if problems:
         raise SchemaMismatchError(f"{table}: {'; '.join(problems)}")
     return rows.selectExpr(*columns)

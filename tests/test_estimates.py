@@ -13,6 +13,7 @@ from rentlens.analytics.reviews import sampled_sentiment
 from rentlens.analytics.sketches import AmenitySummaries, AuthorSummaries, complaint_phrases
 from rentlens.queries import amenities, reviews, topics
 from rentlens.sources.tables import FolderSources
+from rentlens.workspace import materialize
 from tests.support import assert_same_rows, rows_of, sample_folder, sql_rows
 
 
@@ -25,7 +26,7 @@ def tables(request, spark, large, odd_folder):
 def generated_reviews(spark, count, **columns):
     blank = {"property": "1L", "rating": "1", "reviewer": "id", "posted_at": "timestamp_seconds(0)"}
     chosen = (f"{value} AS {name}" for name, value in (blank | columns).items())
-    return spark.range(count).selectExpr("id", *chosen)
+    return materialize(spark.range(count).selectExpr("id", *chosen))
 
 
 def test_amenity_scores_lie_between_those_of_the_allowed_spreads(tables):
@@ -42,7 +43,8 @@ def test_amenity_scores_lie_between_those_of_the_allowed_spreads(tables):
 
 def test_amenity_summaries_of_overlapping_loads_merge(spark, tmp_path):
     def counts(first, last):
-        return spark.range(first, last).selectExpr("id AS property", "7L AS amenity", "100L AS tf")
+        listings = spark.range(first, last)
+        return materialize(listings.selectExpr("id AS property", "7L AS amenity", "100L AS tf"))
 
     summaries = AmenitySummaries(spark, tmp_path)
     summaries.add(counts(0, 60_000), "first")

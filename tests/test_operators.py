@@ -50,7 +50,7 @@ def test_salted_join_equals_the_plain_one(large, concurrently, how):
 
 
 def test_salted_join_spreads_even_exact_copies(large):
-    facts = large.range(0, 6400, 1, 64).selectExpr("0L AS key")
+    facts = large.range(0, 6400, 1, 64).selectExpr("id div 6400 AS key")
     assert largest_share(lookup_join(facts, frame(large, "key bigint", [(0,)]), "key")) < 0.6
 
 

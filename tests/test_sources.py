@@ -51,6 +51,12 @@ def test_columns_are_taken_by_name_and_widened(spark):
     assert rows_of(rows) == [(2, 1)]
 
 
+def test_times_without_a_zone_are_read_as_utc(spark):
+    naive = F.expr("timestamp_ntz'2024-09-01 00:00:00.000001'")
+    stored = frame(spark, "topic_log", [(1, "zip", 1, None, None)]).withColumn("sent_at", naive)
+    assert rows_of(conform(stored, "topic_log").select("sent_at")) == [(at(microseconds=1),)]
+
+
 def test_all_mismatches_of_a_table_are_reported_at_once(spark):
     with pytest.raises(SchemaMismatchError, match="school is string.*property is missing"):
         conform(frame(spark, "school string", []), "property_school")
