@@ -8,7 +8,7 @@ the size of the graph and not with its diameter.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.joins import lookup_join
-from rentlens.workspace import materialize
+from rentlens.workspace import materialize, materialize_counted, stored_result
 
 EDGES_PER_TASK = 1_000_000
 
@@ -29,64 +29,64 @@ def edges_of_shared_keys(rows: DataFrame, node: str, keys: Sequence[str]) -> Dat
     return lookup_join(rows, shared, keys).select(F.col(node).alias("a"), "b")
 
 
+@stored_result
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The `component` of each `node` that has a neighbour in the bigint edges (`a`, `b`).
 
-    A component is named after one of its nodes; which one is not defined.
+    A component is named after its smallest node. No task gets more than about twice
+    `edges_per_task` edges, and the passes end when what is left of the graph fits one.
     """
-    least_tasks = edges.sparkSession.sparkContext.defaultParallelism
     renamings = []
     for seed in count():
-        edges = materialize(edges.where("a != b").distinct())
-        remaining = edges.count()
-        if renamings and not remaining:
+        edges, remaining = materialize_counted(edges.select("a", "b").where("a != b").distinct())
+        if remaining <= edges_per_task:
             break
-        tasks = max(math.ceil(remaining / edges_per_task), 1 if renamings else least_tasks)
+        # Range partitions keep a node's edges together and still split a hub among tasks.
+        both_ways = edges.unionByName(edges.toDF("b", "a"))
+        dealt = both_ways.repartitionByRange(math.ceil(remaining / edges_per_task), "a", "b")
         # A node gets at most one name per task, which bounds the list.
-        named = _name_locally(edges, tasks, seed).groupBy("node")
-        names = materialize(named.agg(F.collect_set("name").alias("names")))
+        named = _name_locally(dealt, f"xxhash64({seed}, {{}})").groupBy("node")
+        names = materialize(named.agg(F.collect_set("component").alias("names")))
         renamings.append(names.select("node", F.array_min("names").alias("component")))
-        if tasks == 1:
-            break
         edges = names.select(F.explode("names").alias("a"), F.array_min("names").alias("b"))
-    return _compose(renamings)
+    last = _name_locally(edges.coalesce(1), "{}")
+    return _compose(renamings, materialize(last)) if renamings else last
 
 
-def _name_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Range partitions keep a node's edges together and still split a hub among tasks."""
-    both_ways = edges.unionByName(edges.toDF("b", "a")).repartitionByRange(tasks, "a", "b")
-    lots = [F.xxhash64(F.lit(seed), end).alias(f"{end}_lot") for end in ("a", "b")]
-    return both_ways.select("a", "b", *lots).mapInArrow(_local_namer(), "node long, name long")
+def lowest_linked(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For each number below `nodes`, the lowest that it reaches over the 2 x n edges `ends`."""
+    root = np.arange(nodes)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
 
 
-def _local_namer() -> Callable:
-    """A self-contained task function, so that executors need not have this package installed."""
+def _name_locally(edges: DataFrame, lot: str) -> DataFrame:
+    """Name the components within each partition after the node with the lowest `lot`."""
+    lots = [f"{lot.format(end)} AS {end}_lot" for end in ("a", "b")]
+    return edges.selectExpr("a", "b", *lots).mapInArrow(_name_nodes, "node long, component long")
 
-    def name_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        a, b, a_lot, b_lot = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        nodes, first, ends = np.unique(np.concatenate([a, b]), True, True)
-        by_lot = np.argsort(np.concatenate([a_lot, b_lot])[first], kind="stable")
-        nodes, ends = nodes[by_lot], np.argsort(by_lot)[ends].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "name": nodes[root]})
 
-    return name_nodes
+def _name_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = list(batches)
+    if not held:
+        return
+    a, b, a_lot, b_lot = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+    nodes, first, ends = np.unique(np.concatenate([a, b]), True, True)
+    by_lot = np.argsort(np.concatenate([a_lot, b_lot])[first], kind="stable")
+    nodes, ends = nodes[by_lot], np.argsort(by_lot)[ends].reshape(2, -1)
+    yield pa.record_batch({"node": nodes, "component": nodes[lowest_linked(len(nodes), ends)]})
 
 
-def _compose(renamings: list[DataFrame]) -> DataFrame:
+def _compose(renamings: list[DataFrame], final: DataFrame) -> DataFrame:
     """Follow each node's name through all later passes, starting from the smallest table."""
-    final = renamings[-1]
-    for earlier in reversed(renamings[:-1]):
+    for earlier in reversed(renamings):
         renamed = lookup_join(earlier, final.toDF("component", "_final"), "component", "left")
         component = F.coalesce("_final", "component").alias("component")
         final = materialize(renamed.select("node", component))
-    return final
+    smallest = materialize(final.groupBy("component").agg(F.min("node").alias("_smallest")))
+    return lookup_join(final, smallest, "component").selectExpr("node", "_smallest AS component")

@@ -73,8 +73,8 @@ class LookupJoin:
 
     def _bucket(self) -> Column:
         """The same bucket on both sides, even if their key columns differ in width."""
-        schema = self._facts.schema
-        key = F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in self._on))
+        types = dict(self._facts.dtypes)
+        key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in self._on))
         return F.pmod(key, F.lit(_BUCKETS_PER_PIECE * self._shares)).alias("_bucket")
 
     def _find_hot_buckets(self) -> DataFrame:

@@ -1,16 +1,19 @@
 """The folder that all executors share, and intermediate tables written into it."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rentlens.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived_scratch")
 
@@ -46,6 +49,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
+def materialize_counted(rows: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows or sum a whole-number `amount` during the write."""
+    seen = Observation()
+    total = F.sum(F.lit(1) if amount is None else amount).alias("total")
+    return materialize(rows.observe(seen, total)), seen.get["total"] or 0
+
+
+def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function materialize its result and discard the tables that it wrote on the way."""
+
+    @wraps(build)
+    def build_and_store(*args, **kwargs) -> DataFrame:
+        with short_lived_scratch():
+            result = materialize(build(*args, **kwargs))
+            lasting = _short_lived.get().pop()
+        _short_lived.get([]).append(lasting)
+        return result
+
+    return build_and_store
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """Discard on exit what `materialize` wrote within the block, as each stream batch should."""
@@ -57,3 +81,17 @@ def short_lived_scratch() -> Iterator[None]:
         _short_lived.reset(token)
         for folder in folders:
             folder.discard()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files when it ends, and not at some later time.
+
+    A chain of materialized steps then needs local disk for its largest shuffle, not for their sum.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -28,7 +28,9 @@ def at(**offset: float) -> datetime:
 
 def sample_folder(scale: str) -> str:
     """The folder with the sample tables of one scale, such as ``sf0.01``."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (samples := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the samples in {scale}")
+    return str(Path(samples) / scale)
 
 
 def arrow_table(columns: str, rows: Iterable[tuple]) -> pa.Table:
@@ -51,10 +53,10 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
-    """Run SQL in DuckDB over the input tables of a folder."""
+    """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -144,7 +144,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(large):
     found = defaultdict(list)
     for node, name in rows_of(connected_components(frame(large, "a bigint, b bigint", edges), 40)):
         found[name].append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
+    assert {name: set(nodes) for name, nodes in found.items()} == {min(g): set(g) for g in groups}
 
 
 def test_item_pairs_cover_a_group_of_many_blocks_once(large):
