@@ -22,7 +22,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     under one `doc_id` are ordered by their hash.
     """
     rows = texts_of(docs).select("*", F.xxhash64("text").alias("version"))
-    marked = rows.join(_repeats(rows, window), ["doc_id", "version"], "left")
+    # The cuts grow with the corpus, so they are not broadcast; a hash join spares sorting texts.
+    marked = rows.join(_repeats(rows, window).hint("shuffle_hash"), ["doc_id", "version"], "left")
     lines = marked.select("doc_id", "text", "cuts", F.split("text", "\n").alias("lines"))
     removed = F.aggregate("cuts", F.lit(0), lambda total, cut: total + cut.end - cut.start)
     return lines.select(
