@@ -23,6 +23,8 @@ _EXPANSION = 8
 _PIECES_PER_PARTITION = 4
 # Keys are counted in hash buckets, so many that few cold keys share one with a hot key.
 _BUCKETS_PER_PIECE = 32
+# The most 64-bit words that the bitmap of a sieve has.
+SIEVE_WORDS = 1 << 21
 
 _log = logging.getLogger(__name__)
 
@@ -98,6 +100,22 @@ def lookup_join(
     return LookupJoin(facts, table, on).to(table, how)
 
 
+def sieve(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], words: int = SIEVE_WORDS
+) -> DataFrame:
+    """Drop most of the `rows` whose key is not `wanted`, so that a join need not shuffle them.
+
+    The wanted keys, of the same types, are hashed into a bitmap that is broadcast as at most
+    `words` pairs of numbers. No wanted row is lost; very many keys only let more others through.
+    """
+    bit = F.pmod(F.xxhash64(*on), F.lit(64 * words))
+    word = F.shiftright(bit, 6)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _payload_bytes(value: Column, kind: T.DataType) -> Column:
     """The bytes that a value takes in a row beyond its own fixed-width slot."""
     if isinstance(kind, (T.StringType, T.BinaryType)):

@@ -14,7 +14,7 @@ from rentlens.operators.components import connected_components
 from rentlens.operators.cooccurrence import frequent_pairs, item_pairs
 from rentlens.operators.copies import repeated
 from rentlens.operators.itemsets import frequent_itemsets
-from rentlens.operators.joins import fits_broadcast, lookup_join
+from rentlens.operators.joins import fits_broadcast, lookup_join, sieve
 from rentlens.operators.ordered import medians, ordered
 from rentlens.operators.partitions import salt
 from rentlens.operators.range_tree import RangeTree
@@ -63,6 +63,13 @@ def test_a_salt_ignores_row_order_and_the_last_bits_of_a_sum(spark):
     assert_same_rows(salts(first), salts(retried))
 
 
+@pytest.mark.parametrize(("words", "at_most"), [(1, 5000), (1000, 120)])
+def test_a_sieve_of_any_size_keeps_every_wanted_row(large, words, at_most):
+    wanted = large.range(0, 5000, 50)
+    passed = rows_of(sieve(large.range(5000), wanted, ["id"], words))
+    assert set(rows_of(wanted)) <= set(passed) and len(passed) <= at_most
+
+
 def test_counted_rows_become_copies_across_runs(large):
     counted = frame(large, "key string, n bigint", [("a", 1), ("b", 4), (None, 9)])
     assert_same_rows(repeated(counted, ["key"], "n", 4), zip(["a", *"bbbb", *[None] * 9]))
