@@ -26,7 +26,7 @@ from rentlens.llm.corpus import identified, map_texts, one_row_per_document, per
 from rentlens.llm.partenum import PartEnum
 from rentlens.llm.words import shingles, spaced_words
 from rentlens.operators.components import connected_components, edges_of_shared_keys, lowest_linked
-from rentlens.operators.joins import lookup_join
+from rentlens.operators.joins import lookup_join, sieve
 from rentlens.operators.ordered import ordered
 from rentlens.workspace import materialize, materialize_counted, short_lived_shuffles, stored_result
 
@@ -92,7 +92,8 @@ class _Join:
         self._signed, signatures = materialize_counted(signed, F.size("signatures"))
         self.sizes = self._signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
         self._buckets = materialize(self._find_buckets(signatures))
-        self._blocks = materialize(self._pack(block_shingles).join(texts, "doc_id").distinct())
+        candidates = sieve(texts, self._buckets, ["doc_id"])
+        self._blocks = materialize(self._pack(block_shingles).join(candidates, "doc_id").distinct())
 
     def copies(self) -> DataFrame:
         """Edges from each document `a` to the smallest `b` with the same set."""
