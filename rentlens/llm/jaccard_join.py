@@ -34,6 +34,7 @@ BLOCK_SHINGLES = 1 << 17
 # Shorter documents take this much room in a block, which bounds their number in it.
 _LEAST_ROOM = 128
 _SIGNATURES_PER_TASK = 1_000_000
+_BLOCKS_PER_LIST = 64
 # Shingles with more holders in a task are counted by matrix product, so many at a time.
 _FEW_HOLDERS, _MATRIX_COLUMNS = 16, 2048
 
@@ -123,10 +124,7 @@ class _Join:
             return None
         members = materialize(lookup_join(members, unsettled, "bucket", "left_semi"))
         members = materialize(members.join(self._mostly_shared(members), "doc_id", "semi"))
-        per_block = members.groupBy("bucket", F.col("block").alias("other"))
-        only = F.expr("CASE WHEN min(component) = max(component) THEN min(component) END")
-        met = lookup_join(members, materialize(per_block.agg(only.alias("sole"))), "bucket")
-        return self._tiles(met.where("block != other AND NOT component <=> sole"))
+        return self._tiles(_blocks_to_meet(members))
 
     def spanning_links(self, tiles: DataFrame) -> DataFrame:
         """Edges (`a`, `b`), at most one per text, that connect what the links of a tile connect."""
@@ -190,6 +188,23 @@ class _Join:
         return seated.join(self._blocks.select("doc_id", "text"), "doc_id")
 
 
+def _blocks_to_meet(members: DataFrame) -> DataFrame:
+    """For each document, the `other` blocks where one of its buckets has another component.
+
+    Blocks travel in lists of bounded length. The many buckets of a document mostly give the same
+    list, and equal lists are merged before they are unpacked.
+    """
+    sole = F.expr("CASE WHEN min(component) = max(component) THEN min(component) END AS sole")
+    per_block = members.groupBy("bucket", F.col("block").alias("other")).agg(sole)
+    lists = per_block.groupBy("bucket", F.expr(f"other DIV {_BLOCKS_PER_LIST}")).agg(
+        F.sort_array(F.collect_list(F.struct("other", "sole"))).alias("parts")
+    )
+    met = lookup_join(members, materialize(lists.select("bucket", "parts")), "bucket")
+    others = "filter(parts, part -> part.other != block AND NOT part.sole <=> component).other"
+    merged = met.selectExpr("doc_id", "block", f"{others} AS others").distinct()
+    return merged.selectExpr("doc_id", "block", "explode(others) AS other")
+
+
 def _per_tile(tiles: DataFrame, compare: Callable, columns: str) -> DataFrame:
     return tiles.groupBy("low", "high").applyInArrow(compare, columns)
 
