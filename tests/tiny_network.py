@@ -1,43 +1,16 @@
-"""Gives the ONNX scorer a network to run, since no pretrained weights are available offline.
-
-The stand-in is NOT a pretrained model. It is one embedding layer whose weights are set from the
-given word list, stored in the format that real models come in. Splitting, tokenizing, inference in
-the tasks, averaging and publishing are the library's own code.
-"""
+"""A made-up ONNX network for the tests: one embedding layer with the weights of a word list."""
 
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from rentlens.files import Folder
-from rentlens.functions.text import prose_sentences
-from rentlens.jobs.publish import Run, publish_review_scores
-from rentlens.ml.pretrained import onnx_scorer
-from rentlens.plans.sentiment import MAX_INLINE_WORDS
-from rentlens.queries import HOME_ZIPS
-from rentlens.sinks.topics import FolderSink
-from rentlens.sources.tables import FolderSources
-from rentlens.workspace import output_folder
 
 # Element types of ONNX tensors.
 FLOAT, INT64 = 1, 7
 
 
-def review_score_pretrained(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the review score with the prose splitter and an ONNX network as the scorer."""
-    sources, folder = FolderSources(spark, sf_dir), output_folder(spark)
-    polarities = dict(sources["sentiment_word"].take(MAX_INLINE_WORDS + 1))
-    if len(polarities) > MAX_INLINE_WORDS:
-        raise ValueError("the word list is too long for a stand-in network")
-    model = Folder(spark, f"{folder}/network")
-    write_network(model, polarities)
-    sink, scorer = FolderSink(spark, f"{folder}/topics"), onnx_scorer(spark, model.path)
-    run = Run(sources, HOME_ZIPS, sink, folder, scorer=scorer, splitter=prose_sentences)
-    return publish_review_scores(run)
-
-
 def write_network(folder: Folder, polarities: Mapping[str, int]) -> None:
     """Store a tokenizer, and a network whose best class is 2 plus the polarities, within 0..4."""
     vocabulary = {word: index for index, word in enumerate(["[UNK]", *polarities])}
