@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,9 @@ from rentlens.sinks.tables import Table
 from rentlens.workspace import materialize
 
 DIMENSIONS = 1 << 16
-# Yearly and teaser prices lie further than this factor from the median rent.
-PLAUSIBLE_FACTOR = 4
+# A rent whose logarithm is further off than this pulls no harder than one at this distance.
+HUBER_DISTANCE = 0.2
+_REWEIGHTINGS = 2
 PRICED_SCORES = ("amenity", "reviewscore", "schoolscore")
 # A direction with less than this share of the variance is a copy of the others.
 _COLLINEAR = 1e-12
@@ -30,14 +31,20 @@ def rent_features(properties: DataFrame, mentions: DataFrame) -> DataFrame:
     return equipped.selectExpr("property", "rent", terms)
 
 
-def fit_rent_model(examples: DataFrame, median_rent: float) -> PipelineModel:
-    """Learn the logarithm of plausible rents by a sparse regression, so that effects multiply."""
-    plausible = (F.col("rent") / median_rent).between(1 / PLAUSIBLE_FACTOR, PLAUSIBLE_FACTOR)
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=DIMENSIONS, binary=True),
-        LinearRegression(maxIter=10, regParam=0.01, elasticNetParam=0.5),
-    ]
-    return Pipeline(stages=stages).fit(examples.where(plausible).withColumn("label", F.ln("rent")))
+def fit_rent_model(examples: DataFrame) -> PipelineModel:
+    """Learn the logarithm of all rents by a sparse regression, so that effects multiply.
+
+    Refitting with lower weights for large errors approaches Huber's loss. Yearly and teaser prices
+    then hardly count, while a ZIP that is dear throughout keeps its full weight.
+    """
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=DIMENSIONS, binary=True)
+    learner = LinearRegression(maxIter=10, regParam=0.01, elasticNetParam=0.5, weightCol="weight")
+    rows = hashing.transform(examples).withColumn("label", F.ln("rent"))
+    model = learner.fit(rows.withColumn("weight", F.lit(1.0)))
+    weight = HUBER_DISTANCE / F.greatest(F.expr("abs(label - prediction)"), F.lit(HUBER_DISTANCE))
+    for _ in range(_REWEIGHTINGS):
+        model = learner.fit(model.transform(rows).withColumn("weight", weight).drop("prediction"))
+    return PipelineModel([hashing, model])
 
 
 def predict_rents(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -53,7 +60,7 @@ def estimate_rents(properties: DataFrame, mentions: DataFrame, store: ModelStore
     median_rent = features.where(trains).agg(_median(F.col("rent"))).first()[0]
     if median_rent is None:
         raise ValueError("no listing with a known rent is left to train on")
-    model = store.save(fit_rent_model(features.where(trains), median_rent))
+    model = store.save(fit_rent_model(features.where(trains)))
     predictions = materialize(predict_rents(model, features.where(~trains)))
     store.report("error").replace(held_out_error(predictions, "rent", F.lit(median_rent), _median))
     return predictions

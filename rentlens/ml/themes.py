@@ -2,65 +2,73 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.functions.text import unicode_words
 from rentlens.ml.training import ModelStore
 from rentlens.operators.partitions import spread
 from rentlens.workspace import materialize
 
-VOCABULARY = 2000
+DIMENSIONS = 1 << 15
 LABEL_WORDS = 8
 SEED = 7
-# The word after an article or a possessive mostly names a thing. Taking only those words keeps
-# praise and blame out, so that themes differ by subject and not by mood.
-_SUBJECT = r"\b(?:the|our|my|their)\s+([a-z]{3,})"
-_STEPS = 30
-_LEAST_REVIEWS_PER_STEP = 2000
+_PASSES = 20
 
 
 def theme_mixes(reviews: DataFrame, store: ModelStore, themes: int = 6) -> DataFrame:
-    """Per property and `theme`: the theme's leading `words`, and its `share` of the `reviews`.
+    """Per reviewed property and `theme`: the theme's leading `words`, and its `share`.
 
-    Every review that names a subject weighs the same, and a property's shares add up to 1. The
-    model and a `themes` report go to the store.
+    Every review with a word enters the fit and weighs the same; `reviews` counts them. A property's
+    shares add up to 1, and are even if it has none. The model and a `themes` report are stored.
     """
-    texts = spread(reviews.where(F.isnotnull("property")).select("id", "property", "content"), "id")
-    subjects = F.regexp_extract_all(F.lower("content"), F.lit(_SUBJECT), 1).alias("terms")
-    documents = materialize(texts.select("property", subjects)).where("size(terms) > 0")
-    model = store.save(fit_theme_model(documents, themes))
-    labels = store.report("themes").replace(theme_labels(model))
+    documents = materialize(review_terms(reviews))
+    worded = documents.where("size(terms) > 0")
+    model = store.save(fit_theme_model(worded, themes))
+    labels = store.report("themes").replace(theme_labels(model, worded))
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme", "share")
+    share = F.when(F.col("worded"), F.col("share"))
     mixes = (
-        model.transform(documents)
-        .select("property", shares)
+        model.transform(documents.where(F.isnotnull("property")))
+        .select("property", (F.size("terms") > 0).alias("worded"), shares)
         .groupBy("property", "theme")
-        .agg(F.count("*").alias("reviews"), F.avg("share").alias("share"))
+        .agg(F.count(share).alias("reviews"), F.avg(share).alias("share"))
+        .fillna({"share": 1 / themes})
     )
     # The labels are one row per theme.
     labelled = mixes.join(F.broadcast(labels), "theme")
     return labelled.select("property", "theme", "words", "reviews", "share")
 
 
+def review_terms(reviews: DataFrame) -> DataFrame:
+    """The `terms` of each review: all its words but the stop words, unless it has only these."""
+    texts = spread(reviews.select("property", "content"), "property", "content").fillna("")
+    words = texts.select("property", unicode_words(F.col("content")).alias("words"))
+    remover = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
+    terms = "if(size(terms) > 0, terms, words) AS terms"
+    return remover.transform(words).selectExpr("property", terms)
+
+
 def fit_theme_model(documents: DataFrame, themes: int) -> PipelineModel:
-    """Fit themes to the `terms` of materialized documents, in steps that together cover them."""
-    size = documents.count()
-    if not size:
-        raise ValueError("no review names a subject to find themes in")
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY)
-    vocabulary = counter.fit(documents)
-    per_step = min(1.0, max(1 / _STEPS, _LEAST_REVIEWS_PER_STEP / size))
-    allocation = LDA(
-        k=themes, maxIter=_STEPS, subsamplingRate=per_step, learningOffset=1, seed=SEED
-    )
-    return PipelineModel([vocabulary, allocation.fit(vocabulary.transform(documents))])
+    """Fit themes to the hashed `terms` of stored documents, in steps as large as the table."""
+    if documents.isEmpty():
+        raise ValueError("no review has a word to find themes in")
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=DIMENSIONS)
+    allocation = LDA(k=themes, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1, seed=SEED)
+    return PipelineModel([hashing, allocation.fit(hashing.transform(documents))])
 
 
-def theme_labels(model: PipelineModel) -> DataFrame:
-    """Each `theme` with its most likely `words`."""
-    counter, allocation = model.stages
-    vocabulary = F.split(F.lit(" ".join(counter.vocabulary)), " ")
-    words = F.array_join(F.transform("termIndices", lambda index: vocabulary[index]), " ")
-    return allocation.describeTopics(LABEL_WORDS).select("topic", words).toDF("theme", "words")
+def theme_labels(model: PipelineModel, documents: DataFrame) -> DataFrame:
+    """Each `theme` with its likeliest hashes as `words`: for each, the commonest word behind it."""
+    hashing, allocation = model.stages
+    counts = documents.select(F.explode("terms").alias("word")).groupBy("word").count()
+    hashed = hashing.transform(counts.withColumn("terms", F.array("word")))
+    commonest = F.max_by("word", F.struct("count", "word")).alias("word")
+    names = hashed.groupBy(F.unwrap_udt("features").indices[0].alias("index")).agg(commonest)
+    places = F.posexplode("termIndices").alias("place", "index")
+    leading = allocation.describeTopics(LABEL_WORDS).select(F.col("topic").alias("theme"), places)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).word
+    named = leading.join(names, "index", "left").groupBy("theme")
+    return named.agg(F.array_join(in_order, " ").alias("words"))

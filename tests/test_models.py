@@ -6,14 +6,19 @@ from statistics import correlation, fmean, median
 import numpy as np
 import pytest
 
+from rentlens.files import Folder
+from rentlens.ml.pretrained import onnx_scorer
 from rentlens.ml.rents import least_squares
 from rentlens.ml.sentiment import fit_sentiment_model, model_scorer
 from rentlens.ml.training import ModelStore
+from rentlens.plans.review import review_scores, review_sentences
 from rentlens.queries import models, publishing
 from rentlens.sinks.tables import Table
 from rentlens.sinks.topics import FolderSink
+from rentlens.sources.tables import FolderSources
 from tests.odd_tables import ODD_TABLES
 from tests.support import assert_same_rows, frame, rows_of, sample_folder, sql_rows, write_tables
+from tests.tiny_network import write_network
 
 
 @pytest.fixture(scope="module")
@@ -172,18 +177,46 @@ def test_segments_do_not_depend_on_repeats_or_row_order(spark, odd_folder, tmp_p
     assert_same_rows(*(models.property_segments(spark, data) for data in (odd_folder, shuffled)))
 
 
-def test_themes_tell_planted_subjects_apart(spark, tmp_path):
-    # Made-up reviews: each property is written about in the words of one subject.
+def test_themes_cover_every_word_and_every_reviewed_property(spark, tmp_path):
+    # Made-up reviews without articles: two properties with a subject each, and very rare words.
     subjects = {1: ["rent", "deposit", "fees"], 2: ["heater", "faucet", "roof"]}
     texts = [
-        (listing, f"The {words[n % 3]} and our {words[(n + 1) % 3]} were fine. " * 4)
+        (listing, f"{words[n % 3]} and {words[(n + 1) % 3]} again. " * 40)
         for listing, words in subjects.items()
         for n in range(40)
     ]
-    texts += [(1, None), (2, "!"), (None, "The rent")]
+    texts += [(10 + n, " ".join(f"w{n}x{word}" for word in range(100))) for n in range(30)]
+    texts += [(1, None), (3, "!"), (4, "It is."), (None, "The rent")]
     rows = [(number, *text, 3, None, None, None) for number, text in enumerate(texts)]
     mixes = rows_of(models.review_themes(spark, write_tables(tmp_path, {"review": rows})))
-    for listing, words in subjects.items():
-        own = [(share, label.split()[0]) for key, _, label, _, share in mixes if key == listing]
+    worded = {1: 40, 2: 40, 3: 0, 4: 1} | dict.fromkeys(range(10, 40), 1)
+    assert {row[0]: row[3] for row in mixes} == worded
+    for listing in worded:
+        own = [(share, label.split(" ")[0]) for key, _, label, _, share in mixes if key == listing]
         assert sum(share for share, _ in own) == pytest.approx(1)
-        assert sum(share for share, leading in own if leading in words) > 0.85
+        if listing in subjects:
+            assert sum(share for share, leading in own if leading in subjects[listing]) > 0.85
+
+
+def test_a_dear_zip_keeps_its_level_while_yearly_rents_hardly_count(spark, tmp_path):
+    levels = [1000, 1000, 1300, 1300, 1300, 6500]
+    rents = {n: levels[n % 6] * (12 if n % 23 == 1 else 1) for n in range(600)}
+    listings = [(n, None, None, levels[n % 6], f"{rent}-{rent}") for n, rent in rents.items()]
+    folder = write_tables(tmp_path, {"rental_property": listings})
+    for listing, _, predicted in rows_of(models.rent_model(spark, folder)):
+        assert predicted == pytest.approx(levels[listing % 6], rel=0.06)
+
+
+def test_the_network_grades_like_the_word_list_it_was_made_from(spark, odd_folder, tmp_path):
+    write_network(Folder(spark, tmp_path), dict(ODD_TABLES["sentiment_word"]))
+    reviews = FolderSources(spark, odd_folder)["review"].where("property IS NOT NULL")
+    scorer = onnx_scorer(spark, str(tmp_path), batch_size=3)
+    scores = review_scores(review_sentences(reviews), scorer)
+    assert_same_rows(scores, sql_rows(odd_folder, "FROM {all_review_scores}"))
+
+
+def test_the_end_of_a_sentence_longer_than_the_window_is_read(spark, tmp_path):
+    write_network(Folder(spark, tmp_path), {"awful": -2})
+    # Made up: only the last word says anything.
+    sentence = spark.range(1).selectExpr("repeat('so ', 5) || repeat('awful ', 3) AS sentence")
+    assert onnx_scorer(spark, str(tmp_path), max_tokens=4)(sentence).first().sentiment < 2
