@@ -8,29 +8,27 @@ from pyspark.sql import functions as F
 from rentlens.functions.ranges import known_rent
 from rentlens.functions.utc import micros, utc_date
 from rentlens.operators.joins import lookup_join
+from rentlens.operators.ordered import medians
 from rentlens.plans.crawl import VISIT_ORDER
 from rentlens.workspace import materialize
 
 
-def repeat_rent_index(crawl: DataFrame, max_factor: float = 2) -> DataFrame:
-    """Per ZIP and month: the mean `change` of rents, and a `rent_index` that starts from 100.
+def repeat_rent_index(crawl: DataFrame) -> DataFrame:
+    """Per ZIP and month: the median `change` of rents, and a `rent_index` that starts from 100.
 
     Each listing is compared only with itself, so new luxury listings do not pass for rising
     rents. A change between two visits is spread evenly over the months between them, and
-    `listings` counts the changes that cover a month. One beyond `max_factor` is taken for a
-    switch to or from a yearly or teaser price, and is not counted.
+    `listings` counts the changes that cover a month. Every change counts; the median keeps the
+    odd switch to or from a yearly or teaser price from moving the index.
     """
-    spans = (
-        _rent_steps(crawl)
-        .where(F.col("factor").between(1 / max_factor, max_factor))
-        .groupBy("zip", "since", "until")
-        .agg(F.count("*").alias("listings"), F.expr("sum(ln(factor) / (until - since)) AS growth"))
-    )
-    months = (
-        spans.withColumn("number", F.expr("explode(sequence(since + 1, until))"))
-        .groupBy("zip", "number")
-        .agg(F.sum("listings").alias("listings"), F.expr("sum(growth) / sum(listings) AS growth"))
-    )
+    growth = F.expr("ln(factor) / (until - since) AS growth")
+    spans = _rent_steps(crawl).dropna().groupBy("zip", "since", "until", growth).count()
+    covered = spans.withColumn("number", F.expr("explode(sequence(since + 1, until))"))
+    month, listings = ["zip", "number"], F.sum("count").alias("count")
+    histogram = materialize(covered.groupBy(*month, "growth").agg(listings))
+    sizes = histogram.groupBy(*month).agg(listings)
+    middle = medians(histogram, month, "growth", "count")
+    months = sizes.join(middle, month).toDF(*month, "listings", "growth")
     so_far = F.sum("growth").over(Window.partitionBy("zip").orderBy("number"))
     return months.select(
         "zip",
@@ -46,7 +44,7 @@ def listing_survival(crawl: DataFrame) -> DataFrame:
 
     Weeks count from the first visit that found a listing. One that was never found removed is
     `at_risk` up to its last visit and then leaves the count, so it does not pass for a quick let.
-    There is one row per `week` in which some listing was `delisted`.
+    A ZIP has a row for every `week` from 0 to the last in which one of its listings was watched.
     """
     span = F.unix_micros(F.coalesce("gone_at", "last_seen")) - F.unix_micros("first.seen_at")
     week = F.call_function("div", span, F.lit(micros(timedelta(weeks=1)))).alias("week")
@@ -57,11 +55,17 @@ def listing_survival(crawl: DataFrame) -> DataFrame:
     )
     # After the aggregate a ZIP has one row per week, so the calendar bounds the windows.
     of_zip = Window.partitionBy("zip")
-    watched = weeks.withColumn("at_risk", F.sum("ended").over(of_zip.orderBy(F.desc("week"))))
-    surviving = F.product(F.expr("1 - delisted / at_risk")).over(of_zip.orderBy("week"))
-    return watched.where("delisted > 0").select(
-        "zip", "week", "at_risk", "delisted", surviving.alias("still_listed")
+    backwards = of_zip.orderBy(F.desc("week"))
+    watched = weeks.select(
+        "*",
+        F.sum("ended").over(backwards).alias("at_risk"),
+        F.lead("week", 1, -1).over(backwards).alias("earlier"),
     )
+    every_week = watched.selectExpr("*", "explode(sequence(earlier + 1, week)) AS step").selectExpr(
+        "zip", "step AS week", "at_risk", "if(step = week, delisted, 0) AS delisted"
+    )
+    surviving = F.product(F.expr("1 - delisted / at_risk")).over(of_zip.orderBy("week"))
+    return every_week.withColumn("still_listed", surviving)
 
 
 def _rent_steps(crawl: DataFrame) -> DataFrame:
@@ -87,8 +91,8 @@ def _first_spells(crawl: DataFrame) -> DataFrame:
     seen = F.min(sighting).alias("first"), F.max("seen_at").alias("last_seen")
     opened = materialize(crawl.groupBy("property").agg(*seen).where(F.isnotnull("first")))
     closed = (
-        lookup_join(crawl.where("removed").select("property", "seen_at"), opened, "property")
-        .where(F.col("seen_at") > F.col("first.seen_at"))
+        lookup_join(crawl.where("removed").select("property", *VISIT_ORDER), opened, "property")
+        .where(F.struct(*VISIT_ORDER) > F.col("first").dropFields("zip"))
         .groupBy("property")
         .agg(F.min("seen_at").alias("gone_at"))
     )

@@ -14,9 +14,8 @@ covered AS (
     SELECT zip, (seen - to_months(unnest(range(months))::INTEGER))::DATE AS month,
            ln(factor) / months AS growth
     FROM steps
-    WHERE factor BETWEEN 0.5 AND 2
 )
-SELECT zip, month, count(*) AS listings, exp(avg(growth)) - 1 AS change,
-       100 * exp(sum(avg(growth)) OVER (PARTITION BY zip ORDER BY month)) AS rent_index
+SELECT zip, month, count(*) AS listings, exp(median(growth)) - 1 AS change,
+       100 * exp(sum(median(growth)) OVER (PARTITION BY zip ORDER BY month)) AS rent_index
 FROM covered
 GROUP BY zip, month

@@ -32,7 +32,7 @@ def test_the_rent_index_follows_the_same_listings_and_not_the_mix(spark):
         3: {61: 9000},
         4: {0: 1000, 30: 12_000},
     }
-    expected = [(date(2024, 10, 1), 2, 0.1, 110.0), (date(2024, 11, 1), 1, 0.1, 121.0)]
+    expected = [(date(2024, 10, 1), 3, 0.1, 110.0), (date(2024, 11, 1), 1, 0.1, 121.0)]
     assert_same_rows(repeat_rent_index(crawl(spark, rents)).drop("zip"), expected)
 
 
@@ -44,10 +44,23 @@ def test_a_listing_that_is_no_longer_visited_does_not_count_as_let(spark):
         4: {0: 900, 70: 900},
         5: {0: GONE},
     }
-    expected = [(1, 4, 1, 0.75), (3, 2, 1, 0.375)]
+    expected = [(0, 4, 0, 1.0), (1, 4, 1, 0.75), (2, 3, 0, 0.75), (3, 2, 1, 0.375)]
+    expected += [(week, 1, 0, 0.375) for week in range(4, 11)]
     assert_same_rows(listing_survival(crawl(spark, rents)).drop("zip"), expected)
 
 
+def test_a_zip_whose_rents_triple_shows_it(spark):
+    index = repeat_rent_index(crawl(spark, {1: {0: 1000, 30: 3000}})).drop("zip")
+    assert_same_rows(index, [(date(2024, 10, 1), 1, 2.0, 300.0)])
+
+
+def test_a_removal_at_the_instant_of_the_first_sighting_counts_only_after_it(spark):
+    visits = [(1, 1, False, 11), (2, 1, True, None), (3, 2, True, None), (4, 2, False, 22)]
+    rows = [(n, listing, at(), gone, None, None, code, None) for n, listing, gone, code in visits]
+    survival = listing_survival(frame(spark, "property_crawl", rows))
+    assert_same_rows(survival, [(11, 0, 1, 1, 0.0), (22, 0, 1, 0, 1.0)])
+
+
 def test_a_building_takes_one_place_with_its_best_listing(spark):
     scores = relative_scores(spark, {1: [0.75] * 4, 2: [1] * 4, 3: [0.5] * 4})
     groups = frame(spark, "property bigint, group_id bigint", [(1, 1), (2, 1), (3, 3)])
