@@ -1,11 +1,13 @@
-"""Pairs of nearly equal sets: candidates by MinHash bands, then an exact check."""
+"""Pairs of nearly equal sets: candidates by MinHash bands, then an exact check.
+
+A set is never gathered into one row. Its signature is an aggregate over its items, and its
+overlaps are counted by joins, so sets of any size take the same path.
+"""
 
 import math
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.cooccurrence import item_pairs
@@ -14,51 +16,38 @@ from rentlens.operators.partitions import spread
 from rentlens.parallel import side_by_side
 from rentlens.workspace import materialize
 
-ITEMS_PER_ROW = 10_000
 # A band is as long as it can be while two sets at the threshold still agree in it this often.
 _BAND_HIT_RATE = 0.15
-_HASH_SEED = 20240702
+# Equal sets, and in practice no others, agree in their size and in two sums of item hashes.
+_CONTENT = {
+    "size": "count(*)",
+    "high": "bit_xor(xxhash64(-1, item))",
+    "low": "bit_xor(xxhash64(-2, item))",
+}
 
 
 def similar_groups(
-    rows: DataFrame, threshold: Fraction, min_size: int = 1, items_per_row: int = ITEMS_PER_ROW
+    rows: DataFrame, threshold: Fraction, min_size: int = 1, recall: float = 0.99
 ) -> DataFrame:
-    """`similar_sets` for the groups of `min_size` or more in distinct (`id`, `item`) rows.
-
-    A group of more than `items_per_row` is not gathered into one row. It can only resemble a
-    group of nearly its own size, and among those few the shared items are counted exactly.
-    """
-    sizes = rows.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    large = materialize(sizes.where(F.col("size") > math.floor(items_per_row * threshold)))
-    ordinary = lookup_join(rows, large.where(F.col("size") > items_per_row), "id", "left_anti")
-    sets = ordinary.groupBy("id").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    pairs = similar_sets(sets.where(F.size("items") >= min_size), threshold)
-    if large.isEmpty():
-        return pairs
-    members = materialize(lookup_join(rows, large, "id", "left_semi"))
-    counted = item_pairs(members, ["item"], "id").groupBy("a", "b").count().toDF("a", "b", "shared")
-    for side in ("a", "b"):
-        counted = lookup_join(counted, large.toDF(side, f"size_{side}"), side)
-    oversized = counted.where(F.greatest("size_a", "size_b") > items_per_row)
-    return pairs.unionByName(_reaching(oversized, threshold))
-
-
-def similar_sets(sets: DataFrame, threshold: Fraction, recall: float = 0.99) -> DataFrame:
     """Pairs `a` < `b` whose Jaccard `similarity` reaches the threshold, with their `shared` count.
 
-    `sets` has a unique `id` and its sorted, non-empty bigint `items`. Every returned pair
-    qualifies. A pair right at the threshold is found with probability `recall`, closer pairs
-    more often, and equal sets always: they are merged before the search, so that copies never
-    crowd a bucket, and are expanded only into the result.
+    `rows` are stored, distinct (`id`, `item`) pairs; sets below `min_size` take no part. Every
+    returned pair qualifies. A pair right at the threshold is found with probability `recall`,
+    closer pairs more often, and equal sets always: they are merged into one shape before the
+    search, so that copies never crowd a bucket, and are expanded only into the result.
     """
-    sets = materialize(sets)
+    content = (F.expr(aggregate).alias(name) for name, aggregate in _CONTENT.items())
+    sets = materialize(rows.groupBy("id").agg(*content).where(F.col("size") >= min_size))
     shapes = materialize(
-        sets.groupBy("items").agg(F.min("id").alias("shape"), F.count("*").alias("copies"))
+        sets.groupBy(*_CONTENT).agg(F.min("id").alias("shape"), F.count("*").alias("copies"))
     )
+
+    def close_shapes() -> DataFrame:
+        pairs = materialize(_candidates(rows, shapes, threshold, recall))
+        return materialize(_verified(pairs, rows, threshold))
+
     (copies, equal), close = side_by_side(
-        sets.sparkSession,
-        lambda: _equal_sets(sets, shapes),
-        lambda: materialize(_verified(_candidates(shapes, threshold, recall), shapes, threshold)),
+        sets.sparkSession, lambda: _equal_sets(sets, shapes), close_shapes
     )
     for side in ("a", "b"):
         close = lookup_join(close, copies.selectExpr(f"shape AS {side}", "id"), side, "left")
@@ -77,26 +66,27 @@ def band_layout(threshold: float, recall: float) -> tuple[int, int]:
 
 def _equal_sets(sets: DataFrame, shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `shape` of each `id` whose set occurs more than once, and the pairs of equal sets."""
-    repeated = lookup_join(sets, shapes.where("copies > 1"), "items")
-    copies = materialize(repeated.selectExpr("shape", "size(items) AS shared", "id"))
+    repeated = lookup_join(sets, shapes.where("copies > 1"), list(_CONTENT))
+    copies = materialize(repeated.selectExpr("shape", "size AS shared", "id"))
     pairs = item_pairs(copies, ["shape", "shared"], "id")
     return copies, pairs.selectExpr("a", "b", "shared", "1D AS similarity")
 
 
-def _candidates(shapes: DataFrame, threshold: Fraction, recall: float) -> DataFrame:
+def _candidates(
+    rows: DataFrame, shapes: DataFrame, threshold: Fraction, recall: float
+) -> DataFrame:
     """The pairs of shapes that share a bucket, less those that their 64-bit outlines rule out.
 
     Each item sets one bit of the outline, so two sets differ in at least as many items as their
     outlines do in bits. This loses no qualifying pair, and keeps most others out of the shuffle.
     """
-    outline = "aggregate(items, 0L, (bits, item) -> bits | shiftleft(1L, hash(item)))"
-    keys = _band_keys(F.col("items"), *band_layout(float(threshold), recall))
-    signed = materialize(
-        spread(shapes, "shape").select(
-            F.expr(f"struct(shape, size(items) AS size, {outline} AS outline) AS entry"),
-            keys.alias("keys"),
-        )
-    )
+    bands, width = band_layout(float(threshold), recall)
+    minima = [f"min(xxhash64({seed}, item))" for seed in range(bands * width)]
+    keys = ", ".join(f"xxhash64({', '.join(minima[band::bands])})" for band in range(bands))
+    entry = "struct(shape, count(*) AS size, bit_or(shiftleft(1L, hash(item))) AS outline) AS entry"
+    items = spread(rows, "id").withColumnRenamed("id", "shape").groupBy("shape")
+    signatures = items.agg(F.expr(entry), F.expr(f"array({keys}) AS keys"))
+    signed = materialize(signatures.join(shapes, "shape", "left_semi"))
     buckets = spread(signed, "entry").select("entry", F.explode("keys").alias("bucket"))
     # Most buckets hold one shape, and counting them costs far less than collecting them.
     shared = materialize(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
@@ -105,45 +95,14 @@ def _candidates(shapes: DataFrame, threshold: Fraction, recall: float) -> DataFr
     differing, allowed = F.expr("bit_count(a.outline ^ b.outline)"), F.expr("a.size + b.size")
     pairs = item_pairs(entries, ["bucket"], "entry")
     possible = pairs.where(differing * slack.denominator <= allowed * slack.numerator)
-    return possible.selectExpr("a.shape AS a", "b.shape AS b").distinct()
+    ends = "a.shape AS a", "b.shape AS b", "a.size + b.size AS sizes"
+    return possible.selectExpr(*ends).distinct()
 
 
-def _verified(pairs: DataFrame, shapes: DataFrame, threshold: Fraction) -> DataFrame:
-    pairs = materialize(pairs)
-    for side in ("a", "b"):
-        items = shapes.selectExpr(f"shape AS {side}", f"items AS items_{side}")
-        pairs = lookup_join(pairs, items, side)
-    sizes = "size(items_a) AS size_a", "size(items_b) AS size_b"
-    shared = "bigint(size(array_intersect(items_a, items_b))) AS shared"
-    return _reaching(pairs.selectExpr("a", "b", *sizes, shared), threshold)
-
-
-def _reaching(pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    shared, either = F.col("shared"), F.expr("size_a + size_b - shared")
-    close = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
+def _verified(pairs: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
+    of_first = lookup_join(rows.selectExpr("id AS a", "item"), pairs, "a")
+    of_both = of_first.join(rows.selectExpr("id AS b", "item"), ["b", "item"], "left_semi")
+    counted = of_both.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+    shared, either = F.col("shared"), F.expr("sizes - shared")
+    close = counted.where(shared * threshold.denominator >= either * threshold.numerator)
     return close.select("a", "b", shared, (shared / either).alias("similarity"))
-
-
-def _band_keys(items: Column, bands: int, width: int) -> Column:
-    """One key per band: the sum of `width` independent minimum hashes of the set."""
-    random = np.random.default_rng(_HASH_SEED)
-    seeds = random.integers(1 << 64, size=(bands, width), dtype=np.uint64)
-
-    def scramble(values: np.ndarray) -> np.ndarray:
-        # The finalizer of the SplitMix64 generator.
-        values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-        return values ^ (values >> 31)
-
-    @F.arrow_udf("array<long>")
-    def band_keys(sets: pa.Array) -> pa.Array:
-        distinct, places = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-        offsets = sets.offsets.to_numpy()
-        keys = np.zeros((len(sets), bands), dtype=np.uint64)
-        for (band, _), seed in np.ndenumerate(seeds):
-            hashes = scramble(distinct.view(np.uint64) + seed)[places]
-            keys[:, band] += np.minimum.reduceat(hashes, offsets[:-1] - offsets[0])
-        starts = np.arange(0, keys.size + 1, bands, dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, keys.view(np.int64).ravel())
-
-    return band_keys(items)

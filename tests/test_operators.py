@@ -19,7 +19,7 @@ from rentlens.operators.ordered import medians, ordered
 from rentlens.operators.partitions import salt
 from rentlens.operators.range_tree import RangeTree
 from rentlens.operators.sessions import time_cells, with_session_start
-from rentlens.operators.similarity import band_layout, similar_groups, similar_sets
+from rentlens.operators.similarity import band_layout, similar_groups
 from rentlens.operators.skyline import skyline
 from rentlens.operators.top import top_per_group
 from rentlens.workspace import materialize
@@ -220,14 +220,15 @@ def test_similar_sets_are_exact_and_nearly_complete(large):
         for (a, first), (b, second) in combinations(enumerate(sets), 2)
         if 5 * len(first & second) >= 4 * len(first | second)
     }
-    rows = frame(large, "id bigint, items array<bigint>", enumerate(map(sorted, sets)))
-    found = rows_of(similar_sets(rows, Fraction(4, 5)))
+    rows = [(number, item) for number, items in enumerate(sets) for item in items]
+    found = rows_of(similar_groups(frame(large, "id bigint, item bigint", rows), Fraction(4, 5)))
     assert len(found) == len(set(found)) >= 0.95 * len(qualifying)
     assert {pair for pair in qualifying if pair[3] == 1} <= set(found) <= qualifying
 
 
-def test_groups_too_large_for_a_row_are_compared_exactly(large):
-    groups = [range(20), range(20), range(21), range(25), range(26), range(500), range(3), range(3)]
+def test_small_and_very_large_sets_take_the_same_path(large):
+    groups = [range(20), range(20), range(21), range(25), range(26), range(50_000)]
+    groups += [range(3)] * 2
     rows = [(number, item) for number, items in enumerate(groups) for item in items]
     expected = [
         (a, b, len(first), len(first) / len(second))
@@ -235,7 +236,7 @@ def test_groups_too_large_for_a_row_are_compared_exactly(large):
         if 5 * len(first) >= 4 * len(second)
     ]
     listed = frame(large, "id bigint, item bigint", rows)
-    assert_same_rows(similar_groups(listed, Fraction(4, 5), 8, items_per_row=20), expected)
+    assert_same_rows(similar_groups(listed, Fraction(4, 5), 8), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 0.95])
