@@ -15,7 +15,7 @@ from rentlens.parallel import side_by_side
 from rentlens.plans.amenity import amenity_counts, amenity_scores
 from rentlens.plans.details import with_prices
 from rentlens.plans.expense import expense_scores, expense_totals
-from rentlens.plans.review import Splitter, review_scores, review_sentences
+from rentlens.plans.review import Splitter, score_reviews
 from rentlens.plans.school import school_links, school_scores
 from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import Scorer, lexicon_scorer
@@ -41,9 +41,8 @@ def all_scores(
     links, schools = tables["property_school"], tables["school"]
 
     def reviewed() -> DataFrame:
-        # The final join applies the scope anyway, so texts are not shuffled just to drop a few.
-        split = review_sentences(tables["review"], scope if scope.narrowed else None, splitter)
-        return materialize(review_scores(split, scorer or lexicon_scorer(tables["sentiment_word"])))
+        grader = scorer or lexicon_scorer(tables["sentiment_word"])
+        return materialize(score_reviews(tables["review"], scope, grader, splitter))
 
     parts = side_by_side(
         sources.spark,

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from rentlens.functions import text
 from rentlens.operators.partitions import spread
 from rentlens.plans.scope import Scope
-from rentlens.plans.sentiment import Scorer, apply_scorer
+from rentlens.plans.sentiment import InlineLexicon, Scorer, apply_scorer
 
 Splitter = Callable[[Column], Column]
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 LOW_RATINGS = (1, 2)
+SUMS = ("sentences", "sentiment", "rated", "stars")
 
 
 def usable_rating() -> Column:
@@ -26,7 +27,7 @@ def review_sentences(
 ) -> DataFrame:
     """One row per sentence: `review_id`, `position` from 1, `property`, `rating` and `sentence`.
 
-    A scope is applied before the split, because reading text costs more than moving it.
+    A scope is applied before the split.
     """
     reviews = spread(reviews.select("id", "property", "rating", "content"), "id")
     if scope:
@@ -37,19 +38,48 @@ def review_sentences(
     )
 
 
+def score_reviews(
+    reviews: DataFrame, scope: Scope, scorer: Scorer, splitter: Splitter = text.sentences
+) -> DataFrame:
+    """The `review_scores` of the scope, from the columns `property`, `content` and `rating`."""
+    return scores_of_sums(review_sums(reviews, scope, scorer, splitter))
+
+
+def review_sums(
+    reviews: DataFrame, scope: Scope, scorer: Scorer, splitter: Splitter = text.sentences
+) -> DataFrame:
+    """The `SUMS` over the sentences of each property in scope; those of several loads add up.
+
+    With a word list, no text is shuffled: it is graded at the scan, and a large scope is joined to
+    the sums. Only a costlier scorer is worth moving the texts to spare it those out of scope.
+    """
+    texts = spread(reviews.select("property", "rating", "content"), "property", "content")
+
+    def sums(rows: DataFrame) -> DataFrame:
+        sentence = F.explode(splitter(F.col("content"))).alias("sentence")
+        return _sums(rows.select("property", "rating", sentence), scorer)
+
+    if isinstance(scorer, InlineLexicon):
+        return scope.summarised(texts, sums).select("property", *SUMS)
+    return sums(scope.keep_rows(texts))
+
+
 def review_scores(sentences: DataFrame, scorer: Scorer) -> DataFrame:
     """Per property: `sentences`, `avg_sentiment`, `avg_rating` and their sum, `review_score`.
 
     Both means run over sentences, so the rating of a long review weighs more than that of a
-    short one. A property without any rating has no score. The sentences may be a stream.
+    short one. A property without any rating has no score.
     """
-    means = (
-        apply_scorer(sentences, scorer)
-        .groupBy("property")
-        .agg(
-            F.count("*").alias("sentences"),
-            F.avg("sentiment").alias("avg_sentiment"),
-            F.avg("rating").alias("avg_rating"),
-        )
-    )
-    return means.selectExpr("*", "avg_sentiment + avg_rating AS review_score")
+    return scores_of_sums(_sums(sentences, scorer))
+
+
+def scores_of_sums(sums: DataFrame) -> DataFrame:
+    """Turn `review_sums` into `review_scores`."""
+    means = "sentiment / sentences AS avg_sentiment", "try_divide(stars, rated) AS avg_rating"
+    halves = sums.selectExpr("property", "sentences", *means)
+    return halves.selectExpr("*", "avg_sentiment + avg_rating AS review_score")
+
+
+def _sums(sentences: DataFrame, scorer: Scorer) -> DataFrame:
+    totals = F.count("*"), F.sum("sentiment"), F.count("rating"), F.sum("rating")
+    return apply_scorer(sentences, scorer).groupBy("property").agg(*totals).toDF("property", *SUMS)

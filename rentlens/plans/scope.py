@@ -71,6 +71,12 @@ class Scope:
             return self.keep_rows(rows).groupBy("property", key, *self.market).agg(*aggregates)
         return self.keep(rows.groupBy("property", key).agg(*aggregates))
 
+    def summarised(self, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like `grouped`, for any function that reduces rows to one per property."""
+        if self._filters_in_place:
+            return summarise(self.keep_rows(rows))
+        return self.keep(summarise(rows))
+
     def keep(self, aggregated: DataFrame) -> DataFrame:
         """Restrict rows that are already aggregated by property, and add the market columns."""
         if self.applied:

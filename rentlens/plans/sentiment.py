@@ -6,6 +6,7 @@ that are backed by a model.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +21,27 @@ MOST_NEGATIVE, NEUTRAL, MOST_POSITIVE = 0, 2, 4
 MAX_INLINE_WORDS = 20_000
 
 
+@dataclass(frozen=True)
+class InlineLexicon:
+    """A scorer so cheap that grading a text where it is read costs less than moving it."""
+
+    polarities: Mapping[str, int]
+
+    def __call__(self, sentences: DataFrame) -> DataFrame:
+        return _grade_inline(sentences, self.polarities)
+
+
 def lexicon_scorer(lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS) -> Scorer:
     """Score a sentence as neutral plus the `polarity` of each `word` in it, kept within the scale.
 
     A word list of up to `max_inline_words` becomes hash sets inside the expression, so grading
-    needs no shuffle and works on streams too. A longer one is joined.
+    needs no shuffle. A longer one is joined.
     """
     polar = lexicon.where(F.col("word").rlike(r"\A[a-z]+\z")).where("polarity != 0")
     polarities = dict(polar.select("word", "polarity").take(max_inline_words + 1))
     if len(polarities) > max_inline_words:
         return lambda sentences: _grade_by_join(sentences, polar)
-    return lambda sentences: _grade_inline(sentences, polarities)
+    return InlineLexicon(polarities)
 
 
 def apply_scorer(sentences: DataFrame, scorer: Scorer) -> DataFrame:

@@ -114,8 +114,7 @@ def review_sentences(spark: SparkSession, data_dir: str, zips: Zips = HOME_ZIPS)
 def review_averages(spark: SparkSession, data_dir: str, zips: Zips = HOME_ZIPS) -> DataFrame:
     """Show the two halves of each review score."""
     tables, scope = _inputs(spark, data_dir, zips)
-    sentences = review.review_sentences(tables["review"], scope)
-    scores = review.review_scores(sentences, lexicon_scorer(tables["sentiment_word"]))
+    scores = review.score_reviews(tables["review"], scope, lexicon_scorer(tables["sentiment_word"]))
     return scores.select("property", "avg_sentiment", "avg_rating")
 
 
