@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions.utc import in_periods, period_number
-from rentlens.operators.joins import lookup_join
-from rentlens.sinks.tables import Table
+from rentlens.operators.joins import lookup_join, semi_join, sieve
+from rentlens.operators.ordered import ordered
+from rentlens.sinks.tables import KeyedTable, Table
 from rentlens.workspace import materialize
 
 # Events need no merging, so they are compacted only to keep the number of files down.
@@ -31,28 +32,7 @@ class PropertyEvents:
     def of_touched_properties(self, load: str) -> DataFrame:
         """The whole history of each property that has an event in the load."""
         touched = materialize(self._table.read_load(load).select("property").distinct())
-        return _marked(lookup_join(self._table.read(), touched, "property", "left_semi"), load)
-
-    def with_neighbours(self, load: str, order: Sequence[str]) -> DataFrame:
-        """Per property of the load: its events in the load's span, and the nearest on either side.
-
-        `order` starts with the time and identifies an event. The rest of a property's history is
-        aggregated away before the shuffle, however long it is.
-        """
-        time = F.col(order[0])
-        bounds = F.min(time).alias("_from"), F.max(time).alias("_to")
-        spans = materialize(self._table.read_load(load).groupBy("property").agg(*bounds))
-        stored = self._table.read()
-        rest = stored.drop("property", "_load", *order).columns
-        event = F.struct(*order, *rest, (F.col("_load") == load).alias("is_new"))
-        in_span = time.between(F.col("_from"), F.col("_to"))
-        own_group = (F.when(in_span, F.col(name)) for name in order)
-        return (
-            lookup_join(stored, spans, "property")
-            .groupBy("property", (time < F.col("_from")).alias("_earlier"), *own_group)
-            .agg(F.when(F.col("_earlier"), F.max(event)).otherwise(F.min(event)).alias("_event"))
-            .select("property", "_event.*")
-        )
+        return _marked(semi_join(self._table.read(), touched), load)
 
     def around(self, load: str, time: str, reach: timedelta) -> DataFrame:
         """At least the events within `reach` of an event of the same property in the load.
@@ -70,6 +50,64 @@ class PropertyEvents:
         return _marked(near.drop("_cell"), load)
 
 
+class EventChain:
+    """Each property's events in order, every one stored with a link to the one before it.
+
+    An event that comes in order needs only its property's latest. A late one finds both of its
+    neighbours in the link that spans it, which lies after it in time. Files older than the oldest
+    late event are therefore skipped, and a load without late events reads no history at all.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, order: Sequence[str]):
+        """`order` starts with the time and identifies an event."""
+        self._order = order
+        self._links = Table(spark, f"{folder}/links", compact_after=EVENT_LOADS_PER_COMPACTION)
+        self._newest = F.max("event").alias("event")
+        self._latest = KeyedTable(spark, f"{folder}/latest", ["property"], [self._newest])
+
+    def add(self, events: DataFrame, load: str) -> DataFrame:
+        """Store a load, unless it is already in, and return the links that it has made.
+
+        A link has the structs `event` and `previous`, and says whether the event `is_new`.
+        """
+        if not self._links.holds(load):
+            self._links.append(self._link(events), load)
+        links = self._links.read_load(load)
+        self._latest.upsert(links.groupBy("property").agg(self._newest), load)
+        return links
+
+    def _micros(self, event: str) -> Column:
+        return F.unix_micros(f"{event}.{self._order[0]}")
+
+    def _link(self, events: DataFrame) -> DataFrame:
+        event = F.struct(*self._order, *events.drop("property", *self._order).columns)
+        rows = materialize(events.select("property", event.alias("event")))
+        marked = rows.withColumn("is_new", F.lit(True))
+        if self._latest.exists():
+            marked = marked.unionByName(self._neighbours(rows).withColumn("is_new", F.lit(False)))
+        distinct = marked.groupBy("property", "event").agg(F.min("is_new").alias("is_new"))
+        chain = ordered(distinct, ["property"], ["event"])
+        linked = chain.with_previous(F.struct("event", "is_new"), "before").rows
+        added = F.col("before.event").alias("previous"), self._micros("event").alias("micros")
+        return linked.where("is_new OR before.is_new").select(*distinct.columns, *added)
+
+    def _neighbours(self, arrived: DataFrame) -> DataFrame:
+        """Per property: its stored events in the load's span, and the nearest on either side."""
+        span = F.min("event").alias("since"), F.max("event").alias("until")
+        spans = materialize(arrived.groupBy("property").agg(*span))
+        known = materialize(self._latest.look_up(spans).join(spans, "property"))
+        latest, late = known.select("property", "event"), known.where("since <= event")
+        oldest = late.agg(F.min(self._micros("since"))).first()[0]
+        if oldest is None:
+            return latest
+        recent = sieve(self._links.read().where(F.col("micros") >= oldest), late, ["property"])
+        spanning = lookup_join(recent, late.drop("event"), "property").where(
+            "event >= since AND (previous IS NULL OR previous <= until)"
+        )
+        ends = "explode(array_compact(array(previous, event))) AS event"
+        return latest.unionByName(spanning.selectExpr("property", ends))
+
+
 def _marked(stored: DataFrame, load: str) -> DataFrame:
     event = stored.drop("_load").columns
     return stored.groupBy(*event).agg(F.min(F.col("_load") == load).alias("is_new"))

@@ -34,12 +34,16 @@ class PropertyIndex:
 
     def merge(self, records: DataFrame, load: str) -> None:
         """Upsert one load of `topic_log` rows, and copy the unusable ones to the dead letters."""
-        records = conform(records, "topic_log")
-        side_by_side(
-            self._spark,
-            lambda: self._dead_letters.append(dead_letters(decode_log(records)), load),
-            lambda: self._documents.upsert(newest_fields(records, ALL_TOPICS), load),
-        )
+        # Both writes share one read of the source.
+        records = conform(records, "topic_log").persist()
+        try:
+            side_by_side(
+                self._spark,
+                lambda: self._dead_letters.append(dead_letters(decode_log(records)), load),
+                lambda: self._documents.upsert(newest_fields(records, ALL_TOPICS), load),
+            )
+        finally:
+            records.unpersist()
 
     def compact(self) -> None:
         """Store the merged documents, to make reading cheap after a series of loads."""

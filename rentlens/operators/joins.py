@@ -100,6 +100,13 @@ def lookup_join(
     return LookupJoin(facts, table, on).to(table, how)
 
 
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The few `rows` that match stored, distinct `keys`; hardly any others are shuffled."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return lookup_join(sieve(rows, keys, keys.columns), keys, keys.columns, "left_semi")
+
+
 def sieve(
     rows: DataFrame, wanted: DataFrame, on: Sequence[str], words: int = SIEVE_WORDS
 ) -> DataFrame:

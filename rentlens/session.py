@@ -11,10 +11,12 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Applied only where neither the cluster nor the caller has chosen a value.
+# Both are applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,3 +33,10 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def keep_state_off_heap(spark: SparkSession) -> None:
+    """Have streams keep their state in RocksDB; without a watermark it would outgrow the heap."""
+    for key, value in STATE_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlens.files import Folder
+from rentlens.operators.joins import semi_join
 
 _COMMIT = "commit"
 _MARKER = "_COMMITTED"
@@ -167,9 +168,15 @@ class KeyedTable(Table):
         """The current row of each key."""
         return self._merged(self._live_commits()).drop("deleted")
 
-    def _merged(self, commits: list[_Commit]) -> DataFrame:
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some stored, distinct `keys`; only their versions are merged."""
+        return self._merged(self._live_commits(), keys.select(*self._keys)).drop("deleted")
+
+    def _merged(self, commits: list[_Commit], keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(commits)
         columns = [name for name in rows.columns if name != _COMMIT]
+        if keys is not None:
+            rows = semi_join(rows, keys)
         if len(commits) > 1:
             number = F.substring_index(_COMMIT, "-", 1).cast("long")
             values = (name for name in columns if name not in self._keys)

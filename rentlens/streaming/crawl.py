@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.functions.ranges import known_rent
 from rentlens.jobs.crawl_tables import PropertyTable
-from rentlens.jobs.events import PropertyEvents
-from rentlens.operators.ordered import ordered
+from rentlens.jobs.events import EventChain
 from rentlens.parallel import side_by_side
 from rentlens.plans.crawl import VISIT_ORDER
 from rentlens.plans.details import detail_rejects, visit_records
@@ -79,7 +78,7 @@ class PriceDropStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, percent: int = 5):
         super().__init__(spark, folder)
         self._percent = percent
-        self._rents = PropertyEvents(spark, f"{folder}/rents")
+        self._rents = EventChain(spark, f"{folder}/rents", VISIT_ORDER)
         self._alerts = KeyedTable(spark, f"{folder}/alerts", ["crawl_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -89,12 +88,9 @@ class PriceDropStream(StreamJob):
 
     def process(self, batch: DataFrame, load: str) -> None:
         """Raise alerts for new visits, and revise those whose predecessor is now another."""
-        self._rents.add(batch, load)
-        in_time = ordered(self._rents.with_neighbours(load, VISIT_ORDER), ["property"], VISIT_ORDER)
-        compared = in_time.with_previous(F.struct("rent", "is_new"), "previous").rows
+        compared = self._rents.add(batch, load).select("property", "event.*", "previous", "is_new")
         dropped = F.col("rent") * 100 <= F.col("previous.rent") * (100 - self._percent)
-        revised = F.when(F.col("is_new"), dropped).otherwise(F.col("previous.is_new"))
-        marked = compared.where(revised).withColumn("deleted", ~dropped)
+        marked = compared.where(dropped | ~F.col("is_new")).withColumn("deleted", ~dropped)
         alerts = marked.selectExpr(*batch.columns, "previous.rent AS previous_rent", "deleted")
         self._alerts.upsert(alerts, load)
 

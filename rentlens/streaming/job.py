@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rentlens.session import keep_state_off_heap
 from rentlens.sinks.tables import Table
 from rentlens.workspace import short_lived_scratch
 
@@ -18,7 +19,6 @@ class StreamJob(ABC):
     """
 
     input_table: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -38,8 +38,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``30 seconds``, or else until caught up."""
+        keep_state_off_heap(stream.sparkSession)
         writer = _resumable(self.prepare(stream), self.folder, every)
-        return writer.outputMode(self.output_mode).foreachBatch(self._on_batch).start()
+        return writer.foreachBatch(self._on_batch).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""

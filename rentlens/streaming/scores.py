@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.functions.text import sentences
+from rentlens.plans import review
 from rentlens.plans.amenity import amenity_counts, amenity_scores
-from rentlens.plans.review import LOW_RATINGS, review_scores, review_sentences, usable_rating
+from rentlens.plans.review import LOW_RATINGS, usable_rating
 from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import Scorer
 from rentlens.plans.topics import score_records
 from rentlens.sinks.journal import Journal
 from rentlens.sinks.tables import KeyedTable
 from rentlens.sinks.topics import TopicSink
-from rentlens.streaming.job import StreamJob, store_stateful_batch
+from rentlens.streaming.job import StreamJob
 
 
 class AmenityScoreStream(StreamJob):
@@ -40,36 +42,38 @@ class AmenityScoreStream(StreamJob):
 class ReviewScoreStream(StreamJob):
     """Review scores, published again for each property that gets a new review.
 
-    Spark's state holds a few sums per property, so no review is graded twice. The scorer must
-    work row by row.
+    A batch is graded on its own and added to a few sums per property, so no review is graded
+    twice, and any scorer that serves the batch job serves here.
     """
 
     input_table = "review"
-    output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, scope: Scope, scorer: Scorer, sink: TopicSink
+        self,
+        spark: SparkSession,
+        folder: str,
+        scope: Scope,
+        scorer: Scorer,
+        sink: TopicSink,
+        splitter: review.Splitter = sentences,
     ):
         super().__init__(spark, folder)
         self._scope = scope
         self._scorer = scorer
-        self._scores = KeyedTable(spark, f"{folder}/scores", ["property"])
+        self._splitter = splitter
+        self._sums = KeyedTable(spark, f"{folder}/sums", ["property"], _sums(*review.SUMS))
         self._journal = Journal(spark, f"{folder}/journal", sink)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The running score of at least the properties in scope."""
-        reviews = self._scope.thin_out(stream.where(F.isnotnull("property")))
-        return review_scores(review_sentences(reviews), self._scorer)
-
     def process(self, batch: DataFrame, load: str) -> None:
-        """Store and publish the in-scope scores that the batch has changed."""
-        changed = store_stateful_batch(self._scores, batch, load)
-        records = score_records(self._scope.keep(changed), "reviewscore", "review_score")
-        self._journal.deliver(load, records)
+        """Add a batch to the sums, and publish the scores that it has changed."""
+        grades = review.review_sums(batch, self._scope, self._scorer, self._splitter)
+        self._sums.upsert(grades, load)
+        changed = review.scores_of_sums(self._sums.look_up(self._sums.read_load(load)))
+        self._journal.deliver(load, score_records(changed, "reviewscore", "review_score"))
 
     def read(self) -> DataFrame:
         """Each in-scope property's `sentences` and `review_score`."""
-        return self._scope.keep(self._scores.read()).select("property", "sentences", "review_score")
+        return review.scores_of_sums(self._sums.read()).drop("avg_sentiment", "avg_rating")
 
 
 class ReviewActivityStream(StreamJob):

@@ -1,15 +1,16 @@
 """Jobs that follow the records on the topics."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentlens.functions.utc import in_periods, micros, period_number
+from rentlens.functions.utc import micros, period_number
 from rentlens.functions.wire import bits_to_double, bytes_to_long
 from rentlens.jobs.events import EVENT_LOADS_PER_COMPACTION, PropertyEvents
 from rentlens.jobs.topic_tables import PropertyIndex
-from rentlens.operators.joins import lookup_join
+from rentlens.operators.joins import lookup_join, semi_join
 from rentlens.operators.ordered import ordered
 from rentlens.operators.sessions import time_cells, with_session_start
 from rentlens.plans.topic_log import keyed_records
@@ -18,6 +19,9 @@ from rentlens.sinks.tables import KeyedTable, Table
 from rentlens.streaming.job import StreamJob
 from rentlens.workspace import materialize
 
+_RUN = ["topic", "started_at"]
+_COUNTS = ("records", "properties", "keyless")
+
 
 class PropertyIndexStream(StreamJob):
     """Keeps a `PropertyIndex` current."""
@@ -88,7 +92,8 @@ class PublishRunStream(StreamJob):
     """Reports the publishing runs of each topic: bursts of records between longer silences.
 
     A whole topic is one key, far too large for a session window. Runs are therefore found on a
-    small table of time cells, and only the runs that a batch touches are counted again.
+    small table of time cells. A batch adds to a run's counts only the offsets and keys that the
+    run has not seen. A run is counted afresh only when a late record has made it out of several.
     """
 
     input_table = "topic_log"
@@ -103,13 +108,19 @@ class PublishRunStream(StreamJob):
         self._runs = KeyedTable(spark, f"{folder}/runs", ["topic", "cell"])
 
     def process(self, batch: DataFrame, load: str) -> None:
-        """Count the touched runs again, and withdraw those that have become part of another."""
-        self._records.append(batch.drop("payload"), load)
-        arrived = self._records.read_load(load)
+        """Update the touched runs, and withdraw those that have become part of another."""
+        if self._runs.holds(load):
+            return
+        cell = period_number(F.col("sent_at"), self._gap).alias("cell")
+        stored = batch.drop("payload").select("*", cell, F.lit(load).alias("load"))
+        self._records.append(stored, load)
+        arrived = self._records.read_load(load).drop("cell")
         self._cells.upsert(time_cells(arrived, ["topic"], "sent_at", self._gap), load)
         cells = materialize(self._cells_of_touched_runs(load))
-        openers = cells.where("opens").join(self._count_runs(cells), ["topic", "started_at"])
-        runs = openers.unionByName(cells.where("NOT opens"), allowMissingColumns=True)
+        openers = cells.where("opens").select("topic", "cell", "started_at", "ended_at", "opens")
+        runs = openers.join(self._count_runs(cells, load), _RUN).unionByName(
+            cells.where("NOT opens").select("topic", "cell", "opens"), allowMissingColumns=True
+        )
         self._runs.upsert(runs.selectExpr("* EXCEPT (opens)", "NOT opens AS deleted"), load)
 
     def read(self) -> DataFrame:
@@ -125,30 +136,42 @@ class PublishRunStream(StreamJob):
         )
 
     def _cells_of_touched_runs(self, load: str) -> DataFrame:
+        """A cell that has opened a run so far carries the `_COUNTS` of that run."""
         touched = self._cells.read_load(load).selectExpr("topic", "cell", "true AS touched")
         cells = self._cells.read().join(touched, ["topic", "cell"], "left")
-        in_runs = with_session_start(cells, ["topic"], self._gap)
-        run = Window.partitionBy("topic", "started_at")
-        return (
-            in_runs.withColumn("touched", F.max("touched").over(run))
-            .where("touched")
-            .selectExpr("topic", "cell", "started_at", "first_at = started_at AS opens")
-        )
-
-    def _count_runs(self, cells: DataFrame) -> DataFrame:
+        if self._runs.exists():
+            counted = self._runs.read().select("topic", "cell", *_COUNTS)
+            cells = cells.join(counted, ["topic", "cell"], "left")
+        else:
+            cells = cells.withColumns(dict.fromkeys(_COUNTS, F.lit(None).cast("long")))
+        run = Window.partitionBy(*_RUN)
+        of_run = {
+            "touched": F.max("touched").over(run),
+            "ended_at": F.max("last_at").over(run),
+            "afresh": F.count("records").over(run) != 1,
+            "opens": F.expr("first_at = started_at"),
+        }
+        return with_session_start(cells, ["topic"], self._gap).withColumns(of_run).where("touched")
+
+    def _count_runs(self, cells: DataFrame, load: str) -> DataFrame:
         # The span of the touched runs lets the scan skip the files of other batches.
         first, last = cells.agg(F.min("cell"), F.max("cell")).fillna(0).first()
-        recent = self._records.read().where(in_periods(F.col("sent_at"), self._gap, first, last))
-        placed = recent.withColumn("cell", period_number(F.col("sent_at"), self._gap))
-        return (
-            lookup_join(placed, cells, ["topic", "cell"])
-            .select("topic", "started_at", "property", "log_offset", "sent_at")
-            .distinct()
-            .groupBy("topic", "started_at")
-            .agg(
-                F.max("sent_at").alias("ended_at"),
-                F.count("*").alias("records"),
-                F.count_distinct("property").alias("properties"),
-                F.count_if(F.isnull("property")).alias("keyless"),
-            )
+        recent = self._records.read().where(F.col("cell").between(first, last))
+        runs = cells.select("topic", "cell", "started_at", "afresh")
+        placed = lookup_join(recent, runs, ["topic", "cell"])
+        counts = F.col("afresh") | (F.col("load") == load)
+
+        def unseen(column: str) -> DataFrame:
+            arrived = materialize(self._records.read_load(load).select("topic", column).distinct())
+            seen = semi_join(placed.where(~counts), arrived)
+            values = placed.where(counts).unionByName(seen).where(F.isnotnull(column))
+            flags = F.min(counts).alias("unseen"), F.max(F.isnull("property")).alias("no_key")
+            return values.groupBy(*_RUN, column).agg(*flags).where("unseen")
+
+        parts = (
+            cells.where("NOT afresh").select(*_RUN, *_COUNTS),
+            unseen("log_offset").selectExpr(*_RUN, "1", "0", "int(no_key)"),
+            unseen("property").selectExpr(*_RUN, "0", "1", "0"),
         )
+        totals = (F.sum(count).alias(count) for count in _COUNTS)
+        return reduce(DataFrame.union, parts).groupBy(*_RUN).agg(*totals)

@@ -1,7 +1,9 @@
 """Tables that are fed load by load end up the same however the loads are cut or repeated."""
 
+from pyspark.sql import functions as F
+
 from rentlens.jobs.crawl_tables import PriceHistory, PropertyTable
-from rentlens.jobs.events import PropertyEvents
+from rentlens.jobs.events import EventChain
 from rentlens.jobs.score_tables import ExpenseScoreTable, write_area_scores
 from rentlens.jobs.topic_tables import PropertyIndex, write_compacted_log
 from rentlens.queries import HOME_ZIPS
@@ -37,12 +39,31 @@ def test_late_visits_correct_the_price_history(spark, odd_folder, tmp_path):
     assert_matches_sql(PriceHistory(spark, tmp_path).read(), odd_folder, "price_history")
 
 
-def test_a_late_event_brings_back_only_its_neighbours(spark, tmp_path):
-    events, columns = PropertyEvents(spark, tmp_path), "property bigint, day int"
-    events.add(frame(spark, columns, [(2, 15), *((1, day) for day in range(0, 900, 10))]), "old")
-    events.add(frame(spark, columns, [(1, 15), (1, 15), (1, 20), (1, 25)]), "late")
-    expected = [(1, 10, False), (1, 15, True), (1, 20, False), (1, 25, True), (1, 30, False)]
-    assert_same_rows(events.with_neighbours("late", ["day"]), expected)
+def test_late_events_relink_only_their_neighbours(spark, tmp_path):
+    def add(load, days):
+        events = frame(spark, "property bigint, day int", [(1, day) for day in days])
+        dated = events.withColumn("seen_at", F.timestamp_seconds(F.col("day") * 86_400))
+        links = EventChain(spark, tmp_path, ["seen_at"]).add(dated, load)
+        return links.selectExpr("previous.day AS before", "event.day", "is_new")
+
+    add("old", range(0, 900, 10))
+    expected = [(10, 15, True), (15, 20, False), (20, 25, True), (25, 30, False)]
+    assert_same_rows(add("late", [15, 15, 20, 25]), expected)
+    assert_same_rows(add("later", [27]), [(25, 27, True), (27, 30, False)])
+    assert_same_rows(add("in_order", [950]), [(890, 950, True)])
+
+
+def test_the_index_reads_each_load_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    log = frame(spark, "topic_log", ODD_TABLES["topic_log"])
+    PropertyIndex(spark, tmp_path).merge(log.mapInArrow(counting, log.schema), "only")
+    assert reads.value == len(ODD_TABLES["topic_log"])
 
 
 def test_the_index_keeps_the_highest_offsets_and_the_dead_letters(spark, odd_folder, tmp_path):

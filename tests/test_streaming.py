@@ -1,14 +1,17 @@
 """The streaming jobs under rows in any order, stops, and batches that are handed over twice."""
 
+from itertools import islice, product
 from pathlib import Path
+from string import ascii_lowercase
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rentlens.functions.text import prose_sentences
 from rentlens.plans.scope import Scope
-from rentlens.plans.sentiment import lexicon_scorer
+from rentlens.plans.sentiment import MAX_INLINE_WORDS, lexicon_scorer
 from rentlens.queries import HOME_ZIPS
 from rentlens.sinks.topics import FolderSink
 from rentlens.sources.streams import file_stream
@@ -17,7 +20,15 @@ from rentlens.streaming.crawl import DetailRecordStream, PriceDropStream, Proper
 from rentlens.streaming.scores import AmenityScoreStream, ReviewActivityStream, ReviewScoreStream
 from rentlens.streaming.topics import PricePairStream, PropertyIndexStream, PublishRunStream
 from tests.odd_tables import ODD_TABLES
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    rows_shuffled,
+    write_tables,
+)
 
 JOBS = {
     "stream_amenity_score": AmenityScoreStream,
@@ -130,3 +141,32 @@ def test_only_the_scores_that_a_batch_changes_are_published(spark, odd_folder, t
     feed(job, [review(4, 1, 1)])
     sent = sink_of(spark, tmp_path).read().select("topic", "property", "num_value")
     assert_same_rows(sent, [("reviewscore", 1, 7.0), ("reviewscore", 1, 5.0)])
+
+
+def test_the_review_stream_takes_a_huge_word_list_and_another_splitter(spark, tmp_path):
+    words = islice(map("".join, product(ascii_lowercase, repeat=4)), MAX_INLINE_WORDS + 1)
+    scorer = lexicon_scorer(frame(spark, "sentiment_word", [(word, 1) for word in words]))
+    scope, sink = Scope.everywhere(spark.range(2)), sink_of(spark, tmp_path)
+    job = ReviewScoreStream(spark, str(tmp_path), scope, scorer, sink, prose_sentences)
+    scores = feed(job, [(1, 1, "Mr. Li is able. So is 3.5 m.", 4, None, None, None)])
+    assert_same_rows(scores, [(1, 2, 2.5 + 4)])
+
+
+@pytest.mark.parametrize("kind", [PriceDropStream, PublishRunStream])
+def test_a_small_batch_in_time_order_does_not_shuffle_the_history(spark, tmp_path, kind):
+    def batch(numbers):
+        visits = [(n, n % 500, at(seconds=n), False, None, None, None, "9-9") for n in numbers]
+        records = [(n, "zip", n % 500, None, at(seconds=n)) for n in numbers]
+        rows = visits if kind is PriceDropStream else records
+        return job.prepare(frame(spark, kind.input_table, rows))
+
+    job = kind(spark, str(tmp_path))
+    assert rows_shuffled(spark, lambda: job.process(batch(range(5000)), "history")) >= 5000
+    assert rows_shuffled(spark, lambda: job.process(batch(range(5000, 5005)), "next")) < 100
+
+
+def test_state_goes_to_rocksdb_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    job = DetailRecordStream(session, str(tmp_path), sink_of(session, tmp_path))
+    feed(job, ODD_TABLES["property_crawl"][:3])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
