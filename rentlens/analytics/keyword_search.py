@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.text import unicode_words
-from rentlens.operators.joins import lookup_join
+from rentlens.operators.joins import lookup_join, sieve
 from rentlens.operators.partitions import spread
 from rentlens.operators.top import top_per_group
 from rentlens.parallel import side_by_side
@@ -17,8 +17,8 @@ K1, B = 1.2, 0.75
 def best_listings(properties: DataFrame, searches: DataFrame, limit: int = 10) -> DataFrame:
     """Per search: the most relevant listings among those that hold all of its keywords.
 
-    Searches with the same terms are answered once. Each meets only the listings that hold its
-    rarest term, and the other terms are checked within the row.
+    Searches with the same terms are answered once. Each meets only the listings that hold its two
+    rarest terms, and any further terms are checked within the row.
     """
     text = F.concat_ws(" ", "name", "address")
     terms = F.sort_array(F.array_distinct(unicode_words(F.col("keywords"))))
@@ -31,7 +31,7 @@ def best_listings(properties: DataFrame, searches: DataFrame, limit: int = 10) -
     asked = asked.where("size(terms) > 0").withColumn("query", F.array_join("terms", " "))
     postings = documents.withColumn("term", F.explode(F.array_distinct("words")))
     queries = materialize(_weighted_queries(asked, postings, documents))
-    matches = lookup_join(postings, queries, "term").where(
+    matches = _candidates(postings, queries).where(
         "forall(weights, wanted -> array_contains(words, wanted.term))"
     )
     scored = _with_relevance(matches, documents).select("query", "property", "relevance")
@@ -40,18 +40,27 @@ def best_listings(properties: DataFrame, searches: DataFrame, limit: int = 10) -
     return answers.select("search_id", "position", "property", "relevance")
 
 
+def _candidates(postings: DataFrame, queries: DataFrame) -> DataFrame:
+    """Listings with the queries whose `term` and `second` they hold; nothing else is shuffled."""
+    leads, key = sieve(postings, queries, ["term"]), ["term", "second"]
+    pairs = leads.withColumn("second", F.explode(F.array_distinct("words")))
+    return lookup_join(sieve(pairs, queries, key), queries, key)
+
+
 def _weighted_queries(asked: DataFrame, postings: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per distinct `query`: the `weights` of its terms, and the rarest of them as `term`."""
+    """Per distinct `query`: the `weights` of its terms, its rarest `term`, and the `second`."""
     wanted = asked.select("query", F.explode("terms").alias("term")).distinct()
     spreads = postings.groupBy("term").agg(F.count("*").alias("df"))
     spreads = materialize(spreads.join(wanted.select("term").distinct(), "term", "left_semi"))
     everything, df = documents.agg(F.count("*")).scalar(), F.coalesce("df", F.lit(0))
     idf = F.ln(1 + (everything - df + 0.5) / (df + 0.5))
     weighted = lookup_join(wanted, spreads, "term", "left").withColumn("idf", idf)
-    # A list holds the terms of one typed search.
+    # A list holds the terms of one typed search. A single term is its own second.
+    rarest_first = F.sort_array(F.collect_list(F.struct("idf", "term")), asc=False).term
     return weighted.groupBy("query").agg(
         F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("weights"),
-        F.max_by("term", "idf").alias("term"),
+        rarest_first[0].alias("term"),
+        F.coalesce(F.get(rarest_first, 1), rarest_first[0]).alias("second"),
     )
 
 

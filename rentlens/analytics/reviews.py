@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.text import ascii_words
+from rentlens.functions.text import sentences as split_sentences
 from rentlens.functions.utc import utc_date
-from rentlens.operators.joins import lookup_join
+from rentlens.operators.joins import lookup_join, sieve
 from rentlens.operators.partitions import spread
 from rentlens.operators.top import top_per_group
 from rentlens.plans.review import review_sentences, usable_rating
@@ -83,18 +84,27 @@ def sampled_sentiment(reviews: DataFrame, scorer: Scorer, sample_size: int = 200
     """Estimate each property's mean sentiment from a sample, for scorers that are costly to run.
 
     The sample is the sentences with the lowest hash of review and position. That is a draw
-    without replacement which does not depend on row order, and only these sentences are graded.
+    without replacement which does not depend on row order. It is made on the positions alone, and
+    only the drawn sentences are fetched and graded.
     """
-    sentences = review_sentences(reviews.where(F.isnotnull("property")))
-    place = ["review_id", "index"]
-    placed = sentences.withColumnRenamed("position", "index").withColumn("lot", F.xxhash64(*place))
-    sample = top_per_group(placed, ["property"], ["lot", *place], sample_size)
+    texts = spread(reviews.select("id", "property", "content").dropna(), "id")
+    split = split_sentences(F.col("content"))
+    counts = materialize(texts.select("id", "property", F.size(split).alias("count")))
+    counts = counts.where("count > 0")
+    places = counts.selectExpr("id", "property", "explode(sequence(0, count - 1)) AS index")
+    by_lot = [F.xxhash64("id", "index"), "id", "index"]
+    drawn = top_per_group(places, ["property"], by_lot, sample_size).groupBy("id")
+    # A list holds at most `sample_size` positions.
+    chosen = materialize(drawn.agg(F.collect_list("index").alias("indexes")))
+    fetched = sieve(texts, chosen, ["id"]).join(chosen, "id").withColumn("pieces", split)
+    picked = fetched.select("property", "pieces", F.explode("indexes").alias("index"))
+    sample = picked.selectExpr("property", "pieces[index] AS sentence")
     estimates = (
         apply_scorer(sample, scorer)
         .groupBy("property")
         .agg(F.count("*").alias("sampled"), F.avg("sentiment").alias("avg_sentiment"))
     )
-    sizes = sentences.groupBy("property").agg(F.count("*").alias("sentences"))
+    sizes = counts.groupBy("property").agg(F.sum("count").alias("sentences"))
     return sizes.join(estimates, "property")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.components import connected_components, edges_of_shared_keys
+from rentlens.operators.components import connected_components
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.ordered import medians
 from rentlens.plans.expense import known_rents
@@ -43,22 +43,21 @@ def zones(links: DataFrame, schools: DataFrame, scope: Scope) -> DataFrame:
     takes the zone of any one of them.
     """
     linked = materialize(school_links(links, schools, scope).select("property", "school", "rating"))
-    components = connected_components(edges_of_shared_keys(linked, "school", ["property"]))
-    zoned_schools = materialize(
-        linked.select("school", "rating")
-        .distinct()
-        .join(components.toDF("school", "component"), "school", "left")
-        .withColumn("component", F.coalesce("component", "school"))
-    )
-    homes = linked.groupBy("property").agg(F.min("school").alias("school"))
-    zoned = materialize(lookup_join(homes, zoned_schools.drop("rating"), "school"))
-    of_schools = zoned_schools.groupBy("component").agg(
-        F.min("school").alias("zone"),
+    homes = materialize(linked.groupBy("property").agg(F.min("school").alias("home")))
+    ties = lookup_join(linked, homes, "property").selectExpr("school AS a", "home AS b")
+    zone_of = connected_components(ties).toDF("school", "zone")
+
+    def zoned(rows: DataFrame) -> DataFrame:
+        found = lookup_join(rows, zone_of, "school", "left")
+        return found.withColumn("zone", F.coalesce("zone", "school"))
+
+    housed = homes.toDF("property", "school")
+    rated = linked.select("school", "rating").distinct()
+    per_zone = zoned(rated.join(housed.groupBy("school").count(), "school", "left")).groupBy("zone")
+    figures = per_zone.agg(
+        F.sum("count").alias("zone_properties"),
         F.count("*").alias("zone_schools"),
         F.avg("rating").alias("zone_rating"),
     )
-    of_properties = zoned.groupBy("component").agg(F.count("*").alias("zone_properties"))
-    figures = materialize(of_schools.join(of_properties, "component"))
-    return lookup_join(zoned, figures, "component").select(
-        "property", "zone", "zone_properties", "zone_schools", "zone_rating"
-    )
+    placed = lookup_join(zoned(housed), materialize(figures), "zone")
+    return placed.select("property", *figures.columns)

@@ -16,6 +16,7 @@ from rentlens.operators.joins import lookup_join
 from rentlens.operators.partitions import shuffle_partitions
 from rentlens.plans.amenity import idf
 from rentlens.plans.review import LOW_RATINGS, review_sentences
+from rentlens.plans.scope import Scope
 from rentlens.plans.topic_log import current_values, tall_values
 from rentlens.plans.topics import SCORE_TOPICS
 from rentlens.sinks.tables import KeyedTable
@@ -32,22 +33,25 @@ class AmenitySummaries:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, ["amenity"], _merged("mentions"))
 
-    def add(self, counts: DataFrame, load: str) -> None:
-        """Merge in one load of `amenity_counts`."""
+    def add(self, mentions: DataFrame, scope: Scope, load: str) -> None:
+        """Merge in the in-scope mentions of one load; their distinct pairs are never formed."""
+        named = mentions.dropna()
+        listed = named.select("property").distinct()
+        strangers = materialize(listed.join(scope.listings, "property", "left_anti"))
+        known = lookup_join(named, strangers, "property", "left_anti")
         sketch = F.theta_sketch_agg("property", SKETCH_BITS).alias("sketch")
-        summaries = counts.groupBy("amenity").agg(F.sum("tf").alias("mentions"), sketch)
+        summaries = known.groupBy("amenity").agg(F.count("*").alias("mentions"), sketch)
         self._table.upsert(summaries, load)
 
-    def scores(self, counts: DataFrame) -> DataFrame:
-        """The amenity scores of `counts`, weighted by the estimated spread over all loads."""
+    def scores(self, mentions: DataFrame, scope: Scope) -> DataFrame:
+        """The amenity scores of the scope, weighted by the estimated spread over all loads."""
         summaries = self._table.read()
         spread = F.least(F.theta_sketch_estimate("sketch"), "mentions")
         weight = idf(summaries.agg(F.sum("mentions")).scalar(), spread)
         rarity = materialize(summaries.select("amenity", weight.alias("idf")))
-        weighted = lookup_join(counts, rarity, "amenity")
-        return weighted.groupBy("property").agg(
-            F.sum("tf").alias("mentions"), F.expr("sum(tf * idf) AS amenity_score")
-        )
+        weighted = lookup_join(mentions, rarity, "amenity").groupBy("property")
+        figures = F.count("*").alias("mentions"), F.sum("idf").alias("amenity_score")
+        return scope.keep(weighted.agg(*figures))
 
 
 class AuthorSummaries:

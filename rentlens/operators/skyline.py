@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
+from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,13 +20,14 @@ def skyline(
 ) -> DataFrame:
     """The rows for which no row with the same `key` is lower in one cost and higher in none.
 
-    `costs` are three finite numbers, and neither they nor the key may be null. Each batch of a
-    partition first drops the points that are beaten within it, which is nearly all of them. The
-    survivors of a group are dealt into blocks of bounded size, and each block meets each other
-    one, so that even a huge skyline is never gathered in one task.
+    `costs` are three finite numbers, and neither they nor the key may be null. A few strong
+    points of each group first rule out nearly all others, within the JVM. Each batch of the rest
+    drops the points that are beaten within it. The survivors of a group are dealt into blocks of
+    bounded size, and each block meets each other one, so no task gathers even a huge skyline.
     """
     point = [key, *_COSTS]
     rows = materialize(rows.withColumns(dict(zip(_COSTS, costs, strict=True))))
+    rows = materialize(_not_beaten_by_pivots(rows, key))
     unbeaten = _sweeper(point)
     points = rows.select(*point).distinct().sortWithinPartitions(key)
     survivors = materialize(points.mapInPandas(lambda parts: map(unbeaten, parts), points.schema))
@@ -41,8 +43,19 @@ def skyline(
     return lookup_join(rows, materialize(won_all), point, "left_semi").drop(*_COSTS)
 
 
+def _not_beaten_by_pivots(rows: DataFrame, key: str) -> DataFrame:
+    """A group's pivots are its best in each mix of the costs, taken on a logarithmic scale."""
+    mixes = [mix for size in (1, 2, 3) for mix in combinations(_COSTS, size)]
+    totals = (" + ".join(f"asinh({cost})" for cost in mix) for mix in mixes)
+    best = ", ".join(f"min_by(struct(_x, _y, _z), {total})" for total in totals)
+    pivots = materialize(rows.groupBy(key).agg(F.expr(f"array({best}) AS _pivots")))
+    beats = "it._x <= _x AND it._y <= _y AND it._z <= _z AND it != struct(_x, _y, _z)"
+    compared = lookup_join(rows, pivots, key).where(f"NOT exists(_pivots, it -> {beats})")
+    return compared.select(*rows.columns)
+
+
 def _sweeper(point: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A self-contained task function that keeps the unbeaten ones of some distinct points."""
+    """A task function that keeps the unbeaten ones of some distinct points."""
 
     def unbeaten(points: pd.DataFrame) -> pd.DataFrame:
         # In this order only an earlier point can beat a later one. The best (y, z) so far form

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.analytics import amenities
 from rentlens.analytics.sketches import AmenitySummaries
-from rentlens.plans.amenity import amenity_counts
 from rentlens.plans.scope import Scope
 from rentlens.sources.tables import FolderSources
-from rentlens.workspace import materialize, output_folder
+from rentlens.workspace import output_folder
 
 
 def amenity_idf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +46,10 @@ def approx_amenity_score(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Score amenities from stored sketches of their spread, which later loads can add to."""
-    counts = materialize(amenity_counts(*_mentions_everywhere(spark, data_dir)))
+    mentions, scope = _mentions_everywhere(spark, data_dir)
     summaries = AmenitySummaries(spark, output_folder(spark, output))
-    summaries.add(counts, "backfill")
-    return summaries.scores(counts)
+    summaries.add(mentions, scope, "backfill")
+    return summaries.scores(mentions, scope)
 
 
 def _mentions_everywhere(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scope]:

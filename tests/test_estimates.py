@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentlens.analytics.reviews import sampled_sentiment
 from rentlens.analytics.sketches import AmenitySummaries, AuthorSummaries, complaint_phrases
+from rentlens.plans.scope import Scope
 from rentlens.queries import amenities, reviews, topics
 from rentlens.sources.tables import FolderSources
 from rentlens.workspace import materialize
@@ -42,14 +43,15 @@ def test_amenity_scores_lie_between_those_of_the_allowed_spreads(tables):
 
 
 def test_amenity_summaries_of_overlapping_loads_merge(spark, tmp_path):
-    def counts(first, last):
-        listings = spark.range(first, last)
-        return materialize(listings.selectExpr("id AS property", "7L AS amenity", "100L AS tf"))
+    def load(first, last):
+        hundred_each = spark.range(100 * first, 100 * last)
+        mentions = materialize(hundred_each.selectExpr("id DIV 100 AS property", "7L AS amenity"))
+        return mentions, Scope.everywhere(spark.range(100_000))
 
     summaries = AmenitySummaries(spark, tmp_path)
-    summaries.add(counts(0, 60_000), "first")
-    summaries.add(counts(40_000, 100_000), "second")
-    [(_, mentions, score)] = rows_of(summaries.scores(counts(0, 1)))
+    summaries.add(*load(0, 60_000), "first")
+    summaries.add(*load(40_000, 110_000), "second")
+    [(_, mentions, score)] = rows_of(summaries.scores(*load(0, 1)))
     assert score / mentions == pytest.approx(math.log(12_000_000 // 100_000), abs=0.05)
 
 

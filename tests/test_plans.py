@@ -4,14 +4,17 @@ import re
 
 import pytest
 
+from rentlens.analytics.keyword_search import best_listings
 from rentlens.operators.joins import fits_broadcast
+from rentlens.operators.skyline import skyline
 from rentlens.plans.amenity import amenity_counts
 from rentlens.plans.expense import expense_rejects, expense_totals
-from rentlens.plans.review import review_sentences
+from rentlens.plans.review import review_sentences, score_reviews
 from rentlens.plans.scope import Scope
-from rentlens.queries import amenities, drill_down, listings, topics
+from rentlens.plans.sentiment import lexicon_scorer
+from rentlens.queries import amenities, drill_down, listings, reviews, topics
 from rentlens.sources.tables import FolderSources
-from tests.support import plan_of, sample_folder
+from tests.support import plan_of, rows_of, rows_shuffled, sample_folder
 
 
 def test_the_zip_filter_and_the_projection_reach_the_scan(spark, odd_folder):
@@ -68,3 +71,40 @@ def test_ranges_and_market_figures_need_no_cross_join(large, odd_folder, concurr
         assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
     concurrently(check)
+
+
+def test_no_review_text_is_shuffled_to_meet_a_large_scope(large, odd_folder):
+    tables = FolderSources(large, odd_folder)
+    scope = Scope.of_zips(tables["rental_property"], [75080])
+    plan = plan_of(score_reviews(tables["review"], scope, lexicon_scorer(tables["sentiment_word"])))
+    exchanges = [step for step in plan.split("\n\n") if "ENSURE_REQUIREMENTS" in step]
+    assert exchanges and not any("content" in step for step in exchanges)
+
+
+def test_sampled_sentences_are_fetched_by_one_scan_and_never_ranked(spark, odd_folder):
+    plan = plan_of(reviews.sampled_review_sentiment(spark, odd_folder))
+    assert plan.count("content:string") == 1 and "Window" not in plan
+
+
+def test_estimated_amenity_scores_shuffle_only_one_row_per_property(spark, odd_folder):
+    plan = plan_of(amenities.approx_amenity_score(spark, odd_folder))
+    assert "struct<amenity:bigint,property:bigint>" in plan
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["property"]
+
+
+def test_beaten_points_are_dropped_before_any_shuffle(spark):
+    costs = (f"double(abs(hash(id, {n}) % 1000)) AS {name}" for n, name in enumerate("xyz"))
+    rows = spark.range(20_000).selectExpr("'zip' AS key", *costs)
+    shuffled = rows_shuffled(spark, lambda: rows_of(skyline(rows, "key", [rows.x, rows.y, rows.z])))
+    assert shuffled < 4000
+
+
+def test_searches_do_not_meet_the_listings_that_hold_only_a_common_word(large):
+    # Nearly all listings are "homes", and none has both an "a" word and a "b" word.
+    name = "if(id = 0, 'a0 b1', 'homes ' || if(id % 2 = 0, 'a', 'b') || id % 20) AS name"
+    properties = large.range(4000).selectExpr("id", name, "string(NULL) AS address")
+    keywords = "if(id = 100, 'homes', 'a' || id % 10 * 2 || ' b' || (id DIV 10 * 2 + 1))"
+    found = best_listings(properties, large.range(101).selectExpr("id", f"{keywords} AS keywords"))
+    answers = []
+    assert rows_shuffled(large, lambda: answers.extend(rows_of(found))) < 5000
+    assert {row[:3] for row in answers} == {(0, 1, 0), *((100, n, n) for n in range(1, 11))}
