@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.analytics import reviews
 from rentlens.analytics.sketches import AuthorSummaries, complaint_phrases
+from rentlens.jobs.screening import screen_reviews
 from rentlens.plans.review import review_sentences
 from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import apply_scorer, lexicon_scorer
@@ -20,6 +21,11 @@ def sentence_sentiment(spark: SparkSession, data_dir: str, output: str | None =
     return Table(spark, output_folder(spark, output)).replace(graded)
 
 
+def review_screening(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hold back stored copies and sudden bursts of extreme ratings before reviews are scored."""
+    return screen_reviews(FolderSources(spark, data_dir)["review"], output_folder(spark, output))
+
+
 def sampled_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each property's mean sentiment from a sample of at most 200 sentences."""
     tables = FolderSources(spark, data_dir)

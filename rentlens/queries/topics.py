@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.analytics import dashboard, saved_searches, topic_history
+from rentlens.analytics.backtest import backtest
 from rentlens.analytics.keyword_search import best_listings
 from rentlens.analytics.sketches import value_percentiles
 from rentlens.jobs.topic_tables import PropertyIndex, write_compacted_log, write_decoded_log
@@ -23,6 +24,7 @@ FAMILY_FILTER = dashboard.PropertyFilter(
     },
 )
 COMPARISON_DATE = datetime(2024, 10, 1, tzinfo=UTC)
+BACKTEST_CUTOFF = datetime(2024, 12, 1, tzinfo=UTC)
 
 
 def property_index(
@@ -93,6 +95,14 @@ def rank_movers(
     return topic_history.rank_changes(_log(spark, data_dir), earlier)
 
 
+def ranking_backtest(
+    spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF
+) -> DataFrame:
+    """Test per ZIP how well each score at the cutoff foretold the ratings that came after it."""
+    tables = FolderSources(spark, data_dir)
+    return backtest(tables["topic_log"], tables["rental_property"], tables["review"], cutoff)
+
+
 def score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart how many properties had each score, and its mean, after every publishing day."""
     return topic_history.daily_scores(_log(spark, data_dir))
