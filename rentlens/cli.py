@@ -5,9 +5,10 @@ from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 
 from rentlens import commands
-from rentlens.jobs.publish import JOBS, publish_detail_changes, publish_score_changes
+from rentlens.jobs.publish import JOBS, Job, publish_detail_changes, publish_score_changes
 from rentlens.queries import catalog
 from rentlens.session import build_session
+from rentlens.sources.schemas import SCRAPED_TABLES
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -35,12 +36,21 @@ def build_parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    changes = {"changed-details": publish_detail_changes, "changed-scores": publish_score_changes}
-    for name, job in ({name: job.publish for name, job in JOBS.items()} | changes).items():
-        reads_reviews = name in ("review", "changed-scores")
-        options = (_publishing, _scorers) if reads_reviews else (_publishing,)
-        command(name, commands.publish_one, *options, like=job).set_defaults(publish=job)
-    command("publish-all", commands.publish_all, _publishing, _scorers, _job_choice)
+    changes = {
+        "changed-details": Job(publish_detail_changes, ()),
+        "changed-scores": Job(publish_score_changes, SCRAPED_TABLES),
+    }
+    further = {"review": [_scorers], "changed-scores": [_scorers, _purge]}
+    for name, job in (JOBS | changes).items():
+        options = _publishing, _manner, *further.get(name, ())
+        command(name, commands.publish_one, *options, like=job.publish).set_defaults(job=job)
+    several = _publishing, _scorers, _job_choice
+    command("publish-all", commands.publish_all, *several, _manner).add_argument(
+        "--at-once", type=int, choices=range(1, len(JOBS) + 1), default=1, help="jobs side by side"
+    )
+    gated = command("publish-gated", commands.publish_gated, *several)
+    gated.set_defaults(strict=True, ordered=True)
+    command("retire", commands.retire, _source, _sinks, _run_folder)
     command("snapshot", commands.snapshot, _scraped_sources, _output)
     command("rank", commands.rank, _scraped_sources, _output, _scorers).add_argument(
         "--weights", **_assignments(float), help="such as amenity_score=2 review_score=1"
@@ -93,14 +103,19 @@ def _publishing(parser: ArgumentParser) -> None:
     _scraped_sources(parser)
     _sinks(parser)
     _run_folder(parser)
-    parser.add_argument("--strict", action="store_true", help="fail on unusable rows")
+
+
+def _purge(parser: ArgumentParser) -> None:
+    parser.add_argument("--purge", action="store_true", help="delete the scores of other ZIPs")
+
+
+def _manner(parser: ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="fail on bad rows or null scores")
     parser.add_argument("--ordered", action="store_true", help="send in rising property order")
 
 
 def _job_choice(parser: ArgumentParser) -> None:
     parser.add_argument("--jobs", nargs="+", choices=JOBS, default=list(JOBS))
-    widths = range(1, len(JOBS) + 1)
-    parser.add_argument("--at-once", type=int, choices=widths, default=1, help="jobs side by side")
 
 
 def _scorers(parser: ArgumentParser) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.analytics.dashboard import PropertyFilter, matching_properties
 from rentlens.functions.text import prose_sentences, sentences
 from rentlens.jobs import publish, score_tables
+from rentlens.jobs.retirement import retire_listings
 from rentlens.jobs.snapshot import Snapshot
 from rentlens.ml.pretrained import onnx_scorer
 from rentlens.ml.sentiment import model_scorer
@@ -49,11 +50,11 @@ class UsageError(ValueError):
 
 def publish_one(spark: SparkSession, args: Namespace) -> None:
     """Run one publishing job."""
-    if args.jdbc_options and args.command in publish.JOBS:
+    run = _run(spark, args)
+    if args.jdbc_options:
         # A job scans its tables more than once; the snapshot spares the database that.
-        publish.publish_all(_run(spark, args), [args.command])
-    else:
-        args.publish(_run(spark, args))
+        run = run.frozen(["rental_property", *args.job.tables])
+    args.job.publish(run, **({"purge": args.purge} if "purge" in args else {}))
 
 
 def publish_all(spark: SparkSession, args: Namespace) -> None:
@@ -62,6 +63,19 @@ def publish_all(spark: SparkSession, args: Namespace) -> None:
     print("ran:", ", ".join(ran) or "nothing, as all jobs had finished")
 
 
+def publish_gated(spark: SparkSession, args: Namespace) -> None:
+    """Publish the jobs whose input is flawless, and report all that stops the others."""
+    findings = publish.publish_gated(_run(spark, args), args.jobs)
+    if not findings.isEmpty():
+        findings.groupBy("job", "reason").sum("faults").orderBy("job", "reason").show()
+        raise SystemExit(f"these jobs sent nothing; see {args.run_folder}/report")
+
+
+def retire(spark: SparkSession, args: Namespace) -> None:
+    """Archive the listings that the crawl found gone, and delete their keys from the topics."""
+    retire_listings(_folder_sources(spark, args), _sink(spark, args), args.run_folder).show()
+
+
 def snapshot(spark: SparkSession, args: Namespace) -> None:
     """Copy the in-scope rows of the scraped tables; the copy can then serve as --source."""
     Snapshot(spark, args.output).take(_sources(spark, args), args.zips)
@@ -106,6 +120,7 @@ def follow(spark: SparkSession, args: Namespace) -> None:
         "scope": lambda: _scope(spark, args),
         "properties": lambda: _folder_sources(spark, args)["rental_property"],
         "scorer": lambda: _scorer(spark, args),
+        "splitter": lambda: _splitter(args),
         "sink": lambda: _sink(spark, args),
     }
     kind = STREAM_JOBS[args.job]

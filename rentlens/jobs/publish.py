@@ -5,9 +5,10 @@ keeps a journal in its folder; starting again with the same folder is a restart,
 nothing twice.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from rentlens.parallel import side_by_side
 from rentlens.plans import amenity, details, expense, review, school
 from rentlens.plans.changes import changed_records
 from rentlens.plans.ranking import all_score_records, all_scores
+from rentlens.plans.rejects import unscored
 from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import Scorer, lexicon_scorer
 from rentlens.plans.topics import SCORE_TOPICS, score_records
@@ -29,17 +31,19 @@ from rentlens.sinks.topics import TopicSink
 from rentlens.sources.tables import Sources, open_tables
 from rentlens.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 
 class UnusableRowsError(ValueError):
-    """A strict run met input rows that it would otherwise have quarantined."""
+    """A strict run met unusable input rows or a null score."""
 
 
 @dataclass(frozen=True)
 class Run:
     """The settings of one publishing run.
 
-    `folder` holds its journal, quarantine and snapshot. With `strict`, an unusable row fails the
-    job before it sends anything. With `ordered`, records go out in rising property order.
+    `folder` holds its journal, quarantine and snapshot. With `strict`, an unusable row or a null
+    score fails the job before it sends anything. `ordered` sends in rising property order.
     `scorer` and `splitter` replace the word list and the punctuation rule of the review score.
     """
 
@@ -65,16 +69,27 @@ class Run:
         """The rows that the jobs have set aside, in one load per job."""
         return Table(self.sources.spark, f"{self.folder}/quarantine")
 
+    def findings(self, job: str) -> Table:
+        """All that stopped the job in its last strict attempt."""
+        return Table(self.sources.spark, f"{self.folder}/findings/{job}")
+
+    def frozen(self, tables: Sequence[str]) -> "Run":
+        """This run with these tables read from its snapshot, which is taken on the first start."""
+        snapshot = Snapshot(self.sources.spark, f"{self.folder}/snapshot", others=self.sources)
+        snapshot.take(self.sources, self.zips, tables)
+        self.claim_folder()
+        return replace(self, sources=snapshot)
+
     def has_finished(self, job: str) -> bool:
         """Whether the journal shows all records of the job as delivered."""
         return self._journal().has_finished(job)
 
     def set_aside(self, job: str, rejects: DataFrame) -> None:
-        """Quarantine a job's unusable rows or, in a strict run, fail on the first."""
+        """Quarantine a job's unusable rows or, in a strict run, store them all and fail."""
+        self.claim_folder()
         if not self.strict:
-            self.claim_folder()
             self.quarantine().append(rejects, job)
-        elif example := rejects.first():
+        elif example := self.findings(job).replace(rejects).first():
             raise UnusableRowsError(f"the {job} job cannot use rows such as {example.asDict()}")
 
     def screened(self, job: str, rejects: DataFrame, score: Callable[[], DataFrame]) -> DataFrame:
@@ -126,8 +141,9 @@ def publish_review_scores(run: Run) -> DataFrame:
     """Send each property's mean sentiment plus mean rating to the topic ``reviewscore``."""
     scope, reviews = run.open("review")
     scorer = run.scorer or lexicon_scorer(run.sources["sentiment_word"])
-    split = review.review_sentences(reviews, scope, run.splitter)
-    scores = materialize(review.review_scores(split, scorer))
+    scores = materialize(review.score_reviews(reviews, scope, scorer, run.splitter))
+    if run.strict:
+        run.set_aside("review", unscored(scores, "review", "review_score"))
     run.deliver("review", score_records(scores, "reviewscore", "review_score"))
     return scores
 
@@ -137,6 +153,8 @@ def publish_school_scores(run: Run) -> DataFrame:
     scope, links, schools = run.open("property_school", "school")
     linked = materialize(school.school_links(links, schools, scope))
     scores = school.school_scores(linked, scope)
+    if run.strict:
+        run.set_aside("school", unscored(scores, "school", "school_score"))
     best = school.best_school_records(school.best_schools(linked, scores, schools))
     run.deliver("school", score_records(scores, "schoolscore", "school_score").unionByName(best))
     return scores.select(
@@ -167,6 +185,14 @@ JOBS = {
     "review": Job(publish_review_scores, ("review",)),
     "school": Job(publish_school_scores, ("property_school", "school")),
 }
+# What stops a strict job, by the job and the source of the rows at fault.
+_FAULTS = {
+    "details": {"rental_property": "bad_price"},
+    "amenity": {"property_amenity_map": "null_amenity"},
+    "expense": {"rental_property": "bad_rent", "expenses": "bad_fee"},
+    "review": {"review": "null_score"},
+    "school": {"school": "null_score"},
+}
 
 
 def publish_stepwise(run: Run, jobs: Sequence[str], at_once: int) -> Iterator[list[str]]:
@@ -175,20 +201,11 @@ def publish_stepwise(run: Run, jobs: Sequence[str], at_once: int) -> Iterator[li
     All schemas are checked before anything is written, and all jobs read one snapshot of the
     sources, also after a restart.
     """
-    unknown = sorted(set(jobs) - set(JOBS))
-    if unknown:
-        raise ValueError(f"unknown jobs: {', '.join(unknown)}")
-    tables = ["rental_property", *(table for job in jobs for table in JOBS[job].tables)]
-    if "review" in jobs and run.scorer is None:
-        tables.append("sentiment_word")
-    snapshot = Snapshot(run.sources.spark, f"{run.folder}/snapshot")
-    snapshot.take(run.sources, run.zips, tables)
-    run.claim_folder()
-    frozen = replace(run, sources=snapshot)
+    frozen = run.frozen(_tables_of(run, jobs))
     pending = [job for job in dict.fromkeys(jobs) if not run.has_finished(job)]
     for start in range(0, len(pending), at_once):
         step = pending[start : start + at_once]
-        side_by_side(snapshot.spark, *(partial(JOBS[job].publish, frozen) for job in step))
+        side_by_side(run.sources.spark, *(partial(JOBS[job].publish, frozen) for job in step))
         yield step
 
 
@@ -197,6 +214,28 @@ def publish_all(run: Run, jobs: Sequence[str] = tuple(JOBS), at_once: int = 1) -
     return [job for step in publish_stepwise(run, jobs, at_once) for job in step]
 
 
+def publish_gated(run: Run, jobs: Sequence[str] = tuple(JOBS)) -> DataFrame:
+    """Run the jobs strictly and in property order; store and return all that stops any of them.
+
+    A job with a finding sends nothing, and the others publish. There is one row per `job`,
+    `property` and `reason`, with the number of source rows at fault as `faults`.
+    """
+    gated = replace(run, strict=True, ordered=True).frozen(_tables_of(run, jobs))
+
+    def attempt(job: str) -> DataFrame:
+        try:
+            JOBS[job].publish(gated)
+        except UnusableRowsError as stop:
+            _log.warning("%s", stop)
+        name = F.lit("property_details" if job == "details" else f"{job}_score").alias("job")
+        found = gated.findings(job).read().replace(_FAULTS[job], subset="source")
+        return found.groupBy(name, "property", F.col("source").alias("reason")).count()
+
+    found = side_by_side(run.sources.spark, *(partial(attempt, job) for job in dict.fromkeys(jobs)))
+    report = reduce(DataFrame.unionByName, found).withColumnRenamed("count", "faults")
+    return Table(run.sources.spark, f"{run.folder}/report").replace(report)
+
+
 def publish_detail_changes(run: Run) -> DataFrame:
     """Send only the detail records that differ from `topic_log`, deletions included."""
     scope, log = run.open("topic_log")
@@ -205,15 +244,17 @@ def publish_detail_changes(run: Run) -> DataFrame:
     return changes
 
 
-def publish_score_changes(run: Run, tolerance: float = 0.001) -> DataFrame:
+def publish_score_changes(run: Run, tolerance: float = 0.001, purge: bool = False) -> DataFrame:
     """Send only the scores that differ from `topic_log`, and delete those that no longer exist.
 
     Scores are relative, so almost any new row shifts all of them a little. One that has moved by
-    less than the share `tolerance` since it was last sent is not sent again.
+    less than the share `tolerance` since it was last sent is not sent again. The scores of
+    listings in other ZIPs belong to other markets, and are deleted only with `purge`.
     """
     scope, log = run.open("topic_log")
     wanted = all_score_records(all_scores(run.sources, scope, run.scorer, run.splitter))
-    changes = materialize(changed_records(wanted, log, SCORE_TOPICS, tolerance))
+    changes = changed_records(wanted, log, SCORE_TOPICS, tolerance)
+    changes = materialize(changes if purge else _own_or_unlisted(changes, run.sources, scope))
     run.deliver("score_changes", changes.drop("action"))
     return changes
 
@@ -226,3 +267,22 @@ def topic_totals(encoded: DataFrame) -> DataFrame:
         F.count_if(F.isnull("value")).alias("null_values"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("value_bytes"),
     )
+
+
+def _tables_of(run: Run, jobs: Sequence[str]) -> list[str]:
+    unknown = sorted(set(jobs) - set(JOBS))
+    if unknown:
+        raise ValueError(f"unknown jobs: {', '.join(unknown)}")
+    tables = ["rental_property", *(table for job in jobs for table in JOBS[job].tables)]
+    return [*tables, "sentiment_word"] if "review" in jobs and run.scorer is None else tables
+
+
+def _own_or_unlisted(records: DataFrame, sources: Sources, scope: Scope) -> DataFrame:
+    """Sources that hold only some ZIPs cannot tell an unlisted key from one that lies elsewhere."""
+    if sources.zips is not None:
+        kept = records.join(scope.listings, "property", "left_semi")
+    else:
+        listed = Scope.everywhere(sources["rental_property"]).listings
+        elsewhere = listed.join(scope.listings, "property", "left_anti")
+        kept = records.join(elsewhere, "property", "left_anti")
+    return kept.select(*records.columns)

@@ -7,7 +7,7 @@ the slices, and a small summary of each slice supplies what lies beyond their ed
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -40,6 +40,13 @@ class OrderedGroups:
         """The rows with all columns added so far."""
         return self.placed.drop(_SLICE, _ROW)
 
+    def in_turn(self) -> Iterator[DataFrame]:
+        """The stored slices from the first to the last, each as one partition in order."""
+        reader = self.stored.sparkSession.read.schema(self.stored.schema)
+        files = self.stored.inputFiles()
+        for path in sorted(files, key=lambda path: int(path.rpartition("/part-")[2].split("-")[0])):
+            yield reader.parquet(path).coalesce(1).sortWithinPartitions(_ROW).drop(_SLICE, _ROW)
+
     def with_position(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1."""
         rows = self._with_outside(self.placed, self.keys, F.lit(1), "_group")

@@ -11,3 +11,8 @@ def rejects(rows: DataFrame, source: str, raw: str, reason: Column) -> DataFrame
     return tested.where(F.isnotnull("reason")).select(
         F.lit(source).alias("source"), "property", F.col(raw).cast("string").alias("raw"), "reason"
     )
+
+
+def unscored(scores: DataFrame, source: str, score: str) -> DataFrame:
+    """The properties whose rows in `source` give them a null `score`."""
+    return rejects(scores.where(F.isnull(score)), source, score, F.lit("null_score"))

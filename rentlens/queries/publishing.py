@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions.wire import decode_key
-from rentlens.jobs import publish
+from rentlens.jobs import publish, retirement
 from rentlens.jobs.snapshot import Snapshot
 from rentlens.ml.sentiment import fit_sentiment_model, model_scorer, usable_examples
 from rentlens.ml.training import ModelStore
@@ -79,6 +79,19 @@ def publish_all_topics(
     return publish.topic_totals(_sink(spark, run.folder).read_encoded())
 
 
+def strict_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, zips: Sequence[int] = HOME_ZIPS
+) -> DataFrame:
+    """Publish only the jobs whose input is flawless, and report all that stops the others."""
+    return publish.publish_gated(_run(spark, data_dir, output, zips))
+
+
+def retire_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive the listings that the crawl found gone, and delete their keys from the topics."""
+    folder = output_folder(spark, output)
+    return retirement.retire_listings(FolderSources(spark, data_dir), _sink(spark, folder), folder)
+
+
 def publish_changed_details(
     spark: SparkSession, data_dir: str, output: str | None = None, zips: Sequence[int] = HOME_ZIPS
 ) -> DataFrame:

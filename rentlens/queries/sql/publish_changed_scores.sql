@@ -10,3 +10,4 @@ SELECT topic, property,
        text_value, num_value
 FROM $score_topic_records FULL JOIN published USING (topic, property)
 WHERE (as_sent = num_value OR abs(old - num_value) < 0.001 * abs(num_value)) IS NOT TRUE
+  AND property NOT IN (SELECT id FROM rental_property ANTI JOIN $listings_in_scope ON id = property)

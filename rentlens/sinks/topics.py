@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators.copies import repeated
+from rentlens.operators.ordered import ordered as in_order
 from rentlens.plans.topics import ALL_TOPICS, decode_records, encode_records
 from rentlens.sinks.tables import Table
 
@@ -82,12 +83,15 @@ class KafkaSink:
         ordered: bool = False,
         first_tried_ms: int | None = None,
     ) -> None:
-        """Produce the records; with `ordered`, each task sends one rising range of properties."""
+        """Produce the records; with `ordered`, one rising range of properties after the other."""
         if first_tried_ms is not None:
             arrived = self._arrived(records.sparkSession, delivery, first_tried_ms)
             records = _still_owed(records, arrived)
-        if ordered:
-            records = records.orderBy("topic", "property")
+        parts = in_order(records, [], ["topic", "property"]).in_turn() if ordered else [records]
+        for part in parts:
+            self._produce(part, delivery)
+
+    def _produce(self, records: DataFrame, delivery: str) -> None:
         origin = F.when(F.isnotnull("origin"), _header("origin", F.col("origin")))
         headers = F.array_compact(F.array(_header("delivery", F.lit(delivery)), origin))
         outgoing = encode_records(records).select("topic", "key", "value", headers.alias("headers"))

@@ -34,6 +34,12 @@ PROPERTY_CHILDREN = ("property_amenity_map", "expenses", "review", "property_sch
 # The tables that the scraper fills and the publishing jobs read.
 SCRAPED_TABLES = ("rental_property", *PROPERTY_CHILDREN, "school")
 
+# Columns that no publishing job uses. A source may lack them; a report that needs one then fails.
+OPTIONAL_COLUMNS = {
+    "review": ("id", "reviewer", "posted_at", "scraped_at"),
+    "expenses": ("fee_type",),
+}
+
 # Narrower types that a declared type holds without loss.
 _WIDENS_FROM = {
     "bigint": {"int", "smallint", "tinyint"},
@@ -56,14 +62,15 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of `table` by name, or fail listing every mismatch.
 
     The case and order of the columns do not matter, further columns are ignored, narrower numbers
-    are widened, and times without a zone are taken as UTC.
+    are widened, and times without a zone are taken as UTC. `OPTIONAL_COLUMNS` may be absent.
     """
     found = {field.name.lower(): field for field in rows.schema}
     columns, problems = [], []
     for declared in schema_of(table):
         wanted = declared.dataType.simpleString()
         if declared.name not in found:
-            problems.append(f"column {declared.name} is missing")
+            if declared.name not in OPTIONAL_COLUMNS.get(table, ()):
+                problems.append(f"column {declared.name} is missing")
             continue
         field = found[declared.name]
         actual = field.dataType.simpleString()

@@ -1,6 +1,8 @@
 """A stand-in for Spark's Kafka connector that keeps its records as files in a folder."""
 
+import json
 import pickle
+import time
 from pathlib import Path
 from uuid import uuid4
 
@@ -16,19 +18,23 @@ RECORD = "topic string, key binary, value binary, headers array<struct<key strin
 
 
 def register_fake_kafka(spark: SparkSession) -> str:
-    """Return the name of a format that takes ``kafka.bootstrap.servers`` as its folder."""
+    """Return the name of a format that takes ``kafka.bootstrap.servers`` as its folder.
+
+    Record files sort by their time of arrival, and ``options.json`` shows the last writer's.
+    """
 
     class Broker(DataSourceReader, DataSourceWriter):
         def __init__(self, options):
             self.folder = Path(options["kafka.bootstrap.servers"])
 
         def read(self, partition):
-            for path in self.folder.iterdir():
+            for path in sorted(self.folder.glob("*.records")):
                 yield from pickle.loads(path.read_bytes())
 
         def write(self, iterator):
             records = [(row.topic, row.key, row.value, row.headers) for row in iterator]
-            (self.folder / uuid4().hex).write_bytes(pickle.dumps(records))
+            name = f"{time.time_ns()}-{uuid4().hex}.records"
+            (self.folder / name).write_bytes(pickle.dumps(records))
             return WriterCommitMessage()
 
     class FakeKafka(DataSource):
@@ -39,7 +45,9 @@ def register_fake_kafka(spark: SparkSession) -> str:
             return Broker(self.options)
 
         def writer(self, schema, overwrite):
-            return Broker(self.options)
+            broker = Broker(self.options)
+            (broker.folder / "options.json").write_text(json.dumps(dict(self.options)))
+            return broker
 
     # Spark resolves the name in the active session, which an earlier test may have switched.
     for session in (spark, SparkSession.active()):

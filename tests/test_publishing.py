@@ -1,5 +1,6 @@
 """The publishing jobs: what reaches the topics, and what a stop, a restart or bad input does."""
 
+import json
 import math
 import struct
 from dataclasses import replace
@@ -26,6 +27,7 @@ from tests.support import (
     assert_same_rows,
     at,
     frame,
+    rows_of,
     sql_rows,
     write_tables,
 )
@@ -213,3 +215,53 @@ def test_jobs_side_by_side_send_what_they_send_in_turn(spark, odd_folder, tmp_pa
 def test_a_delivery_without_records_is_readable(few_rows):
     publish.publish_details(replace(few_rows, zips=[99999]))
     assert few_rows.sink.read().isEmpty()
+
+
+def test_gated_jobs_need_only_the_columns_they_use_and_stop_at_null_scores(few_rows, tmp_path):
+    narrow = {
+        "review": ("property long, content string, rating int", [(1, "Fine.", None)]),
+        "expenses": ("cost string, property long", [("1.5-2", 1)] * 2),
+        "property_amenity_map": ("property_amenity_map", [(5, 1)]),
+        "school": ("school", [(7, "Oak", None, 8)]),
+        "property_school": ("property_school", [(7, 1)]),
+    }
+    for name, table in narrow.items():
+        pq.write_table(arrow_table(*table), tmp_path / f"data/{name}.parquet")
+    expected = [
+        ("expense_score", 1, "bad_fee", 2),
+        ("expense_score", WIDE_ID, "bad_rent", 1),
+        ("property_details", WIDE_ID, "bad_price", 1),
+        ("review_score", 1, "null_score", 1),
+        ("school_score", 1, "null_score", 1),
+    ]
+    assert_same_rows(publish.publish_gated(few_rows), expected)
+    assert rows_of(few_rows.sink.read().select("topic", "property")) == [("amenity", 1)]
+
+
+def test_a_broker_gets_its_credentials_and_rising_keys_from_several_ranges(large, tmp_path):
+    # The credentials are made up.
+    secured = {
+        "kafka.bootstrap.servers": str(tmp_path),
+        "kafka.security.protocol": "SASL_SSL",
+        "kafka.sasl.jaas.config": 'example.Login required username="me" password="pretend";',
+    }
+    scores = large.range(400).selectExpr("id * 7 % 400 AS property", "1D AS it")
+    sink = KafkaSink(secured, register_fake_kafka(large))
+    sink.send(score_records(scores, "expense", "it"), "job", ordered=True)
+    arrived = large.read.format(register_fake_kafka(large)).options(**secured).load().collect()
+    assert [int.from_bytes(record.key) for record in arrived] == list(range(400))
+    assert len(list(tmp_path.glob("*.records"))) > 2
+    assert secured.items() <= json.loads((tmp_path / "options.json").read_text()).items()
+
+
+@pytest.mark.parametrize(("purge", "deleted"), [(False, [(1,), (4,)]), (True, [(1,), (3,), (4,)])])
+def test_only_a_purge_deletes_scores_elsewhere(spark, tmp_path, concurrently, purge, deleted):
+    log = [(key, "reviewscore", key, struct.pack(">d", 5), at()) for key in (1, 3, 4)]
+    data = write_tables(tmp_path / "data", FEW_ROWS | {"topic_log": log})
+
+    def check(purge, deleted):
+        run = run_on(spark, data, tmp_path / str(purge))
+        changes = publish.publish_score_changes(run, purge=purge)
+        assert_same_rows(changes.where("action = 'delete'").select("property"), deleted)
+
+    concurrently(check)

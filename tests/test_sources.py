@@ -114,3 +114,18 @@ def test_kafka_offsets_stay_unique_and_in_order_across_partitions(spark):
     assert len({row.log_offset for row in in_order}) == 3
     keyed = [(row.property, row.payload) for row in in_order]
     assert keyed == [(None, None), (-7, b"old"), (-7, b"new")]
+
+
+def test_a_database_may_lack_the_columns_that_no_job_uses(spark, url, snapshot):
+    narrow = "(SELECT property, content, rating FROM review)"
+    relations = {"rental_property": "listing_master", "review": narrow}
+    reviews = JdbcSources(spark, {"url": url}, HOME_ZIPS, 2, relations)["review"]
+    assert_same_rows(reviews, snapshot["review"].select("property", "content", "rating"))
+
+
+def test_the_credentials_reach_the_database(spark, url):
+    # Made up; Derby lets anyone in, and tells who it is.
+    login = {"url": url, "user": "scorer", "password": "pretend"}
+    signed = "(SELECT id, CURRENT_USER AS name, address, zip, price_range FROM app.listing_master)"
+    listings = JdbcSources(spark, login, [75080], 1, {"rental_property": signed})["rental_property"]
+    assert set(rows_of(listings.select("name"))) == {("SCORER",)}
