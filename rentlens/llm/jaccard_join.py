@@ -92,9 +92,11 @@ class _Join:
         signed = map_texts(texts, partial(_sign, width, self._scheme), columns)
         self._signed, signatures = materialize_counted(signed, F.size("signatures"))
         self.sizes = self._signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-        self._buckets = materialize(self._find_buckets(signatures))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(cores, math.ceil(signatures / _SIGNATURES_PER_TASK))
+        self._buckets = self._store(self._find_buckets())
         candidates = sieve(texts, self._buckets, ["doc_id"])
-        self._blocks = materialize(self._pack(block_shingles).join(candidates, "doc_id").distinct())
+        self._blocks = self._store(self._pack(block_shingles).join(candidates, "doc_id").distinct())
 
     def copies(self) -> DataFrame:
         """Edges from each document `a` to the smallest `b` with the same set."""
@@ -115,16 +117,15 @@ class _Join:
         """Tiles for the members of a bucket that differ in both block and component, if any do."""
         placed = self._blocks.join(components, F.col("doc_id") == F.col("node"), "left")
         placed = placed.selectExpr("doc_id", "block", "coalesce(component, doc_id) AS component")
-        members = materialize(self._buckets.drop("anchor").join(placed, "doc_id"))
+        members = self._store(self._buckets.drop("anchor").join(placed, "doc_id"))
         mixed = F.expr("min(block) < max(block) AND min(component) < max(component)")
-        unsettled, count = materialize_counted(
-            members.groupBy("bucket").agg(mixed.alias("mixed")).where("mixed").select("bucket")
-        )
-        if not count:
+        judged = members.groupBy("bucket").agg(mixed.alias("mixed"))
+        unsettled = self._store(judged.where("mixed").select("bucket"))
+        if unsettled.isEmpty():
             return None
-        members = materialize(lookup_join(members, unsettled, "bucket", "left_semi"))
-        members = materialize(members.join(self._mostly_shared(members), "doc_id", "semi"))
-        return self._tiles(_blocks_to_meet(members))
+        members = self._store(lookup_join(members, unsettled, "bucket", "left_semi"))
+        members = self._store(members.join(self._mostly_shared(members), "doc_id", "semi"))
+        return self._tiles(_blocks_to_meet(members, self._store))
 
     def spanning_links(self, tiles: DataFrame) -> DataFrame:
         """Edges (`a`, `b`), at most one per text, that connect what the links of a tile connect."""
@@ -146,15 +147,17 @@ class _Join:
 
         return _per_tile(tiles, pair, "doc_id long, other_id long, jaccard double")
 
-    def _find_buckets(self, signatures: int) -> DataFrame:
+    def _store(self, rows: DataFrame) -> DataFrame:
+        """These tables are smaller than the signatures, so they need no more files than those."""
+        return materialize(rows.coalesce(self._tasks))
+
+    def _find_buckets(self) -> DataFrame:
         """Range partitions bring each signature together and still split a frequent one."""
         distinct_sets = self._signed.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.first("signatures").alias("signatures")
         )
         postings = distinct_sets.select(F.explode("signatures").alias("signature"), "doc_id")
-        cores = postings.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(signatures / _SIGNATURES_PER_TASK))
-        dealt = postings.repartitionByRange(tasks, "signature", "doc_id")
+        dealt = postings.repartitionByRange(self._tasks, "signature", "doc_id")
         return dealt.mapInArrow(_bucket_members, "bucket long, doc_id long, anchor long").distinct()
 
     def _pack(self, block_shingles: int) -> DataFrame:
@@ -188,7 +191,7 @@ class _Join:
         return seated.join(self._blocks.select("doc_id", "text"), "doc_id")
 
 
-def _blocks_to_meet(members: DataFrame) -> DataFrame:
+def _blocks_to_meet(members: DataFrame, store: Callable) -> DataFrame:
     """For each document, the `other` blocks where one of its buckets has another component.
 
     Blocks travel in lists of bounded length. The many buckets of a document mostly give the same
@@ -199,7 +202,7 @@ def _blocks_to_meet(members: DataFrame) -> DataFrame:
     lists = per_block.groupBy("bucket", F.expr(f"other DIV {_BLOCKS_PER_LIST}")).agg(
         F.sort_array(F.collect_list(F.struct("other", "sole"))).alias("parts")
     )
-    met = lookup_join(members, materialize(lists.select("bucket", "parts")), "bucket")
+    met = lookup_join(members, store(lists.select("bucket", "parts")), "bucket")
     others = "filter(parts, part -> part.other != block AND NOT part.sole <=> component).other"
     merged = met.selectExpr("doc_id", "block", f"{others} AS others").distinct()
     return merged.selectExpr("doc_id", "block", "explode(others) AS other")
