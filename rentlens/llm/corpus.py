@@ -65,19 +65,24 @@ def map_texts(
     return rows.mapInArrow(in_chunks, schema)
 
 
-def sample_texts(docs: DataFrame, listed: DataFrame, limit: int) -> DataFrame:
+def sample_texts(
+    docs: DataFrame, listed: DataFrame, limit: int, form: Column | str = "text"
+) -> DataFrame:
     """At most `limit` distinct rows of `listed`, drawn by hash, with the `text` of their `doc_id`.
 
-    The draw is the same in every run, and only the drawn texts are shuffled. A `doc_id` that
-    occurs with several texts gets the last in code point order.
+    The draw is the same in every run. Only the drawn texts are shuffled, in the `form` that the
+    caller needs, such as their statistics. Of several texts of one `doc_id`, the greatest in that
+    form is taken.
     """
     rows = listed.where("doc_id IS NOT NULL").distinct()
     drawn = rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)
     found = texts_of(docs).join(F.broadcast(drawn), "doc_id")
-    return found.groupBy(*rows.columns).agg(F.max("text").alias("text"))
+    return found.groupBy(*rows.columns).agg(F.max(form).alias("text"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, limit: int, form: Column | str = "text"
+) -> DataFrame:
     """`sample_texts` for `labels` (`doc_id`, `label`); labels other than 0 and 1 are ignored."""
     known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("double"))
-    return sample_texts(docs, known.where("label IN (0, 1)"), limit)
+    return sample_texts(docs, known.where("label IN (0, 1)"), limit, form)

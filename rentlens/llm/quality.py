@@ -57,12 +57,13 @@ class QualityClassifier:
     ) -> "QualityClassifier":
         """Learn from `labels` (`doc_id`, `label`), where 1 is good and 0 is junk.
 
-        At most `max_examples` labels are drawn, and only their statistics are collected. Null
+        At most `max_examples` labels are drawn, and only their statistics leave the scan. Null
         labels and those of unknown documents are ignored, and repeated ones count once. Without
         any, every text scores 0.5.
         """
-        measure = per_text(_feature_lists, "array<double>", "text").alias("features")
-        examples = labelled_sample(docs, labels, max_examples).select("doc_id", "label", measure)
+        measure = per_text(_feature_lists, "array<double>", "text")
+        sample = labelled_sample(docs, labels, max_examples, measure)
+        examples = sample.withColumnRenamed("text", "features")
         table = examples.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
         features = table["features"].combine_chunks().flatten().to_numpy()
         return cls(AdditiveModel.fit(features.reshape(-1, len(FEATURES)), np.array(table["label"])))
