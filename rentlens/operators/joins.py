@@ -115,12 +115,19 @@ def sieve(
     The wanted keys, of the same types, are hashed into a bitmap that is broadcast as at most
     `words` pairs of numbers. No wanted row is lost; very many keys only let more others through.
     """
+    return sift(rows, wanted, on, words)[0]
+
+
+def sift(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], words: int = SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `sieve` lets through, and all the others, whose key is surely not `wanted`."""
     bit = F.pmod(F.xxhash64(*on), F.lit(64 * words))
     word = F.shiftright(bit, 6)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return tuple(rows.join(F.broadcast(bitmap), is_set, how) for how in ("left_semi", "left_anti"))
 
 
 def _payload_bytes(value: Column, kind: T.DataType) -> Column:
