@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from rentlens.llm.words import chunks
 from rentlens.operators.partitions import spread
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
@@ -43,12 +46,23 @@ def fingerprint(*columns: Column | str) -> Column:
     return F.struct(high.alias("high"), low.alias("low"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python `BATCH_BYTES` at a time, unless the session names its own size.
+
+    A batch is held several times over outside the heap, by the JVM and by a worker that keeps the
+    room between tasks. At Spark's default of 64 MB, that rivals the heap of a small executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], kind: str, text: Column | str) -> Column:
     """A column of type `kind` that `compute` derives from `text`, one chunk at a time."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(in_chunks, kind)(F.coalesce(text, F.lit("")))
 
 
@@ -62,6 +76,7 @@ def map_texts(
             for chunk in chunks(batch["text"]):
                 yield pa.record_batch(compute(batch[chunk]))
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(in_chunks, schema)
 
 

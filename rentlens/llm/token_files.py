@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import simple8b
 from rentlens.llm.arrays import bounds_of
-from rentlens.llm.corpus import identified
+from rentlens.llm.corpus import identified, limit_batches
 from rentlens.llm.tokenizing import TextEncoder
 from rentlens.llm.words import chunks
 
@@ -56,6 +56,7 @@ def write_tokens(
     are left out.
     """
     spark, texts = docs.sparkSession, identified(docs)
+    limit_batches(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     shards = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
