@@ -25,8 +25,8 @@ from rentlens.llm.arrays import Ragged, ranges, run_starts, scramble
 from rentlens.llm.corpus import identified, map_texts, one_row_per_document, per_text
 from rentlens.llm.partenum import PartEnum
 from rentlens.llm.words import shingles, spaced_words
-from rentlens.operators.components import connected_components, edges_of_shared_keys, lowest_linked
-from rentlens.operators.joins import lookup_join, sieve
+from rentlens.operators.components import connected_components, lowest_linked
+from rentlens.operators.joins import lookup_join, sieve, sift
 from rentlens.operators.ordered import ordered
 from rentlens.workspace import materialize, materialize_counted, short_lived_shuffles, stored_result
 
@@ -94,13 +94,15 @@ class _Join:
         self.sizes = self._signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self._tasks = max(cores, math.ceil(signatures / _SIGNATURES_PER_TASK))
+        self._copied = self._store(self._find_copied_sets())
         self._buckets = self._store(self._find_buckets())
         candidates = sieve(texts, self._buckets, ["doc_id"])
         self._blocks = self._store(self._pack(block_shingles).join(candidates, "doc_id").distinct())
 
     def copies(self) -> DataFrame:
         """Edges from each document `a` to the smallest `b` with the same set."""
-        return edges_of_shared_keys(self._signed.where("n_shingles > 0"), "doc_id", ["digest"])
+        holders = self._signed.selectExpr("doc_id AS a", "digest")
+        return lookup_join(holders, self._copied, "digest").selectExpr("a", "first AS b")
 
     def blocks_with_anchors(self) -> DataFrame:
         """A tile per block, which also holds the smallest candidate of each of its documents."""
@@ -151,12 +153,23 @@ class _Join:
         """These tables are smaller than the signatures, so they need no more files than those."""
         return materialize(rows.coalesce(self._tasks))
 
-    def _find_buckets(self) -> DataFrame:
-        """Range partitions bring each signature together and still split a frequent one."""
-        distinct_sets = self._signed.groupBy("digest").agg(
+    def _find_copied_sets(self) -> DataFrame:
+        """The `digest` of each set that several rows hold, and the `first` of their ids."""
+        holders = self._signed.where("n_shingles > 0").groupBy("digest")
+        counted = holders.agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
+        return counted.where("holders > 1").drop("holders")
+
+    def _distinct_sets(self) -> DataFrame:
+        """One document for each set; those without a copy hardly ever enter the shuffle."""
+        copied, single = sift(self._signed.drop("n_shingles"), self._copied, ["digest"])
+        firsts = copied.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.first("signatures").alias("signatures")
         )
-        postings = distinct_sets.select(F.explode("signatures").alias("signature"), "doc_id")
+        return single.unionByName(firsts)
+
+    def _find_buckets(self) -> DataFrame:
+        """Range partitions bring each signature together and still split a frequent one."""
+        postings = self._distinct_sets().selectExpr("explode(signatures) AS signature", "doc_id")
         dealt = postings.repartitionByRange(self._tasks, "signature", "doc_id")
         return dealt.mapInArrow(_bucket_members, "bucket long, doc_id long, anchor long").distinct()
 
