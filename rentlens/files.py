@@ -26,6 +26,10 @@ class Folder:
         """Whether this folder has an entry of that name."""
         return self._files.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of an entry, with all that lies below it."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

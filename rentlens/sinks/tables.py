@@ -8,6 +8,7 @@ time; all other writes must come one after the other.
 
 import json
 import logging
+import math
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -21,8 +22,10 @@ from rentlens.operators.joins import semi_join
 
 _COMMIT = "commit"
 _MARKER = "_COMMITTED"
-_WHOLE, _PART, _ADDED = "whole", "part", "added"
+_WHOLE, _PART, _ADDED, _RECENT = "whole", "part", "added", "recent"
 _UNNAMED = "unnamed"
+# A commit is left out of a compaction while it is this many times as large as all after it.
+_SIZE_RATIO = 4
 
 _log = logging.getLogger(__name__)
 
@@ -44,7 +47,9 @@ class _Commit(NamedTuple):
 class Table:
     """A table that is replaced or appended to, optionally with one folder per partition value.
 
-    Once more than `compact_after` loads have piled up, their rows are stored again as one commit.
+    Once more than `compact_after` commits have piled up, the recent ones are stored again as one.
+    A large commit takes part only when those after it come near its size, so small loads do not
+    cause a large table to be rewritten.
     """
 
     def __init__(
@@ -69,7 +74,7 @@ class Table:
 
     def replace(self, rows: DataFrame, where: str | None = None) -> DataFrame:
         """Replace all rows, or those that match the SQL condition, and return the new content."""
-        self._write(rows, _PART if where else _WHOLE, _UNNAMED, where)
+        self._write(rows, _PART if where else _WHOLE, _UNNAMED, replaces=where)
         return self.read()
 
     def append(self, rows: DataFrame, load: str) -> bool:
@@ -77,8 +82,8 @@ class Table:
         if self.holds(load):
             return False
         self._write(rows, _ADDED, load)
-        if self._compact_after and len(self._live_commits()) > self._compact_after:
-            self.compact()
+        if self._compact_after and len(commits := self._live_commits()) > self._compact_after:
+            self._compact_recent(commits)
         return True
 
     def compact(self) -> None:
@@ -95,14 +100,34 @@ class Table:
         """The rows that one load added."""
         return self._scan(self._commits_of(load)).drop(_COMMIT)
 
-    def _merged(self, commits: list[_Commit]) -> DataFrame:
+    def _compact_recent(self, commits: list[_Commit]) -> None:
+        sizes = [self._folder.size(commit.folder) for commit in commits]
+        first = len(commits) - 2
+        while first and sizes[first - 1] < _SIZE_RATIO * sum(sizes[first:]):
+            first -= 1
+        recent = commits[first:]
+        # A partial replacement hides rows of older commits, and cannot be merged without them.
+        if first == 0 or any(commit.kind == _PART for commit in recent):
+            self.compact()
+        else:
+            self._write(self._as_one_load(recent), _RECENT, _UNNAMED, since=self._since(recent[0]))
+
+    def _since(self, commit: _Commit) -> int:
+        """The number of the oldest commit that this one stands for."""
+        return self._marker(commit)["since"] if commit.kind == _RECENT else int(commit.number)
+
+    def _as_one_load(self, commits: list[_Commit]) -> DataFrame:
+        """Rows that have the same effect on older commits as these have together."""
         return self._scan(commits).drop(_COMMIT)
 
-    def _write(self, rows: DataFrame, kind: str, load: str, replaces: str | None = None) -> None:
+    def _merged(self, commits: list[_Commit]) -> DataFrame:
+        return self._as_one_load(commits)
+
+    def _write(self, rows: DataFrame, kind: str, load: str, **details: str | None) -> None:
         attempts = self._listed(f"{_COMMIT}=*")
         commit = _Commit(f"{int(attempts[-1].number) + 1 if attempts else 1:010d}", kind, load)
         rows.write.partitionBy(*self._partition_by).parquet(f"{self._folder.path}/{commit.folder}")
-        marker = {"schema": rows.schema.jsonValue(), "replaces": replaces}
+        marker = {"schema": rows.schema.jsonValue(), **details}
         self._folder.write_text(f"{commit.folder}/{_MARKER}", json.dumps(marker))
         _log.info("committed %s/%s", self._folder.path, commit.folder)
 
@@ -115,13 +140,16 @@ class Table:
         return [commit for commit in commits if commit.load == load]
 
     def _live_commits(self) -> list[_Commit]:
-        """The newest whole commit and those after it; the markers of older ones are not read."""
-        live = []
+        """The commits that no later one stands for; the markers of the others are not read."""
+        live, merged_since = [], math.inf
         for attempt in reversed(self._listed(f"{_COMMIT}=*")):
-            if self._folder.exists(f"{attempt.folder}/{_MARKER}"):
-                live.append(attempt)
-                if attempt.kind == _WHOLE:
-                    break
+            merged = int(attempt.number) >= merged_since
+            if merged or not self._folder.exists(f"{attempt.folder}/{_MARKER}"):
+                continue
+            live.append(attempt)
+            if attempt.kind == _WHOLE:
+                break
+            merged_since = self._since(attempt)
         return live[::-1]
 
     def _marker(self, commit: _Commit) -> dict:
@@ -173,6 +201,10 @@ class KeyedTable(Table):
         return self._merged(self._live_commits(), keys.select(*self._keys)).drop("deleted")
 
     def _merged(self, commits: list[_Commit], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._as_one_load(commits, keys)
+        return rows.where("NOT deleted") if "deleted" in rows.columns else rows
+
+    def _as_one_load(self, commits: list[_Commit], keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(commits)
         columns = [name for name in rows.columns if name != _COMMIT]
         if keys is not None:
@@ -182,7 +214,7 @@ class KeyedTable(Table):
             values = (name for name in columns if name not in self._keys)
             combine = self._combine or [F.max_by(name, number).alias(name) for name in values]
             rows = rows.groupBy(*self._keys).agg(*combine)
-        return (rows.where("NOT deleted") if "deleted" in columns else rows).select(*columns)
+        return rows.select(*columns)
 
 
 def _checked(load: str) -> str:

@@ -73,6 +73,42 @@ def test_loads_can_be_combined_by_an_aggregate(spark, tmp_path):
     assert_same_rows(table.read(), [(1, 30)])
 
 
+def many_pairs(spark):
+    return spark.range(100_000).selectExpr("int(id) AS key", "int(id) AS value")
+
+
+def test_small_loads_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], compact_after=2)
+    table.upsert(many_pairs(spark).withColumn("deleted", F.lit(False)), "base")
+    base_files = set(table.read().inputFiles())
+    loads = [[(1, None), (2, 21)], [(3, None)], [(3, 32), (-1, 5)], [(2, 22)]]
+    for number, rows in [*enumerate(loads), (0, loads[0])]:
+        changes = frame(spark, PAIRS, rows).withColumn("deleted", F.isnull("value"))
+        table.upsert(changes, f"load{number}")
+    files = set(table.read().inputFiles())
+    assert base_files < files
+    assert len({Path(path).parent for path in files}) == 2
+    assert_same_rows(table.read().where("key < 5"), [(-1, 5), (0, 0), (2, 22), (3, 32), (4, 4)])
+
+
+def test_loads_that_were_merged_several_times_count_once(spark, tmp_path):
+    table = Table(spark, tmp_path, compact_after=2)
+    table.replace(many_pairs(spark))
+    for load in "abcde":
+        table.append(frame(spark, PAIRS, [(-1, 1)]), load)
+    assert table.read().count() == 100_005
+    table.compact()
+    assert table.read().count() == 100_005
+
+
+def test_replaced_rows_stay_away_after_compaction(spark, tmp_path):
+    table = Table(spark, tmp_path, compact_after=2)
+    table.replace(many_pairs(spark))
+    table.replace(frame(spark, PAIRS, [(1, 11)]), where="key > 0")
+    table.append(frame(spark, PAIRS, [(2, 22)]), "a")
+    assert_same_rows(table.read(), [(0, 0), (1, 11), (2, 22)])
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_discarded(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert shared_folder(spark) == str(shared)
