@@ -22,6 +22,8 @@ def register_fake_kafka(spark: SparkSession) -> str:
 
     Record files sort by their time of arrival, and ``options.json`` shows the last writer's.
     """
+    # A session refuses a name that only the active session knows.
+    connector = f"fake_kafka_{uuid4().hex}"
 
     class Broker(DataSourceReader, DataSourceWriter):
         def __init__(self, options):
@@ -38,6 +40,10 @@ def register_fake_kafka(spark: SparkSession) -> str:
             return WriterCommitMessage()
 
     class FakeKafka(DataSource):
+        @classmethod
+        def name(cls):
+            return connector
+
         def schema(self):
             return RECORD
 
@@ -52,4 +58,4 @@ def register_fake_kafka(spark: SparkSession) -> str:
     # Spark resolves the name in the active session, which an earlier test may have switched.
     for session in (spark, SparkSession.active()):
         session.dataSource.register(FakeKafka)
-    return FakeKafka.name()
+    return connector
