@@ -123,7 +123,7 @@ class Table:
     def _merged(self, commits: list[_Commit]) -> DataFrame:
         return self._as_one_load(commits)
 
-    def _write(self, rows: DataFrame, kind: str, load: str, **details: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, load: str, **details: str | int | None) -> None:
         attempts = self._listed(f"{_COMMIT}=*")
         commit = _Commit(f"{int(attempts[-1].number) + 1 if attempts else 1:010d}", kind, load)
         rows.write.partitionBy(*self._partition_by).parquet(f"{self._folder.path}/{commit.folder}")

@@ -14,7 +14,7 @@ from rentlens.operators.components import connected_components
 from rentlens.operators.cooccurrence import frequent_pairs, item_pairs
 from rentlens.operators.copies import repeated
 from rentlens.operators.itemsets import frequent_itemsets
-from rentlens.operators.joins import fits_broadcast, lookup_join, sieve
+from rentlens.operators.joins import fits_broadcast, lookup_join, sieve, sift
 from rentlens.operators.ordered import medians, ordered
 from rentlens.operators.partitions import salt
 from rentlens.operators.range_tree import RangeTree
@@ -70,6 +70,13 @@ def test_a_sieve_of_any_size_keeps_every_wanted_row(large, words, at_most):
     assert set(rows_of(wanted)) <= set(passed) and len(passed) <= at_most
 
 
+def test_sifting_puts_every_row_on_exactly_one_side(large):
+    rows = frame(large, "id bigint", zip([None, 7, 7, *range(200)]))
+    passed, held_off = sift(rows, large.range(0, 200, 50), ["id"], words=2)
+    assert_same_rows(passed.union(held_off), rows)
+    assert held_off.count() > 150 and held_off.where("id % 50 = 0").isEmpty()
+
+
 def test_counted_rows_become_copies_across_runs(large):
     counted = frame(large, "key string, n bigint", [("a", 1), ("b", 4), (None, 9)])
     assert_same_rows(repeated(counted, ["key"], "n", 4), zip(["a", *"bbbb", *[None] * 9]))
