@@ -79,6 +79,17 @@ def test_a_hot_property_is_read_over_several_connections(database):
     assert largest_share(database["property_amenity_map"]) < 0.35
 
 
+def test_the_fees_of_a_hot_property_are_read_over_several_connections(spark, url, snapshot):
+    hot, other = (row.id for row in snapshot["rental_property"].orderBy("id").head(2))
+    costs = [f"{low}-{low + 20}" for low in range(5, 300)] + [None, "", "$5", "0-0", "0-0"]
+    fees = [(cost, hot, "pet") for cost in costs] + [("5-9", other, None)]
+    frame(spark, "COST string, PROPERTY long, FEE_TYPE string", fees).write.jdbc(url, "hot_fees")
+    relations = {"rental_property": "listing_master", "expenses": "hot_fees"}
+    read = JdbcSources(spark, {"url": url}, HOME_ZIPS, 4, relations)["expenses"]
+    assert_same_rows(read, fees)
+    assert largest_share(read) < 0.35
+
+
 def test_a_query_can_supply_a_column_that_the_database_lacks(spark, url, snapshot):
     untyped = "(SELECT cost, property, CAST(NULL AS VARCHAR(1)) AS fee_type FROM expenses)"
     relations = {"rental_property": "listing_master", "expenses": untyped}
