@@ -23,14 +23,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"), "doc_id")
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """The `doc_id` and `text` of every row."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
+    """The `doc_id`, `text` and any `others` of every row."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """The `doc_id` and `text` of the rows that have a `doc_id`."""
-    return texts_of(docs).where("doc_id IS NOT NULL")
+def identified(docs: DataFrame, *others: Column) -> DataFrame:
+    """The `doc_id`, `text` and any `others` of the rows that have a `doc_id`."""
+    return texts_of(docs, *others).where("doc_id IS NOT NULL")
 
 
 def one_row_per_document(docs: DataFrame, *order: Column | str) -> DataFrame:

@@ -26,7 +26,7 @@ from rentlens.workspace import materialize, materialize_counted, stored_result
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. It holds no texts; `take` fetches them.
+    """A planned mix. It holds no texts; `take` and `turns` fetch them.
 
     `schedule` has a row each time a document is taken: `doc_id`, `size`, `epoch` (from 0), virtual
     `finish` time, and the `offset` in words at which it starts in the mix.
@@ -50,6 +50,14 @@ class Mix:
         copies = once.join(times, "doc_id").select("row", F.expr("explode(sequence(1, count))"))
         return copies.select("row.*")
 
+    def turns(self, docs: DataFrame) -> DataFrame:
+        """The `doc_id`, `text`, `epoch` and `offset` of every turn in the schedule.
+
+        Ordered by `offset`, as `token_files.write_tokens` can do, they are the interleaved mix.
+        """
+        once = one_row_per_document(docs.select("doc_id", "source", "text"), _lot())
+        return self.schedule.join(once, "doc_id").select("doc_id", "text", "epoch", "offset")
+
 
 def mix_sources(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0

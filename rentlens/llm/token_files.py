@@ -47,20 +47,22 @@ def write_tokens(
     end_id: int,
     special_as_text: bool = False,
     shard_bytes: int = SHARD_BYTES,
+    order: str = "doc_id",
 ) -> None:
-    """Encode every whole text, append `end_id`, and store all ids in ascending `doc_id` order.
+    """Encode every whole text, append `end_id`, and store all ids by the ascending bigint `order`.
 
     `folder` must be new, and `tokenizer_file` is read on this machine. A shard covers about
     `shard_bytes` of text, or less to keep all cores busy. A null or empty text is just the end id.
-    Rows that repeat a `doc_id` are all written, in the order of their texts, and rows without one
-    are left out.
+    Rows that repeat a `doc_id` are all written, and rows without one are left out. A null in
+    `order` comes first, and ties go by `doc_id` and then by text.
     """
-    spark, texts = docs.sparkSession, identified(docs)
+    spark, texts = docs.sparkSession, identified(docs, F.col(order).cast("long").alias("place"))
     limit_batches(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     shards = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
-    in_order = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    dealt = texts.repartitionByRange(shards, "place", "doc_id")
+    in_order = dealt.sortWithinPartitions("place", "doc_id", "text")
     segments = in_order.mapInArrow(partial(_pack, definition, special_as_text, end_id), _SEGMENTS)
     segments.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/segments")
 

@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rentlens.llm import simple8b, tokenizing
+from rentlens.llm.mixing import mix_sources, repeating_weights
 from rentlens.llm.token_files import read_tokens, read_window, write_tokens
 from rentlens.llm.tokenizing import TextEncoder
-from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows
+from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
+from tests.support import assert_same_rows, frame
 
 EDGES = [0, 1, 2, 3, 1022, 1023, 2**15 - 1, 2**16 - 1, 2**16, 2**30 - 1, 2**32 - 1]
 RUNS = st.lists(st.tuples(st.sampled_from(EDGES), st.sampled_from([1, 1, 2, 7, 59, 130, 600])))
@@ -84,3 +85,21 @@ def test_the_stored_stream_holds_every_row_in_id_order(large, tmp_path):
     stored = list((tmp_path / "segments").glob("*.parquet"))
     assert len(stored) > 4
     assert sum(file.stat().st_size for file in stored) < 2.5 * len(stream)
+
+
+def test_a_mix_can_be_stored_in_its_interleaved_order(spark, tmp_path):
+    random = Random(3)
+    rows = [(n, prose(random, 10), "ab"[n >= 30]) for n in range(80)]
+    docs = with_clashes(frame(spark, "doc_id long, text string, source string", [*rows, rows[0]]))
+    mix = mix_sources(docs, repeating_weights(docs, (3, 1)))
+    write_tokens(mix.turns(docs), str(tmp_path), tokenizer_file(), end_id=2, order="offset")
+
+    stored = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
+    planned = mix.schedule.orderBy("offset").collect()
+    assert [row.doc_id for row in stored] == [turn.doc_id for turn in planned]
+    tokenizer = Tokenizer.from_file(str(tokenizer_file()))
+    for row in stored:
+        ids = tokenizer.encode(rows[row.doc_id][1], add_special_tokens=False).ids
+        assert np.frombuffer(row.ids, "<u4").tolist() == [*ids, 2]
+    sources = "".join(rows[row.doc_id][2] for row in stored)
+    assert [sources[start : start + 4].count("a") for start in range(0, 80, 4)] == [3] * 20
