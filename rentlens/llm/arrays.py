@@ -143,3 +143,8 @@ def combine(first: np.ndarray | int, *others: np.ndarray | int) -> np.ndarray:
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Log odds as a probability, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+
+
+def matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

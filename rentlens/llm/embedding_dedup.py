@@ -3,7 +3,8 @@
 Equal vectors are first reduced to one. Each of the others gets a code from `binary_codes`. Random
 choices of code bits then sort the vectors of a label into cells of a few hundred, several times
 over, so that a similar pair shares a cell in at least one of these tables. A crowded cell is cut
-into blocks, and a task gets a tile: one block or two.
+into blocks, and a task gets a tile: one block or two. A crowd of nearly equal vectors is one of the
+`cliques`, and its blocks meet only those of the other vectors.
 
 Tiles are screened on the codes alone. Only the vectors that have a pair whose confidence bound
 reaches the threshold travel to their tile in full, where those pairs are recomputed. A tile
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.arrays import Ragged
+from rentlens.llm.arrays import Ragged, matrix
 from rentlens.llm.binary_codes import Codes, code_bits, random_rotation, unit_vectors
+from rentlens.llm.cliques import clique_number, find_centres
 from rentlens.llm.corpus import fingerprint
 from rentlens.operators.components import connected_components, lowest_linked
 from rentlens.operators.joins import lookup_join
@@ -31,6 +33,7 @@ CELL_VECTORS = 256
 _GROUP = ("label", "dimensions")
 _CELL = (*_GROUP, "table", "cell")
 _TILE = (*_CELL, "low", "high")
+_SEAT = (*_TILE, "block", "clique", "key")
 _COMPARABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x != 0)"
     " AND forall(embedding, x -> abs(x) < double('Infinity'))"
@@ -65,18 +68,15 @@ def near_duplicate_vectors(
     rows = rows.where("vec_id IS NOT NULL")
     with short_lived_shuffles(embeddings.sparkSession):
         vectors = _coded_vectors(rows, search, cell_vectors)
-        screened = _tiles(vectors.drop("embedding"), 2 * cell_vectors)
-        seats = screened.select(*_TILE, "block", "key").schema.toDDL()
-        undecided = _per_tile(screened, search.screen, seats)
+        codes = _codes_in_cliques(vectors, threshold, 2 * cell_vectors)
+        screened = _tiles(codes, 2 * cell_vectors)
+        undecided = _per_tile(screened, search.screen, screened.select(*_SEAT).schema.toDDL())
         columns = "key struct<high: long, low: long>, links long, a long, b long"
         whole = undecided.join(vectors.drop(*_GROUP), "key")
         found = materialize(_per_tile(whole, search.verify, columns))
 
-        to_others = found.groupBy("key").agg(F.sum("links").alias("links"))
-        per_vector = vectors.join(to_others, "key", "left").selectExpr(
-            "key", "vec_id AS first", "copies - 1 + coalesce(links, 0) AS n_links"
-        )
-        counted = lookup_join(rows.select("vec_id", "key"), materialize(per_vector), "key", "left")
+        per_vector = materialize(_count_links(codes, found))
+        counted = lookup_join(rows.select("vec_id", "key"), per_vector, "key", "left")
         counted = materialize(counted.drop("key"))
         edges = counted.selectExpr("vec_id AS a", "first AS b").union(found.select("a", "b"))
         components = connected_components(edges).toDF("vec_id", "component")
@@ -105,18 +105,54 @@ def _coded_vectors(rows: DataFrame, search: "_Search", cell_vectors: int) -> Dat
     return materialize(coded.select(*distinct.columns, "index.*"))
 
 
-def _tiles(vectors: DataFrame, block_vectors: int) -> DataFrame:
+def _codes_in_cliques(vectors: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The vectors with the number of their `clique`, or null, in place of their embedding."""
+    in_first_table = vectors.withColumn("cell", F.col("cells")[0])
+    centres = find_centres(in_first_table, (*_GROUP, "cell"), threshold, crowd)
+    if not centres:
+        return vectors.drop("embedding").withColumn("clique", F.lit(None).cast("long"))
+    numbered = vectors.withColumn("clique", clique_number(centres, threshold))
+    return materialize(numbered.drop("embedding"))
+
+
+def _tiles(codes: DataFrame, block_vectors: int) -> DataFrame:
     """A row for each vector and tile; a tile pairs the blocks `low` and `high` of a cell."""
-    placed = vectors.select("*", F.posexplode("cells").alias("table", "cell"))
-    sizes = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
-    sized = lookup_join(placed, materialize(sizes.where("blocks > 1")), _CELL, "left")
-    paired = sized.selectExpr(
+    placed = codes.select("*", F.posexplode("cells").alias("table", "cell"))
+    sized = lookup_join(placed, materialize(_crowded_cells(placed, block_vectors)), _CELL, "left")
+    dealt = sized.fillna({"loose": 1, "tight": 0}).selectExpr(
         "*",
-        "pmod(key.low, coalesce(blocks, 1)) AS block",
-        "explode(sequence(0, coalesce(blocks, 1) - 1)) AS other",
+        "if(clique = main, loose + pmod(key.low, tight), pmod(key.low, loose)) AS block",
+        "if(clique = main, loose, loose + tight) AS others",
     )
+    paired = dealt.where("others > 0").selectExpr("*", "explode(sequence(0, others - 1)) AS other")
     ends = "least(block, other) AS low", "greatest(block, other) AS high"
-    return paired.selectExpr(*_CELL, *ends, "block", "key", "code", "cells")
+    return paired.selectExpr("*", *ends).select(*_SEAT, "code", "cells")
+
+
+def _crowded_cells(placed: DataFrame, block_vectors: int) -> DataFrame:
+    """The cells with several blocks: `tight` ones for their `main` clique, and `loose` ones."""
+    largest = F.expr("max(struct(count, clique)) FILTER (WHERE clique IS NOT NULL) AS largest")
+    per_clique = placed.groupBy(*_CELL, "clique").count()
+    cells = per_clique.groupBy(*_CELL).agg(F.sum("count").alias("size"), largest)
+    return cells.where(f"size > {block_vectors}").selectExpr(
+        *_CELL,
+        "largest.clique AS main",
+        f"ceil(coalesce(largest.count, 0) / {block_vectors}) AS tight",
+        f"ceil((size - coalesce(largest.count, 0)) / {block_vectors}) AS loose",
+    )
+
+
+def _count_links(codes: DataFrame, found: DataFrame) -> DataFrame:
+    """Per `key`: `n_links` in all, and the `first` id among its copies and in its clique."""
+    members = codes.where("clique IS NOT NULL").groupBy("label", "clique")
+    cliques = members.agg(F.min("vec_id").alias("lowest"), F.sum("copies").alias("members"))
+    grouped = lookup_join(codes, materialize(cliques), ("label", "clique"), "left")
+    to_others = found.groupBy("key").agg(F.sum("links").alias("links"))
+    return grouped.join(to_others, "key", "left").selectExpr(
+        "key",
+        "coalesce(lowest, vec_id) AS first",
+        "coalesce(members, copies) - 1 + coalesce(links, 0) AS n_links",
+    )
 
 
 def _per_tile(rows: DataFrame, compare: Callable, columns: str) -> DataFrame:
@@ -153,7 +189,7 @@ class _Search:
         for dimensions, bits in np.unique(kinds, axis=0).tolist():
             places.append(np.flatnonzero((kinds == (dimensions, bits)).all(axis=1)))
             rotation = self._once(random_rotation, dimensions, self.seed)
-            codes = Codes.encode(_matrix(embeddings.take(places[-1])), rotation)
+            codes = Codes.encode(matrix(embeddings.take(places[-1])), rotation)
             tables = self._once(self._draw_tables, code_bits(dimensions), bits)
             powers = 2 ** np.arange(bits)
             cells = np.column_stack([codes.signs[:, used] @ powers for used in tables])
@@ -163,12 +199,12 @@ class _Search:
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """The vectors of a tile that have a pair which the codes cannot rule out."""
-        return tile.select([*_TILE, "block", "key"]).take(np.unique(self._undecided(tile)))
+        return tile.select(_SEAT).take(np.unique(self._undecided(tile)))
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """Per vector: the rows it `links` with in this tile, and an edge into its group there."""
         ends = self._undecided(tile)
-        units = unit_vectors(_matrix(tile["embedding"].combine_chunks()))
+        units = unit_vectors(matrix(tile["embedding"].combine_chunks()))
         ends = ends[:, (units @ units.T)[tuple(ends)] >= self.threshold]
         ids, links = np.array(tile["vec_id"]), np.zeros(len(units), np.int64)
         np.add.at(links, ends.ravel(), np.array(tile["copies"])[ends[::-1].ravel()])
@@ -179,13 +215,15 @@ class _Search:
         """The 2 x n row numbers of the pairs that may reach the threshold and belong here.
 
         A pair belongs to the tile of its two blocks, in the first table that has it in one cell.
+        Pairs within a clique belong to no tile.
         """
         dimensions, table = (tile[name][0].as_py() for name in ("dimensions", "table"))
         codes = Codes.of_arrow(tile["code"].combine_chunks())
         estimates = codes.estimates(self._once(random_rotation, dimensions, self.seed))
         possible = estimates + codes.error_bounds(self.threshold, self.sigmas) >= self.threshold
         ends = np.array(np.nonzero(np.triu(possible & possible.T, 1)))
-        apart_in = list(_matrix(tile["cells"].combine_chunks()).T[:table])
+        # Outside all cliques the number becomes NaN, which differs even from itself.
+        apart_in = [np.array(tile["clique"]), *matrix(tile["cells"].combine_chunks()).T[:table]]
         if tile["low"][0] != tile["high"][0]:
             apart_in.append(np.array(tile["block"]))
         for place in apart_in:
@@ -201,7 +239,3 @@ class _Search:
         if (key := (draw.__name__, arguments)) not in self.drawn:
             self.drawn[key] = draw(*arguments)
         return self.drawn[key]
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from rentlens.llm.binary_codes import Codes, random_rotation, unit_vectors
+from rentlens.llm.cliques import clique_number, find_centres
 from rentlens.llm.embedding_dedup import near_duplicate_vectors, tables_needed
 from tests.llm.support import smallest_reachable, with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_of, rows_shuffled
 
 COLUMNS = "vec_id long, label int, embedding array<float>"
 
@@ -19,6 +20,18 @@ def at_cosine(random: np.random.Generator, vector: np.ndarray, cosine: float) ->
     return cosine * unit + np.sqrt(1 - cosine**2) * other / np.linalg.norm(other)
 
 
+def assert_matches_all_pairs(spark, random: np.random.Generator, vectors: list, **settings) -> None:
+    vectors = np.array(vectors, np.float32)
+    ids, labels = random.permutation(len(vectors)).tolist(), np.arange(len(vectors)) % 10 == 3
+    close = unit_vectors(vectors) @ unit_vectors(vectors).T >= 0.98
+    pairs = np.argwhere(np.triu(close & (labels[:, None] == labels), 1))
+    links = [(ids[first], ids[second]) for first, second in pairs]
+    degree, component = Counter(np.ravel(links).tolist()), smallest_reachable(ids, links)
+    rows = frame(spark, COLUMNS, zip(ids, labels.astype(int), vectors.tolist(), strict=True))
+    found = near_duplicate_vectors(rows, **settings)
+    assert_same_rows(found, [(n, degree[n], component[n], component[n] == n) for n in ids])
+
+
 @pytest.mark.parametrize("cosine", [0.0, 0.6, 0.98])
 def test_estimates_are_unbiased_and_within_their_bounds(cosine):
     # A vector along an axis is the hardest case for signs without a rotation.
@@ -54,16 +67,43 @@ def test_links_match_brute_force_across_cells_and_blocks(large):
     vectors += [at_cosine(random, vectors[30], 0.99) for _ in range(120)] + [vectors[30]] * 40
     for _ in range(30):
         vectors.append(at_cosine(random, vectors[-1], 0.995))
-    vectors = np.array(vectors, np.float32)
-    ids, labels = random.permutation(len(vectors)).tolist(), np.arange(len(vectors)) % 10 == 3
+    assert_matches_all_pairs(large, random, vectors, cell_vectors=24)
 
-    close = unit_vectors(vectors) @ unit_vectors(vectors).T >= 0.98
-    pairs = np.argwhere(np.triu(close & (labels[:, None] == labels), 1))
-    links = [(ids[first], ids[second]) for first, second in pairs]
-    degree, component = Counter(np.ravel(links).tolist()), smallest_reachable(ids, links)
-    rows = frame(large, COLUMNS, zip(ids, labels.astype(int), vectors.tolist(), strict=True))
-    found = near_duplicate_vectors(rows, cell_vectors=24)
-    assert_same_rows(found, [(n, degree[n], component[n], component[n] == n) for n in ids])
+
+def test_links_match_brute_force_within_around_and_between_cliques(large):
+    random = np.random.default_rng(3)
+    vectors = list(random.standard_normal((100, 16)))
+    for centre in (vectors[0], at_cosine(random, vectors[0], 0.981), vectors[1]):
+        vectors += [at_cosine(random, centre, 0.999) for _ in range(250)]
+        vectors += [vectors[-1]] * 5
+        vectors += [at_cosine(random, centre, cosine) for cosine in np.linspace(0.97, 0.997, 30)]
+    assert_matches_all_pairs(large, random, vectors, cell_vectors=24, miss_rate=1e-8)
+
+
+def test_a_crowd_of_nearly_equal_vectors_costs_linear_work(spark):
+    random = np.random.default_rng(4)
+    centre = random.standard_normal(16)
+
+    def shuffled_per_vector(size: int) -> float:
+        crowd = [(n, 1, at_cosine(random, centre, 0.9999).tolist()) for n in range(size)]
+
+        def link():
+            found = near_duplicate_vectors(frame(spark, COLUMNS, crowd), cell_vectors=32)
+            assert_same_rows(found, [(n, size - 1, 0, n == 0) for n in range(size)])
+
+        return rows_shuffled(spark, link) / size
+
+    assert shuffled_per_vector(2000) < 1.5 * shuffled_per_vector(500)
+
+
+def test_only_the_largest_crowds_get_a_centre_and_only_close_vectors_join_it(spark):
+    angles = [(0, 0.0)] * 20 + [(0, 0.3)] + [(1, 1.0)] * 30 + [(2, 2.0)] * 12 + [(3, 3.0)] * 5
+    angles += [(4, angle) for angle in np.linspace(3.3, 6, 40)]
+    rows = [(0, label, [np.cos(angle), np.sin(angle)]) for label, angle in angles]
+    rows = frame(spark, COLUMNS, [*rows, (0, 5, [1.0, 0.0, 0.0])])
+    centres = find_centres(rows, ["label"], 0.98, crowd=10, limit=2)
+    numbers = Counter(rows_of(rows.select("label", clique_number(centres, 0.98))))
+    assert {key: n for key, n in numbers.items() if key[1] is not None} == {(1, 0): 30, (0, 1): 20}
 
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
