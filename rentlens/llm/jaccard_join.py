@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.arrays import Ragged, ranges, run_starts, scramble
@@ -26,7 +26,7 @@ from rentlens.llm.corpus import identified, map_texts, one_row_per_document, per
 from rentlens.llm.partenum import PartEnum
 from rentlens.llm.words import shingles, spaced_words
 from rentlens.operators.components import connected_components, lowest_linked
-from rentlens.operators.joins import lookup_join, sieve, sift
+from rentlens.operators.joins import lookup_join, semi_join, sieve, sift
 from rentlens.operators.ordered import ordered
 from rentlens.workspace import materialize, materialize_counted, short_lived_shuffles, stored_result
 
@@ -45,9 +45,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per `doc_id`: `n_shingles`, and as `component_id` the smallest id that its links reach.
 
-    Each block is first checked together with its documents' smallest candidates, which joins up
-    even a huge family of near copies in linear time. Two blocks then meet only for candidates
-    that this has left in different components.
+    Each block is first checked together with its documents' smallest and closest candidates, which
+    joins up even a huge family of near copies in linear time. Two blocks then meet only for
+    candidates that this has left in different components, and whose own shingles allow a link.
     """
     with short_lived_shuffles(docs.sparkSession):
         join = _Join(docs, width, threshold, block_shingles)
@@ -105,8 +105,8 @@ class _Join:
         return lookup_join(holders, self._copied, "digest").selectExpr("a", "first AS b")
 
     def blocks_with_anchors(self) -> DataFrame:
-        """A tile per block, which also holds the smallest candidate of each of its documents."""
-        with_anchor = F.explode(F.array("doc_id", "anchor")).alias("doc_id")
+        """A tile per block, with the smallest and the closest candidate of each document in it."""
+        with_anchor = F.explode(F.array("doc_id", "anchor", "closest")).alias("doc_id")
         return self._tiles(self._blocks.select(with_anchor, "block", F.col("block").alias("other")))
 
     def all_tiles(self) -> DataFrame:
@@ -119,15 +119,17 @@ class _Join:
         """Tiles for the members of a bucket that differ in both block and component, if any do."""
         placed = self._blocks.join(components, F.col("doc_id") == F.col("node"), "left")
         placed = placed.selectExpr("doc_id", "block", "coalesce(component, doc_id) AS component")
-        members = self._store(self._buckets.drop("anchor").join(placed, "doc_id"))
+        members = self._store(self._buckets.select("bucket", "doc_id").join(placed, "doc_id"))
         mixed = F.expr("min(block) < max(block) AND min(component) < max(component)")
         judged = members.groupBy("bucket").agg(mixed.alias("mixed"))
         unsettled = self._store(judged.where("mixed").select("bucket"))
         if unsettled.isEmpty():
             return None
         members = self._store(lookup_join(members, unsettled, "bucket", "left_semi"))
-        members = self._store(members.join(self._mostly_shared(members), "doc_id", "semi"))
-        return self._tiles(_blocks_to_meet(members, self._store))
+        members = self._store(members.join(self._room_for_links(members), "doc_id"))
+        best = self._store(members.groupBy("bucket").agg(_best_partner()))
+        hopeful = lookup_join(members, best, "bucket").where(_may_link("partner")).drop("partner")
+        return self._tiles(_blocks_to_meet(hopeful, self._store))
 
     def spanning_links(self, tiles: DataFrame) -> DataFrame:
         """Edges (`a`, `b`), at most one per text, that connect what the links of a tile connect."""
@@ -171,31 +173,51 @@ class _Join:
         """Range partitions bring each signature together and still split a frequent one."""
         postings = self._distinct_sets().selectExpr("explode(signatures) AS signature", "doc_id")
         dealt = postings.repartitionByRange(self._tasks, "signature", "doc_id")
-        return dealt.mapInArrow(_bucket_members, "bucket long, doc_id long, anchor long").distinct()
+        members = dealt.mapInArrow(_bucket_members, "bucket long, doc_id long, anchor long")
+        return members.groupBy(*members.columns).agg(F.count("*").alias("signatures"))
 
     def _pack(self, block_shingles: int) -> DataFrame:
-        """Line the candidates up by `anchor`, their smallest candidate, and cut them in blocks."""
-        anchors = self._buckets.groupBy("doc_id").agg(F.min("anchor").alias("anchor"))
+        """Line the candidates up by `anchor`, their smallest candidate, and cut them in blocks.
+
+        A document's `closest` is the first of the bucket that most of its signatures lead to.
+        """
+        closest = F.min_by("anchor", F.struct(-F.col("signatures"), "anchor")).alias("closest")
+        anchors = self._buckets.groupBy("doc_id").agg(closest, F.min("anchor").alias("anchor"))
         line = ordered(anchors.join(self.sizes, "doc_id"), [], ["anchor", "doc_id"])
         rows = line.with_sums(F.greatest("n_shingles", F.lit(_LEAST_ROOM)), "before").rows
-        return rows.selectExpr("doc_id", "anchor", f"before DIV {block_shingles} AS block")
+        return rows.selectExpr(*anchors.columns, f"before DIV {block_shingles} AS block")
 
-    def _mostly_shared(self, members: DataFrame) -> DataFrame:
-        """The members of which the others, all taken together, hold enough shingles for a link.
+    def _room_for_links(self, members: DataFrame) -> DataFrame:
+        """The members that could link beyond their component, with their `own` and their `room`.
 
-        This dismisses the crowd of documents that only have some boilerplate in common.
+        Shingles that no other component holds are a member's own. They add to the union with any
+        partner and never to the overlap, so they limit how many own shingles the partner may have:
+        that is the room. This dismisses crowds that share only boilerplate or a template.
         """
         width = self._width
         items = per_text(lambda texts: _sets(width, texts).to_arrow(), "array<long>", "text")
-        texts = self._blocks.join(members.select("doc_id").distinct(), "doc_id", "semi")
-        sets = materialize(texts.select("doc_id", items.alias("items")))
-        holders = sets.select("doc_id", F.explode("items").alias("item")).groupBy("item")
-        lone = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-        own = lone.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
+        texts = self._blocks.join(members.select("doc_id", "component").distinct(), "doc_id")
+        sets = materialize(texts.select("doc_id", "component", items.alias("items")))
         size = F.size("items").cast("long")
         sizes = sets.groupBy("doc_id").agg(F.sum(size).alias("held"), F.min(size).alias("size"))
-        enough = self._scheme.reaches(F.expr("held - coalesce(own, 0)"), F.col("size"))
-        return sizes.join(own, "doc_id", "left").where(enough)
+        counted = sizes.join(self._own_shingles(sets), "doc_id", "left").fillna(0, "own")
+        largest_union = F.floor(self._scheme.largest_union(F.expr("held - own")))
+        # Of a document with several texts, the one that links may have none of the own shingles.
+        own = F.expr("if(held = size, own, 0) AS own")
+        bounded = counted.select("doc_id", own, (largest_union - F.col("size")).alias("room"))
+        return bounded.where("room >= 0")
+
+    def _own_shingles(self, sets: DataFrame) -> DataFrame:
+        """Per `doc_id`, as `own`, how many of its shingles no other component holds."""
+        holdings = sets.select("doc_id", "component", F.explode("items").alias("item"))
+        holders = holdings.groupBy("item").agg(_sole("component"), _sole("doc_id"))
+        private = holders.where("component IS NOT NULL")
+        # Most have one holder and need only be counted. The holders of the rest are looked up.
+        unless_lone = F.expr("if(doc_id IS NULL, item, NULL) AS item")
+        counts = self._store(private.groupBy("doc_id", unless_lone).count())
+        in_family = semi_join(holdings, counts.select("item").dropna())
+        own = counts.drop("item").dropna().union(in_family.select("doc_id", F.lit(1)))
+        return own.groupBy("doc_id").agg(F.sum("count").alias("own"))
 
     def _tiles(self, seats: DataFrame) -> DataFrame:
         """The text of each `doc_id` for the tile of its `block` and the `other` one."""
@@ -205,22 +227,36 @@ class _Join:
 
 
 def _blocks_to_meet(members: DataFrame, store: Callable) -> DataFrame:
-    """For each document, the `other` blocks where one of its buckets has another component.
+    """For each document, the `other` blocks where one of its buckets may hold a new partner.
 
     Blocks travel in lists of bounded length. The many buckets of a document mostly give the same
     list, and equal lists are merged before they are unpacked.
     """
-    sole = F.expr("CASE WHEN min(component) = max(component) THEN min(component) END AS sole")
-    per_block = members.groupBy("bucket", F.col("block").alias("other")).agg(sole)
-    lists = per_block.groupBy("bucket", F.expr(f"other DIV {_BLOCKS_PER_LIST}")).agg(
-        F.sort_array(F.collect_list(F.struct("other", "sole"))).alias("parts")
+    per_block = members.groupBy("bucket", "block").agg(_sole("component"), _best_partner())
+    lists = per_block.groupBy("bucket", F.expr(f"block DIV {_BLOCKS_PER_LIST}")).agg(
+        F.sort_array(F.collect_list(F.struct("block", "component", "partner"))).alias("parts")
     )
     met = lookup_join(members, store(lists.select("bucket", "parts")), "bucket")
-    others = "filter(parts, part -> part.other != block AND NOT part.sole <=> component).other"
+    apart = "part.block != block AND NOT part.component <=> component"
+    others = f"filter(parts, part -> {apart} AND {_may_link('part.partner')}).block"
     merged = met.selectExpr("doc_id", "block", f"{others} AS others").distinct()
     return merged.selectExpr("doc_id", "block", "explode(others) AS other")
 
 
+def _sole(column: str) -> Column:
+    """An aggregate: the value of `column` if it has only one, and else null."""
+    return F.when(F.min(column) == F.max(column), F.min(column)).alias(column)
+
+
+def _best_partner() -> Column:
+    """An aggregate: a `partner` at least as easy to link with as any member of the group."""
+    return F.struct(F.min("own").alias("own"), F.max("room").alias("room")).alias("partner")
+
+
+def _may_link(partner: str) -> str:
+    return f"own <= {partner}.room AND {partner}.own <= room"
+
+
 def _per_tile(tiles: DataFrame, compare: Callable, columns: str) -> DataFrame:
     return tiles.groupBy("low", "high").applyInArrow(compare, columns)
 

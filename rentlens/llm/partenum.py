@@ -40,6 +40,10 @@ class PartEnum:
         """Whether `shared` items of `union` meet the threshold; works on arrays and on columns."""
         return shared * self._of >= union * self._shared
 
+    def largest_union(self, shared):
+        """The size of union at which `shared` items just meet the threshold; works on columns."""
+        return shared * self._of / self._shared
+
     def signatures(self, sets: Ragged) -> Ragged:
         """The signatures of sets of well-spread 64-bit hashes; an empty set has none.
 

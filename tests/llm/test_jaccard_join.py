@@ -13,7 +13,7 @@ from rentlens.llm.arrays import Ragged
 from rentlens.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from rentlens.llm.partenum import PartEnum
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, shingle_set, smallest_reachable
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, rows_shuffled
 
 
 def corpus() -> list[tuple]:
@@ -115,3 +115,43 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
 def test_an_impossible_threshold_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         PartEnum(1.5)
+
+
+def templated(random: Random, template: str, pages: int, own_words: int) -> list[str]:
+    return [
+        " ".join([template, *(f"w{random.random()}" for _ in range(own_words))])
+        for _ in range(pages)
+    ]
+
+
+def test_pages_of_one_template_just_below_the_threshold_cost_linear_work(spark):
+    def shuffled_per_page(pages: int) -> float:
+        random = Random(7)
+        # Any two have 80 of their 102 shingles in common, and every tenth has a near copy.
+        texts = templated(random, prose(random, 84), pages, own_words=11)
+        rows = [*enumerate(texts), *((pages + n, f"{texts[n]} more") for n in range(0, pages, 10))]
+
+        def group():
+            found = near_duplicate_groups(documents(spark, rows), block_shingles=512)
+            assert_same_rows(found.drop("n_shingles"), [(n, n % pages) for n, _ in rows])
+
+        return rows_shuffled(spark, group) / pages
+
+    assert shuffled_per_page(600) < 1.2 * shuffled_per_page(150)
+
+
+def test_pages_of_one_template_link_right_at_the_threshold(large):
+    random, texts = Random(8), []
+    # With 80 shingles in common, two pages link if they have at most 20 of their own together.
+    for family in ({11: 20, 10: 2}, {12: 15, 11: 10, 9: 1}, {21: 10, 20: 10, 0: 1}):
+        template = prose(random, 84)
+        for own_words, pages in family.items():
+            texts += templated(random, template, pages, own_words)
+    random.shuffle(texts)
+    rows = [*enumerate(texts), *((n, prose(random, 200)) for n in range(0, len(texts), 9))]
+    sets = [(n, shingle_set(text, 5)) for n, text in rows]
+    links = [(m, n) for m, a in sets for n, b in sets if 5 * len(a & b) >= 4 * len(a | b)]
+    expected = smallest_reachable(range(len(texts)), links)
+    assert len(set(expected.values())) == len(texts) - 21
+    found = near_duplicate_groups(documents(large, rows), block_shingles=256)
+    assert_same_rows(found.drop("n_shingles"), expected.items())
