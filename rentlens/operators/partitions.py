@@ -1,5 +1,7 @@
 """How many ways work is split."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """How many tasks share `amount` at up to `per_task` each; at least one for every core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
+
+
 def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Share a scan with fewer splits than cores among all cores, ahead of costly per-row work.
 

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.cooccurrence import item_pairs
-from rentlens.operators.joins import lookup_join
-from rentlens.operators.partitions import spread
+from rentlens.operators.joins import lookup_join, semi_join
+from rentlens.operators.partitions import spread, tasks_for
 from rentlens.parallel import side_by_side
-from rentlens.workspace import materialize
+from rentlens.workspace import materialize, materialize_counted, short_lived_shuffles, stored_result
 
 # A band is as long as it can be while two sets at the threshold still agree in it this often.
 _BAND_HIT_RATE = 0.15
+# While a set is signed, its task holds a few hundred running minima for it.
+_SETS_PER_TASK = 50_000
 # Equal sets, and in practice no others, agree in their size and in two sums of item hashes.
 _CONTENT = {
     "size": "count(*)",
@@ -37,18 +39,21 @@ def similar_groups(
     search, so that copies never crowd a bucket, and are expanded only into the result.
     """
     content = (F.expr(aggregate).alias(name) for name, aggregate in _CONTENT.items())
-    sets = materialize(rows.groupBy("id").agg(*content).where(F.col("size") >= min_size))
-    shapes = materialize(
-        sets.groupBy(*_CONTENT).agg(F.min("id").alias("shape"), F.count("*").alias("copies"))
-    )
-
-    def close_shapes() -> DataFrame:
-        pairs = materialize(_candidates(rows, shapes, threshold, recall))
-        return materialize(_verified(pairs, rows, threshold))
-
-    (copies, equal), close = side_by_side(
-        sets.sparkSession, lambda: _equal_sets(sets, shapes), close_shapes
-    )
+    with short_lived_shuffles(rows.sparkSession):
+        sized = rows.groupBy("id").agg(*content).where(F.col("size") >= min_size)
+        sets, count = materialize_counted(sized)
+        shapes = materialize(
+            sets.groupBy(*_CONTENT).agg(F.min("id").alias("shape"), F.count("*").alias("copies"))
+        )
+
+        def close_shapes() -> DataFrame:
+            tasks = tasks_for(rows.sparkSession, count, _SETS_PER_TASK)
+            pairs = _candidates(rows, shapes, threshold, recall, tasks)
+            return materialize(_verified(pairs, rows, threshold))
+
+        (copies, equal), close = side_by_side(
+            sets.sparkSession, lambda: _equal_sets(sets, shapes), close_shapes
+        )
     for side in ("a", "b"):
         close = lookup_join(close, copies.selectExpr(f"shape AS {side}", "id"), side, "left")
         close = close.withColumn(side, F.coalesce("id", side)).drop("id")
@@ -72,8 +77,9 @@ def _equal_sets(sets: DataFrame, shapes: DataFrame) -> tuple[DataFrame, DataFram
     return copies, pairs.selectExpr("a", "b", "shared", "1D AS similarity")
 
 
+@stored_result
 def _candidates(
-    rows: DataFrame, shapes: DataFrame, threshold: Fraction, recall: float
+    rows: DataFrame, shapes: DataFrame, threshold: Fraction, recall: float, tasks: int
 ) -> DataFrame:
     """The pairs of shapes that share a bucket, less those that their 64-bit outlines rule out.
 
@@ -84,13 +90,14 @@ def _candidates(
     minima = [f"min(xxhash64({seed}, item))" for seed in range(bands * width)]
     keys = ", ".join(f"xxhash64({', '.join(minima[band::bands])})" for band in range(bands))
     entry = "struct(shape, count(*) AS size, bit_or(shiftleft(1L, hash(item))) AS outline) AS entry"
-    items = spread(rows, "id").withColumnRenamed("id", "shape").groupBy("shape")
+    # The items of a set meet first, or every task that holds one would shuffle all the minima.
+    items = rows.repartition(tasks, "id").withColumnRenamed("id", "shape").groupBy("shape")
     signatures = items.agg(F.expr(entry), F.expr(f"array({keys}) AS keys"))
     signed = materialize(signatures.join(shapes, "shape", "left_semi"))
     buckets = spread(signed, "entry").select("entry", F.explode("keys").alias("bucket"))
     # Most buckets hold one shape, and counting them costs far less than collecting them.
     shared = materialize(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
-    entries = materialize(lookup_join(buckets, shared, "bucket", "left_semi"))
+    entries = materialize(semi_join(buckets, shared))
     slack = (1 - threshold) / (1 + threshold)
     differing, allowed = F.expr("bit_count(a.outline ^ b.outline)"), F.expr("a.size + b.size")
     pairs = item_pairs(entries, ["bucket"], "entry")

@@ -23,7 +23,15 @@ from rentlens.operators.similarity import band_layout, similar_groups
 from rentlens.operators.skyline import skyline
 from rentlens.operators.top import top_per_group
 from rentlens.workspace import materialize
-from tests.support import assert_same_rows, at, frame, largest_share, plan_of, rows_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    bytes_shuffled,
+    frame,
+    largest_share,
+    plan_of,
+    rows_of,
+)
 
 _random = Random(5)
 # Key 0 holds two thirds of the rows, and values tie often.
@@ -246,6 +254,17 @@ def test_small_and_very_large_sets_take_the_same_path(large):
     assert_same_rows(similar_groups(listed, Fraction(4, 5), 8), expected)
 
 
+def test_sets_scattered_over_many_files_do_not_shuffle_their_minima(large):
+    sets, size = 2000, 12
+    # Every partition holds one item of every set, and no two sets share an item.
+    rows = large.range(0, sets * size, 1, size).selectExpr(f"id % {sets} AS id", "id AS item")
+
+    def search():
+        assert_same_rows(similar_groups(rows, Fraction(4, 5)), [])
+
+    assert bytes_shuffled(large, search) < 200 * sets * size
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 0.95])
 def test_the_band_layout_reaches_the_recall(threshold):
     bands, width = band_layout(threshold, 0.99)
