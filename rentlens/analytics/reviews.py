@@ -1,5 +1,6 @@
 """What reviews say: keywords, amenities mentioned, trends, and how stars and text agree."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,25 +8,40 @@ from rentlens.functions.text import ascii_words
 from rentlens.functions.text import sentences as split_sentences
 from rentlens.functions.utc import utc_date
 from rentlens.operators.joins import lookup_join, sieve
-from rentlens.operators.partitions import spread
+from rentlens.operators.partitions import spread, tasks_for
 from rentlens.operators.top import top_per_group
 from rentlens.plans.review import review_sentences, usable_rating
 from rentlens.plans.scope import Scope
 from rentlens.plans.sentiment import NEUTRAL, Scorer, apply_scorer
-from rentlens.workspace import materialize
+from rentlens.workspace import materialize, materialize_counted
+
+TEXT_BYTES_PER_TASK = 16 << 20
+# A property's reviews are split so that no part of them fills more than a quarter of a task.
+_PARTS_PER_TASK = 4
 
 
 def keywords(reviews: DataFrame, scope: Scope, limit: int = 5) -> DataFrame:
-    """The words that best set each property's reviews apart from the others', by TF-IDF."""
-    texts = spread(reviews.select("id", "property", "content"), "id")
-    words = texts.select("property", F.explode(ascii_words(F.col("content"))).alias("word"))
-    counts = materialize(scope.grouped(words, "word", F.count("*").alias("tf")))
-    everyone = counts.agg(F.count_distinct("property")).scalar()
-    spreads = counts.groupBy("word").count()
-    rarity = materialize(spreads.select("word", F.ln(everyone / F.col("count")).alias("idf")))
-    weighted = lookup_join(counts, rarity, "word").withColumn("weight", F.expr("tf * idf"))
-    best = top_per_group(weighted, ["property"], [F.round("weight", 6).desc(), "word"], limit)
-    return best.select("property", "position", "word", "tf", "weight")
+    """The words that best set each property's reviews apart from the others', by TF-IDF.
+
+    A task counts and ranks the words of about `TEXT_BYTES_PER_TASK` of text, whatever the size
+    of the table or of its files.
+    """
+    texts = _texts_by_property(reviews, scope)
+    words = texts.select("property", "part", F.explode(ascii_words(F.col("content"))).alias("word"))
+    in_parts = words.groupBy("property", "part", "word").agg(F.count("*").alias("tf"))
+    # This keeps the partitions. As files, counts are so compact that one split holds far too many.
+    in_parts.persist(StorageLevel.DISK_ONLY)
+    try:
+        summed = in_parts.where("part > 0").groupBy("property", "word").agg(F.sum("tf").alias("tf"))
+        counts = in_parts.where("part = 0").drop("part").unionByName(summed)
+        everyone = in_parts.agg(F.count_distinct("property")).scalar()
+        spreads = counts.groupBy("word").count()
+        rarity = materialize(spreads.select("word", F.ln(everyone / F.col("count")).alias("idf")))
+        weighted = lookup_join(counts, rarity, "word").withColumn("weight", F.expr("tf * idf"))
+        best = top_per_group(weighted, ["property"], [F.round("weight", 6).desc(), "word"], limit)
+        return materialize(best.select("property", "position", "word", "tf", "weight"))
+    finally:
+        in_parts.unpersist()
 
 
 def amenity_feelings(reviews: DataFrame, catalog: DataFrame, scorer: Scorer) -> DataFrame:
@@ -108,6 +124,26 @@ def sampled_sentiment(reviews: DataFrame, scorer: Scorer, sample_size: int = 200
     return sizes.join(estimates, "property")
 
 
+def _texts_by_property(reviews: DataFrame, scope: Scope) -> DataFrame:
+    """The `content` in scope, in partitions of bounded size by `property` and `part`.
+
+    A property is whole in part 0, unless it has so much text that it takes parts 1, 2 and so on.
+    """
+    texts = reviews.select("id", "property", "content").dropna(subset=["property", "content"])
+    size = F.sum(F.octet_length("content")).alias("bytes")
+    in_scope = scope.summarised(texts, lambda rows: rows.groupBy("property").agg(size))
+    sizes, total = materialize_counted(in_scope, F.col("bytes"))
+    parts = F.ceil(F.col("bytes") * _PARTS_PER_TASK / TEXT_BYTES_PER_TASK)
+    planned = sizes.select("property", parts.alias("parts"))
+    # Each task adds fewer than `_PARTS_PER_TASK` rows to this broadcast.
+    marked = scope.thin_out(texts).join(F.broadcast(planned.where("parts > 1")), "property", "left")
+    part = "coalesce(pmod(xxhash64(id, content), parts) + 1, 0) AS part"
+    tasks = tasks_for(reviews.sparkSession, total, TEXT_BYTES_PER_TASK)
+    dealt = marked.selectExpr("property", part, "content").repartition(tasks, "property", "part")
+    every_part = "explode(if(parts > 1, sequence(1, parts), array(0))) AS part"
+    return dealt.join(planned.selectExpr("property", every_part), ["property", "part"])
+
+
 def _phrases_in(graded: DataFrame, names: DataFrame) -> DataFrame:
     """One row per sentence and distinct `phrase` of `names` whose words it holds in a row.
 
