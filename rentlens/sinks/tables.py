@@ -103,7 +103,11 @@ class Table:
     def _compact_recent(self, commits: list[_Commit]) -> None:
         sizes = [self._folder.size(commit.folder) for commit in commits]
         first = len(commits) - 2
-        while first and sizes[first - 1] < _SIZE_RATIO * sum(sizes[first:]):
+        # A compaction stands for all commits from some number on, so it cannot part equal ones.
+        while first and (
+            sizes[first - 1] < _SIZE_RATIO * sum(sizes[first:])
+            or self._since(commits[first]) <= int(commits[first - 1].number)
+        ):
             first -= 1
         recent = commits[first:]
         # A partial replacement hides rows of older commits, and cannot be merged without them.
@@ -149,7 +153,9 @@ class Table:
             live.append(attempt)
             if attempt.kind == _WHOLE:
                 break
-            merged_since = self._since(attempt)
+            # Loads appended at the same time can share a number, and neither stands for the other.
+            if attempt.kind == _RECENT:
+                merged_since = self._since(attempt)
         return live[::-1]
 
     def _marker(self, commit: _Commit) -> dict:

@@ -101,6 +101,17 @@ def test_loads_that_were_merged_several_times_count_once(spark, tmp_path):
     assert table.read().count() == 100_005
 
 
+def test_loads_that_drew_the_same_number_are_all_read(spark, tmp_path, monkeypatch):
+    table = Table(spark, tmp_path, compact_after=2)
+    table.append(many_pairs(spark), "a")
+    with monkeypatch.context() as at_the_same_time:
+        at_the_same_time.setattr(table, "_listed", lambda pattern: [])
+        table.append(frame(spark, PAIRS, [(-1, 1)]), "b")
+    assert table.read().count() == 100_001
+    table.append(frame(spark, PAIRS, [(-2, 2)]), "c")
+    assert table.read().count() == 100_002
+
+
 def test_replaced_rows_stay_away_after_compaction(spark, tmp_path):
     table = Table(spark, tmp_path, compact_after=2)
     table.replace(many_pairs(spark))
