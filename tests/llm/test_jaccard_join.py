@@ -12,6 +12,7 @@ from rentlens.llm import jaccard_join
 from rentlens.llm.arrays import Ragged
 from rentlens.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from rentlens.llm.partenum import PartEnum
+from rentlens.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, shingle_set, smallest_reachable
 from tests.support import assert_same_rows, rows_of, rows_shuffled
 
@@ -155,3 +156,38 @@ def test_pages_of_one_template_link_right_at_the_threshold(large):
     assert len(set(expected.values())) == len(texts) - 21
     found = near_duplicate_groups(documents(large, rows), block_shingles=256)
     assert_same_rows(found.drop("n_shingles"), expected.items())
+
+
+def test_buckets_of_a_few_blocks_meet_without_a_count_of_shingles(spark, monkeypatch):
+    random, counted, own_shingles = Random(9), [], jaccard_join._Join._own_shingles
+    # Each family fills about four blocks, and only its last page links the others.
+    texts = []
+    for _ in range(5):
+        template = prose(random, 84)
+        texts += templated(random, template, 15, 11) + templated(random, template, 1, 9)
+    texts += templated(random, prose(random, 84), 16, 11)
+
+    def counting(join, sets):
+        counted.append(sets.count())
+        return own_shingles(join, sets)
+
+    monkeypatch.setattr(jaccard_join._Join, "_own_shingles", counting)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), block_shingles=512)
+    expected = [(n, n - n % 16 if n < 80 else n) for n in range(len(texts))]
+    assert_same_rows(found.drop("n_shingles"), expected)
+    assert not counted
+
+
+def test_own_shingles_rule_out_only_links_between_measured_documents(spark):
+    member = "struct<doc_id: long, component: long, own: long, room: long>"
+    parts = [
+        (1, 0, [(1, 1, 50, -5), (2, 2, 3, 10)]),
+        (1, 1, [(3, 3, 4, 10), (4, 4, 11, 2)]),
+        (2, 0, [(1, 1, 50, -5)]),
+        (2, 2, [(5, 5, None, None), (6, 6, 50, -5)]),
+        (3, 3, [(7, 7, None, None)]),
+        (3, 4, [(8, 7, None, None)]),
+    ]
+    listed = spark.createDataFrame(parts, f"bucket long, block long, members array<{member}>")
+    seats = jaccard_join._blocks_to_meet(listed, materialize)
+    assert_same_rows(seats, [(2, 0, 1), (3, 1, 0), (1, 0, 2), (5, 2, 0)])
