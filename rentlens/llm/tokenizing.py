@@ -2,7 +2,10 @@
 
 import json
 import os
+import re
 import string
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,14 @@ from rentlens.llm.words import chunks, utf8, well_formed
 
 REMEMBERED_BYTES = 32 << 20
 _PIECES_PER_CALL = 4096
+_WORDS_PER_RUN = 16
+# A piece that the byte-level splitter is sure to leave whole, and that ends in an ASCII letter.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]*[A-Za-z]$"
+# A byte-level vocabulary spells the bytes that Latin-1 cannot show as the characters from 256 on.
+_UNSHOWN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.array([256 + _UNSHOWN.index(n) if n in _UNSHOWN else n for n in range(256)], "<u2")
+# The spelling of a token that spans the end of such a word and the space of the next.
+_JOINS_WORDS = re.compile("[A-Za-z]Ġ")
 # UTF-8 bytes with which a white space character can begin.
 _MAY_BEGIN_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # An added token ends the text before it, so it does not start a word either.
@@ -23,7 +34,7 @@ _BYTE_CLASSES = bytes(
     _BREAK * (byte in b" \n")
     | _SOLID * (byte not in _MAY_BEGIN_SPACE + _OPENS_ADDED_TOKEN)
     | _LETTER * (chr(byte) in string.ascii_letters)
-    | _STOP * (byte in b".,;:!?")
+    | _STOP * (byte in b".,;:!?\"#$%&()*+=@")
     for byte in range(256)
 )
 
@@ -33,7 +44,8 @@ class TextEncoder:
 
     A plain byte-level BPE never merges across the start of a word. Texts are then cut there, and
     the tokenizer sees each distinct piece just once, which is several times faster and gives the
-    same ids. Any other tokenizer is handed the texts as they are.
+    same ids. Plain words need no further splitting, so the model merges them in runs, which saves
+    most of the cost per piece. Any other tokenizer is handed the texts as they are.
     """
 
     def __init__(self, definition: str, special_as_text: bool = False):
@@ -49,6 +61,12 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = special_as_text
         settings = json.loads(definition)
         self._token_bytes = _token_bytes(settings) if _splits_at_words(settings) else None
+        self._unsplit = None
+        if self._token_bytes is not None:
+            # Distinct pieces gain nothing from the model's own cache, whose memory outlives a task.
+            self._tokenizer.model._resize_cache(0)
+            if _keeps_words_apart(settings["model"]):
+                self._unsplit = Tokenizer(self._tokenizer.model)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -59,8 +77,9 @@ class TextEncoder:
             return Ragged.of_sizes(np.concatenate(each), [len(ids) for ids in each])
         pieces, bounds = _pieces(utf8(texts))
         coded = pieces.dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices.to_numpy())
-        return Ragged(ids.values, ids.bounds[bounds])
+        distinct = self._ids_of(coded.dictionary)
+        ids = pa.LargeListArray.from_arrays(distinct.bounds, distinct.values).take(coded.indices)
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds])
 
     def _run(self, inputs: list, pieces: bool = False) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(inputs, pieces, add_special_tokens=False)
@@ -78,16 +97,34 @@ class TextEncoder:
         places = np.full(len(distinct) + 1, -1)
         places[wanted_as] = np.arange(len(wanted_as))
         new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(self._known) + np.arange(len(new))
         if new.size:
-            self._learn(distinct.take(new))
+            plain = self._are_plain(distinct.take(new))
+            words, others = new[plain], new[~plain]
+            places[np.append(words, others)] = len(self._known) + np.arange(len(new))
+            self._learn(distinct.take(words), distinct.take(others))
         return self._known_ids.take(places[:-1])
 
-    def _learn(self, pieces: pa.Array) -> None:
+    def _are_plain(self, pieces: pa.Array) -> np.ndarray:
+        if self._unsplit is None:
+            return np.zeros(len(pieces), bool)
+        return pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+    def _run_words(self, words: pa.Array) -> np.ndarray:
+        joined = utf8(words)
+        spelled = _SPELLING[joined.values].tobytes().decode("utf-16-le")
+        cuts = [*joined.bounds[:-1:_WORDS_PER_RUN].tolist(), len(spelled)]
+        runs = [spelled[start:end] for start, end in pairwise(cuts)]
+        encodings = self._unsplit.encode_batch_fast(runs, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+
+    def _run_pieces(self, pieces: pa.Array) -> np.ndarray:
+        # `to_pylist` would take several times as long, making an Arrow scalar of each piece.
+        return self._run([pieces.to_numpy(zero_copy_only=False).tolist()], pieces=True)[0]
+
+    def _learn(self, words: pa.Array, others: pa.Array) -> None:
         """Encode pieces in bulk, and tell their ids apart by the bytes that each token covers."""
-        starts = range(0, len(pieces), _PIECES_PER_CALL)
-        calls = (pieces[start : start + _PIECES_PER_CALL].to_pylist() for start in starts)
-        ids = np.concatenate([self._run([call], pieces=True)[0] for call in calls])
+        each = [*map(self._run_words, _calls(words)), *map(self._run_pieces, _calls(others))]
+        pieces, ids = pa.concat_arrays([words, others]), np.concatenate(each)
         ends = np.searchsorted(bounds_of(self._token_bytes[ids]), utf8(pieces).bounds[1:])
         known = self._known_ids
         self._known = pa.concat_arrays([self._known, pieces])
@@ -115,6 +152,15 @@ def _pieces(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(offsets, texts.bounds)
 
 
+def _calls(pieces: pa.Array) -> Iterator[pa.Array]:
+    return (pieces[at : at + _PIECES_PER_CALL] for at in range(0, len(pieces), _PIECES_PER_CALL))
+
+
+def _keeps_words_apart(model: dict) -> bool:
+    """Whether merging a run of plain words gives the tokens of each word on its own."""
+    return not model.get("ignore_merges") and not any(map(_JOINS_WORDS.search, model["vocab"]))
+
+
 def _splits_at_words(settings: dict) -> bool:
     """Whether no token can span a cut of `_pieces`, and every byte ends up in some token."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]

@@ -66,6 +66,26 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(name, as_text, monkeypa
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
 
+def test_plain_words_are_merged_in_runs_and_keep_their_ids(monkeypatch):
+    random, singly, run = Random(4), [], TextEncoder._run
+
+    def counting(encoder, inputs, pieces=False):
+        singly.extend(inputs[0])
+        return run(encoder, inputs, pieces)
+
+    monkeypatch.setattr(TextEncoder, "_run", counting)
+    tokenizer = Tokenizer.from_file(str(tokenizer_file()))
+    encoder = TextEncoder(tokenizer_file().read_text(encoding="utf-8"))
+
+    def check(texts: list[str]) -> None:
+        expected = [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+
+    check([prose(random, 500) for _ in range(20)])
+    assert not [piece for piece in singly if piece[0] == " " and piece[-1].isascii()]
+    check([f"a {mark}s b{mark}t c{mark} d{mark}{mark} e" for mark in map(chr, range(0x180))])
+
+
 def test_the_stored_stream_holds_every_row_in_id_order(large, tmp_path):
     random = Random(2)
     texts = [*ODD_TEXTS, *(prose(random, random.randrange(400)) for _ in range(80))]
