@@ -1,13 +1,12 @@
 """What reviews talk about, found by a topic model (latent Dirichlet allocation)."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.text import unicode_words
+from rentlens.ml.lda import fit_lda, term_bags, topic_shares
 from rentlens.ml.training import ModelStore
 from rentlens.operators.partitions import spread
 from rentlens.workspace import materialize
@@ -28,13 +27,14 @@ def theme_mixes(reviews: DataFrame, store: ModelStore, themes: int = 6) -> DataF
     worded = documents.where("size(terms) > 0")
     model = store.save(fit_theme_model(worded, themes))
     labels = store.report("themes").replace(theme_labels(model, worded))
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme", "share")
-    share = F.when(F.col("worded"), F.col("share"))
+    hashing, allocation = model.stages
+    bags = term_bags(hashing.transform(documents.where(F.isnotnull("property"))), "property")
+    means = F.array(*(F.avg(F.col("shares")[theme]) for theme in range(themes)))
     mixes = (
-        model.transform(documents.where(F.isnotnull("property")))
-        .select("property", (F.size("terms") > 0).alias("worded"), shares)
-        .groupBy("property", "theme")
-        .agg(F.count(share).alias("reviews"), F.avg(share).alias("share"))
+        topic_shares(allocation, bags)
+        .groupBy("property")
+        .agg(F.count("shares").alias("reviews"), means.alias("means"))
+        .select("property", "reviews", F.posexplode("means").alias("theme", "share"))
         .fillna({"share": 1 / themes})
     )
     # The labels are one row per theme.
@@ -56,8 +56,8 @@ def fit_theme_model(documents: DataFrame, themes: int) -> PipelineModel:
     if documents.isEmpty():
         raise ValueError("no review has a word to find themes in")
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=DIMENSIONS)
-    allocation = LDA(k=themes, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1, seed=SEED)
-    return PipelineModel([hashing, allocation.fit(hashing.transform(documents))])
+    bags = term_bags(hashing.transform(documents))
+    return PipelineModel([hashing, fit_lda(bags, DIMENSIONS, themes, _PASSES, SEED)])
 
 
 def theme_labels(model: PipelineModel, documents: DataFrame) -> DataFrame:
